@@ -142,9 +142,9 @@ def subtree_totals(nodes: DataFrame, merges: Mapping[str, Merge]) -> DataFrame:
 
     ``merges`` maps a column to ``F.sum``, ``F.min`` or ``F.max``. No node is paired with each of
     its ancestors. Cycles are cut at their smallest id, which turns each into the top of a tree;
-    all nodes on the cycle lead to each other, so they share that top's total.
+    all nodes on the cycle lead to each other, so they share that top's total. ``nodes`` is read
+    several times, so pass a stored table.
     """
-    nodes = materialize(nodes.select("node", "parent", *merges), "nodes")
     cuts = climb_to_top(nodes).where("hops IS NULL AND node = top").select("node", "top")
     marked = nodes.join(cuts, "node", "left")
     forest = marked.withColumn("parent", F.when(F.col("top").isNull(), F.col("parent"))).drop("top")

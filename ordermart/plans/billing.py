@@ -1,5 +1,7 @@
 """Finding the account that pays for a line: through its service, else through its portfolio."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +65,18 @@ def service_accounts(sources: Sources) -> DataFrame:
     )
 
 
+def billed_services(sources: Sources) -> DataFrame:
+    """Each ``billing_service_id``, the number of its ``service_accounts`` and the lowest id."""
+    return (
+        service_accounts(sources)
+        .groupBy("billing_service_id")
+        .agg(
+            F.count("*").alias("service_accounts"),
+            F.min("billing_account_id").alias("service_account_id"),
+        )
+    )
+
+
 def latest_per_portfolio(accounts: DataFrame) -> DataFrame:
     """The most recently updated of each portfolio's accounts."""
     owned = accounts.where(F.col("portfolio_id").isNotNull())
@@ -75,15 +89,19 @@ def portfolio_accounts(sources: Sources, *columns: str) -> DataFrame:
     return latest_per_portfolio(accounts).drop("last_update")
 
 
-def _as_staged(accounts: DataFrame, key: str, currencies: DataFrame) -> DataFrame:
-    return decode(accounts, "currency_code", currencies, into="account_currency_code").selectExpr(
-        key,
-        "billing_account_id",
-        "account_number",
-        "CAST(created AS date) AS account_created_date",
-        "account_currency_code",
-        "customer_type_code AS account_type_code",
-        "customer_sub_type_code AS account_sub_type_code",
+def _with_account_columns(
+    lines: DataFrame, sources: Sources, rules: Rules, shape: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """Look up both paths; ``shape`` cuts the accounts of each to its key and the wanted columns."""
+    accounts = {
+        "billing_service_id": service_accounts(sources),
+        "portfolio_id": portfolio_accounts(sources, *ACCOUNT_DETAILS),
+    }
+    return fallback_lookup(
+        with_billing_service(lines, sources, rules, scatter_by="order_line_id"),
+        paths={key: shape(rows, key) for key, rows in accounts.items()},
+        defaults=dict.fromkeys(_CODES, UNKNOWN),
+        scatter_by="order_line_id",
     )
 
 
@@ -93,15 +111,24 @@ def with_account(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     Currencies are decoded before the fallback, so a code without a meaning falls back too. A
     line appears once per account of its service and per meaning of either account's currency.
     """
-    sources.require(*TABLES)
-    currencies = codes_of(sources["code_lookup"], rules.currency_domain)
-    accounts = {
-        "billing_service_id": service_accounts(sources),
-        "portfolio_id": portfolio_accounts(sources, *ACCOUNT_DETAILS),
-    }
-    return fallback_lookup(
-        with_billing_service(lines, sources, rules, scatter_by="order_line_id"),
-        paths={key: _as_staged(rows, key, currencies) for key, rows in accounts.items()},
-        defaults=dict.fromkeys(_CODES, UNKNOWN),
-        scatter_by="order_line_id",
+    currencies = codes_of(sources.require(*TABLES)["code_lookup"], rules.currency_domain)
+
+    def as_staged(accounts: DataFrame, key: str) -> DataFrame:
+        return decode(accounts, "currency_code", currencies, "account_currency_code").selectExpr(
+            key,
+            "billing_account_id",
+            "account_number",
+            "CAST(created AS date) AS account_created_date",
+            "account_currency_code",
+            "customer_type_code AS account_type_code",
+            "customer_sub_type_code AS account_sub_type_code",
+        )
+
+    return _with_account_columns(lines, sources, rules, as_staged)
+
+
+def with_account_number(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
+    """Add just the ``account_number`` that ``with_account`` would, once per service account."""
+    return _with_account_columns(
+        lines, sources, rules, lambda accounts, key: accounts.select(key, "account_number")
     )

@@ -71,6 +71,13 @@ class MartPlan:
         stored = materialize(billed, "billed")
         return repair.repair_accounts(stored, self.sources, self.rules, self.order_keys)
 
+    def line_accounts(self) -> DataFrame:
+        """The accounts of each sales line, skipping the stages that don't decide them."""
+        self.sources.require(*selection.TABLES, *billing.TABLES)
+        return self.billed(self.valid_lines()).select(
+            *self.order_keys, "order_line_id", "portfolio_id", "billing_account_id", "account_number"
+        )
+
     def base_lines(self) -> DataFrame:
         """Stage 1: the period's sales lines, classified, re-dated and ranked."""
         return self.ranked(self.valid_lines())

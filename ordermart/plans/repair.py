@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import is_code
-from ordermart.operators.conflicts import repair_conflicts, settlements
+from ordermart.operators.conflicts import repair_conflicts
 from ordermart.operators.joins import semi_join
 from ordermart.operators.picks import first_per_key
 from ordermart.plans.billing import UPDATE_ORDER
@@ -48,11 +48,6 @@ def household_accounts(sources: Sources, rules: Rules) -> DataFrame:
     return first_per_key(accounts, ["portfolio_id"], UPDATE_ORDER, residential_count=F.count("*"))
 
 
-def repair_numbers(billed: DataFrame, households: DataFrame) -> DataFrame:
-    """Each conflicted ``order_id`` with every ``account_number`` that the repair will give it."""
-    return settlements(billed, ["order_id"], "account_number", households, via="portfolio_id")
-
-
 def repair_accounts(
     billed: DataFrame, sources: Sources, rules: Rules, order_keys: Sequence[str] = ("order_id",)
 ) -> DataFrame:

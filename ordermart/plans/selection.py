@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 
-from ordermart.functions.columns import flag
+from ordermart.functions.columns import ColumnOrName, flag
 from ordermart.functions.corrections import corrected_time
 from ordermart.functions.predicates import (
     is_backdated,
@@ -15,6 +15,7 @@ from ordermart.functions.predicates import (
     is_null_or_not,
     outlived_creation,
 )
+from ordermart.operators.joins import left_lookup
 from ordermart.operators.running import Ordering, RowNumber
 from ordermart.period import Period
 from ordermart.rules import Rules
@@ -55,6 +56,11 @@ def is_counted_action(rules: Rules) -> Column:
     return is_null_or_not("action_type", rules.ignored_action_type)
 
 
+def each_line_once(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``order_line_id`` and the given columns, without the copies that deliveries repeat."""
+    return lines.select("order_line_id", *columns).distinct()
+
+
 def classify(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """Add each line's business class and priority, dropping unmapped and ignored actions."""
     classes = sources["action_map"].where(is_counted_action(rules))
@@ -71,6 +77,12 @@ def held_lines(sources: Sources) -> DataFrame:
     return sources.live("order_line").join(live_holdings(sources), "portfolio_product_id")
 
 
+def with_portfolio(lines: DataFrame, sources: Sources) -> DataFrame:
+    """Add the ``portfolio_id`` of each line's live holding, null if it has none."""
+    portfolios = live_holdings(sources).select("portfolio_product_id", "portfolio_id")
+    return left_lookup(lines, portfolios, "portfolio_product_id", scatter_by="order_line_id")
+
+
 def valid_lines(sources: Sources, period: Period, rules: Rules) -> DataFrame:
     """The period's sales lines, classified and re-dated but not yet ranked.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.operators.joins import null_safe_join
+from ordermart.operators.joins import null_safe_join, within_range_of
 from ordermart.storage import files
 
 _FOLDER_PREFIX = "batch-"
@@ -57,6 +57,8 @@ class _BatchFolders:
         return self.spark.read.schema(commits[-1].schema).parquet(*(c.folder for c in commits))
 
     def _commit(self, batch: int, rows: DataFrame, is_whole_table: bool = False) -> None:
+        if batch < (latest := max(self.batches(), default=0)):
+            raise ValueError(f"batch {batch} is older than batch {latest} of {self.path}")
         folder = f"{self.path}/{_FOLDER_PREFIX}{batch:012d}"
         rows.write.mode("overwrite").parquet(folder)
         note = {"batch": batch, "whole": is_whole_table, "schema": rows.schema.jsonValue()}
@@ -72,6 +74,17 @@ class AppendTable(_BatchFolders):
             self._commit(batch, rows)
         return self._scan([commit for commit in self._commits() if commit.batch == batch])
 
+    def append_unseen(self, batch: int, rows: DataFrame, key: str) -> DataFrame:
+        """``append`` the distinct rows whose ``key`` no earlier batch has brought."""
+        return self.append(batch, self.unseen(batch, rows, key))
+
+    def unseen(self, batch: int, rows: DataFrame, key: str) -> DataFrame:
+        """The distinct rows whose ``key`` no batch before this one has brought."""
+        earlier = self.read_before(batch)
+        if earlier is None:
+            return rows.distinct()
+        return rows.distinct().join(within_range_of(earlier, rows, key), key, "left_anti")
+
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
         return self._scan(self._commits())
@@ -101,12 +114,8 @@ class KeyedTable(_BatchFolders):
 
     def upsert(self, batch: int, rows: DataFrame, retire: DataFrame | None = None) -> None:
         """Replace the keys found in ``rows``; keys found only in ``retire`` lose their rows."""
-        committed = self.batches()
-        if batch in committed:
+        if batch in self.batches():
             return
-        if committed and batch < committed[-1]:
-            raise ValueError(f"batch {batch} is older than batch {committed[-1]} of {self.path}")
-
         changes = rows.withColumn(_RETIRED, F.lit(False))
         current = self._current_commits()
         if current and retire is not None:
@@ -128,6 +137,13 @@ class KeyedTable(_BatchFolders):
             rows = self._overlay(rows, self._scan(current[1:]))
         return rows.drop(_BATCH, _RETIRED)
 
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """The given rows plus the stored rows of the same keys, ready to be merged."""
+        if not self.batches():
+            return rows
+        keys = rows.select(self.keys).distinct()
+        return rows.unionByName(null_safe_join(self.read(), keys, self.keys, "left_semi"))
+
     def superseded_folders(self) -> list[str]:
         """Folders that no read uses any more, for the owner's retention job to expire."""
         current = self._current_commits()
