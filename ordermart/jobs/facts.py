@@ -104,5 +104,4 @@ def published_fact_load(
     with scratch_scope(spark):
         needed = ["order_line_id", "olp_created_dt", *RANKS, *_ATTRIBUTES.values()]
         staged = materialize(plan.repaired_lines().select(needed), "staged")
-        covered = plan.sources["order_line"].where(period.contains("created"))
-        return publish_facts(staged, covered, path)
+        return publish_facts(staged, plan.source_lines(), path)

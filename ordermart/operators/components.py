@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import balanced_join
-from ordermart.storage.scratch import materialize_measuring
+from ordermart.storage.scratch import materialize
 
 
 def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
@@ -49,9 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     weight = F.sum(F.col("high").cast("decimal(20,0)") + F.col("low"))
     previous = None
     while True:
-        edges, totals = materialize_measuring(
-            edges.distinct(), "edges", edges=F.count("*"), weight=weight
-        )
+        edges = materialize(edges.distinct(), "edges")
+        totals = edges.agg(F.count("*").alias("edges"), weight).first()
         if totals == previous or not totals["edges"]:
             return edges.selectExpr("high AS node", "low AS component")
         previous = totals

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import balanced_join, left_lookup
-from ordermart.storage.scratch import materialize, materialize_measuring
+from ordermart.storage.scratch import materialize
 
 Merge = Callable[[str], Column]
 
@@ -75,17 +75,16 @@ def climb_to_top(nodes: DataFrame, label: Column | None = None) -> DataFrame:
         F.col("next.label"),
         (F.col("next.done") | looped).alias("done"),
     ]
-    unfinished = F.count_if(~F.col("done"))
 
     finished: list[DataFrame] = []
     while True:
-        walkers, counts = materialize_measuring(walkers, "climb", unfinished=unfinished)
-        everyone = _union([*finished, walkers])
-        if not counts["unfinished"]:
+        walkers = materialize(walkers, "climb")
+        everyone, under_way = _union([*finished, walkers]), walkers.where("NOT done")
+        if under_way.isEmpty():
             return everyone.select("node", "top", "hops", "label")
         finished.append(walkers.where("done"))
         ahead = everyone.selectExpr("node AS top", "struct(top, hops, smallest, label, done) AS next")
-        walkers = walkers.where("NOT done").join(ahead, "top").select(advance)
+        walkers = under_way.join(ahead, "top").select(advance)
 
 
 def ancestor_closure(nodes: DataFrame) -> DataFrame:
@@ -95,14 +94,13 @@ def ancestor_closure(nodes: DataFrame) -> DataFrame:
     parts: list[DataFrame] = []
     stride = 1
     while True:
-        found, reach = materialize_measuring(found, "closure", hops=F.max("hops"))
-        parts.append(found)
+        parts.append(materialize(found, "closure"))
         known = _union([selves, *parts])
-        if reach["hops"] != stride:
+        frontier = parts[-1].where(F.col("hops") == stride).selectExpr("node", "ancestor AS via")
+        if frontier.isEmpty():
             return known
 
         # A node with an ancestor exactly one stride up inherits that ancestor's own ancestors.
-        frontier = found.where(F.col("hops") == stride).selectExpr("node", "ancestor AS via")
         beyond = _union(parts).selectExpr("node AS via", "ancestor", f"hops + {stride} AS hops")
         inherited = frontier.join(beyond, "via").drop("via")
         seen = known.join(frontier, "node", "left_semi")
@@ -120,8 +118,8 @@ def _forest_totals(forest: DataFrame, merges: Mapping[str, Merge]) -> DataFrame:
     shares = [forest.select("node", *merges)]
     givers = forest.where(F.col("parent").isNotNull())
     while True:
-        givers, counts = materialize_measuring(givers, "totals", givers=F.count("*"))
-        if not counts["givers"]:
+        givers = materialize(givers, "totals")
+        if givers.isEmpty():
             return _union(shares).groupBy("node").agg(*merged)
         handed_up = givers.select(F.col("parent").alias("node"), *merges)
         shares.append(handed_up)

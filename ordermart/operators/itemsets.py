@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import balanced_join
-from ordermart.storage.scratch import materialize, materialize_measuring
+from ordermart.storage.scratch import materialize
 
 
 def _merge_equal(projections: DataFrame) -> DataFrame:
@@ -69,14 +69,12 @@ def frequent_itemsets(
         .selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS weight")
     )
 
-    while len(found) != max_size:
+    while True:
         extended = _extend(materialize(_merge_equal(projections), "projections"))
-        extensions, counts = materialize_measuring(
-            _frequent_extensions(extended, min_baskets), "itemsets", sets=F.count("*")
-        )
+        extensions = materialize(_frequent_extensions(extended, min_baskets), "itemsets")
         found.append(extensions.selectExpr("array_append(prefix, item) AS items", "baskets"))
         # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
-        if counts["sets"] <= len(found):
+        if len(found) == max_size or extensions.count() <= len(found):
             break
         projections = _keep_only(extended, extensions)
     return reduce(DataFrame.unionByName, found)

@@ -44,6 +44,10 @@ class MartPlan:
         """The columns that identify one order within one run."""
         return (*self.run_keys, "order_id")
 
+    def source_lines(self) -> DataFrame:
+        """The raw order lines created in the period, valid or not."""
+        return self.sources["order_line"].where(self.period.contains("created"))
+
     def valid_lines(self) -> DataFrame:
         """The base lines without their ranks, which saves a shuffle where they aren't needed."""
         lines = selection.valid_lines(self.sources, self.period, self.rules)
@@ -55,8 +59,7 @@ class MartPlan:
             selection.by_priority(self.order_keys),
             selection.by_entry_time(self.order_keys, "rownum"),
         )
-        in_period = self.sources["order_line"].where(self.period.contains("created"))
-        return with_running(lines, *orderings, census=in_period.select(*self.order_keys))
+        return with_running(lines, *orderings, census=self.source_lines().select(*self.order_keys))
 
     def priced(self, lines: DataFrame) -> DataFrame:
         """Add the unit in force at each line's corrected time."""

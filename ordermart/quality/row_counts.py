@@ -54,10 +54,8 @@ def _stage_tables(plan: MartPlan, staged: str | None) -> dict[str, DataFrame]:
 
 def rows_per_line(plan: MartPlan, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each source line of the period: its ``created_date`` and its rows there and in each table."""
-    source = (
-        plan.sources["order_line"]
-        .where(plan.period.contains("created"))
-        .select("order_line_id", date_of("created").alias("created_date"), F.lit(0).alias("step"))
+    source = plan.source_lines().select(
+        "order_line_id", date_of("created").alias("created_date"), F.lit(0).alias("step")
     )
     staged = [
         table.select("order_line_id", F.lit(None).alias("created_date"), F.lit(step).alias("step"))
