@@ -194,4 +194,4 @@ def _in_slices(rows: DataFrame, ordering: Ordering) -> DataFrame:
         name: function.stitch(window, F.col(f"_carried_{name}"))
         for name, function in ordering.columns.items()
     }
-    return null_safe_join(sliced, carried, slice_keys).withColumns(stitched).drop(*carries)
+    return null_safe_join(sliced, carried, slice_keys).withColumns(stitched).drop(_SLICE, *carries)

@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.predicates import is_live
 from ordermart.operators.joins import semi_join, within_range_of
 from ordermart.plans.billing import with_account_number
+from ordermart.plans.mart import MartPlan
 from ordermart.plans.selection import with_portfolio
-from ordermart.rules import DEFAULT_RULES, Rules
-from ordermart.sources.catalog import Sources
-from ordermart.storage.batches import AppendTable, KeyedTable
-from ordermart.storage.scratch import scratch_path
-from ordermart.streaming.feeds import replay
 from ordermart.streaming.job import StreamJob
 
 
@@ -22,12 +18,10 @@ class AccountConflictStream(StreamJob):
     numbers to an alert or move that time earlier.
     """
 
-    def __init__(self, sources: Sources, target: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(target)
-        self.sources = sources.require("portfolio_product", "service_instance", "billing_account")
-        self.rules = rules
-        self.sightings = AppendTable(sources.spark, f"{target}/order_accounts")
-        self.alerts = KeyedTable(sources.spark, f"{target}/alerts", ["order_id"])
+    def __init__(self, plan: MartPlan, target: str | None = None):
+        super().__init__(plan, target)
+        self.sightings = self.append_table("order_accounts")
+        self.alerts = self.keyed_table("alerts", "order_id")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_live() & F.col("order_id").isNotNull()).select(
@@ -35,7 +29,8 @@ class AccountConflictStream(StreamJob):
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        billed = with_account_number(with_portfolio(rows, self.sources), self.sources, self.rules)
+        sources = self.plan.sources
+        billed = with_account_number(with_portfolio(rows, sources), sources, self.plan.rules)
         sightings = self.sightings.append(batch, _first_sightings(billed))
         if (earlier := self.sightings.read_before(batch)) is not None:
             earlier = semi_join(within_range_of(earlier, sightings, "order_id"), sightings, ["order_id"])
@@ -61,6 +56,4 @@ def _first_sightings(lines: DataFrame) -> DataFrame:
 
 def stream_account_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """Stream all order lines through ``AccountConflictStream`` and return the stored alerts."""
-    sources = Sources(spark, location)
-    job = AccountConflictStream(sources, scratch_path(spark, "account_conflicts"))
-    return job.catch_up(replay(sources, "order_line"))
+    return AccountConflictStream(MartPlan.over(spark, location)).replay_sources()

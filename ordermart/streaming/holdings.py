@@ -5,35 +5,32 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import is_live, within_seconds
 from ordermart.functions.times import micros_between
-from ordermart.operators.joins import balanced_join, within_range_of
+from ordermart.operators.joins import within_range_of
 from ordermart.operators.picks import last_per_key
 from ordermart.plans.enrichment import is_exempt_action, live_subscriptions
+from ordermart.plans.mart import MartPlan
 from ordermart.plans.pricing import UNIT_ORDER, dated_units
 from ordermart.plans.selection import live_holdings
-from ordermart.rules import DEFAULT_RULES, Rules
-from ordermart.sources.catalog import Sources
-from ordermart.storage.batches import AppendTable, KeyedTable
-from ordermart.storage.scratch import scratch_path
-from ordermart.streaming.feeds import replay
 from ordermart.streaming.job import StreamJob
 
 
 class CurrentUnitStream(StreamJob):
     """Keeps each holding's latest priceable unit, in whatever order the units arrive."""
 
-    def __init__(self, sources: Sources, target: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(target)
-        self.sources, self.rules = sources, rules
-        self.units = AppendTable(sources.spark, f"{target}/units")
-        self.current = KeyedTable(sources.spark, f"{target}/current", ["portfolio_product_id"])
+    streamed_tables = ("price_unit",)
+
+    def __init__(self, plan: MartPlan, target: str | None = None):
+        super().__init__(plan, target)
+        self.units = self.append_table("units")
+        self.current = self.keyed_table("current", "portfolio_product_id")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return dated_units(self.sources.replacing(price_unit=feed), self.rules)
+        return dated_units(self.plan.sources.replacing(price_unit=feed), self.plan.rules)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         new_units = self.units.append_unseen(batch, rows, "price_unit_id")
         contenders = (
-            new_units.join(self.sources["price_unit_link"].dropna(), "price_unit_id")
+            new_units.join(self.plan.sources["price_unit_link"].dropna(), "price_unit_id")
             .distinct()
             .withColumn("unit_count", F.lit(1).cast("bigint"))
         )
@@ -58,26 +55,26 @@ class SubscriptionMatchStream(StreamJob):
     to the earlier lines, so every pair meets exactly once.
     """
 
-    def __init__(self, sources: Sources, target: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(target)
-        self.sources, self.rules = sources, rules
-        self.lines = AppendTable(sources.spark, f"{target}/lines")
-        self.subscriptions = AppendTable(sources.spark, f"{target}/subscriptions")
-        self.matches = AppendTable(sources.spark, f"{target}/matches")
+    streamed_tables = ("order_line", "subscriptions")
+
+    def __init__(self, plan: MartPlan, target: str | None = None):
+        super().__init__(plan, target)
+        self.lines = self.append_table("lines")
+        self.subscriptions = self.append_table("subscriptions")
+        self.matches = self.append_table("matches")
 
-    def feed(self, lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
-        """The two streams as the one feed that ``start`` and ``catch_up`` take."""
-        openers = lines.where(is_live() & ~is_exempt_action("action_code", self.rules))
+    def prepare(self, lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
+        openers = lines.where(is_live() & ~is_exempt_action("action_code", self.plan.rules))
         return openers.selectExpr(
             "order_line_id", "portfolio_product_id", "created AS line_created"
         ).unionByName(
-            live_subscriptions(self.sources.replacing(subscriptions=subscriptions)),
+            live_subscriptions(self.plan.sources.replacing(subscriptions=subscriptions)),
             allowMissingColumns=True,
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         lines = rows.select("order_line_id", "portfolio_product_id", "line_created").dropna()
-        holdings = live_holdings(self.sources).select("portfolio_product_id", "subscription_id")
+        holdings = live_holdings(self.plan.sources).select("portfolio_product_id", "subscription_id")
         lines = self.lines.unseen(batch, lines, "order_line_id")
         lines = self.lines.append(batch, lines.join(holdings.dropna(), "portfolio_product_id"))
 
@@ -95,7 +92,7 @@ class SubscriptionMatchStream(StreamJob):
         return self.matches.read()
 
     def _match(self, lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
-        tolerance = self.rules.subscription_tolerance_seconds
+        tolerance = self.plan.rules.subscription_tolerance_seconds
         return (
             lines.join(subscriptions, "subscription_id")
             .where(within_seconds("subscription_created", "line_created", tolerance))
@@ -111,13 +108,9 @@ class SubscriptionMatchStream(StreamJob):
 
 def stream_current_unit(spark: SparkSession, location: str) -> DataFrame:
     """Stream all priceable units through ``CurrentUnitStream`` and return the stored table."""
-    sources = Sources(spark, location)
-    job = CurrentUnitStream(sources, scratch_path(spark, "current_unit"))
-    return job.catch_up(replay(sources, "price_unit"))
+    return CurrentUnitStream(MartPlan.over(spark, location)).replay_sources()
 
 
 def stream_subscription_match(spark: SparkSession, location: str) -> DataFrame:
     """Stream all lines and subscriptions through ``SubscriptionMatchStream``; return the matches."""
-    sources = Sources(spark, location).require("order_line", "subscriptions", "portfolio_product")
-    job = SubscriptionMatchStream(sources, scratch_path(spark, "subscription_match"))
-    return job.catch_up(job.feed(replay(sources, "order_line"), replay(sources, "subscriptions")))
+    return SubscriptionMatchStream(MartPlan.over(spark, location)).replay_sources()

@@ -6,19 +6,15 @@ from ordermart.jobs.deliveries import OrderMart
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.layouts import MART_LINE, VALID_LINE
 from ordermart.plans.mart import MartPlan
-from ordermart.storage.batches import AppendTable
-from ordermart.storage.scratch import scratch_path
-from ordermart.streaming.feeds import replay
 from ordermart.streaming.job import StreamJob
 
 
 class ValidLineStream(StreamJob):
     """Appends each sales line, classified and re-dated, once per product however often it comes."""
 
-    def __init__(self, plan: MartPlan, target: str):
-        super().__init__(target)
-        self.plan = plan
-        self.lines = AppendTable(plan.sources.spark, f"{target}/valid_lines")
+    def __init__(self, plan: MartPlan, target: str | None = None):
+        super().__init__(plan, target)
+        self.lines = self.append_table("valid_lines")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         first_arrivals = self.lines.unseen(batch, rows, "order_line_id")
@@ -31,9 +27,9 @@ class ValidLineStream(StreamJob):
 class SalesMartStream(StreamJob):
     """Keeps the finished mart current, restaging an order whenever more of its lines arrive."""
 
-    def __init__(self, plan: MartPlan, target: str):
-        super().__init__(target)
-        self.mart = OrderMart(plan, target)
+    def __init__(self, plan: MartPlan, target: str | None = None):
+        super().__init__(plan, target)
+        self.mart = OrderMart(plan, self.target)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         self.mart.merge(rows, batch)
@@ -46,15 +42,11 @@ def stream_valid_lines(
     spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Stream all order lines through ``ValidLineStream`` and return the stored sales lines."""
-    plan = MartPlan.over(spark, location, period)
-    job = ValidLineStream(plan, scratch_path(spark, "valid_lines"))
-    return job.catch_up(replay(plan.sources, "order_line"))
+    return ValidLineStream(MartPlan.over(spark, location, period)).replay_sources()
 
 
 def stream_sales_mart(
     spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Stream all order lines through ``SalesMartStream`` and return the stored mart."""
-    plan = MartPlan.over(spark, location, period)
-    job = SalesMartStream(plan, scratch_path(spark, "sales_mart"))
-    return job.catch_up(replay(plan.sources.require(), "order_line"))
+    return SalesMartStream(MartPlan.over(spark, location, period)).replay_sources()
