@@ -48,7 +48,8 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate(`{c}`, {tracked})").alias(c) for c in columns),
     )
-    tops = sketches.agg(
+    # Grouped, so that an empty table gives no row: Spark cannot combine zero sketches.
+    tops = sketches.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         *(
             F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{c}`, {tracked}), {reported})")

@@ -49,7 +49,7 @@ def with_chance(
         probabilityCol="_chances",
         regParam=_PRIOR_PRECISION / count,
         standardization=False,
-        tol=1e-4,
+        maxIter=25,
     ).fit(hasher.transform(weighted))
     scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("_chances"))[1].alias(into))

@@ -50,6 +50,10 @@ def cut_dangling(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _stretch(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def climb_to_top(nodes: DataFrame, label: Column | None = None) -> DataFrame:
     """For each ``node``: the ``top`` of its chain, the ``hops`` to it and the top's ``label``.
 
@@ -58,33 +62,37 @@ def climb_to_top(nodes: DataFrame, label: Column | None = None) -> DataFrame:
     share their smallest id, that id was visited twice, with the whole cycle in between.
     """
     at_top = F.col("parent").isNull()
-    walkers = nodes.select(
-        "node",
-        F.coalesce("parent", "node").alias("top"),
-        (~at_top).cast("bigint").alias("hops"),
-        F.col("node").alias("smallest"),
-        F.when(at_top, F.lit(True) if label is None else label).alias("label"),
-        at_top.alias("done"),
+    first_stretch = _stretch(
+        top=F.coalesce("parent", "node"),
+        hops=(~at_top).cast("bigint"),
+        smallest=F.col("node"),
+        label=F.when(at_top, F.lit(True) if label is None else label),
+        done=at_top,
     )
-    looped = ~F.col("next.done") & (F.col("smallest") == F.col("next.smallest"))
-    advance = [
-        F.col("node"),
-        F.when(looped, F.col("smallest")).otherwise(F.col("next.top")).alias("top"),
-        F.when(~looped, F.col("hops") + F.col("next.hops")).alias("hops"),
-        F.least("smallest", "next.smallest").alias("smallest"),
-        F.col("next.label"),
-        (F.col("next.done") | looped).alias("done"),
-    ]
-
-    finished: list[DataFrame] = []
-    while True:
-        walkers = materialize(walkers, "climb")
-        everyone, under_way = _union([*finished, walkers]), walkers.where("NOT done")
-        if under_way.isEmpty():
-            return everyone.select("node", "top", "hops", "label")
-        finished.append(walkers.where("done"))
-        ahead = everyone.selectExpr("node AS top", "struct(top, hops, smallest, label, done) AS next")
-        walkers = under_way.join(ahead, "top").select(advance)
+    own, onward = F.col("own"), F.col("onward")
+    looped = ~onward.done & (own.smallest == onward.smallest)
+    both_stretches = _stretch(
+        top=F.when(looped, own.smallest).otherwise(onward.top),
+        hops=F.when(~looped, own.hops + onward.hops),
+        smallest=F.least(own.smallest, onward.smallest),
+        label=onward.label,
+        done=onward.done | looped,
+    )
+
+    walkers = targets = materialize(nodes.select("node", first_stretch.alias("own")), "climb")
+    finished = [walkers.where(own.done)]
+    while not (under_way := walkers.where(~own.done)).isEmpty():
+        joined = balanced_join(
+            under_way.select("node", own, own.top.alias("via")),
+            targets.select(F.col("node").alias("via"), own.alias("onward")),
+            ["via"],
+        )
+        walkers = materialize(joined.withColumn("own", both_stretches), "climb")
+        finished.append(walkers.where(own.done).select("node", own))
+        # Of the nodes that finished earlier, only those just landed on can be landed on again.
+        landings = walkers.where(onward.done).selectExpr("via AS node", "onward AS own").distinct()
+        targets = walkers.select("node", own).unionByName(landings)
+    return _union(finished).select("node", "own.top", "own.hops", "own.label")
 
 
 def ancestor_closure(nodes: DataFrame) -> DataFrame:
@@ -102,9 +110,9 @@ def ancestor_closure(nodes: DataFrame) -> DataFrame:
 
         # A node with an ancestor exactly one stride up inherits that ancestor's own ancestors.
         beyond = _union(parts).selectExpr("node AS via", "ancestor", f"hops + {stride} AS hops")
-        inherited = frontier.join(beyond, "via").drop("via")
-        seen = known.join(frontier, "node", "left_semi")
-        found = inherited.join(seen, ["node", "ancestor"], "left_anti")
+        inherited = balanced_join(frontier, beyond, ["via"]).drop("via")
+        seen = balanced_join(known, frontier, ["node"], "left_semi")
+        found = balanced_join(inherited, seen, ["node", "ancestor"], "left_anti")
         stride *= 2
 
 
@@ -126,7 +134,7 @@ def _forest_totals(forest: DataFrame, merges: Mapping[str, Merge]) -> DataFrame:
 
         onward = givers.selectExpr("node AS parent", "parent AS _beyond")
         givers = (
-            givers.join(onward, "parent")
+            balanced_join(givers, onward, ["parent"])
             .select("node", F.col("_beyond").alias("parent"), *merges)
             .unionByName(handed_up, allowMissingColumns=True)
             .groupBy("node")

@@ -13,9 +13,12 @@ _SALT = "_salt"
 
 
 def _salt(on: Sequence[str], scatter_by: str | None) -> Column:
-    no_key = " OR ".join(f"`{key}` IS NULL" for key in on)
-    scattered = f"hash(`{scatter_by}`)" if scatter_by else "1"
-    return F.expr(f"IF({no_key}, {scattered}, 0)")
+    keys = [f"`{key}`" for key in on]
+    salt = f"hash({', '.join(keys)})"
+    if scatter_by:
+        no_key = " OR ".join(f"{key} IS NULL" for key in keys)
+        salt = f"IF({no_key}, hash(`{scatter_by}`), {salt})"
+    return F.expr(salt)
 
 
 def balanced_join(
@@ -27,14 +30,15 @@ def balanced_join(
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, joined on the keys plus a salt.
 
-    The salt is 0 for every real key. Left rows with a null key, which match nothing, are salted
-    by ``scatter_by`` so that they don't all meet in one task. The extra key also gives each side
-    a shuffle of its own. That is the only plan in which Spark splits a skewed join: it declines
-    where the join shares its shuffle with an aggregate before or after it.
+    Left rows with a null key, which match nothing, are salted by ``scatter_by`` so that they
+    don't all meet in one task. For other rows the salt is the hash of the key, which sorts much
+    faster than text ids with a common prefix. The extra key also gives each side a shuffle of its
+    own. That is the only plan in which Spark splits a skewed join: it declines where the join
+    shares its shuffle with an aggregate before or after it.
     """
     salted_left = left.withColumn(_SALT, _salt(on, scatter_by))
     salted_right = right.withColumn(_SALT, _salt(on, None))
-    return salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT)
+    return salted_left.join(salted_right, [_SALT, *on], how).drop(_SALT)
 
 
 def left_lookup(

@@ -38,3 +38,12 @@ def hot_groups(keys: DataFrame) -> Column | None:
     total = largest.pop(None, 0)
     hot = [hashed for hashed, size in largest.items() if size * partitions > total]
     return group.isin(hot) if hot else None
+
+
+def gather_unless_hot(rows: DataFrame, census: DataFrame) -> DataFrame:
+    """Shuffle once on the columns of ``census``, ahead of several aggregates within those groups.
+
+    If a group is hot the rows stay as they are, and each aggregate reduces them before a shuffle
+    of its own.
+    """
+    return rows.repartition(*census.columns) if hot_groups(census) is None else rows

@@ -1,7 +1,5 @@
 """Finding the account that pays for a line: through its service, else through its portfolio."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,32 +87,19 @@ def portfolio_accounts(sources: Sources, *columns: str) -> DataFrame:
     return latest_per_portfolio(accounts).drop("last_update")
 
 
-def _with_account_columns(
-    lines: DataFrame, sources: Sources, rules: Rules, shape: Callable[[DataFrame, str], DataFrame]
-) -> DataFrame:
-    """Look up both paths; ``shape`` cuts the accounts of each to its key and the wanted columns."""
-    accounts = {
+def account_paths(sources: Sources) -> dict[str, DataFrame]:
+    """The accounts that a line can reach, by the column that leads to them, most trusted first."""
+    return {
         "billing_service_id": service_accounts(sources),
         "portfolio_id": portfolio_accounts(sources, *ACCOUNT_DETAILS),
     }
-    return fallback_lookup(
-        with_billing_service(lines, sources, rules, scatter_by="order_line_id"),
-        paths={key: shape(rows, key) for key, rows in accounts.items()},
-        defaults=dict.fromkeys(_CODES, UNKNOWN),
-        scatter_by="order_line_id",
-    )
 
 
-def with_account(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
-    """Add the six account columns, each from the service's account or else the portfolio's.
-
-    Currencies are decoded before the fallback, so a code without a meaning falls back too. A
-    line appears once per account of its service and per meaning of either account's currency.
-    """
+def staged_account_paths(sources: Sources, rules: Rules) -> dict[str, DataFrame]:
+    """The accounts of both paths, each as its key and the six account columns of the mart."""
     currencies = codes_of(sources.require(*TABLES)["code_lookup"], rules.currency_domain)
-
-    def as_staged(accounts: DataFrame, key: str) -> DataFrame:
-        return decode(accounts, "currency_code", currencies, "account_currency_code").selectExpr(
+    return {
+        key: decode(accounts, "currency_code", currencies, "account_currency_code").selectExpr(
             key,
             "billing_account_id",
             "account_number",
@@ -123,12 +108,23 @@ def with_account(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
             "customer_type_code AS account_type_code",
             "customer_sub_type_code AS account_sub_type_code",
         )
+        for key, accounts in account_paths(sources).items()
+    }
 
-    return _with_account_columns(lines, sources, rules, as_staged)
+
+def with_account(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
+    """Add the six account columns, each from the service's account or else the portfolio's.
+
+    Currencies are decoded before the fallback, so a code without a meaning falls back too. A
+    line appears once per account of its service and per meaning of either account's currency.
+    """
+    paths = staged_account_paths(sources, rules)
+    lines = with_billing_service(lines, sources, rules, scatter_by="order_line_id")
+    return fallback_lookup(lines, paths, dict.fromkeys(_CODES, UNKNOWN), scatter_by="order_line_id")
 
 
 def with_account_number(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """Add just the ``account_number`` that ``with_account`` would, once per service account."""
-    return _with_account_columns(
-        lines, sources, rules, lambda accounts, key: accounts.select(key, "account_number")
-    )
+    paths = {key: rows.select(key, "account_number") for key, rows in account_paths(sources).items()}
+    lines = with_billing_service(lines, sources, rules, scatter_by="order_line_id")
+    return fallback_lookup(lines, paths, defaults={}, scatter_by="order_line_id")

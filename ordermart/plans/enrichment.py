@@ -40,13 +40,14 @@ def with_subscription(lines: DataFrame, sources: Sources, rules: Rules) -> DataF
     return subscribed.withColumn("bol_add_sub_flag", opened)
 
 
-def _details(sources: Sources, kind: str) -> DataFrame:
+def live_details(sources: Sources, kind: str) -> DataFrame:
+    """The live rows of one of the two sources in ``line_detail``: RECEIPT or TELEPHONY."""
     return sources.live("line_detail").where(F.col("detail_kind") == kind)
 
 
 def with_retailer(lines: DataFrame, sources: Sources) -> DataFrame:
     """Add ``rpop_retailer_id``, the shop on the line's proof of purchase."""
-    receipts = _details(sources, "RECEIPT").selectExpr(
+    receipts = live_details(sources, "RECEIPT").selectExpr(
         "detail_id AS retailproofofpurchaseid", "retailer_id AS rpop_retailer_id"
     )
     return left_lookup(lines, receipts, "retailproofofpurchaseid", "order_line_id")
@@ -54,7 +55,7 @@ def with_retailer(lines: DataFrame, sources: Sources) -> DataFrame:
 
 def with_telephony(lines: DataFrame, sources: Sources) -> DataFrame:
     """Add ``telephony_order_type``, once per live requirement of the line's fulfilment item."""
-    requirements = _details(sources, "TELEPHONY").selectExpr(
+    requirements = live_details(sources, "TELEPHONY").selectExpr(
         "fulfilmentitemid", "order_type AS telephony_order_type"
     )
     return left_lookup(lines, requirements, "fulfilmentitemid", "order_line_id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.running import Ordering, with_running
+from ordermart.operators.skew import gather_unless_hot
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans import billing, enrichment, pricing, repair, selection
 from ordermart.plans.layouts import MART_LINE, VALID_LINE
@@ -53,6 +54,10 @@ class MartPlan:
         lines = selection.valid_lines(self.sources, self.period, self.rules)
         return lines.select(*self.run_keys, *VALID_LINE)
 
+    def valid_lines_by_order(self) -> DataFrame:
+        """The valid lines, arranged for a chain of aggregates within each order."""
+        return gather_unless_hot(self.valid_lines(), self.source_lines().select(*self.order_keys))
+
     def ranked(self, lines: DataFrame, *orderings: Ordering) -> DataFrame:
         """Add ranks within each order to valid lines: those given, or else both."""
         orderings = orderings or (
@@ -63,7 +68,8 @@ class MartPlan:
 
     def priced(self, lines: DataFrame) -> DataFrame:
         """Add the unit in force at each line's corrected time."""
-        return pricing.with_unit_in_force(lines, "olp_created_dt", self.sources, self.rules)
+        sources = self.sources.replacing(order_line=self.source_lines())
+        return pricing.with_unit_in_force(lines, "olp_created_dt", sources, self.rules)
 
     def billed(self, lines: DataFrame) -> DataFrame:
         """Add each line's billing account."""

@@ -1,10 +1,13 @@
-"""Backdating moves a sale into an earlier reporting period, so who does it is worth watching."""
+"""Backdating moves a sale into an earlier reporting period, which is worth watching."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.columns import or_unknown
 from ordermart.functions.predicates import is_backdated
-from ordermart.functions.times import days_between
+from ordermart.functions.times import date_of, days_between
+from ordermart.period import DEFAULT_PERIOD, Period
+from ordermart.plans.mart import MartPlan
 from ordermart.plans.selection import each_line_once
 from ordermart.sources.catalog import Sources
 from ordermart.storage.scratch import materialize
@@ -39,3 +42,23 @@ def agent_backdating_outliers(
         "is_outlier",
         (F.col("line_count") >= min_lines) & (F.col("backdated_share") > times_usual * usual_share),
     )
+
+
+def closed_month_backdating(
+    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """The sales lines that each month's entries add to earlier months, whose figures are out."""
+    return (
+        MartPlan.over(spark, location, period)
+        .valid_lines()
+        .groupBy(
+            F.trunc(date_of("ol_created"), "month").alias("entry_month"),
+            F.trunc(date_of("olp_created_dt"), "month").alias("sale_month"),
+            or_unknown(F.upper("bol_action_type")).alias("action_type"),
+        )
+        .agg(
+            F.count_distinct("order_line_id").alias("line_count"),
+            F.count_distinct("order_id").alias("order_count"),
+        )
+        .where("sale_month < entry_month")
+    )

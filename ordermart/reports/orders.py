@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.columns import count_distinct_if
 from ordermart.operators.picks import first_per_key
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.enrichment import with_slot
@@ -27,7 +26,7 @@ def top_priority_sales(
 
     # A product has one contender per class of sale, so no more than the action map has rows.
     contenders = first_per_key(
-        plan.valid_lines().select(*rank.keys, *sale_class, *line),
+        plan.valid_lines_by_order().select(*rank.keys, *sale_class, *line),
         [*rank.keys, *sale_class],
         line,
         lines=F.count_distinct("order_line_id"),
@@ -61,13 +60,19 @@ def first_action_lines(
     plan = MartPlan.over(spark, location, period)
     rank = by_entry_time(plan.order_keys)
     shown = ["order_line_id", *rank.keys, "agent_id", "product_sk", "ol_created"]
+    per_agent = first_per_key(
+        plan.valid_lines_by_order().select(shown),
+        [*rank.keys, "agent_id"],
+        rank.order,
+        last_created=F.max("ol_created"),
+        line_count=F.count_distinct("order_line_id"),
+    )
     totals = {
-        "last_created": F.max("ol_created"),
-        "line_count": F.count_distinct("order_line_id"),
-        "agent_count": F.count_distinct("agent_id"),
+        "last_created": F.max("last_created"),
+        "line_count": F.sum("line_count"),
+        "agent_count": F.count("agent_id"),
     }
-    openers = first_per_key(plan.valid_lines().select(shown), rank.keys, rank.order, **totals)
-    return openers.select(*shown, *totals)
+    return first_per_key(per_agent, rank.keys, rank.order, **totals).select(*shown, *totals)
 
 
 def order_product_slots(
@@ -78,16 +83,19 @@ def order_product_slots(
 ) -> DataFrame:
     """One wide row per order, with the winning sale type of each product slot as a column."""
     plan = MartPlan.over(spark, location, period)
-    slot = F.col("slot")
-    standing = F.struct("saletyperanking", "order_line_id", "bol_action_sale_type")
-    winners = [
-        F.min(F.when(slot == name, standing))["bol_action_sale_type"].alias(name) for name in slots
-    ]
-    lines = F.count_distinct("order_line_id")
-    shown_lines = count_distinct_if(slot.isin(*slots), "order_line_id")
-    return (
-        with_slot(plan.valid_lines(), "cat_prod_type_desc", plan.sources, plan.rules)
+    standing = ["saletyperanking", "order_line_id", "bol_action_sale_type"]
+    lines = (
+        with_slot(plan.valid_lines_by_order(), "cat_prod_type_desc", plan.sources, plan.rules)
         .where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(*winners, lines.alias("line_count"), (lines - shown_lines).alias("other_lines"))
+        .groupBy("order_id", *standing)
+        .agg(
+            F.bool_or(F.col("slot").isin(*slots)).alias("is_shown"),
+            *(F.bool_or(F.col("slot") == slot).alias(slot) for slot in slots),
+        )
+    )
+    winners = [F.min(F.when(F.col(slot), F.struct(standing))) for slot in slots]
+    return lines.groupBy("order_id").agg(
+        *(winner["bol_action_sale_type"].alias(slot) for slot, winner in zip(slots, winners)),
+        F.count("*").alias("line_count"),
+        (F.count("*") - F.count_if("is_shown")).alias("other_lines"),
     )

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lookups are narrow and lines are wide: hash the lookup rather than sort the lines.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One run generates more classes than the default 100, so a stream would recompile each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,22 +7,24 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordermart.functions.predicates import is_live
-from ordermart.sources.schemas import COLUMNS
+from ordermart.sources.schemas import COLUMNS, declared_schema
 
 DATABASE_PREFIX = "database:"
 
 
 class SourceError(Exception):
-    """A source table is missing or lacks a declared column."""
+    """A source table is missing, or lacks a declared column of a usable type."""
 
 
 class Sources:
     """The source tables at one location: ``sources["order_line"]`` is a DataFrame.
 
     The location is a folder or URI that holds ``<table>.parquet`` for each table, or
-    ``database:<name>`` for the tables of a catalog database. A table is opened on first use.
+    ``database:<name>`` for the tables of a catalog database. A table is opened on first use,
+    and cut and converted to its declared columns.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -72,10 +74,11 @@ class Sources:
         except AnalysisException as error:
             raise SourceError(f"source table {table} cannot be read at {self.location}") from error
 
-        found = dict(rows.dtypes)
-        for column, kind in declared.items():
-            if column not in found:
-                raise SourceError(f"source table {table} has no column {column}")
-            if found[column] != kind:
-                raise SourceError(f"{table}.{column} is {found[column]}, expected {kind}")
-        return rows if list(found) == list(declared) else rows.select(*declared)
+        if rows.dtypes == list(declared.items()):
+            return rows
+        if missing := [column for column in declared if column not in rows.columns]:
+            raise SourceError(f"source table {table} has no column {', '.join(missing)}")
+        try:
+            return rows.to(StructType.fromDDL(declared_schema(table)))
+        except AnalysisException as error:
+            raise SourceError(f"source table {table}: {error.getMessage()}") from error

@@ -32,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the entries in an existing folder, or None if it is empty."""
+    system, location = resolve(spark, folder)
+    entries = system.listStatus(location)
+    return entries[0].getPath().toString() if len(entries) else None
+
+
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of files at any depth below a folder."""
     system, location = resolve(spark, folder)

@@ -45,9 +45,8 @@ def replace_days(rows: DataFrame, path: str, day_column: str, days: Sequence[dat
     rows, so those whose files it left in place are then overwritten with an empty result.
     """
     spark = rows.sparkSession
-    folders = [f"{path}/{day_column}={day.isoformat()}" for day in days]
-    stored = {f"{path}/{name}" for name in files.list_names(spark, path)}
-    before = {folder: files.list_names(spark, folder) for folder in folders if folder in stored}
+    stored = {f"{day_column}={day}" for day in days} & set(files.list_names(spark, path))
+    old_files = {name: files.any_entry(spark, f"{path}/{name}") for name in stored}
 
     (
         rows.where(F.col(day_column).isin(list(days)))
@@ -57,7 +56,7 @@ def replace_days(rows: DataFrame, path: str, day_column: str, days: Sequence[dat
         .partitionBy(day_column)
         .parquet(path)
     )
-    for folder, names in before.items():
-        if files.list_names(spark, folder) == names:
-            rows.drop(day_column).limit(0).write.mode("overwrite").parquet(folder)
+    for name, old_file in old_files.items():
+        if old_file and files.exists(spark, old_file):
+            rows.drop(day_column).limit(0).write.mode("overwrite").parquet(f"{path}/{name}")
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import is_live, within_seconds
 from ordermart.functions.times import micros_between
-from ordermart.operators.joins import within_range_of
+from ordermart.operators.joins import balanced_join, within_range_of
 from ordermart.operators.picks import last_per_key
 from ordermart.plans.enrichment import is_exempt_action, live_subscriptions
 from ordermart.plans.mart import MartPlan
 from ordermart.plans.pricing import UNIT_ORDER, dated_units
 from ordermart.plans.selection import live_holdings
+from ordermart.storage.scratch import materialize
 from ordermart.streaming.job import StreamJob
 
 
@@ -29,18 +30,14 @@ class CurrentUnitStream(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         new_units = self.units.append_unseen(batch, rows, "price_unit_id")
-        contenders = (
-            new_units.join(self.plan.sources["price_unit_link"].dropna(), "price_unit_id")
-            .distinct()
-            .withColumn("unit_count", F.lit(1).cast("bigint"))
-        )
-        latest = last_per_key(
-            self.current.with_stored(contenders),
-            self.current.keys,
-            UNIT_ORDER,
-            unit_count=F.sum("unit_count"),
-        )
-        self.current.upsert(batch, latest)
+        links = self.plan.sources["price_unit_link"].dropna()
+        linked = balanced_join(links, new_units, ["price_unit_id"]).distinct()
+        holdings = last_per_key(linked, self.current.keys, UNIT_ORDER, unit_count=F.count("*"))
+        if self.current.batches():
+            contenders = self.current.with_stored(materialize(holdings, "holdings"))
+            total = F.sum("unit_count")
+            holdings = last_per_key(contenders, self.current.keys, UNIT_ORDER, unit_count=total)
+        self.current.upsert(batch, holdings)
 
     def read(self) -> DataFrame:
         return self.current.read().select(
