@@ -51,7 +51,7 @@ def approx_portfolio_reach(
 
 
 def daily_service_summaries(lines: DataFrame) -> DataFrame:
-    """One row per ``created_date``: its ``row_count`` and a sketch of the ``services`` ordered on."""
+    """One row per ``created_date``, with its ``row_count`` and a sketch of its ``services``."""
     return (
         lines.where(F.col("created").isNotNull() & names_service("service_instance_id"))
         # A sketch passes over empty text, but not over its hash.

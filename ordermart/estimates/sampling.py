@@ -32,7 +32,9 @@ def order_audit_sample(
         .live("order_line")
         .where(F.col("order_id").isNotNull() & (draw < max(backdated_rate, plain_rate)))
     )
-    backdated = in_reach.where(is_backdated()).selectExpr("order_id", "true AS backdated").distinct()
+    backdated = (
+        in_reach.where(is_backdated()).selectExpr("order_id", "true AS backdated").distinct()
+    )
     rate = F.when(F.col("backdated"), backdated_rate).otherwise(plain_rate)
     chosen = left_lookup(in_reach, backdated, "order_id").where(draw < rate)
     return each_line_once(

@@ -12,14 +12,23 @@ from ordermart.functions.times import moment
 from ordermart.operators.joins import null_safe_join, within_range_of
 from ordermart.operators.versions import compare_versions
 from ordermart.period import DEFAULT_PERIOD, Period
-from ordermart.plans.billing import ACCOUNT_DETAILS, latest_per_portfolio
+from ordermart.plans.billing import latest_per_portfolio
 from ordermart.plans.layouts import MART_LINE, RANKS
 from ordermart.plans.mart import MartPlan
 from ordermart.sources.catalog import Sources
 from ordermart.storage.batches import AppendTable, KeyedTable
 from ordermart.storage.scratch import materialize, scratch_path, scratch_scope
 
-PORTFOLIO_ACCOUNT = ("portfolio_id", "billing_account_id", *ACCOUNT_DETAILS)
+PORTFOLIO_ACCOUNT = (
+    "portfolio_id",
+    "billing_account_id",
+    "account_number",
+    "created",
+    "last_update",
+    "currency_code",
+    "customer_type_code",
+    "customer_sub_type_code",
+)
 
 
 def split_at(rows: DataFrame, time: str, cutoffs: Sequence[datetime]) -> list[DataFrame]:

@@ -36,7 +36,7 @@ class StagingFailed(RuntimeError):
 
 @dataclass
 class StagingRun:
-    """The stored ``tables`` of a run by stage, and the stages ``reused`` from an earlier attempt."""
+    """A run's stored ``tables`` by stage, and the stages ``reused`` from an earlier attempt."""
 
     run_id: str = field(default_factory=lambda: uuid4().hex)
     tables: dict[str, DataFrame] = field(default_factory=dict)

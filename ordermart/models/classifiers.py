@@ -82,7 +82,9 @@ def cancellation_risk(
 def _known_categories(sources: Sources) -> DataFrame:
     """Each ``account_number`` that has a category, with 1 if any of them is ``residential``."""
     is_residential = is_code("account_category", DEFAULT_RULES.preferred_category).cast("bigint")
-    records = back_office(sources).groupBy("record_id").agg(F.max(is_residential).alias("residential"))
+    records = (
+        back_office(sources).groupBy("record_id").agg(F.max(is_residential).alias("residential"))
+    )
     return (
         balanced_join(front_office(sources), records, ["record_id"])
         .groupBy("account_number")

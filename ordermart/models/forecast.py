@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def _weekday_factors(counts: DataFrame, days: list[date]) -> list[float]:
 
 
 def forecast_counts(counts: DataFrame, training: Period, horizon: Period) -> DataFrame:
-    """``forecast_lines`` per ``product_sk`` and ``day`` of the horizon, from stored daily ``lines``.
+    """``forecast_lines`` per ``product_sk`` and ``day`` of the horizon, from daily ``lines``.
 
     The model is level x weekday factor x linear growth. Weekday factors are shared by all
     products. Growth is fitted per product by weighted least squares and then pulled towards the
@@ -40,8 +41,8 @@ def forecast_counts(counts: DataFrame, training: Period, horizon: Period) -> Dat
     days = training.days()
     past = counts.where(F.col("day").between(days[0], days[-1]))
     factors = _weekday_factors(past, days)
-    centre = sum(factors[day.weekday()] * n for n, day in enumerate(days)) / len(days)
-    spread = sum(factors[day.weekday()] * (n - centre) ** 2 for n, day in enumerate(days)) / len(days)
+    centre = fmean(factors[day.weekday()] * n for n, day in enumerate(days))
+    spread = fmean(factors[day.weekday()] * (n - centre) ** 2 for n, day in enumerate(days))
 
     offset = F.datediff("day", F.lit(days[0])) - centre
     products = past.groupBy("product_sk").agg(
@@ -60,7 +61,7 @@ def forecast_counts(counts: DataFrame, training: Period, horizon: Period) -> Dat
 def daily_lines_forecast(
     spark: SparkSession, location: str, training: Period = TRAINING, horizon_days: int = 14
 ) -> DataFrame:
-    """Each product's forecast and actual sales lines for the days that follow the training period."""
+    """Each product's forecast and actual sales lines on the days after the training period."""
     first, last = training.lower.date(), training.upper.date()
     horizon = Period.of_days(last + timedelta(days=1), last + timedelta(days=horizon_days))
     counts = materialize(
@@ -74,6 +75,9 @@ def daily_lines_forecast(
         forecast_counts(counts, training, horizon)
         .join(counts, ["product_sk", "day"], "left")
         .selectExpr(
-            "product_sk", "day AS forecast_date", "coalesce(lines, 0) AS actual_lines", "forecast_lines"
+            "product_sk",
+            "day AS forecast_date",
+            "coalesce(lines, 0) AS actual_lines",
+            "forecast_lines",
         )
     )

@@ -34,7 +34,7 @@ def agent_segments(
     min_lines: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """Agents grouped by their mix of actions, with each one's ``distance`` from the group's mean."""
+    """Agents grouped by their mix of actions, with their ``distance`` from the group's mean."""
     lines = MartPlan.over(spark, location, period).valid_lines().dropna(subset=["agent_id"])
     shares = [
         (F.count_if(is_code("bol_action_type", action)) / F.count("*")).alias(share)

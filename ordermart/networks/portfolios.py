@@ -22,7 +22,8 @@ def linked_portfolios(spark: SparkSession, location: str) -> DataFrame:
     members = connected_components(links).withColumnRenamed("node", "portfolio_id")
     others = members.groupBy(F.col("component").alias("group_id")).agg(F.count("*").alias("others"))
 
-    portfolios = live_holdings(sources).select("portfolio_id").union(accounts.select("portfolio_id"))
+    holders = live_holdings(sources).select("portfolio_id")
+    portfolios = holders.union(accounts.select("portfolio_id"))
     grouped = (
         portfolios.dropna()
         .distinct()

@@ -14,7 +14,7 @@ from ordermart.storage.tables import publish
 
 
 def service_tree(sources: Sources) -> DataFrame:
-    """Each live service as ``node``, its live ``parent`` if any, and its ``parent_id`` as stored."""
+    """Each live service as ``node``, its live ``parent`` if any, and its raw ``parent_id``."""
     services = sources.live("service_instance").select(
         F.col("service_instance_id").alias("node"),
         F.when(names_service("parent_id"), F.col("parent_id")).alias("parent"),
@@ -24,10 +24,13 @@ def service_tree(sources: Sources) -> DataFrame:
 
 
 def service_roots(spark: SparkSession, location: str) -> DataFrame:
-    """Where each service's chain of parents ends: at a ``root``, ``broken`` off, or in a ``cycle``."""
+    """Where each service's parents lead: to a ``root``, a ``broken`` link or a ``cycle``."""
     ending = F.when(names_service("parent_id"), "broken").otherwise("root")
     return hierarchy.climb_to_top(service_tree(Sources(spark, location)), ending).selectExpr(
-        "node AS service_instance_id", "top AS top_id", "hops", "coalesce(label, 'cycle') AS outcome"
+        "node AS service_instance_id",
+        "top AS top_id",
+        "hops",
+        "coalesce(label, 'cycle') AS outcome",
     )
 
 
@@ -76,15 +79,15 @@ def service_subtree_lines(spark: SparkSession, location: str) -> DataFrame:
     activity = (
         sources.live("order_line")
         .groupBy(F.col("service_instance_id").alias("node"))
-        .agg(F.count_distinct("order_line_id").alias("lines"), F.max("created").alias("last_line_at"))
+        .agg(F.count_distinct("order_line_id").alias("lines"), F.max("created").alias("latest"))
     )
     services = (
         service_tree(sources)
         .join(activity, "node", "left")
-        .selectExpr("node", "parent", "1L AS services", "coalesce(lines, 0) AS lines", "last_line_at")
+        .selectExpr("node", "parent", "1L AS services", "coalesce(lines, 0) AS lines", "latest")
     )
     services = materialize(services, "services")
-    merges = {"services": F.sum, "lines": F.sum, "last_line_at": F.max}
+    merges = {"services": F.sum, "lines": F.sum, "latest": F.max}
     return (
         hierarchy.subtree_totals(services, merges)
         .join(services.selectExpr("node", "lines AS own_lines"), "node")
@@ -93,6 +96,6 @@ def service_subtree_lines(spark: SparkSession, location: str) -> DataFrame:
             "services AS subtree_services",
             "own_lines",
             "lines AS subtree_lines",
-            "last_line_at",
+            "latest AS last_line_at",
         )
     )

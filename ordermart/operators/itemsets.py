@@ -23,7 +23,9 @@ def _merge_equal(projections: DataFrame) -> DataFrame:
 def _extend(projections: DataFrame) -> DataFrame:
     """Move each item of the rest onto the prefix in turn, keeping the items after it."""
     return projections.select("*", F.posexplode("rest").alias("place", "item")).selectExpr(
-        "array_append(prefix, item) AS prefix", "slice(rest, place + 2, size(rest)) AS rest", "weight"
+        "array_append(prefix, item) AS prefix",
+        "slice(rest, place + 2, size(rest)) AS rest",
+        "weight",
     )
 
 

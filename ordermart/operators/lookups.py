@@ -74,5 +74,7 @@ def fallback_lookup(
         for name, choice in renamed.items():
             choices.setdefault(name, []).append(choice)
 
-    merged = {name: F.coalesce(*by_path, F.lit(defaults.get(name))) for name, by_path in choices.items()}
+    merged = {
+        name: F.coalesce(*by_path, F.lit(defaults.get(name))) for name, by_path in choices.items()
+    }
     return rows.withColumns(merged).drop(*(name for names in choices.values() for name in names))

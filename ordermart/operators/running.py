@@ -154,7 +154,8 @@ def with_running(
     if is_hot is None:
         return _in_whole_groups(rows, common, orderings)
     ordinary = _in_whole_groups(rows.where(~is_hot), common, orderings)
-    return ordinary.unionByName(reduce(_in_slices, orderings, rows.where(is_hot)))
+    spread_out = rows.where(is_hot).hint("rebalance")
+    return ordinary.unionByName(reduce(_in_slices, orderings, spread_out))
 
 
 def _in_whole_groups(
@@ -169,7 +170,8 @@ def _in_whole_groups(
 
 
 def _in_slices(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    # The input partition is the last sort key, so that even a mass of identical rows is cut.
+    # The rows come evenly spread, and the partition they come from is the last sort key. That
+    # cuts even a mass of identical rows and, unlike a random number, is the same after a retry.
     # Range bounds come from a sample; storing the slices fixes them for both readings below.
     sliced = materialize(
         rows.withColumn(_ORIGIN, F.spark_partition_id())

@@ -21,7 +21,10 @@ def compare_versions(
     counted = (
         rows.select(*keys, is_after.alias("_is_after"), *values)
         .groupingSets([[*keys, name] for name in aspects], *keys, *aspects)
-        .agg(F.count_if(~F.col("_is_after")).alias("before"), F.count_if("_is_after").alias("after"))
+        .agg(
+            F.count_if(~F.col("_is_after")).alias("before"),
+            F.count_if("_is_after").alias("after"),
+        )
     )
 
     before, after = F.col("before"), F.col("after")

@@ -31,7 +31,8 @@ def service_ancestors(sources: Sources, rules: Rules) -> DataFrame:
     nodes = sources.live("service_instance").selectExpr(
         "service_instance_id AS node", "parent_id AS parent"
     )
-    return climb_at_most(nodes, rules.ancestor_hops).withColumnRenamed("node", "service_instance_id")
+    ancestors = climb_at_most(nodes, rules.ancestor_hops)
+    return ancestors.withColumnRenamed("node", "service_instance_id")
 
 
 def with_billing_service(
@@ -125,6 +126,9 @@ def with_account(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
 
 def with_account_number(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """Add just the ``account_number`` that ``with_account`` would, once per service account."""
-    paths = {key: rows.select(key, "account_number") for key, rows in account_paths(sources).items()}
+    paths = {
+        key: accounts.select(key, "account_number")
+        for key, accounts in account_paths(sources).items()
+    }
     lines = with_billing_service(lines, sources, rules, scatter_by="order_line_id")
     return fallback_lookup(lines, paths, defaults={}, scatter_by="order_line_id")

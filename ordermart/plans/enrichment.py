@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.corrections import flag_coincident, override_key
 from ordermart.operators.joins import left_lookup
 from ordermart.operators.lookups import codes_of, lookup_ignoring_case
-from ordermart.plans.selection import is_saleable_product
+from ordermart.plans.selection import saleable_products
 from ordermart.rules import Rules
 from ordermart.sources.catalog import Sources
 
@@ -63,7 +63,7 @@ def with_telephony(lines: DataFrame, sources: Sources) -> DataFrame:
 
 def with_slot(rows: DataFrame, product_type: str, sources: Sources, rules: Rules) -> DataFrame:
     """Add the mart ``slot`` of the product type, once per slot that lists the type."""
-    slots = codes_of(sources["code_lookup"], rules.slot_domain).withColumnRenamed("code_desc", "slot")
+    slots = codes_of(sources["code_lookup"], rules.slot_domain).toDF("code_value", "slot")
     return lookup_ignoring_case(rows, product_type, slots, "code_value")
 
 
@@ -71,12 +71,10 @@ def with_priced_product(lines: DataFrame, sources: Sources, rules: Rules) -> Dat
     """In the override slots, point ``product_sk`` at the product of the unit's ``cat_prod_id``.
 
     Holdings there are regraded in place, so only the unit says what was sold at the time. The
-    description, type and ranks go on describing the holding, whose key stays as ``held_product_sk``.
+    description, type and ranks still describe the holding, whose key stays as ``held_product_sk``.
     """
-    priced = (
-        sources["product_dim"]
-        .where(is_saleable_product(rules))
-        .selectExpr("catalogue_id AS cat_prod_id", "product_sk AS priced_product_sk")
+    priced = saleable_products(sources, rules).selectExpr(
+        "catalogue_id AS cat_prod_id", "product_sk AS priced_product_sk"
     )
     overridable = F.col("slot").isin(*rules.override_slots)
     return (

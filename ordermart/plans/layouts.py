@@ -1,6 +1,13 @@
 """The six staging tables in the order they are built, with the columns their consumers expect."""
 
-_LINE = ("order_id", "order_line_id", "portfolio_id", "agent_id", "olp_created_dt", "systemfix_flag")
+_LINE = (
+    "order_id",
+    "order_line_id",
+    "portfolio_id",
+    "agent_id",
+    "olp_created_dt",
+    "systemfix_flag",
+)
 _SALE = (
     "subscription_id",
     "prod_desc",

@@ -84,7 +84,11 @@ class MartPlan:
         """The accounts of each sales line, skipping the stages that don't decide them."""
         self.sources.require(*selection.TABLES, *billing.TABLES)
         return self.billed(self.valid_lines()).select(
-            *self.order_keys, "order_line_id", "portfolio_id", "billing_account_id", "account_number"
+            *self.order_keys,
+            "order_line_id",
+            "portfolio_id",
+            "billing_account_id",
+            "account_number",
         )
 
     def base_lines(self) -> DataFrame:

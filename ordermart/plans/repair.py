@@ -39,7 +39,7 @@ def residential_accounts(sources: Sources, rules: Rules) -> DataFrame:
 
 
 def household_accounts(sources: Sources, rules: Rules) -> DataFrame:
-    """Each portfolio's least recently updated residential account, and its ``residential_count``."""
+    """Per portfolio: its least recently updated residential account and ``residential_count``."""
     accounts = (
         residential_accounts(sources, rules)
         .where(F.col("portfolio_id").isNotNull())

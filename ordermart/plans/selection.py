@@ -67,6 +67,11 @@ def classify(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     return lines.join(classes, ["action_code", "sale_type"])
 
 
+def saleable_products(sources: Sources, rules: Rules) -> DataFrame:
+    """The catalogue products whose lines count as sales."""
+    return sources["product_dim"].where(is_saleable_product(rules))
+
+
 def live_holdings(sources: Sources) -> DataFrame:
     """The products held in portfolios, with their portfolio, subscription and catalogue id."""
     return sources.live("portfolio_product").drop("logically_deleted")
@@ -93,7 +98,7 @@ def valid_lines(sources: Sources, period: Period, rules: Rules) -> DataFrame:
     return (
         classify(lines, sources, rules)
         .join(live_holdings(sources), "portfolio_product_id")
-        .join(sources["product_dim"].where(is_saleable_product(rules)), "catalogue_id")
+        .join(saleable_products(sources, rules), "catalogue_id")
         .withColumns({"olp_created_dt": corrected_time(), "systemfix_flag": flag(is_backdated())})
         .withColumnsRenamed(STAGED_NAMES)
     )

@@ -33,7 +33,7 @@ def lookup_fanout_causes(
     # For each lookup: its keys, one per row, and the columns of a line that are looked up in it.
     lookups = {
         "product": (
-            sources["product_dim"].where(selection.is_saleable_product(rules)).select("catalogue_id"),
+            selection.saleable_products(sources, rules).select("catalogue_id"),
             ["catalogue_id", "cat_prod_id"],
         ),
         "slot": (
@@ -59,7 +59,7 @@ def lookup_fanout_causes(
         .groupBy("key")
         .agg(F.count("key").alias("matches"))
         .where("matches > 1")
-        .select(F.lit(name).alias("lookup"), F.col("key").cast("string").alias("key_value"), "matches")
+        .selectExpr(f"'{name}' AS lookup", "CAST(key AS string) AS key_value", "matches")
         for name, (keys, _) in lookups.items()
     ]
     uses = [
@@ -84,7 +84,9 @@ def mixed_account_lines(
     """
     plan = MartPlan.over(spark, location, period)
     paths = billing.staged_account_paths(plan.sources, plan.rules)
-    lines = billing.with_billing_service(plan.valid_lines(), plan.sources, plan.rules, "order_line_id")
+    lines = billing.with_billing_service(
+        plan.valid_lines(), plan.sources, plan.rules, scatter_by="order_line_id"
+    )
     for (key, accounts), role in zip(paths.items(), ("own", "lender")):
         lines = balanced_join(lines, accounts.select(key, F.struct(*ACCOUNT).alias(role)), [key])
 

@@ -103,7 +103,9 @@ def late_line_report(spark: SparkSession, location: str, allowed_days: int = 1)
     return per_order.groupBy("created_date").agg(
         F.sum("lines").alias("line_count"),
         F.sum("late").alias("late_lines"),
-        F.count_if(F.expr("order_id IS NOT NULL AND late > 0 AND late < lines")).alias("split_orders"),
+        F.count(F.when(F.expr("late > 0 AND late < lines"), F.col("order_id"))).alias(
+            "split_orders"
+        ),
         F.max(days_between("created_date", "loaded_at")).alias("max_delay_days"),
         F.max("loaded_at").alias("complete_at"),
     )

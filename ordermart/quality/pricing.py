@@ -19,7 +19,8 @@ def product_key_overrides(
     plan = MartPlan.over(spark, location, period)
     lines = with_priced_product(plan.priced(plan.valid_lines()), plan.sources, plan.rules)
     overrides = (
-        lines.withColumnsRenamed({"held_product_sk": "old_product_sk", "product_sk": "new_product_sk"})
+        lines.withColumnRenamed("held_product_sk", "old_product_sk")
+        .withColumnRenamed("product_sk", "new_product_sk")
         .where("old_product_sk != new_product_sk")
         .groupBy("old_product_sk", "new_product_sk", F.col("cat_prod_type_desc").alias("old_type"))
         .agg(
@@ -79,7 +80,7 @@ def unit_tolerance_sweep(
         "changed_products": "cat_prod_id IS DISTINCT FROM usual_cat_prod_id",
     }
     counts = picks.groupBy(tolerance).agg(
-        *(F.sum(F.when(F.expr(met), F.col("lines"))).alias(name) for name, met in conditions.items())
+        *(F.expr(f"sum(lines) FILTER (WHERE {met}) AS {name}") for name, met in conditions.items())
     )
     asked = spark.range(1, numPartitions=1).select(
         F.explode(F.lit(list(tolerances)).cast("array<bigint>")).alias("tolerance_seconds")

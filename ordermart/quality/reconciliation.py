@@ -69,7 +69,11 @@ def reconcile_with_legacy(mart_lines: DataFrame, legacy_report: DataFrame) -> Da
         "sales_and_adds",
     )
 
-    sales = lines.where("NOT is_other").groupBy(cell).agg(F.count_distinct("order_line_id").alias("sales"))
+    sales = (
+        lines.where("NOT is_other")
+        .groupBy(cell)
+        .agg(F.count_distinct("order_line_id").alias("sales"))
+    )
     credited = (
         first_per_key(lines.where("added IS NOT NULL"), ["added"], ["is_other", "order_line_id"])
         .groupBy(cell)

@@ -43,7 +43,9 @@ def conflicted_orders(
         )
         .withColumn(
             "outcome",
-            F.when(repairs == 0, "unresolved").when(repairs == 1, "repaired").otherwise("multiplied"),
+            F.when(repairs == 0, "unresolved")
+            .when(repairs == 1, "repaired")
+            .otherwise("multiplied"),
         )
     )
 

@@ -103,7 +103,9 @@ def line_fanout_audit(
     plan = MartPlan.over(spark, location, period)
     tables = _stage_tables(plan, staged)
     line_tables = {stage: rows for stage, rows in tables.items() if stage.endswith("_lines")}
-    first_stage = F.coalesce(*(F.when(F.col(f"{step}_rows") > 1, step) for step in MULTIPLYING_STEPS))
+    first_stage = F.coalesce(
+        *(F.when(F.col(f"{step}_rows") > 1, step) for step in MULTIPLYING_STEPS)
+    )
     return (
         rows_per_line(plan, line_tables)
         .where(F.col("repaired_rows") > 1)

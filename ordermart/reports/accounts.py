@@ -61,10 +61,13 @@ def line_account_paths(
     by_portfolio = billing.portfolio_accounts(sources, "service_instance_id").withColumnsRenamed(
         {"billing_account_id": "portfolio_account_id", "service_instance_id": "its_service_id"}
     )
-    lines = each_line_once(sources.live("order_line"), "portfolio_product_id", "service_instance_id")
-    lines = left_lookup(with_portfolio(lines, sources), by_portfolio, "portfolio_id", "order_line_id")
-    lines = billing.with_billing_service(lines, sources, rules, "order_line_id")
-    lines = left_lookup(lines, billing.billed_services(sources), "billing_service_id", "order_line_id")
+    by_service = billing.billed_services(sources)
+    lines = sources.live("order_line")
+    lines = each_line_once(lines, "portfolio_product_id", "service_instance_id")
+    lines = with_portfolio(lines, sources)
+    lines = left_lookup(lines, by_portfolio, "portfolio_id", scatter_by="order_line_id")
+    lines = billing.with_billing_service(lines, sources, rules, scatter_by="order_line_id")
+    lines = left_lookup(lines, by_service, "billing_service_id", scatter_by="order_line_id")
 
     via_service = F.col("service_account_id").isNotNull()
     via_portfolio = F.col("portfolio_account_id").isNotNull()

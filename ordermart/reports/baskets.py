@@ -9,7 +9,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.columns import holds
 from ordermart.functions.predicates import is_cancelled
 from ordermart.operators.itemsets import frequent_itemsets, with_maximality
 from ordermart.plans.selection import each_line_once, held_lines
@@ -31,7 +30,7 @@ def _order_contents(spark: SparkSession, location: str) -> tuple[DataFrame, int]
 def bundle_mixes(spark: SparkSession, location: str) -> DataFrame:
     """How often each mix of products is sold as a bundle, and cancelled in full or in part."""
     bundled = _held_lines(spark, location).dropna(subset=["bundle_id", "catalogue_id"])
-    lines = each_line_once(bundled, "bundle_id", "catalogue_id", holds(is_cancelled()).alias("lost"))
+    lines = each_line_once(bundled, "bundle_id", "catalogue_id", is_cancelled().alias("lost"))
     bundles = lines.groupBy("bundle_id").agg(
         F.array_join(F.sort_array(F.collect_set("catalogue_id")), "+").alias("product_mix"),
         F.count("*").alias("lines"),

@@ -6,7 +6,7 @@ through ``with_running``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.columns import flag, holds, or_unknown
@@ -41,14 +41,15 @@ def portfolio_order_history(spark: SparkSession, location: str, recent_days: int
     mark, ordered_at = F.col("mark"), F.col("ordered_at")
     marks = orders.withColumn("mark", F.explode(F.lit([_LOOKBACK_START, _LOOKBACK_END, _ORDER])))
     at = F.when(mark == _LOOKBACK_START, ordered_at - whole_days(recent_days)).otherwise(ordered_at)
+    orders_so_far = RunningSum(flag(mark == _ORDER))
     timeline = with_running(
         marks.withColumn("at", at),
-        Ordering(["portfolio_id"], ["at", "mark", "order_id"], {"so_far": RunningSum(flag(mark == _ORDER))}),
+        Ordering(["portfolio_id"], ["at", "mark", "order_id"], {"so_far": orders_so_far}),
         Ordering(["portfolio_id", "mark"], ["at", "order_id"], {"previous": Previous("order_id")}),
         census=orders.select("portfolio_id"),
     )
 
-    def orders_at(place: int):
+    def orders_at(place: int) -> Column:
         return F.max(F.when(mark == place, F.col("so_far")))
 
     return timeline.groupBy(orders.columns).agg(

@@ -39,7 +39,8 @@ def top_priority_sales(
         standings=F.collect_list(F.struct("saletyperanking", "lines")),
         sale_types=F.collect_set("bol_action_sale_type"),
     )
-    tied = F.filter("standings", lambda c: c["saletyperanking"].eqNullSafe(F.col("saletyperanking")))
+    best = F.col("saletyperanking")
+    tied = F.filter("standings", lambda contender: contender["saletyperanking"].eqNullSafe(best))
     beaten = F.array_except("sale_types", F.array("bol_action_sale_type"))
     return winners.select(
         *line,

@@ -47,7 +47,9 @@ def sales_rollup(spark: SparkSession, location: str, period: Period = DEFAULT_PE
     )
 
 
-def daily_net_adds(spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def daily_net_adds(
+    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Sales less churn for each product type and every day, with a running total and 7-day mean."""
     lines = each_line_once(
         MartPlan.over(spark, location, period).valid_lines(),
@@ -99,9 +101,9 @@ def agent_leaderboard(
     )
     totals = credits.groupBy(board).agg(F.sum("order_count").alias("all_orders"))
     # Spark cuts a ranked window to its top rows within each task, before the shuffle.
-    place = F.row_number().over(Window.partitionBy(board).orderBy(F.desc("order_count"), "agent_id"))
+    best_first = Window.partitionBy(board).orderBy(F.desc("order_count"), "agent_id")
     return (
-        credits.withColumn("place", place)
+        credits.withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .join(totals, board)
         .selectExpr(
@@ -140,7 +142,8 @@ def retailer_weekly_sales(
     )
     by_day_number = Window.partitionBy("retailer_id").orderBy(F.unix_date("week_start"))
     week_before = F.sum("order_count").over(by_day_number.rangeBetween(-7, -7))
-    return weekly.withColumn("order_change", F.col("order_count") - F.coalesce(week_before, F.lit(0)))
+    change = F.col("order_count") - F.coalesce(week_before, F.lit(0))
+    return weekly.withColumn("order_change", change)
 
 
 def account_tenure_sales(

@@ -28,7 +28,8 @@ def line_unit_asof(
 
 def _unit_history(sources: Sources, *columns: dict) -> DataFrame:
     """The unit that counts per holding and ``valid_from``, with running columns in that order."""
-    units = pricing.held_units(sources, DEFAULT_RULES).withColumnRenamed("unit_created", "valid_from")
+    units = pricing.held_units(sources, DEFAULT_RULES)
+    units = units.withColumnRenamed("unit_created", "valid_from")
     return with_running(
         last_per_key(units, [*_HOLDING, "valid_from"], ["price_unit_id"]),
         *(Ordering(_HOLDING, ["valid_from"], step) for step in columns),

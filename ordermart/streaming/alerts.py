@@ -30,10 +30,15 @@ class AccountConflictStream(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         sources = self.plan.sources
-        billed = with_account_number(with_portfolio(rows, sources), sources, self.plan.rules)
+        # Lines of one order on one holding and service reach the same accounts; one stands for all.
+        lines = rows.groupBy("order_id", "portfolio_product_id", "service_instance_id").agg(
+            F.min("order_line_id").alias("order_line_id"), F.min("loaded_at").alias("loaded_at")
+        )
+        billed = with_account_number(with_portfolio(lines, sources), sources, self.plan.rules)
         sightings = self.sightings.append(batch, _first_sightings(billed))
         if (earlier := self.sightings.read_before(batch)) is not None:
-            earlier = semi_join(within_range_of(earlier, sightings, "order_id"), sightings, ["order_id"])
+            earlier = within_range_of(earlier, sightings, "order_id")
+            earlier = semi_join(earlier, sightings, ["order_id"])
             sightings = _first_sightings(sightings.unionByName(earlier))
 
         alerts = sightings.groupBy("order_id").agg(

@@ -71,7 +71,7 @@ class SubscriptionMatchStream(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         lines = rows.select("order_line_id", "portfolio_product_id", "line_created").dropna()
-        holdings = live_holdings(self.plan.sources).select("portfolio_product_id", "subscription_id")
+        holdings = live_holdings(self.plan.sources).drop("portfolio_id", "catalogue_id")
         lines = self.lines.unseen(batch, lines, "order_line_id")
         lines = self.lines.append(batch, lines.join(holdings.dropna(), "portfolio_product_id"))
 
@@ -109,5 +109,5 @@ def stream_current_unit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_subscription_match(spark: SparkSession, location: str) -> DataFrame:
-    """Stream all lines and subscriptions through ``SubscriptionMatchStream``; return the matches."""
+    """Stream lines and subscriptions through ``SubscriptionMatchStream``; return the matches."""
     return SubscriptionMatchStream(MartPlan.over(spark, location)).replay_sources()

@@ -93,7 +93,7 @@ def holdings_with_technology(spark: SparkSession, location: str) -> DataFrame:
 
 
 def holding_slots(spark: SparkSession, location: str) -> DataFrame:
-    """Every live holding of a known product with the mart slots of its type, matched in any case."""
+    """Every live holding of a known product with the mart slots that list its type in any case."""
     sources = Sources(spark, location)
     holdings = selection.live_holdings(sources).join(sources["product_dim"], "catalogue_id")
     slotted = enrichment.with_slot(holdings, "product_type", sources, RULES)

@@ -29,7 +29,8 @@ def assert_matches_sql(result: DataFrame, sql: str, location: str) -> int:
 
         assert layout("actual") == layout("expected"), (layout("actual"), layout("expected"))
         columns = ", ".join(
-            f'"{name}"::FLOAT' if kind == "DOUBLE" else f'"{name}"' for name, kind in layout("actual")
+            f'"{name}"::FLOAT' if kind == "DOUBLE" else f'"{name}"'
+            for name, kind in layout("actual")
         )
 
         def only_in(table: str, other: str) -> list[tuple]:

@@ -65,7 +65,8 @@ def test_bad_records_are_quarantined_with_a_reason(load):
     assert bag(landing.lines.select("order_line_id")) == bag([(1,), (6,)])
     reasons = {text.strip(): reason for text, reason in landing.quarantine.collect()}
     assert reasons[bad_date] == "unreadable value"
-    assert sorted(reasons.values()) == ["no order_id", "no order_line_id", *["unreadable value"] * 3]
+    expected = ["no order_id", "no order_line_id", *["unreadable value"] * 3]
+    assert sorted(reasons.values()) == expected
 
 
 def test_repeated_and_overlapping_loads_add_each_record_once(spark, load, tmp_path):

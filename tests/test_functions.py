@@ -25,12 +25,14 @@ def evaluate(spark):
 
 
 def test_only_a_zero_flag_is_live(evaluate):
-    assert evaluate(predicates.is_live(), "logically_deleted int", 0, 1, None) == [True, False, None]
+    live = evaluate(predicates.is_live(), "logically_deleted int", 0, 1, None)
+    assert live == [True, False, None]
 
 
 def test_exclusion_ignores_case_but_not_spaces_and_rejects_null(evaluate):
     kept = predicates.is_none_of("x", ["DISCOUNT"])
-    assert evaluate(kept, "x string", "discount", "DISCOUNT ", None, "") == [False, True, False, True]
+    texts = ["discount", "DISCOUNT ", None, ""]
+    assert evaluate(kept, "x string", *texts) == [False, True, False, True]
 
 
 def test_lenient_exclusion_keeps_null(evaluate):
@@ -57,7 +59,8 @@ def test_backdating_starts_before_midnight(evaluate):
 
 
 def test_prefix_counts_characters_and_replaces_only_null(evaluate):
-    codes = evaluate(corrections.prefix_code("x", 5), "x string", "12345-X", "12", "", None, "価格😀-7-M")
+    texts = ["12345-X", "12", "", None, "価格😀-7-M"]
+    codes = evaluate(corrections.prefix_code("x", 5), "x string", *texts)
     assert codes == ["12345", "12", "", "?", "価格😀-7"]
 
 

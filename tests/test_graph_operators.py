@@ -83,7 +83,7 @@ def test_subtree_totals(parents, nodes):
     for node in parents:
         for ancestor in path_up(parents, node):
             below[ancestor].append(node)
-    measured = nodes.withColumns({"total": F.col("node"), "top_odd": F.expr("IF(node % 2 = 1, node, NULL)")})
+    measured = nodes.selectExpr("*", "node AS total", "IF(node % 2 = 1, node, NULL) AS top_odd")
     totals = hierarchy.subtree_totals(measured, {"total": F.sum, "top_odd": F.max})
     assert bag(totals.select("node", "total", "top_odd")) == bag(
         (node, sum(members), max((n for n in members if n % 2), default=None))

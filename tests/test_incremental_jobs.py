@@ -44,8 +44,10 @@ def test_failed_delivery_keeps_the_mart_and_must_be_repeated(plan, rough, tmp_pa
     mart.merge(first, 1)
     before = bag(mart.read())
 
-    unreadable = plan.sources["action_map"].withColumn("priority", F.raise_error("bad block").cast("bigint"))
-    broken = OrderMart(replace(plan, sources=plan.sources.replacing(action_map=unreadable)), str(tmp_path))
+    unreadable = F.raise_error("bad block").cast("bigint")
+    actions = plan.sources["action_map"].withColumn("priority", unreadable)
+    damaged = replace(plan, sources=plan.sources.replacing(action_map=actions))
+    broken = OrderMart(damaged, str(tmp_path))
     with pytest.raises(Exception, match="bad block"):
         broken.merge(second, 2)
     assert bag(mart.read()) == before

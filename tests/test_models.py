@@ -38,8 +38,8 @@ def test_cancellation_risk_ranks_later_lines_and_is_calibrated(spark, data_dir,
 def test_cancellation_risk_does_not_see_the_outcomes_it_predicts(spark, rough, tmp_path):
     result = cancellation_risk(spark, rough)
     labels = """SELECT order_line_id,
-                       ((upper(status_code) = 'CNCLED' AND status_changed > created) IS TRUE)::BIGINT
-                           AS cancelled
+                    ((upper(status_code) = 'CNCLED' AND status_changed > created) IS TRUE)::BIGINT
+                        AS cancelled
                 FROM $live_lines WHERE created >= '2024-03-01'"""
     assert_matches_sql(result.drop("risk"), expand(labels), rough)
 
@@ -83,7 +83,8 @@ def test_account_category_covers_every_account_not_learned_from(spark, rough):
     labels = """SELECT billing_account_id,
                        max((upper(back.account_category) = 'RESIDENTIAL')::BIGINT) AS residential
                 FROM $live_accounts
-                LEFT JOIN (FROM customer_account WHERE office = 'FRONT') front USING (account_number)
+                LEFT JOIN (FROM customer_account WHERE office = 'FRONT') front
+                    USING (account_number)
                 LEFT JOIN (FROM customer_account WHERE office = 'BACK') back
                     ON back.front_src_system_id = front.src_system_id
                 GROUP BY billing_account_id, created

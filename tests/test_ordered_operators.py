@@ -36,7 +36,8 @@ def nulls_first(value):
 
 
 def test_hot_groups_are_those_above_the_limit_and_the_average_partition(spark, configure):
-    key = F.expr("CASE WHEN id < 30000 THEN 1 WHEN id < 60000 THEN NULL WHEN id < 63000 THEN 2 ELSE id END")
+    n = F.col("id")
+    key = F.when(n < 30_000, 1).when(n < 60_000, None).when(n < 63_000, 2).otherwise(n)
     keys = spark.range(90_000).select(key.alias("key"))
     assert hot_groups(keys) is None
     configure({HOT_GROUP_SETTING: "1000"})
@@ -94,7 +95,8 @@ def timelines(spark):
 
     def rows(count):
         moments = [None] + [START + timedelta(seconds=n / 2) for n in range(40)]
-        return [(chance.choice([1, 1, 1, 2, 3, None]), chance.choice(moments), n) for n in range(count)]
+        keys = [1, 1, 1, 2, 3, None]
+        return [(chance.choice(keys), chance.choice(moments), n) for n in range(count)]
 
     events, versions = rows(120) + [(9, START, 0)] * 2, rows(50)
     pairs = {

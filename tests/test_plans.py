@@ -25,7 +25,8 @@ def plan(spark, configure, rough):
 def test_stages_need_no_broadcast_no_nested_loop_and_no_python(plan, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for rows in (plan.unit_candidates(), plan.billed_lines(), plan.repaired_lines()):
-        assert not re.search("Broadcast|Cartesian|NestedLoop|Python|SinglePartition", physical_plan(rows))
+        unscalable = "Broadcast|Cartesian|NestedLoop|Python|SinglePartition"
+        assert not re.search(unscalable, physical_plan(rows))
 
 
 def test_period_and_delete_flag_reach_the_scan(plan):

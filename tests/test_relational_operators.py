@@ -95,7 +95,8 @@ def test_picks_sort_null_lowest_and_break_ties(spark):
 def test_repair_touches_only_groups_with_two_real_values(spark):
     agreeing = [(1, 10, "A"), (1, 10, None), (None, 10, "A"), (None, 10, "B")]
     unsettled = [(2, 30, "A"), (2, None, "B")]
-    rows = agreeing + unsettled + [(3, 10, "A"), (3, 10, "B"), (4, 10, "A"), (4, 30, "B"), (4, 20, None)]
+    settled = [(3, 10, "A"), (3, 10, "B"), (4, 10, "A"), (4, 30, "B"), (4, 20, None)]
+    rows = agreeing + unsettled + settled
     frame = spark.createDataFrame(rows, "g int, via int, v string")
     preferred = spark.createDataFrame([(10, "X"), (20, "Y"), (None, "Z")], "via int, v string")
 

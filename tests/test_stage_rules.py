@@ -28,9 +28,9 @@ def add(table, *names_and_rows):
 
 def line(n, holding=None, **changes):
     ids = {"order_line_id": n, "order_id": n, "portfolio_product_id": n}
-    sale = {"line_type": "ONEOFF", "status_code": "ACTIVE", "action_code": "ADD", "sale_type": "NEW"}
+    sale = dict(line_type="ONEOFF", status_code="ACTIVE", action_code="ADD", sale_type="NEW")
     TABLES["order_line"].append({**ids, **sale, **LIVE, "created": T, "loaded_at": T, **changes})
-    held = {"portfolio_product_id": n, "portfolio_id": n, "subscription_id": n, "catalogue_id": "00001"}
+    held = dict(portfolio_product_id=n, portfolio_id=n, subscription_id=n, catalogue_id="00001")
     TABLES["portfolio_product"].append({**held, **LIVE, **(holding or {})})
 
 

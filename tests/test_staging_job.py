@@ -115,7 +115,7 @@ def test_sources_can_come_from_a_catalog_database(spark, rough):
     assert_matches_sql(Sources(spark, "database:raw")["action_map"], "FROM action_map", rough)
 
 
-def test_command_line_reports_success_and_failure(spark, rough, target, tmp_path, monkeypatch, capsys):
+def test_command_line_exit_codes(spark, rough, target, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     staging = ["stage", "--sources", rough, "--target", target]
     assert cli.main([*staging, "--between", "01-Jan-2024 00:00:00", "never"]) == 1

@@ -24,7 +24,11 @@ STREAMS = {
     "stream_agent_sessions": (AgentSessionStream, ["order_line"], "sessions"),
     "stream_account_conflicts": (AccountConflictStream, ["order_line"], "alerts"),
     "stream_current_unit": (CurrentUnitStream, ["price_unit"], "current"),
-    "stream_subscription_match": (SubscriptionMatchStream, ["order_line", "subscriptions"], "matches"),
+    "stream_subscription_match": (
+        SubscriptionMatchStream,
+        ["order_line", "subscriptions"],
+        "matches",
+    ),
 }
 
 
