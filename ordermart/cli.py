@@ -56,7 +56,7 @@ def _follow(options: argparse.Namespace) -> None:
     """Keep a finished mart current from order-line files as they land in a folder."""
     plan = _plan(options)
     feed = read_feed(plan.sources.spark, "order_line", options.feed, options.files_per_batch)
-    SalesMartStream(plan, options.target).start(feed, options.every).awaitTermination()
+    SalesMartStream(plan, options.target).start(feed, every=options.every).awaitTermination()
 
 
 def _land(options: argparse.Namespace) -> None:
@@ -70,6 +70,8 @@ def _query(options: argparse.Namespace) -> None:
     if query is None:
         raise ValueError(f"there is no query {options.name}; see the list command")
     period = _period(options)
+    if period and "period" not in inspect.signature(query).parameters:
+        raise ValueError(f"{options.name} takes no period")
     result = query(build_session(), options.sources, **({"period": period} if period else {}))
     if options.output:
         replace_table(result, options.output)

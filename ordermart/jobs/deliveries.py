@@ -100,25 +100,35 @@ def mart_change_feed(
 ) -> DataFrame:
     """The mart lines that are new or different compared with a run made at ``since``.
 
-    Only orders that have received a line since can differ, so only they are staged, twice.
+    Only orders that have received a line since can differ. Those that were known before are
+    staged twice, as they were and as they are, and compared; the others are simply new.
     """
     plan = MartPlan.over(spark, location, period)
-    lines = plan.sources.require()["order_line"].where(period.contains("created"))
-    is_new = F.col("loaded_at") >= moment(since)
-    touched = lines.where(is_new).select("order_id").distinct()
+    lines, is_new = plan.source_lines(), F.col("loaded_at") >= moment(since)
+    touched = (
+        lines.groupBy("order_id")
+        .agg(F.bool_or(is_new).alias("has_news"), F.bool_or(~is_new).alias("was_known"))
+        .where("has_news")
+    )
     versions = (
-        materialize(null_safe_join(lines, touched, ["order_id"], "left_semi"), "touched")
+        materialize(null_safe_join(lines, touched, ["order_id"]), "touched")
         .withColumn("is_after", F.explode(F.lit([False, True])))
         .where(F.col("is_after") | ~is_new)
     )
-    changes = compare_versions(
-        plan.for_lines(versions, "is_after").repaired_lines(),
+    staged = plan.for_lines(versions, "was_known", "is_after").repaired_lines()
+    in_known_orders = compare_versions(
+        staged.where("was_known"),
         keys=["order_line_id"],
         is_after=F.col("is_after"),
         aspects={"row": MART_LINE, "ranks": RANKS, "account": ["account_number"]},
+    ).where("row_recounted")
+    in_new_orders = (
+        staged.where("NOT was_known")
+        .groupBy("order_line_id")
+        .agg(F.lit(0).alias("rows_before"), F.count("*").alias("rows_after"))
     )
     is_update = F.col("rows_before") > 0
-    return changes.where("row_recounted").select(
+    return in_known_orders.unionByName(in_new_orders, allowMissingColumns=True).select(
         "order_line_id",
         F.when(is_update, "update").otherwise("insert").alias("change_type"),
         "rows_before",

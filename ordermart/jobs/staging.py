@@ -92,9 +92,8 @@ def _interrupted_run(plan: MartPlan, target: str) -> StagingRun:
 
 def _store_stage(stage: str, plan: MartPlan, run: StagingRun, folder: str) -> DataFrame:
     spark = plan.sources.spark
-    with scratch_scope(spark):
-        rows = _stage_rows(stage, plan, run.tables).select(*STAGE_COLUMNS[stage])
-        table = replace_table(rows, folder)
+    rows = _stage_rows(stage, plan, run.tables).select(*STAGE_COLUMNS[stage])
+    table = replace_table(rows, folder)
     files_with_receipt = files.count_files(spark, folder) + 1
     receipt = {"run_id": run.run_id, "subject": _subject(plan), "files": files_with_receipt}
     files.write_note(spark, f"{folder}/{RECEIPT}", receipt)
@@ -116,9 +115,13 @@ def run_staging(
     """
     plan.sources.require()
     run = _interrupted_run(plan, target) if resume else StagingRun()
+    remaining = [stage for stage in STAGE_COLUMNS if stage not in run.reused]
+    if not remaining:
+        return run
     try:
-        for stage in STAGE_COLUMNS:
-            if stage not in run.reused:
+        with scratch_scope(plan.sources.spark):
+            plan = plan.narrowed()
+            for stage in remaining:
                 run.tables[stage] = _store_stage(stage, plan, run, f"{target}/{stage}")
                 log.info("stored %s in %s", stage, target)
                 if on_stored:

@@ -15,11 +15,15 @@ from ordermart.storage.scratch import materialize
 ACTIONS = ("SALE", "REGRADE", "RENEWAL", "CHURN", "SERVICE")
 SHARES = [f"{action.lower()}_share" for action in ACTIONS]
 
+# An unlucky start can leave k-means with two kinds of agent in one segment.
+_ATTEMPTS = 3
+
 
 def _with_segment(agents: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add a k-means ``segment_no``, numbered from the segment that sells the most."""
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(agents)
-    model = KMeans(k=segments, seed=seed).fit(points)
+    attempts = [KMeans(k=segments, seed=seed + n).fit(points) for n in range(_ATTEMPTS)]
+    model = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [1 + sum(other > centre for other in centres) for centre in centres]
     segment_no = F.lit(numbers)[F.col("prediction")].cast("bigint")

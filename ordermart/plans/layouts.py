@@ -1,14 +1,14 @@
-"""The six staging tables in the order they are built, with the columns their consumers expect."""
+"""The columns of the six staging tables, under the names and in the order their readers expect."""
 
-_LINE = (
+BASE_LINE = (
     "order_id",
     "order_line_id",
     "portfolio_id",
     "agent_id",
     "olp_created_dt",
     "systemfix_flag",
-)
-_SALE = (
+    "salespeed",
+    "interest_source",
     "subscription_id",
     "prod_desc",
     "product_sk",
@@ -16,9 +16,8 @@ _SALE = (
     "bol_action_type",
     "bol_action_sale_type",
     "saletyperanking",
-)
-_CHANNEL = ("rpop_retailer_id", "salespeed", "interest_source", "technology_code")
-_LOOKUP_KEYS = (
+    "rownum",
+    "rownum2",
     "service_instance_id",
     "retailproofofpurchaseid",
     "fulfilmentitemid",
@@ -27,34 +26,75 @@ _LOOKUP_KEYS = (
     "ol_bundle_id",
     "portfolio_product_id",
 )
-_CLOSING = ("bol_add_sub_flag", "bundle_id")
 
-RANKS = ("rownum", "rownum2")
-ACCOUNT = (
+ENRICHED_LINE = (
+    "order_id",
+    "order_line_id",
+    "portfolio_id",
+    "agent_id",
+    "olp_created_dt",
+    "systemfix_flag",
+    "rpop_retailer_id",
+    "salespeed",
+    "interest_source",
+    "technology_code",
+    "subscription_id",
+    "prod_desc",
+    "product_sk",
+    "cat_prod_type_desc",
+    "bol_action_type",
+    "bol_action_sale_type",
+    "saletyperanking",
+    "rownum",
+    "rownum2",
+    "service_instance_id",
+    "telephony_order_type",
+    "bol_add_sub_flag",
+    "bundle_id",
+)
+
+MART_LINE = (
+    "order_id",
+    "order_line_id",
+    "portfolio_id",
+    "agent_id",
+    "olp_created_dt",
+    "systemfix_flag",
+    "rpop_retailer_id",
+    "salespeed",
+    "interest_source",
+    "technology_code",
+    "subscription_id",
+    "prod_desc",
+    "product_sk",
+    "cat_prod_type_desc",
+    "bol_action_type",
+    "bol_action_sale_type",
+    "saletyperanking",
+    "rownum",
+    "rownum2",
+    "telephony_order_type",
     "billing_account_id",
     "account_number",
     "account_created_date",
     "account_currency_code",
     "account_type_code",
     "account_sub_type_code",
+    "bol_add_sub_flag",
+    "bundle_id",
 )
 
-VALID_LINE = (*_LINE, "salespeed", "interest_source", *_SALE, *_LOOKUP_KEYS)
-MART_LINE = (*_LINE, *_CHANNEL, *_SALE, *RANKS, "telephony_order_type", *ACCOUNT, *_CLOSING)
-
+# The tables in the order they are built.
 STAGE_COLUMNS: dict[str, tuple[str, ...]] = {
-    "base_lines": (*_LINE, "salespeed", "interest_source", *_SALE, *RANKS, *_LOOKUP_KEYS),
+    "base_lines": BASE_LINE,
     "unit_candidates": ("order_line_id", "id", "created", "cat_prod_id"),
     "latest_unit": ("order_line_id", "cat_prod_id"),
-    "enriched_lines": (
-        *_LINE,
-        *_CHANNEL,
-        *_SALE,
-        *RANKS,
-        "service_instance_id",
-        "telephony_order_type",
-        *_CLOSING,
-    ),
+    "enriched_lines": ENRICHED_LINE,
     "billed_lines": MART_LINE,
     "repaired_lines": MART_LINE,
 }
+
+RANKS = ("rownum", "rownum2")
+# A base line before it is ranked, and the columns that billing adds.
+VALID_LINE = tuple(column for column in BASE_LINE if column not in RANKS)
+ACCOUNT = tuple(column for column in MART_LINE if column not in ENRICHED_LINE)

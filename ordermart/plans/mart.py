@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.running import Ordering, with_running
 from ordermart.operators.skew import gather_unless_hot
 from ordermart.period import DEFAULT_PERIOD, Period
-from ordermart.plans import billing, enrichment, pricing, repair, selection
+from ordermart.plans import billing, enrichment, narrowing, pricing, repair, selection
 from ordermart.plans.layouts import MART_LINE, VALID_LINE
 from ordermart.rules import DEFAULT_RULES, Rules
 from ordermart.sources.catalog import Sources
@@ -40,6 +40,11 @@ class MartPlan:
         """The same plan over other order lines; the lookup tables stay whole."""
         return replace(self, sources=self.sources.replacing(order_line=lines), run_keys=run_keys)
 
+    def narrowed(self) -> MartPlan:
+        """The same plan, with large lookup tables cut down if the run is small beside them."""
+        sources = narrowing.narrowed(self.sources.require(), self.source_lines(), self.rules)
+        return replace(self, sources=sources)
+
     @property
     def order_keys(self) -> tuple[str, ...]:
         """The columns that identify one order within one run."""
@@ -123,5 +128,5 @@ class MartPlan:
 
     def repaired_lines(self) -> DataFrame:
         """Stage 6: billed lines with one account number per order wherever that can be settled."""
-        self.sources.require()
-        return self.repaired(self.billed_lines())
+        plan = self.narrowed()
+        return plan.repaired(plan.billed_lines())

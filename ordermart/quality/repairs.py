@@ -95,7 +95,7 @@ def window_split_drift(
         balanced_join(lines, spanning, ["order_id"], "left_semi"), "spanning"
     ).withColumn("run", F.explode(F.array(F.col("day").cast("string"), F.lit("whole"))))
 
-    runs = plan.for_lines(both_ways, "run")
+    runs = plan.for_lines(both_ways, "run").narrowed()
     compared = ["run", "order_id", "order_line_id", "portfolio_id", "account_number", *RANKS]
     staged = materialize(runs.repaired(runs.billed_lines().select(compared)), "both_ways")
 

@@ -29,7 +29,7 @@ class AccountConflictStream(StreamJob):
         )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        sources = self.plan.sources
+        sources = self.sources_for(rows, "portfolio_product", "service_instance", "billing_account")
         # Lines of one order on one holding and service reach the same accounts; one stands for all.
         lines = rows.groupBy("order_id", "portfolio_product_id", "service_instance_id").agg(
             F.min("order_line_id").alias("order_line_id"), F.min("loaded_at").alias("loaded_at")

@@ -71,9 +71,10 @@ class SubscriptionMatchStream(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         lines = rows.select("order_line_id", "portfolio_product_id", "line_created").dropna()
-        holdings = live_holdings(self.plan.sources).drop("portfolio_id", "catalogue_id")
+        holdings = live_holdings(self.sources_for(lines, "portfolio_product"))
+        holdings = holdings.select("portfolio_product_id", "subscription_id").dropna()
         lines = self.lines.unseen(batch, lines, "order_line_id")
-        lines = self.lines.append(batch, lines.join(holdings.dropna(), "portfolio_product_id"))
+        lines = self.lines.append(batch, lines.join(holdings, "portfolio_product_id"))
 
         opened = rows.where(F.col("subscription_created").isNotNull())
         opened = opened.select("subscription_id", "technology_code", "subscription_created")

@@ -1,5 +1,7 @@
 """The mart's own tables, fed by a stream of order lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.jobs.deliveries import OrderMart
@@ -18,7 +20,8 @@ class ValidLineStream(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         first_arrivals = self.lines.unseen(batch, rows, "order_line_id")
-        self.lines.append(batch, self.plan.for_lines(first_arrivals).valid_lines())
+        plan = replace(self.plan, sources=self.sources_for(rows, "portfolio_product"))
+        self.lines.append(batch, plan.for_lines(first_arrivals).valid_lines())
 
     def read(self) -> DataFrame:
         return self.lines.read().select(*VALID_LINE)

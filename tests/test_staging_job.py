@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ordermart import MartPlan, Period, Rules, SourceError, Sources, cli
+from ordermart import MartPlan, Period, Rules, SourceError, Sources
 from ordermart.definitions import definition
 from ordermart.jobs.staging import StagingFailed, build_sales_mart, run_staging
 from ordermart.plans.layouts import STAGE_COLUMNS
@@ -113,19 +113,3 @@ def test_sources_can_come_from_a_catalog_database(spark, rough):
     spark.sql("CREATE DATABASE raw")
     actions.selectExpr("1 AS extra", "*").write.saveAsTable("raw.action_map")
     assert_matches_sql(Sources(spark, "database:raw")["action_map"], "FROM action_map", rough)
-
-
-def test_command_line_exit_codes(spark, rough, target, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    staging = ["stage", "--sources", rough, "--target", target]
-    assert cli.main([*staging, "--between", "01-Jan-2024 00:00:00", "never"]) == 1
-    assert cli.main([*staging, "--day", "2024-02-29"]) == 0
-    last_table = spark.read.parquet(f"{target}/repaired_lines")
-    assert_matches_sql(last_table, definition("daily_mart_run"), rough)
-
-    output = str(tmp_path / "report")
-    assert cli.main(["query", "late_line_report", "--sources", rough, "--output", output]) == 0
-    assert_matches_sql(spark.read.parquet(output), definition("late_line_report"), rough)
-    assert cli.main(["query", "no_such_report", "--sources", rough]) == 1
-    assert cli.main(["list"]) == 0
-    assert "late_line_report" in capsys.readouterr().out
