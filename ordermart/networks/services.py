@@ -13,14 +13,17 @@ from ordermart.storage.scratch import materialize
 from ordermart.storage.tables import publish
 
 
-def service_tree(sources: Sources) -> DataFrame:
-    """Each live service as ``node``, its live ``parent`` if any, and its raw ``parent_id``."""
-    services = sources.live("service_instance").select(
+def _services(sources: Sources) -> DataFrame:
+    return sources.live("service_instance").select(
         F.col("service_instance_id").alias("node"),
         F.when(names_service("parent_id"), F.col("parent_id")).alias("parent"),
         "parent_id",
     )
-    return hierarchy.cut_dangling(services)
+
+
+def service_tree(sources: Sources) -> DataFrame:
+    """Each live service as ``node``, its live ``parent`` if any, and its raw ``parent_id``."""
+    return hierarchy.cut_dangling(_services(sources))
 
 
 def service_roots(spark: SparkSession, location: str) -> DataFrame:
@@ -48,20 +51,18 @@ def nearest_billed_service(spark: SparkSession, location: str) -> DataFrame:
     sources = Sources(spark, location).require("service_instance", "billing_account")
     accounts = billed_services(sources).withColumnRenamed("billing_service_id", "node")
     is_billed = F.col("service_account_id").isNotNull()
-    tree = service_tree(sources)
 
     # Without its link upwards, a billed service is the top for everything that it pays for.
-    cut_above_billed = tree.join(accounts, "node", "left").withColumn(
+    cut_above_billed = left_lookup(service_tree(sources), accounts, "node").withColumn(
         "parent", F.when(~is_billed, F.col("parent"))
     )
     nearest = hierarchy.climb_to_top(cut_above_billed, F.col("service_account_id"))
 
-    grandparents = sources.live("service_instance").selectExpr(
-        "service_instance_id AS parent", "parent_id AS grandparent_id"
-    )
+    services = _services(sources)
+    grandparents = services.selectExpr("node AS parent", "parent_id AS grandparent_id")
     two_levels_up = F.coalesce("grandparent_id", "parent_id", "node")
     return (
-        left_lookup(tree, grandparents, "parent", scatter_by="node")
+        left_lookup(services, grandparents, "parent", scatter_by="node")
         .join(nearest.where(F.col("label").isNotNull()), "node", "left")
         .select(
             F.col("node").alias("service_instance_id"),

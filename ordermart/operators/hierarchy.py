@@ -116,20 +116,24 @@ def ancestor_closure(nodes: DataFrame) -> DataFrame:
         stride *= 2
 
 
-def _forest_totals(forest: DataFrame, merges: Mapping[str, Merge]) -> DataFrame:
-    """Subtree totals where there are no cycles.
+def _hand_totals_up(
+    nodes: DataFrame, merges: Mapping[str, Merge]
+) -> tuple[DataFrame, DataFrame | None]:
+    """Subtree totals, and the nodes on or below a cycle, if any, whose totals are not to be used.
 
     Before a pass of stride s, a node's total covers its descendants fewer than s levels down.
-    Handing that to the ancestor s levels up doubles the cover and counts nobody twice.
+    Handing that to the ancestor s levels up doubles the cover and counts nobody twice. Every pass
+    retires some node of each tree, so a pass that retires none has only cycles left.
     """
     merged = [merge(name).alias(name) for name, merge in merges.items()]
-    shares = [forest.select("node", *merges)]
-    givers = forest.where(F.col("parent").isNotNull())
+    shares = [nodes.select("node", *merges)]
+    givers, previous_count = nodes.where(F.col("parent").isNotNull()), None
     while True:
         givers = materialize(givers, "totals")
-        if givers.isEmpty():
-            return _union(shares).groupBy("node").agg(*merged)
-        handed_up = givers.select(F.col("parent").alias("node"), *merges)
+        if (count := givers.count()) in (0, previous_count):
+            endless = givers.select("node") if count else None
+            return _union(shares).groupBy("node").agg(*merged), endless
+        handed_up, previous_count = givers.select(F.col("parent").alias("node"), *merges), count
         shares.append(handed_up)
 
         onward = givers.selectExpr("node AS parent", "parent AS _beyond")
@@ -143,23 +147,39 @@ def _forest_totals(forest: DataFrame, merges: Mapping[str, Merge]) -> DataFrame:
         )
 
 
-def subtree_totals(nodes: DataFrame, merges: Mapping[str, Merge]) -> DataFrame:
-    """For each ``node``, its measures merged over all nodes that lead to it, itself included.
+def _totals_around_cycles(nodes: DataFrame, merges: Mapping[str, Merge]) -> DataFrame:
+    """Subtree totals of nodes that all lie on or below cycles.
 
-    ``merges`` maps a column to ``F.sum``, ``F.min`` or ``F.max``. No node is paired with each of
-    its ancestors. Cycles are cut at their smallest id, which turns each into the top of a tree;
-    all nodes on the cycle lead to each other, so they share that top's total. ``nodes`` is read
-    several times, so pass a stored table.
+    Cutting a cycle at its smallest id makes that node the top of a tree. The nodes on the cycle
+    all lead to each other, so they share the top's total. They are found by a mark that starts at
+    the far end of the cut link and is handed up with the measures.
     """
-    cuts = climb_to_top(nodes).where("hops IS NULL AND node = top").select("node", "top")
+    cuts = climb_to_top(nodes).where("node = top").selectExpr("node", "true AS _is_cut")
     marked = nodes.join(cuts, "node", "left")
-    forest = marked.withColumn("parent", F.when(F.col("top").isNull(), F.col("parent"))).drop("top")
-
-    # The cut link's far end carries a mark upwards, which passes exactly the cycle's nodes.
-    cycle_starts = nodes.join(cuts, "node").selectExpr("parent AS node", "top AS _cycle")
-    forest = forest.join(cycle_starts, "node", "left")
-    totals = materialize(_forest_totals(forest, {**merges, "_cycle": F.max}), "totals")
+    cycle_starts = marked.where("_is_cut").selectExpr("parent AS node", "node AS _cycle")
+    trees = (
+        marked.withColumn("parent", F.when(F.col("_is_cut").isNull(), F.col("parent")))
+        .drop("_is_cut")
+        .join(cycle_starts, "node", "left")
+    )
+    totals, _ = _hand_totals_up(trees, {**merges, "_cycle": F.max})
+    totals = materialize(totals, "totals")
 
     cycle_totals = totals.where("node = _cycle").drop("node")
     on_cycles = balanced_join(totals.select("node", "_cycle"), cycle_totals, ["_cycle"])
     return totals.where("_cycle IS NULL").unionByName(on_cycles).drop("_cycle")
+
+
+def subtree_totals(nodes: DataFrame, merges: Mapping[str, Merge]) -> DataFrame:
+    """For each ``node``, its measures merged over all nodes that lead to it, itself included.
+
+    ``merges`` maps a column to ``F.sum``, ``F.min`` or ``F.max``. No node is paired with each of
+    its ancestors. ``nodes`` is read several times, so pass a stored table.
+    """
+    nodes = nodes.select("node", "parent", *merges)
+    totals, endless = _hand_totals_up(nodes, merges)
+    if endless is None:
+        return totals
+    around_cycles = materialize(nodes.join(endless, "node", "left_semi"), "cycles")
+    in_trees = totals.join(endless, "node", "left_anti")
+    return in_trees.unionByName(_totals_around_cycles(around_cycles, merges))

@@ -71,10 +71,10 @@ class MartPlan:
         )
         return with_running(lines, *orderings, census=self.source_lines().select(*self.order_keys))
 
-    def priced(self, lines: DataFrame) -> DataFrame:
-        """Add the unit in force at each line's corrected time."""
+    def priced(self, lines: DataFrame, count_as: str | None = None) -> DataFrame:
+        """Add the unit in force at each line's corrected time, and optionally count candidates."""
         sources = self.sources.replacing(order_line=self.source_lines())
-        return pricing.with_unit_in_force(lines, "olp_created_dt", sources, self.rules)
+        return pricing.with_unit_in_force(lines, "olp_created_dt", sources, self.rules, count_as)
 
     def billed(self, lines: DataFrame) -> DataFrame:
         """Add each line's billing account."""

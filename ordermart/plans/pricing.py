@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import ColumnOrName
 from ordermart.functions.corrections import prefix_code
+from ordermart.operators.joins import balanced_join
 from ordermart.operators.picks import last_per_key
 from ordermart.operators.temporal import asof_join, tolerance_join
 from ordermart.rules import Rules
@@ -32,7 +33,8 @@ def dated_units(sources: Sources, rules: Rules) -> DataFrame:
 def held_units(sources: Sources, rules: Rules) -> DataFrame:
     """Dated units with the ``portfolio_product_id`` they price, once per link row."""
     sources.require(*TABLES)
-    return sources["price_unit_link"].dropna().join(dated_units(sources, rules), "price_unit_id")
+    links = sources["price_unit_link"].dropna()
+    return balanced_join(links, dated_units(sources, rules), ["price_unit_id"])
 
 
 def unit_candidates(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
@@ -61,16 +63,18 @@ def with_unit_in_force(
     sources: Sources,
     rules: Rules,
     count_as: str | None = None,
+    count_repeats: bool = True,
 ) -> DataFrame:
     """Add the columns of the dated unit in force at ``time``, without listing the candidates.
 
-    ``count_as`` names an optional column for the number of distinct candidates.
+    ``count_as`` names an optional column for the number of candidates, in which a unit linked
+    several times counts as often unless ``count_repeats`` is false.
     """
     units = held_units(sources, rules)
     key = "portfolio_product_id"
     return asof_join(
         lines,
-        units.distinct() if count_as else units,
+        units if count_repeats else units.distinct(),
         on=key,
         event_time=time,
         version_time="unit_created",

@@ -1,14 +1,13 @@
 """Following row counts from the source through the six stages."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.times import date_of
 from ordermart.period import DEFAULT_PERIOD, Period
-from ordermart.plans import enrichment, pricing, repair
+from ordermart.plans import enrichment, repair
 from ordermart.plans.mart import MartPlan
 from ordermart.storage.scratch import materialize
 
@@ -27,47 +26,48 @@ MULTIPLYING_STEPS = ("source", "base", "enriched", "billed", "repaired")
 _DESCRIPTIVE = ("agent_id", "salespeed", "interest_source", "prod_desc", "bol_action_sale_type")
 
 
+def _tally(table: DataFrame) -> DataFrame:
+    return table.selectExpr("order_line_id", "1L AS rows")
+
+
 def _dry_run(plan: MartPlan) -> dict[str, DataFrame]:
-    """The rows of all six stages, without the ranks and columns that don't affect their number."""
+    """Tally all six stages without ranks, descriptions or the listing of unit candidates."""
     sources, rules = plan.sources.require(), plan.rules
     ids = ["order_line_id", "order_id", "portfolio_id"]
-    base = materialize(plan.valid_lines().drop(*_DESCRIPTIVE), "base")
-    candidates = pricing.unit_candidates(base, sources, rules)
-    enriched = enrichment.enrich(plan.priced(base), sources, rules)
-    enriched = materialize(enriched.select(*ids, "service_instance_id"), "enriched")
+    base = materialize(plan.priced(plan.valid_lines().drop(*_DESCRIPTIVE), "candidates"), "base")
+    enriched = enrichment.enrich(base, sources, rules).select(*ids, "service_instance_id")
+    enriched = materialize(enriched, "enriched")
     billed = materialize(plan.billed(enriched).select(*ids, "account_number"), "billed")
     return {
-        "base_lines": base,
-        "unit_candidates": candidates,
-        "latest_unit": pricing.latest_candidates(candidates),
-        "enriched_lines": enriched,
-        "billed_lines": billed,
-        "repaired_lines": repair.repair_accounts(billed, sources, rules),
+        "base_lines": _tally(base),
+        "unit_candidates": base.selectExpr("order_line_id", "candidates AS rows"),
+        "latest_unit": _tally(base.where("candidates > 0")).distinct(),
+        "enriched_lines": _tally(enriched),
+        "billed_lines": _tally(billed),
+        "repaired_lines": _tally(repair.repair_accounts(billed, sources, rules)),
     }
 
 
-def _stage_tables(plan: MartPlan, staged: str | None) -> dict[str, DataFrame]:
+def _tallies(plan: MartPlan, staged: str | None) -> dict[str, DataFrame]:
+    """For each stage, ``order_line_id`` values with numbers of ``rows`` that add up to its own."""
     if staged is None:
         return _dry_run(plan)
-    return {stage: plan.sources.spark.read.parquet(f"{staged}/{stage}") for stage in COUNTS}
+    return {stage: _tally(plan.sources.spark.read.parquet(f"{staged}/{stage}")) for stage in COUNTS}
 
 
-def rows_per_line(plan: MartPlan, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each source line of the period: its ``created_date`` and its rows there and in each table."""
-    source = plan.source_lines().select(
-        "order_line_id", date_of("created").alias("created_date"), F.lit(0).alias("step")
+def _rows_per_line(plan: MartPlan, tallies: Mapping[str, DataFrame]) -> DataFrame:
+    """Each source line of the period: its ``created_date`` and its rows there and in each stage."""
+    source = plan.source_lines().selectExpr(
+        "order_line_id", "CAST(created AS date) AS created_date", "1L AS source_rows"
     )
-    staged = [
-        table.select("order_line_id", F.lit(None).alias("created_date"), F.lit(step).alias("step"))
-        for step, table in enumerate(tables.values(), start=1)
-    ]
-    names = ["source_rows", *(COUNTS[stage] for stage in tables)]
+    counts = [COUNTS[stage] for stage in tallies]
+    staged = [tally.toDF("order_line_id", name) for tally, name in zip(tallies.values(), counts)]
     return (
-        reduce(DataFrame.unionByName, staged, source)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), staged, source)
         .groupBy("order_line_id")
         .agg(
             F.max("created_date").alias("created_date"),
-            *(F.count_if(F.col("step") == step).alias(name) for step, name in enumerate(names)),
+            *(F.sum(name).alias(name) for name in ("source_rows", *counts)),
         )
     )
 
@@ -81,7 +81,7 @@ def daily_control_totals(
     """
     plan = MartPlan.over(spark, location, period)
     totals = (
-        rows_per_line(plan, _stage_tables(plan, staged))
+        _rows_per_line(plan, _tallies(plan, staged))
         .groupBy("created_date")
         .agg(
             F.sum("source_rows").alias("source_rows"),
@@ -101,13 +101,13 @@ def line_fanout_audit(
     ``staged`` is as in ``daily_control_totals``.
     """
     plan = MartPlan.over(spark, location, period)
-    tables = _stage_tables(plan, staged)
-    line_tables = {stage: rows for stage, rows in tables.items() if stage.endswith("_lines")}
+    tallies = _tallies(plan, staged)
+    of_lines = {stage: tally for stage, tally in tallies.items() if stage.endswith("_lines")}
     first_stage = F.coalesce(
         *(F.when(F.col(f"{step}_rows") > 1, step) for step in MULTIPLYING_STEPS)
     )
     return (
-        rows_per_line(plan, line_tables)
+        _rows_per_line(plan, of_lines)
         .where(F.col("repaired_rows") > 1)
         .drop("created_date")
         .withColumn("first_stage", first_stage)

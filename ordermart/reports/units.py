@@ -21,9 +21,9 @@ def line_unit_asof(
     sources = Sources(spark, location).require("order_line", *pricing.TABLES)
     lines = each_line_once(sources["order_line"], *_HOLDING, "created")
     rules = Rules(unit_grace_seconds=grace_seconds)
-    return pricing.with_unit_in_force(lines, "created", sources, rules, "candidate_count").select(
-        "order_line_id", "price_unit_id", "unit_created", "cat_prod_id", "candidate_count"
-    )
+    return pricing.with_unit_in_force(
+        lines, "created", sources, rules, count_as="candidate_count", count_repeats=False
+    ).select("order_line_id", "price_unit_id", "unit_created", "cat_prod_id", "candidate_count")
 
 
 def _unit_history(sources: Sources, *columns: dict) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.side_by_side import CaseRunner
 from tests.tables import roughen
 
 # The tests run many short jobs, on which the optimising compiler never pays off.
@@ -20,7 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -61,3 +64,14 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def case_runner() -> CaseRunner:
+    return CaseRunner()
+
+
+@pytest.fixture
+def side_by_side(request, case_runner) -> Callable:
+    """``side_by_side(check, name)`` does ``check(name)`` together with the test's other names."""
+    return partial(case_runner.run, request)

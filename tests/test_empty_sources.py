@@ -23,5 +23,10 @@ EXPECTED_ROWS = {
 
 
 @pytest.mark.parametrize("name", EXPECTED_ROWS)
-def test_empty_sources(spark, tmp_path, name):
-    assert len(QUERIES[name](spark, write_sources(tmp_path)).collect()) == EXPECTED_ROWS[name]
+def test_empty_sources(spark, tmp_path, side_by_side, name):
+    location = write_sources(tmp_path)
+
+    def check(name):
+        assert len(QUERIES[name](spark, location).collect()) == EXPECTED_ROWS[name]
+
+    side_by_side(check, name)

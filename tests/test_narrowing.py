@@ -5,12 +5,10 @@ from datetime import date
 import pytest
 
 from ordermart import MartPlan, Period, Rules, Sources
+from ordermart.catalogue import find_queries
 from ordermart.definitions import definition
 from ordermart.jobs.staging import stage_day
 from ordermart.plans import narrowing
-from ordermart.streaming.alerts import AccountConflictStream
-from ordermart.streaming.holdings import SubscriptionMatchStream
-from ordermart.streaming.mart import ValidLineStream
 from tests.sql_check import assert_matches_sql
 from tests.tables import bag
 
@@ -47,12 +45,17 @@ def test_a_table_with_too_many_keys_stays_whole(spark, configure, rough):
 
 
 @pytest.mark.parametrize(
-    ("job", "name"),
+    "name",
     [
-        (ValidLineStream, "stream_valid_lines"),
-        (AccountConflictStream, "stream_account_conflicts"),
-        (SubscriptionMatchStream, "stream_subscription_match"),
+        "mart_change_feed",
+        "window_split_drift",
+        "stream_valid_lines",
+        "stream_account_conflicts",
+        "stream_subscription_match",
     ],
 )
-def test_streams_on_narrowed_sources(spark, rough, job, name):
-    assert_matches_sql(job(MartPlan.over(spark, rough)).replay_sources(), definition(name), rough)
+def test_partial_runs_and_streams_on_narrowed_sources(spark, rough, side_by_side, name):
+    def check(name):
+        assert_matches_sql(find_queries()[name](spark, rough), definition(name), rough)
+
+    side_by_side(check, name)

@@ -5,60 +5,82 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ordermart import MartPlan
+from ordermart import MartPlan, Sources
 from ordermart.definitions import definition
 from ordermart.storage import files
 from ordermart.streaming.activity import AgentSessionStream, HourlyLineStream
 from ordermart.streaming.alerts import AccountConflictStream
-from ordermart.streaming.feeds import read_feed
+from ordermart.streaming.feeds import read_feed, replay
 from ordermart.streaming.holdings import CurrentUnitStream, SubscriptionMatchStream
 from ordermart.streaming.mart import SalesMartStream, ValidLineStream
 from tests.sql_check import assert_matches_sql
 from tests.tables import read_rows, write_rows
 
-# The job, the tables it streams, and the last table that it writes in a batch.
+# Each job, and the last table that it writes in a batch.
 STREAMS = {
-    "stream_valid_lines": (ValidLineStream, ["order_line"], "valid_lines"),
-    "stream_sales_mart": (SalesMartStream, ["order_line"], "mart_lines"),
-    "stream_hourly_lines": (HourlyLineStream, ["order_line"], "hours"),
-    "stream_agent_sessions": (AgentSessionStream, ["order_line"], "sessions"),
-    "stream_account_conflicts": (AccountConflictStream, ["order_line"], "alerts"),
-    "stream_current_unit": (CurrentUnitStream, ["price_unit"], "current"),
-    "stream_subscription_match": (
-        SubscriptionMatchStream,
-        ["order_line", "subscriptions"],
-        "matches",
-    ),
+    "stream_valid_lines": (ValidLineStream, "valid_lines"),
+    "stream_sales_mart": (SalesMartStream, "mart_lines"),
+    "stream_hourly_lines": (HourlyLineStream, "hours"),
+    "stream_agent_sessions": (AgentSessionStream, "sessions"),
+    "stream_account_conflicts": (AccountConflictStream, "alerts"),
+    "stream_current_unit": (CurrentUnitStream, "current"),
+    "stream_subscription_match": (SubscriptionMatchStream, "matches"),
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_feed_with_a_crash_between_two_writes(spark, rough, tmp_path, monkeypatch, name):
-    job_class, tables, last_written = STREAMS[name]
-    plan, chance = MartPlan.over(spark, rough), random.Random(8)
-    for table in tables:
-        rows = read_rows(rough, table)
-        # The finished mart keeps repeats of the source, so only the other jobs get extra ones.
-        if job_class is not SalesMartStream:
-            rows += chance.sample(rows, len(rows) // 5)
-        chance.shuffle(rows)
-        for n in range(3):
-            write_rows(tmp_path / table / f"{n}.parquet", table, rows[n::3])
-
-    def catch_up():
-        job = job_class(plan, str(tmp_path / "target"))
-        feeds = [read_feed(spark, table, str(tmp_path / table), 1) for table in tables]
-        return job.catch_up(*feeds)
-
-    write_note = files.write_note
-
-    def crash_before_commit(session, path, note):
-        if f"/{last_written}/" in path and note["batch"] == 1:
+def write_shuffled_feed(location, table, folder, extra_copies):
+    chance, rows = random.Random(8), read_rows(location, table)
+    if extra_copies:
+        rows += chance.sample(rows, len(rows) // 5)
+    chance.shuffle(rows)
+    for n in range(3):
+        write_rows(folder / f"{n}.parquet", table, rows[n::3])
+
+
+@pytest.fixture
+def doomed_tables(monkeypatch):
+    """The paths of tables whose second batch will crash once, just before its commit."""
+    doomed, write_note = set(), files.write_note
+
+    def crash_or_write(spark, path, note):
+        table = path.rsplit("/", 2)[0]
+        if table in doomed and note["batch"] == 1:
+            doomed.remove(table)
             raise OSError("lost the cluster")
-        write_note(session, path, note)
+        write_note(spark, path, note)
+
+    monkeypatch.setattr(files, "write_note", crash_or_write)
+    return doomed
+
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the"):
-        patch.setattr(files, "write_note", crash_before_commit)
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_feed_with_a_crash(spark, rough, tmp_path, doomed_tables, side_by_side, name):
+    def check(name):
+        (job, last_written), folder = STREAMS[name], tmp_path / name
+        for table in job.streamed_tables:
+            # The finished mart keeps the source's repeats, so only the other jobs get extra ones.
+            write_shuffled_feed(rough, table, folder / table, job is not SalesMartStream)
+
+        def catch_up():
+            feeds = [read_feed(spark, each, str(folder / each), 1) for each in job.streamed_tables]
+            return job(MartPlan.over(spark, rough), f"{folder}/target").catch_up(*feeds)
+
+        doomed_tables.add(f"{folder}/target/{last_written}")
+        with pytest.raises(StreamingQueryException, match="lost the cluster"):
+            catch_up()
         catch_up()
-    catch_up()
-    assert_matches_sql(catch_up(), definition(name), rough)
+        assert_matches_sql(catch_up(), definition(name), rough)
+
+    side_by_side(check, name)
+
+
+def test_replay_comes_in_several_batches_and_keeps_every_row(spark, rough, tmp_path):
+    # A folder of many files is streamed in place, also when its name needs escaping.
+    single_file, many_files = Sources(spark, rough), Sources(spark, str(tmp_path / "raw data"))
+    units = single_file["price_unit"]
+    units.repartition(13).write.parquet(f"{many_files.location}/price_unit.parquet")
+    for sources in (single_file, many_files):
+        job = CurrentUnitStream(MartPlan(single_file))
+        job.catch_up(replay(sources, "price_unit"))
+        assert job.units.batches() == [0, 1, 2]
+        assert job.units.read().count() == units.where("created IS NOT NULL").count()
