@@ -1,8 +1,8 @@
 """Landing the order system's text extracts of order lines as a typed table.
 
-An extract is comma-separated UTF-8 with a header. Fields may be quoted, with quotes doubled and
-line breaks allowed inside. An empty field is null and ``""`` is empty text. Because of the line
-breaks a file cannot be split, so a large extract should come as many files.
+An extract is comma-separated UTF-8 with a header and Unix line ends. Fields may be quoted, with
+quotes doubled and line breaks allowed inside. An empty field is null and ``""`` is empty text.
+Because of the line breaks a file cannot be split, so a large extract should come as many files.
 """
 
 from typing import NamedTuple
@@ -43,7 +43,7 @@ class Landing(NamedTuple):
 
 
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
-    """Typed records with the ``reason`` to reject each, null for a good one.
+    """Typed records with their ``file`` and the ``reason`` to reject each, null for a good one.
 
     A file whose header is not that of the declared columns fails the read.
     """
@@ -53,7 +53,8 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
         .when(F.col("order_line_id").isNull(), "no order_line_id")
         .when(F.col("order_id").isNull(), "no order_id")
     )
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path).withColumn("reason", reason)
+    records = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    return records.withColumns({"file": F.col("_metadata.file_name"), "reason": reason})
 
 
 def _stored_like(rows: DataFrame, path: str) -> DataFrame:
@@ -75,7 +76,7 @@ def _add_lines(records: DataFrame, path: str) -> DataFrame:
 def _add_rejects(records: DataFrame, path: str) -> DataFrame:
     record = F.coalesce("unreadable_text", F.to_json(F.struct(*COLUMNS["order_line"])))
     rejected = records.where(F.col("reason").isNotNull())
-    rejects = rejected.select(record.alias("record"), "reason").distinct()
+    rejects = rejected.groupBy(record.alias("record"), "reason").agg(F.min("file").alias("file"))
     if files.exists(records.sparkSession, path):
         rejects = rejects.join(_stored_like(rejects, path), "record", "left_anti")
     rejects.write.parquet(path, "append")

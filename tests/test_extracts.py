@@ -63,7 +63,8 @@ def test_bad_records_are_quarantined_with_a_reason(load):
     others = [record(3, bundle_id="12x"), "4,too,short", record(5, order_id=None), record(None)]
     landing = load("a.csv", record(1), bad_date, *others, record(6, created=None))
     assert bag(landing.lines.select("order_line_id")) == bag([(1,), (6,)])
-    reasons = {text.strip(): reason for text, reason in landing.quarantine.collect()}
+    reasons = {text.strip(): reason for text, reason, _ in landing.quarantine.collect()}
+    assert bag(landing.quarantine.select("file").distinct()) == bag([("a.csv",)])
     assert reasons[bad_date] == "unreadable value"
     expected = ["no order_id", "no order_line_id", *["unreadable value"] * 3]
     assert sorted(reasons.values()) == expected
