@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.period import Period
-from ordermart.plans import enrichment, pricing, repair
+from ordermart.plans import billing, enrichment, pricing, repair
 from ordermart.plans.layouts import STAGE_COLUMNS
 from ordermart.plans.mart import MartPlan
 from ordermart.storage import files
@@ -55,7 +55,8 @@ def _stage_rows(stage: str, plan: MartPlan, tables: dict[str, DataFrame]) -> Dat
             priced = tables["base_lines"].join(tables["latest_unit"], "order_line_id", "left")
             return enrichment.enrich(priced, plan.sources, plan.rules)
         case "billed_lines":
-            return plan.billed(tables["enriched_lines"])
+            enriched = tables["enriched_lines"]
+            return billing.with_account_by_route(enriched, enriched, plan.sources, plan.rules)
         case "repaired_lines":
             return repair.repair_accounts(tables["billed_lines"], plan.sources, plan.rules)
     raise KeyError(stage)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import names_service
 from ordermart.operators.hierarchy import climb_at_most
-from ordermart.operators.joins import left_lookup
+from ordermart.operators.joins import left_lookup, null_safe_join
 from ordermart.operators.lookups import codes_of, decode, fallback_lookup
 from ordermart.operators.picks import last_per_key
+from ordermart.plans.layouts import ACCOUNT
 from ordermart.rules import UNKNOWN, Rules
 from ordermart.sources.catalog import Sources
 
@@ -113,15 +114,31 @@ def staged_account_paths(sources: Sources, rules: Rules) -> dict[str, DataFrame]
     }
 
 
-def with_account(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
+def with_account(
+    lines: DataFrame, sources: Sources, rules: Rules, scatter_by: str = "order_line_id"
+) -> DataFrame:
     """Add the six account columns, each from the service's account or else the portfolio's.
 
     Currencies are decoded before the fallback, so a code without a meaning falls back too. A
     line appears once per account of its service and per meaning of either account's currency.
     """
     paths = staged_account_paths(sources, rules)
-    lines = with_billing_service(lines, sources, rules, scatter_by="order_line_id")
-    return fallback_lookup(lines, paths, dict.fromkeys(_CODES, UNKNOWN), scatter_by="order_line_id")
+    lines = with_billing_service(lines, sources, rules, scatter_by)
+    return fallback_lookup(lines, paths, dict.fromkeys(_CODES, UNKNOWN), scatter_by)
+
+
+def with_account_by_route(
+    lines: DataFrame, routes: DataFrame, sources: Sources, rules: Rules
+) -> DataFrame:
+    """``with_account`` for wide lines, which are shuffled once instead of three times.
+
+    The account depends only on a line's route, its portfolio and service, so it is looked up once
+    per distinct route. ``routes`` is any cheap table that has the routes of all the lines.
+    """
+    route = ["portfolio_id", "service_instance_id"]
+    routes = routes.select(route).distinct().withColumn("route_hash", F.hash(*route))
+    accounts = with_account(routes, sources, rules, scatter_by="route_hash")
+    return null_safe_join(lines, accounts.select(*route, *ACCOUNT), route, "left")
 
 
 def with_account_number(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:

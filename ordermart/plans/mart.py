@@ -77,7 +77,7 @@ class MartPlan:
         return pricing.with_unit_in_force(lines, "olp_created_dt", sources, self.rules, count_as)
 
     def billed(self, lines: DataFrame) -> DataFrame:
-        """Add each line's billing account."""
+        """Add the billing account to lines of few columns."""
         return billing.with_account(lines, self.sources, self.rules)
 
     def repaired(self, billed: DataFrame) -> DataFrame:
@@ -124,7 +124,10 @@ class MartPlan:
 
     def billed_lines(self) -> DataFrame:
         """Stage 5: enriched lines with their billing account."""
-        return self.billed(self.enriched_lines()).select(*self.run_keys, *MART_LINE)
+        billed = billing.with_account_by_route(
+            self.enriched_lines(), self.valid_lines(), self.sources, self.rules
+        )
+        return billed.select(*self.run_keys, *MART_LINE)
 
     def repaired_lines(self) -> DataFrame:
         """Stage 6: billed lines with one account number per order wherever that can be settled."""
