@@ -17,6 +17,7 @@ from ordermart.period import Period
 from ordermart.plans import billing, enrichment, pricing, repair
 from ordermart.plans.layouts import STAGE_COLUMNS
 from ordermart.plans.mart import MartPlan
+from ordermart.plans.selection import each_line_once
 from ordermart.storage import files
 from ordermart.storage.scratch import scratch_path, scratch_scope
 from ordermart.storage.tables import replace_table
@@ -44,21 +45,24 @@ class StagingRun:
 
 
 def _stage_rows(stage: str, plan: MartPlan, tables: dict[str, DataFrame]) -> DataFrame:
+    sources, rules = plan.sources, plan.rules
     match stage:
         case "base_lines":
             return plan.base_lines()
         case "unit_candidates":
-            return pricing.unit_candidates(tables["base_lines"], plan.sources, plan.rules)
+            return pricing.unit_candidates(tables["base_lines"], sources, rules)
         case "latest_unit":
             return pricing.latest_candidates(tables["unit_candidates"])
         case "enriched_lines":
-            priced = tables["base_lines"].join(tables["latest_unit"], "order_line_id", "left")
-            return enrichment.enrich(priced, plan.sources, plan.rules)
+            lines = each_line_once(tables["base_lines"], *enrichment.DETAIL_KEYS)
+            lines = lines.join(tables["latest_unit"], "order_line_id", "left")
+            details = enrichment.with_details(lines, sources, rules)
+            details = details.select("order_line_id", *enrichment.DETAILS)
+            return enrichment.enrich(tables["base_lines"], details, sources, rules)
         case "billed_lines":
-            enriched = tables["enriched_lines"]
-            return billing.with_account_by_route(enriched, enriched, plan.sources, plan.rules)
+            return billing.with_account_by_route(tables["enriched_lines"], sources, rules)
         case "repaired_lines":
-            return repair.repair_accounts(tables["billed_lines"], plan.sources, plan.rules)
+            return repair.repair_accounts(tables["billed_lines"], sources, rules)
     raise KeyError(stage)
 
 

@@ -127,16 +127,14 @@ def with_account(
     return fallback_lookup(lines, paths, dict.fromkeys(_CODES, UNKNOWN), scatter_by)
 
 
-def with_account_by_route(
-    lines: DataFrame, routes: DataFrame, sources: Sources, rules: Rules
-) -> DataFrame:
-    """``with_account`` for wide lines, which are shuffled once instead of three times.
+def with_account_by_route(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
+    """``with_account`` for a stored table of wide lines, which it shuffles once, not three times.
 
     The account depends only on a line's route, its portfolio and service, so it is looked up once
-    per distinct route. ``routes`` is any cheap table that has the routes of all the lines.
+    per distinct route. A dominant customer is then a single row in those joins.
     """
     route = ["portfolio_id", "service_instance_id"]
-    routes = routes.select(route).distinct().withColumn("route_hash", F.hash(*route))
+    routes = lines.select(route).distinct().withColumn("route_hash", F.hash(*route))
     accounts = with_account(routes, sources, rules, scatter_by="route_hash")
     return null_safe_join(lines, accounts.select(*route, *ACCOUNT), route, "left")
 

@@ -12,6 +12,22 @@ from ordermart.sources.catalog import Sources
 
 TABLES = ("subscriptions", "line_detail", "code_lookup")
 
+# The columns of a base line that the large lookups need, and those that they and its unit yield.
+DETAIL_KEYS = (
+    "subscription_id",
+    "retailproofofpurchaseid",
+    "fulfilmentitemid",
+    "ol_created",
+    "ol_action",
+)
+DETAILS = (
+    "cat_prod_id",
+    "technology_code",
+    "bol_add_sub_flag",
+    "rpop_retailer_id",
+    "telephony_order_type",
+)
+
 
 def live_subscriptions(sources: Sources) -> DataFrame:
     """``subscription_id``, ``technology_code`` and ``subscription_created``."""
@@ -85,8 +101,16 @@ def with_priced_product(lines: DataFrame, sources: Sources, rules: Rules) -> Dat
     )
 
 
-def enrich(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
-    """Apply every lookup to staged lines that carry the ``cat_prod_id`` of their unit."""
-    lines = with_subscription(lines, sources, rules)
-    lines = with_telephony(with_retailer(lines, sources), sources)
-    return with_priced_product(lines, sources, rules).withColumnRenamed("ol_bundle_id", "bundle_id")
+def with_details(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
+    """Apply the three lookups into large tables: subscription, retailer and telephony."""
+    return with_telephony(with_retailer(with_subscription(lines, sources, rules), sources), sources)
+
+
+def enrich(base: DataFrame, details: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
+    """Join the wide base lines to their ``details`` by line id, and correct the product key.
+
+    The details are looked up beforehand on one narrow row per line. That way the wide rows are
+    shuffled once, not once per lookup, and the copies of a line share the work.
+    """
+    lines = with_priced_product(left_lookup(base, details, "order_line_id"), sources, rules)
+    return lines.withColumnRenamed("ol_bundle_id", "bundle_id")

@@ -11,7 +11,7 @@ from ordermart.operators.running import Ordering, with_running
 from ordermart.operators.skew import gather_unless_hot
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans import billing, enrichment, narrowing, pricing, repair, selection
-from ordermart.plans.layouts import MART_LINE, VALID_LINE
+from ordermart.plans.layouts import ACCOUNT, MART_LINE, VALID_LINE
 from ordermart.rules import DEFAULT_RULES, Rules
 from ordermart.sources.catalog import Sources
 from ordermart.storage.scratch import materialize
@@ -108,28 +108,33 @@ class MartPlan:
     def latest_unit(self) -> DataFrame:
         """Stage 3: the catalogue id of the unit in force, for each line that has one."""
         self.sources.require(*selection.TABLES, *pricing.TABLES)
-        lines = self.valid_lines().select("order_line_id", "portfolio_product_id", "olp_created_dt")
-        # Copies of a line share their holding, so dropping them needs no further shuffle.
-        return (
-            self.priced(lines)
-            .where(F.col("price_unit_id").isNotNull())
-            .select("portfolio_product_id", "order_line_id", "cat_prod_id")
-            .distinct()
-        )
+        return self._priced_once().where(F.col("cat_prod_id").isNotNull())
 
     def enriched_lines(self) -> DataFrame:
         """Stage 4: base lines with subscription, retailer, telephony and the priced product."""
-        self.sources.require(*selection.TABLES, *pricing.TABLES, *enrichment.TABLES)
-        return enrichment.enrich(self.priced(self.base_lines()), self.sources, self.rules)
+        details = self._line_details().select("order_line_id", *enrichment.DETAILS)
+        return enrichment.enrich(self.base_lines(), details, self.sources, self.rules)
 
     def billed_lines(self) -> DataFrame:
         """Stage 5: enriched lines with their billing account."""
-        billed = billing.with_account_by_route(
-            self.enriched_lines(), self.valid_lines(), self.sources, self.rules
-        )
+        details = self.billed(self._line_details())
+        details = details.select("order_line_id", *enrichment.DETAILS, *ACCOUNT)
+        billed = enrichment.enrich(self.base_lines(), details, self.sources, self.rules)
         return billed.select(*self.run_keys, *MART_LINE)
 
     def repaired_lines(self) -> DataFrame:
         """Stage 6: billed lines with one account number per order wherever that can be settled."""
         plan = self.narrowed()
         return plan.repaired(plan.billed_lines())
+
+    def _priced_once(self, *columns: str) -> DataFrame:
+        """Each sales line once, with its ``cat_prod_id`` and the given columns."""
+        kept = ["order_line_id", "portfolio_product_id", *columns]
+        lines = self.priced(self.valid_lines().select(*kept, "olp_created_dt"))
+        # Copies of a line share their holding, so dropping them needs no further shuffle.
+        return lines.select(*kept, "cat_prod_id").distinct()
+
+    def _line_details(self) -> DataFrame:
+        self.sources.require(*selection.TABLES, *pricing.TABLES, *enrichment.TABLES)
+        lines = self._priced_once("portfolio_id", "service_instance_id", *enrichment.DETAIL_KEYS)
+        return enrichment.with_details(lines, self.sources, self.rules)

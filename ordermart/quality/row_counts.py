@@ -35,8 +35,9 @@ def _dry_run(plan: MartPlan) -> dict[str, DataFrame]:
     sources, rules = plan.sources.require(), plan.rules
     ids = ["order_line_id", "order_id", "portfolio_id"]
     base = materialize(plan.priced(plan.valid_lines().drop(*_DESCRIPTIVE), "candidates"), "base")
-    enriched = enrichment.enrich(base, sources, rules).select(*ids, "service_instance_id")
-    enriched = materialize(enriched, "enriched")
+    enriched = enrichment.with_details(base, sources, rules)
+    enriched = enrichment.with_priced_product(enriched, sources, rules)
+    enriched = materialize(enriched.select(*ids, "service_instance_id"), "enriched")
     billed = materialize(plan.billed(enriched).select(*ids, "account_number"), "billed")
     return {
         "base_lines": _tally(base),

@@ -11,9 +11,10 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def scan_of(table, plan):
-    [scan] = [line for line in plan.splitlines() if f"/{table}.parquet" in line]
-    return scan
+def scans_of(table, rows):
+    scans = [line for line in physical_plan(rows).splitlines() if f"/{table}.parquet" in line]
+    assert scans
+    return scans
 
 
 @pytest.fixture
@@ -30,14 +31,16 @@ def test_stages_need_no_broadcast_no_nested_loop_and_no_python(plan, configure):
 
 
 def test_period_and_delete_flag_reach_the_scan(plan):
-    pushed = scan_of("order_line", physical_plan(plan.billed_lines())).split("PushedFilters")[1]
-    assert "GreaterThanOrEqual(created,2024-01-01T00:00)" in pushed
-    assert "LessThanOrEqual(created,2024-03-31T23:59:59.999999)" in pushed
-    assert "EqualTo(logically_deleted,0)" in pushed
+    for scan in scans_of("order_line", plan.billed_lines()):
+        pushed = scan.split("PushedFilters")[1]
+        assert "GreaterThanOrEqual(created,2024-01-01T00:00)" in pushed
+        assert "LessThanOrEqual(created,2024-03-31T23:59:59.999999)" in pushed
+        assert "EqualTo(logically_deleted,0)" in pushed
 
 
 def test_unused_columns_are_not_read(plan):
-    read = scan_of("order_line", physical_plan(plan.latest_unit())).split("ReadSchema")[1]
+    [scan] = scans_of("order_line", plan.latest_unit())
+    read = scan.split("ReadSchema")[1]
     assert "interest_source" not in read and "agent_id" not in read
 
 
