@@ -45,16 +45,21 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getFileCount()
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Store a small JSON document."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a small JSON document."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict | None:
     """The document stored by ``write_note``, or None if it is missing or was cut short."""
     system, location = resolve(spark, path)

@@ -44,9 +44,13 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex[:12]}"
+def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new path that lasts until the enclosing ``scratch_scope`` or the application ends.
+
+    A ``lasting`` path outlives every scope.
+    """
+    scope = None if lasting else _scope_folder.get()
+    return f"{scope or _application_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
 @contextmanager
