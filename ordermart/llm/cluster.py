@@ -88,14 +88,22 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     loads: DataFrame | None = None,
+    hash_lookup: bool = False,
 ) -> DataFrame:
     """The rows of an inner, left, semi or anti join, with every hot key split over several tasks.
 
     ``loads`` has the keys and a ``count`` of the work for each, by default its number of ``rows``.
     A key above ``spark.ordermart.hotGroupRows`` is cut into slices by the hash of ``spread_by``,
     and its lookup rows are repeated for each slice. There are at most as many hot keys as shuffle
-    partitions, and twice as many slices, which bounds both the broadcast and the repetition.
+    partitions, and twice as many slices, which bounds both the broadcast and the repetition. Rows
+    with a null key match nothing and are scattered.
+
+    ``hash_lookup`` spares sorting the rows when the lookup is much smaller and has unique keys.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint("shuffle_hash") if hash_lookup else side
+
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -105,7 +113,7 @@ def salted_join(
     heavy = loads.where(F.col("count") > limit).select(key, "count")
     hot = dict(heavy.orderBy(F.desc("count")).take(partitions))
     if not hot:
-        return balanced_join(rows, lookup, on, how, spread_by[0])
+        return balanced_join(rows, hinted(lookup), on, how, spread_by[0])
 
     share = max(limit, -(-sum(hot.values()) // partitions))
     cuts = pa.table({"_hot": list(hot), "_slices": [-(-load // share) for load in hot.values()]})
@@ -114,10 +122,12 @@ def salted_join(
     def with_slices(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(spark.createDataFrame(cuts)), key == F.col("_hot"), "left")
 
+    draw = F.xxhash64(*spread_by)
+    has_no_key = F.array_contains(F.array(*map(F.isnull, on)), True)
     spread = with_slices(rows).select(
-        *rows.columns, F.pmod(F.xxhash64(*spread_by), slices).alias("_slice")
+        *rows.columns, F.when(has_no_key, draw).otherwise(F.pmod(draw, slices)).alias("_slice")
     )
     repeated = with_slices(lookup).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
-    return spread.join(repeated, [*on, "_slice"], how).drop("_slice")
+    return spread.join(hinted(repeated), [*on, "_slice"], how).drop("_slice")

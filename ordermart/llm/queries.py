@@ -5,6 +5,8 @@ them, ``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``. Text
 their digests, so that two runs can be compared without storing the corpus twice.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,19 @@ from ordermart.llm import mixing
 from ordermart.llm.cluster import store
 from ordermart.llm.columns import fold, word_count
 from ordermart.llm.decontamination import find_contamination
+from ordermart.llm.jaccard_join import near_duplicate_classes
 from ordermart.llm.language_id import fit_language_model, identify_languages
+from ordermart.llm.line_dedup import LineRule, remove_repeated_lines
+from ordermart.llm.neighbours import nearest_neighbours
+from ordermart.llm.shingles import Similarity
+from ordermart.llm.substring_dedup import remove_repeated_passages
 from ordermart.llm.token_counts import count_tokens
+from ordermart.llm.token_store import TokenStore, write_token_store
 from ordermart.llm.toxicity import fit_and_score
+from ordermart.storage.scratch import scratch_path
 
 CONTEXT_TOKENS = 1024
+END_ID = 2
 MIX_WEIGHTS, MIX_SCALE, MIX_MAX_RATE = (5, 2, 1), 1.5, 2
 
 
@@ -39,6 +49,13 @@ def document_token_counts(spark: SparkSession, location: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of every document without the 20-word runs that occur earlier in the corpus."""
+    cut = remove_repeated_passages(read_table(spark, location, "documents"), window=20)
+    spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
 def standard_mix(sources: DataFrame) -> DataFrame:
     """The plan that grows the corpus by half, weighing sources 5, 2 and 1 in turn."""
     return mixing.plan_mix(mixing.weigh_in_turn(sources, MIX_WEIGHTS), MIX_SCALE, MIX_MAX_RATE)
@@ -55,6 +72,12 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's class, where texts link that share 85% of their four-word shingles."""
+    similarity = Similarity(width=4, threshold=Fraction(85, 100))
+    return near_duplicate_classes(read_table(spark, location, "documents"), similarity)
+
+
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
     """Every document's language, learned from three quarters of them; the rest is held out."""
     docs, held_out = read_table(spark, location, "documents"), fold(4) == 2
@@ -62,6 +85,13 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of every document when lines found in three or more stay only in the last."""
+    rule = LineRule(min_chars=20, min_docs=3, keep="last")
+    cut = remove_repeated_lines(read_table(spark, location, "documents"), rule)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
     """How many of each document's words lie in 13-word runs of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, location, name) for name in ("documents", "benchmark"))
@@ -73,3 +103,22 @@ def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def embedding_neighbours(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 nearest of all embeddings to each one whose id is a multiple of 20."""
+    vectors = read_table(spark, location, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def read_back(spark: SparkSession, tokens: TokenStore) -> DataFrame:
+    """The place, length and checksum of every record, fetched from the files through the index."""
+    records = tokens.fetch(tokens.keys(spark))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return records.select("doc_id", "start", "n_tokens", checksum, "copy")
+
+
+def stored_token_ids(spark: SparkSession, location: str, path: str | None = None) -> DataFrame:
+    """Write every document to a token store, by default in a scratch folder, and read it back."""
+    docs = read_table(spark, location, "documents")
+    return read_back(spark, write_token_store(docs, path or scratch_path(spark, "tokens"), END_ID))
