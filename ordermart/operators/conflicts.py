@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import balanced_join
+from ordermart.operators.skew import salt_hot_keys
 
 
 def conflicting_keys(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -31,7 +32,7 @@ def settlements(
     whose own value is null.
     """
     conflicted = conflicting_keys(rows, keys, column)
-    routes = balanced_join(rows.select(*keys, via), conflicted, keys, "left_semi")
+    routes = balanced_join(rows.select(*keys, via).distinct(), conflicted, keys, "left_semi")
     values = balanced_join(routes, preferred.select(via, column), [via])
     return values.select(*keys, column).distinct()
 
@@ -42,11 +43,12 @@ def repair_conflicts(
     """Overwrite ``column`` in conflicted groups with their ``settlements``.
 
     A group with several settlements has its rows once per value, and one with none stays as it
-    is. ``rows`` is read three times, so pass a stored table.
+    is. ``rows`` is read several times, so pass a stored table.
     """
     settled = settlements(rows, keys, column, preferred, via).withColumnRenamed(column, "_settled")
+    salted, settled, salt = salt_hot_keys(rows, settled, rows.select(*keys), rows.columns)
     return (
-        balanced_join(rows, settled, keys, "left", scatter_by=via)
+        balanced_join(salted, settled, [*keys, *salt], "left", scatter_by=via)
         .withColumn(column, F.coalesce("_settled", column))
         .select(rows.columns)
     )

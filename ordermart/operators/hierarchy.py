@@ -32,7 +32,7 @@ def climb_at_most(nodes: DataFrame, max_hops: int) -> DataFrame:
     reached = steps.selectExpr("node", "parent AS ancestor", "1L AS hops")
     onward = steps.selectExpr("node AS ancestor", "parent")
     for _ in range(max_hops - 1):
-        reached = reached.join(onward, "ancestor", "left").select(
+        reached = left_lookup(reached, onward, "ancestor").select(
             "node",
             F.coalesce("parent", "ancestor").alias("ancestor"),
             (F.col("hops") + F.col("parent").isNotNull().cast("int")).alias("hops"),

@@ -5,11 +5,14 @@ and shuffles otherwise; adaptive execution then splits the partitions of dominan
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
+_RECENT_IDS = 1 << 16
 
 
 def _salt(on: Sequence[str], scatter_by: str | None) -> Column:
@@ -66,10 +69,14 @@ def null_safe_join(
 
 
 def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The rows whose value is null or lies between the least and greatest one in ``other``.
+    """The rows whose integer id is null or lies in one of a few ranges that cover ``other``.
 
     Put this before joining a large stored table to a small batch. The bounds reach the Parquet
-    scan, which skips the row groups of older history by their statistics.
+    scan, which skips the row groups of older history by their statistics. Ids are grouped by the
+    magnitude of their distance from the newest, so a late one adds a short range of its own.
     """
-    least, greatest = other.agg(F.min(column)).scalar(), other.agg(F.max(column)).scalar()
-    return rows.where(F.col(column).between(least, greatest) | F.col(column).isNull())
+    newest = float(other.agg(F.max(column)).first()[0] or 0)
+    age = F.floor(F.log2(newest - F.col(column) + _RECENT_IDS))
+    ranges = other.dropna(subset=column).groupBy(age).agg(F.min(column), F.max(column)).collect()
+    tests = (F.col(column).between(least, greatest) for _, least, greatest in ranges)
+    return rows.where(reduce(or_, tests, F.col(column).isNull()))

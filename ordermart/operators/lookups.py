@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import left_lookup
+from ordermart.operators.joins import balanced_join, left_lookup, semi_join
+from ordermart.operators.picks import first_per_key, last_per_key
 
 _KEY = "_lookup_key"
 
@@ -37,6 +38,44 @@ def lookup_by_first_key(
     return _lookup_by(rows, F.coalesce(*candidates), keyed, scatter_by)
 
 
+def classify_by_mapping(
+    rows: DataFrame, mapping: DataFrame, keys: Sequence[str], counts: Column | None = None
+) -> DataFrame:
+    """Add the mapping's other columns, dropping rows without an entry that ``counts``."""
+    return rows.join(mapping if counts is None else mapping.where(counts), list(keys))
+
+
+def qualify_through(rows: DataFrame, links: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """The rows, each as often as before, from which a chain of ``(key, table)`` links leads on.
+
+    Filter the last table to what qualifies. The chain is reduced from that end, so repeated links
+    never multiply anything.
+    """
+    (key, table), *further = links
+    return semi_join(rows, qualify_through(table, further) if further else table, [key])
+
+
+def bridge_join(
+    left: DataFrame, bridge: DataFrame, right: DataFrame, left_key: str, right_key: str
+) -> DataFrame:
+    """The pairs of rows that a many-to-many link table ties together, once per link."""
+    return balanced_join(balanced_join(left, bridge, [left_key]), right, [right_key])
+
+
+def join_top_row(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    order: Sequence[str],
+    how: str = "left",
+    highest: bool = True,
+    scatter_by: str | None = None,
+) -> DataFrame:
+    """Join each row to the one lookup row of its key with the highest, or lowest, ``order``."""
+    chosen = (last_per_key if highest else first_per_key)(lookup, [key], order)
+    return balanced_join(rows, chosen, [key], how, scatter_by)
+
+
 def codes_of(code_lookup: DataFrame, domain: str) -> DataFrame:
     """One domain of a shared code table, as ``code_value`` and ``code_desc``."""
     return code_lookup.where(F.col("applies_to") == domain).select("code_value", "code_desc")

@@ -1,5 +1,7 @@
 """Finding the groups that are too large to leave to a single task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ DEFAULT_HOT_GROUP_ROWS = 250_000
 # Rows expected in the sample from a group just at the limit: its size is then known to about 7%.
 _SAMPLED_AT_LIMIT = 200
 
+_SLICE = "_hot_slice"
+_MAX_SLICES = 4096
+
 
 def hot_groups(keys: DataFrame) -> Column | None:
     """A test for the rows of oversized groups, or None if there is no such group.
@@ -47,3 +52,21 @@ def gather_unless_hot(rows: DataFrame, census: DataFrame) -> DataFrame:
     of its own.
     """
     return rows.repartition(*census.columns) if hot_groups(census) is None else rows
+
+
+def salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, census: DataFrame, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare a join so that no hot key lands in one task, whatever the session's settings.
+
+    Returns both sides and the extra columns to join on: none, or a salt if ``census`` shows hot
+    keys. Their rows are then dealt into slices by the hash of ``spread_by``, and their lookup rows
+    are repeated for each slice.
+    """
+    is_hot = hot_groups(census)
+    if is_hot is None:
+        return rows, lookup, []
+    slices = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    own = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(slices))).otherwise(0)
+    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
+    return rows.withColumn(_SLICE, own), lookup.withColumn(_SLICE, every), [_SLICE]

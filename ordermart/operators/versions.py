@@ -40,3 +40,16 @@ def compare_versions(
             F.bool_or(of_aspect & (before != after)).alias(f"{name}_recounted"),
         ]
     return counted.groupBy(*keys).agg(*summaries)
+
+
+def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The rows, from both snapshots, of each unique key that only one has or that differs.
+
+    Null equals null. A key that was altered gives its old and its new row.
+    """
+    before, after = (
+        rows.select(key, F.struct(*old.columns).alias(name))
+        for rows, name in ((old, "_before"), (new, "_after"))
+    )
+    differing = before.join(after, key, "full").where("NOT (_before <=> _after)")
+    return differing.select(F.inline(F.array_compact(F.array("_before", "_after"))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import is_code
 from ordermart.operators.conflicts import repair_conflicts
-from ordermart.operators.joins import semi_join
+from ordermart.operators.lookups import qualify_through
 from ordermart.operators.picks import first_per_key
 from ordermart.plans.billing import UPDATE_ORDER
 from ordermart.rules import Rules
@@ -34,8 +34,8 @@ def residential_accounts(sources: Sources, rules: Rules) -> DataFrame:
     """The live accounts that at least one back-office record calls residential, each once."""
     sources.require("billing_account", "customer_account")
     residential = back_office(sources).where(is_code("account_category", rules.preferred_category))
-    numbers = semi_join(front_office(sources), residential, ["record_id"])
-    return semi_join(sources.live("billing_account"), numbers, ["account_number"])
+    links = [("account_number", front_office(sources)), ("record_id", residential)]
+    return qualify_through(sources.live("billing_account"), links)
 
 
 def household_accounts(sources: Sources, rules: Rules) -> DataFrame:

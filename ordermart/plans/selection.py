@@ -16,6 +16,7 @@ from ordermart.functions.predicates import (
     outlived_creation,
 )
 from ordermart.operators.joins import left_lookup
+from ordermart.operators.lookups import classify_by_mapping
 from ordermart.operators.running import Ordering, RowNumber
 from ordermart.period import Period
 from ordermart.rules import Rules
@@ -46,6 +47,11 @@ def line_conditions(period: Period, rules: Rules) -> dict[str, Column]:
     }
 
 
+def is_stageable(period: Period, rules: Rules) -> Column:
+    """The line meets all of ``line_conditions``."""
+    return reduce(and_, line_conditions(period, rules).values())
+
+
 def is_saleable_product(rules: Rules) -> Column:
     """The catalogue product is something sold, not a bonus or metered usage."""
     return is_none_of("product_type", rules.excluded_product_types)
@@ -63,8 +69,8 @@ def each_line_once(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def classify(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """Add each line's business class and priority, dropping unmapped and ignored actions."""
-    classes = sources["action_map"].where(is_counted_action(rules))
-    return lines.join(classes, ["action_code", "sale_type"])
+    action = ["action_code", "sale_type"]
+    return classify_by_mapping(lines, sources["action_map"], action, is_counted_action(rules))
 
 
 def saleable_products(sources: Sources, rules: Rules) -> DataFrame:
@@ -94,7 +100,7 @@ def valid_lines(sources: Sources, period: Period, rules: Rules) -> DataFrame:
     A line appears once per copy in the source and once per product with its catalogue id.
     """
     sources.require(*TABLES)
-    lines = sources["order_line"].where(reduce(and_, line_conditions(period, rules).values()))
+    lines = sources.lines_created(period).where(is_stageable(period, rules))
     return (
         classify(lines, sources, rules)
         .join(live_holdings(sources), "portfolio_product_id")

@@ -85,11 +85,7 @@ def window_split_drift(
     Only orders entered on several days can differ, so only they are staged, both ways.
     """
     plan = MartPlan.over(spark, location, period)
-    lines = (
-        plan.sources.require()["order_line"]
-        .where(period.contains("created"))
-        .withColumn("day", date_of("created"))
-    )
+    lines = plan.sources.require().lines_created(period).withColumn("day", date_of("created"))
     spanning = conflicting_keys(lines, ["order_id"], "day")
     both_ways = materialize(
         balanced_join(lines, spanning, ["order_id"], "left_semi"), "spanning"

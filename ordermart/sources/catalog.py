@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.functions.predicates import is_live
-from ordermart.sources.schemas import COLUMNS, declared_schema
+from ordermart.functions.times import date_of
+from ordermart.period import Period
+from ordermart.sources.schemas import ALL_COLUMNS, COLUMNS, CREATED_DATE
 
 DATABASE_PREFIX = "database:"
 
@@ -34,6 +39,22 @@ class Sources:
         self._replaced: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
+        rows = self._stored(table)
+        return rows.drop(CREATED_DATE) if CREATED_DATE in rows.columns else rows
+
+    def lines_created(self, period: Period, days: Sequence[date] | None = None) -> DataFrame:
+        """The order lines created in the period and, if ``days`` are given, on one of them.
+
+        Where the lines are stored by ``created_date``, only the folders of those days are read.
+        """
+        lines = self._stored("order_line").where(period.contains("created"))
+        day = date_of("created")
+        if CREATED_DATE in lines.columns:
+            day = F.col(CREATED_DATE)
+            lines = lines.where(day.between(period.lower.date(), period.upper.date()))
+        return (lines if days is None else lines.where(day.isin(list(days)))).drop(CREATED_DATE)
+
+    def _stored(self, table: str) -> DataFrame:
         if table in self._replaced:
             return self._replaced[table]
         if table not in self._opened:
@@ -65,7 +86,7 @@ class Sources:
         return other
 
     def _open(self, table: str) -> DataFrame:
-        declared = COLUMNS[table]
+        declared = ALL_COLUMNS[table]
         try:
             if self.location.startswith(DATABASE_PREFIX):
                 rows = self.spark.table(f"{self.location.removeprefix(DATABASE_PREFIX)}.{table}")
@@ -74,11 +95,13 @@ class Sources:
         except AnalysisException as error:
             raise SourceError(f"source table {table} cannot be read at {self.location}") from error
 
+        if table == "order_line" and CREATED_DATE in rows.columns:
+            declared = {**declared, CREATED_DATE: dict(rows.dtypes)[CREATED_DATE]}
         if rows.dtypes == list(declared.items()):
             return rows
         if missing := [column for column in declared if column not in rows.columns]:
             raise SourceError(f"source table {table} has no column {', '.join(missing)}")
         try:
-            return rows.to(StructType.fromDDL(declared_schema(table)))
+            return rows.to(StructType.fromDDL(", ".join(map(" ".join, declared.items()))))
         except AnalysisException as error:
             raise SourceError(f"source table {table}: {error.getMessage()}") from error

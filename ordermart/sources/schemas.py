@@ -96,7 +96,27 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+# The lookup tables that also come as the next day's snapshot, named <table>_next.
+SNAPSHOT_TABLES = ("portfolio_product", "service_instance", "billing_account")
+
+# Tables that staging does not need, and that only the jobs which name them open.
+OPTIONAL_COLUMNS: dict[str, dict[str, str]] = {
+    **{f"{table}_next": COLUMNS[table] for table in SNAPSHOT_TABLES},
+    "legacy_sales_report": {
+        "report_row_id": "bigint",
+        "report_date": "date",
+        "branch_code": "string",
+        "technology_code": "string",
+        "sales": "bigint",
+    },
+}
+
+ALL_COLUMNS = COLUMNS | OPTIONAL_COLUMNS
+
+# The column by which stored order lines may be divided into folders: the date of created.
+CREATED_DATE = "created_date"
+
 
 def declared_schema(table: str) -> str:
     """The table's columns as a DDL string, for file and stream readers."""
-    return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
+    return ", ".join(f"{name} {kind}" for name, kind in ALL_COLUMNS[table].items())

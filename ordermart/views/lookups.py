@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.joins import balanced_join, left_lookup, semi_join
-from ordermart.operators.lookups import codes_of, decode, lookup_by_first_key
+from ordermart.operators.lookups import (
+    bridge_join,
+    codes_of,
+    decode,
+    join_top_row,
+    lookup_by_first_key,
+)
 from ordermart.operators.temporal import asof_join, tolerance_join
 from ordermart.plans import billing, enrichment, pricing, repair, selection
 from ordermart.plans.layouts import ACCOUNT
@@ -34,11 +40,13 @@ def residential_account_list(spark: SparkSession, location: str) -> DataFrame:
 def holding_units(spark: SparkSession, location: str) -> DataFrame:
     """Each live holding with every dated unit that the link table ties to it."""
     sources = Sources(spark, location)
-    return (
-        selection.live_holdings(sources)
-        .join(pricing.held_units(sources, RULES), "portfolio_product_id")
-        .select("portfolio_product_id", "catalogue_id", "price_unit_id", "cat_prod_id")
-    )
+    return bridge_join(
+        selection.live_holdings(sources),
+        sources["price_unit_link"],
+        pricing.dated_units(sources, RULES),
+        left_key="portfolio_product_id",
+        right_key="price_unit_id",
+    ).select("portfolio_product_id", "catalogue_id", "price_unit_id", "cat_prod_id")
 
 
 def units_known_at_entry(spark: SparkSession, location: str) -> DataFrame:
@@ -78,7 +86,7 @@ def lines_with_any_holding(spark: SparkSession, location: str) -> DataFrame:
     holdings = sources["portfolio_product"].selectExpr(
         "portfolio_product_id", "portfolio_id", "logically_deleted AS holding_deleted"
     )
-    return lines.join(holdings, "portfolio_product_id", "left")
+    return left_lookup(lines, holdings, "portfolio_product_id", scatter_by="order_line_id")
 
 
 def holdings_with_technology(spark: SparkSession, location: str) -> DataFrame:
@@ -121,12 +129,14 @@ def parent_or_own_accounts(spark: SparkSession, location: str) -> DataFrame:
 def holdings_with_latest_account(spark: SparkSession, location: str) -> DataFrame:
     """Every live holding with its portfolio's most recently updated live account, if any."""
     sources = Sources(spark, location)
-    return left_lookup(
+    accounts = sources.live("billing_account")
+    return join_top_row(
         selection.live_holdings(sources).select("portfolio_id", "portfolio_product_id"),
-        billing.portfolio_accounts(sources, "account_number"),
+        accounts.select("portfolio_id", *billing.UPDATE_ORDER, "account_number"),
         "portfolio_id",
+        billing.UPDATE_ORDER,
         scatter_by="portfolio_product_id",
-    )
+    ).drop("last_update")
 
 
 def account_currencies(spark: SparkSession, location: str) -> DataFrame:

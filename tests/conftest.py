@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.shop import Shop
 from tests.side_by_side import CaseRunner
 from tests.tables import roughen
 
@@ -39,6 +40,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -48,6 +51,12 @@ def rough(data_dir, tmp_path_factory) -> str:
     return roughen(f"{data_dir}/sf0.001", tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture
+def shop(tmp_path) -> Shop:
+    """Tiny sources for a test to fill."""
+    return Shop(tmp_path / "shop")
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for the length of one test."""

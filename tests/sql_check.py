@@ -2,19 +2,22 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from ordermart.sources.schemas import COLUMNS
+from ordermart.sources.schemas import ALL_COLUMNS
 
 
 @contextmanager
 def connect(location: str) -> Iterator[duckdb.DuckDBPyConnection]:
-    """An in-process connection with a view for each source table in the folder."""
+    """An in-process connection that holds each source table in the folder."""
     with duckdb.connect() as connection:
-        for table in COLUMNS:
-            connection.read_parquet(f"{location}/{table}.parquet").create_view(table)
+        for path in (Path(location, f"{table}.parquet") for table in ALL_COLUMNS):
+            if path.exists():
+                # Loaded rather than viewed: DuckDB can fail on Parquet dictionaries in long plans.
+                connection.read_parquet(str(path)).create(path.stem)
         yield connection
 
 

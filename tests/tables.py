@@ -9,17 +9,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from ordermart.sources.schemas import COLUMNS
+from ordermart.sources.schemas import ALL_COLUMNS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "date": pa.date32(),
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 _NEVER_NULL = {"loaded_at", "detail_kind", "office"}
 _WITHOUT_ID = {"price_unit_link", "code_lookup"}
-_MAY_REPEAT = {"order_line", "price_unit_link", "customer_account", "code_lookup"}
+_REPEATS_ARE_COPIES = {"order_line", "legacy_sales_report"}
+_MAY_REPEAT = {*_REPEATS_ARE_COPIES, "price_unit_link", "customer_account", "code_lookup"}
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
@@ -34,23 +36,24 @@ def read_rows(location: str, table: str) -> list[dict]:
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """One Parquet file with the table's columns; those that a row leaves out are null."""
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in COLUMNS[table].items()})
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in ALL_COLUMNS[table].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
 def write_sources(folder: Path, **tables: list[dict]) -> str:
     """A source folder with the given rows; the other tables are empty."""
-    for table in COLUMNS:
+    for table in ALL_COLUMNS:
         write_rows(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
 
 
 def _roughen_table(table: str, rows: list[dict], chance: random.Random) -> list[dict]:
-    names = list(COLUMNS[table])
+    names = list(ALL_COLUMNS[table])
     kept = 0 if table in _WITHOUT_ID else 2 if table == "action_map" else 1
+    if table in _REPEATS_ARE_COPIES:
+        rows = list({row[names[0]]: row for row in rows}.values())
     if table == "order_line":
-        rows = list({row["order_line_id"]: row for row in rows}.values())
         for row in chance.sample(rows, len(rows) // 12):
             row["order_id"] = rows[0]["order_id"]
     for row in rows:
@@ -66,5 +69,5 @@ def _roughen_table(table: str, rows: list[dict], chance: random.Random) -> list[
 def roughen(location: str, folder: Path) -> str:
     """Copy the sources with damage made up for the tests, keeping each table's keys intact."""
     chance = random.Random(7)
-    tables = {name: _roughen_table(name, read_rows(location, name), chance) for name in COLUMNS}
+    tables = {name: _roughen_table(name, read_rows(location, name), chance) for name in ALL_COLUMNS}
     return write_sources(folder, **tables)

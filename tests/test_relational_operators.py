@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.operators import joins, lookups
 from ordermart.operators.conflicts import conflicting_keys, repair_conflicts
 from ordermart.operators.picks import first_per_key, last_per_key
+from ordermart.operators.skew import HOT_GROUP_SETTING, salt_hot_keys
 from ordermart.operators.versions import compare_versions
 from tests.tables import bag
 
@@ -26,6 +27,37 @@ def test_balanced_join_returns_the_rows_of_a_plain_join(sides, how):
     assert bag(joins.balanced_join(left, right, ["k"], how, "l")) == bag(left.join(right, "k", how))
 
 
+def test_a_mapping_drops_rows_without_an_entry_that_counts(sides):
+    classified = lookups.classify_by_mapping(*sides, ["k"], counts=~F.col("r").eqNullSafe("x"))
+    assert bag(classified) == bag([(1, "a", "y"), (1, "a", "y"), (4, "d", None)])
+
+
+def test_links_multiply_a_bridge_join_but_not_a_qualification(spark, sides):
+    left, bridge = sides
+    right = spark.createDataFrame([("x", 10), ("y", 20), ("z", 30), (None, 40)], "r string, v int")
+    pairs = lookups.bridge_join(left, bridge, right, "k", "r").select("k", "v")
+    assert bag(pairs) == bag([(1, 10), (1, 20)] * 2)
+    assert bag(lookups.qualify_through(left, [("k", bridge), ("r", right)])) == bag([(1, "a")] * 2)
+
+
+def test_joining_the_top_row_of_each_key(sides):
+    highest = lookups.join_top_row(*sides, "k", ["r"]).select("k", "r")
+    assert bag(highest) == bag([(1, "y"), (None, None)] * 2 + [(2, None), (4, None)])
+    lowest = lookups.join_top_row(*sides, "k", ["r"], "inner", highest=False).select("k", "r")
+    assert bag(lowest) == bag([(1, "x"), (1, "x"), (4, None)])
+
+
+def test_salting_splits_a_hot_key_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "32", HOT_GROUP_SETTING: "1000"})
+    rows = spark.range(0, 30_000, 1, 4).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
+    lookup = spark.range(0, 30_000, 1, 4).toDF("k")
+    salted, repeated, salt = salt_hot_keys(rows, lookup, rows.select("k"), ["id"])
+    by_task = salted.join(repeated, ["k", *salt]).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 3_000
+
+
 def test_null_safe_join_matches_null_keys(sides):
     matched = joins.null_safe_join(*sides, ["k"]).where("k IS NULL")
     assert bag(matched) == bag([(None, "c", "z"), (None, None, "z")])
@@ -37,6 +69,13 @@ def test_range_filter_keeps_everything_that_could_match(sides):
     assert bag(kept) == bag([(4,), (None,), (None,)])
 
 
+def test_one_late_id_does_not_widen_the_range_of_the_recent_ones(spark):
+    stored = spark.range(0, 10_000_000, 1_000).withColumnRenamed("id", "k")
+    batch = stored.where("k IN (5000, 9990000, 9992000)")
+    kept = joins.within_range_of(stored, batch, "k")
+    assert bag(kept) == bag([(5_000,), (9_990_000,), (9_991_000,), (9_992_000,)])
+
+
 def test_a_dominant_key_is_split_even_when_the_lookup_is_an_aggregate(spark, configure):
     configure(
         {
