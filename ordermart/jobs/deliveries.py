@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import is_live
 from ordermart.functions.times import moment
-from ordermart.operators.joins import null_safe_join, within_range_of
+from ordermart.operators.joins import null_safe_join
 from ordermart.operators.versions import compare_versions
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.billing import latest_per_portfolio
 from ordermart.plans.layouts import MART_LINE, RANKS
 from ordermart.plans.mart import MartPlan
 from ordermart.sources.catalog import Sources
-from ordermart.storage.batches import AppendTable, KeyedTable
+from ordermart.storage.batches import AppendTable, KeyedTable, id_ranges
 from ordermart.storage.scratch import materialize, scratch_path, scratch_scope
 
 PORTFOLIO_ACCOUNT = (
@@ -50,8 +50,10 @@ class OrderMart:
 
     def __init__(self, plan: MartPlan, target: str):
         self.plan = plan
-        self.delivered = AppendTable(plan.sources.spark, f"{target}/delivered_lines")
-        self.table = KeyedTable(plan.sources.spark, f"{target}/mart_lines", ["order_id"])
+        spark = plan.sources.spark
+        by_order = id_ranges(spark, "order_id")
+        self.delivered = AppendTable(spark, f"{target}/delivered_lines", bucket_by=by_order)
+        self.table = KeyedTable(spark, f"{target}/mart_lines", ["order_id"], bucket_by=by_order)
 
     def merge(self, lines: DataFrame, delivery: int) -> None:
         """Apply a delivery. One that was applied is skipped; one that failed must be repeated."""
@@ -64,8 +66,7 @@ class OrderMart:
         arrived = self.delivered.append(delivery, lines)
         touched = arrived.select("order_id").distinct()
         with scratch_scope(self.plan.sources.spark):
-            if (earlier := self.delivered.read_before(delivery)) is not None:
-                earlier = within_range_of(earlier, arrived, "order_id")
+            if (earlier := self.delivered.read_before(delivery, near=arrived)) is not None:
                 siblings = null_safe_join(earlier, touched, ["order_id"], "left_semi")
                 arrived = arrived.unionByName(materialize(siblings, "siblings"))
             restaged = self.plan.for_lines(arrived).repaired_lines()
@@ -142,7 +143,8 @@ class PortfolioAccounts:
     """Each portfolio's most recently updated live account, stored at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["portfolio_id"])
+        by_portfolio = id_ranges(spark, "portfolio_id")
+        self.table = KeyedTable(spark, path, ["portfolio_id"], bucket_by=by_portfolio)
 
     def merge(self, accounts: DataFrame) -> None:
         """Let delivered accounts compete with the stored ones; order and repeats don't matter."""

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import flag
 from ordermart.functions.times import date_of
-from ordermart.operators.joins import null_safe_join, semi_join, within_range_of
+from ordermart.operators.joins import null_safe_join, semi_join
 from ordermart.operators.picks import first_per_key
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.layouts import RANKS
 from ordermart.plans.mart import MartPlan
-from ordermart.storage.batches import KeyedTable
+from ordermart.storage.batches import KeyedTable, id_ranges
 from ordermart.storage.scratch import materialize, scratch_path, scratch_scope
 
 # Fact columns taken from a line's best-ranked staged row, and what staging calls them.
@@ -82,12 +82,13 @@ def publish_facts(staged: DataFrame, covered: DataFrame, path: str) -> DataFrame
     were published but are no longer staged are withdrawn. Only new and changed facts are written,
     facts of other periods stay, and readers see all of a load or none of it.
     """
-    table = KeyedTable(staged.sparkSession, path, ["order_line_id"])
-    with scratch_scope(staged.sparkSession):
+    spark = staged.sparkSession
+    table = KeyedTable(spark, path, ["order_line_id"], bucket_by=id_ranges(spark, "order_line_id"))
+    with scratch_scope(spark):
         facts, withdrawn = sales_facts(staged), None
         if table.batches():
             facts = materialize(facts, "facts")
-            nearby = within_range_of(table.read(), covered, "order_line_id")
+            nearby = table.read(near=covered)
             published = semi_join(nearby, covered, ["order_line_id"]).select(*FACT_COLUMNS)
             withdrawn = published.join(facts, "order_line_id", "left_anti")
             facts = facts.subtract(published)

@@ -1,68 +1,155 @@
 """Tables that grow by numbered batches, for deliveries and streams.
 
 Plain Parquet has no transactions, so each batch goes to a folder of its own and counts only once
-its commit note is there. A failed write therefore leaves the table as it was, a replayed batch is
-recognised by its number, and the cost of a write follows the batch, not the table. A table takes
-one writer at a time.
+its commit note is there. A failed write therefore leaves the table as it was, and a replayed batch
+is recognised by its number. A table takes one writer at a time.
+
+A batch should cost what it holds, not what the table does. Rows are therefore kept in buckets of
+neighbouring keys, and a merge reads only the buckets that its own keys fall in: the recent ones,
+and one more for each late straggler. A bucket that has spread over ``fold_every`` folders is
+rewritten as one.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.operators.joins import null_safe_join, within_range_of
+from ordermart.operators.joins import null_safe_join
 from ordermart.storage import files
 
+BUCKET_IDS_SETTING = "spark.ordermart.idsPerBucket"
+DEFAULT_BUCKET_IDS = 10_000_000
+MAX_BUCKETS = 4096
+FOLD_EVERY = 16
+
 _FOLDER_PREFIX = "batch-"
 _COMMIT_NOTE = "_commit.json"
-_BATCH = "_batch"
-_RETIRED = "_retired"
+_BATCH, _BUCKET, _RETIRED = "_batch", "_bucket", "_retired"
+
+Folders = dict[int, list[str]]
+
+
+def id_ranges(spark: SparkSession, column: str) -> Column:
+    """Buckets of ``spark.ordermart.idsPerBucket`` consecutive ids; keep it fixed for a table."""
+    width = int(spark.conf.get(BUCKET_IDS_SETTING, str(DEFAULT_BUCKET_IDS)))
+    return F.expr(f"`{column}` DIV {width}")
 
 
 class _Commit(NamedTuple):
-    batch: int
-    folder: str
+    """The table after a batch: each bucket's ``folders``, oldest first, relative to its path."""
+
     schema: StructType
-    is_whole_table: bool
+    folders: Folders
+    bucketing: str
 
 
-class _BatchFolders:
-    """The committed batch folders of one table."""
+class _BatchFolders(ABC):
+    """The committed batches of one table, whose rows are bucketed by the integer ``bucket_by``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fold_every: int | None = None,
+        bucket_by: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self._known: dict[str, _Commit] = {}
+        self.fold_every = fold_every or FOLD_EVERY
+        number = F.lit(0) if bucket_by is None else F.coalesce(bucket_by, F.lit(0))
+        self._bucket = F.pmod(number, F.lit(MAX_BUCKETS))
+        self._committed: set[int] = set()
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
-        return [commit.batch for commit in self._commits()]
-
-    def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, self.path)
-        for name in names:
-            if name.startswith(_FOLDER_PREFIX) and name not in self._known:
-                folder = f"{self.path}/{name}"
-                if note := files.read_note(self.spark, f"{folder}/{_COMMIT_NOTE}"):
-                    schema = StructType.fromJson(note["schema"])
-                    self._known[name] = _Commit(note["batch"], folder, schema, note["whole"])
-        return [self._known[name] for name in names if name in self._known]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+        begun = [int(n.removeprefix(_FOLDER_PREFIX)) for n in names if n.startswith(_FOLDER_PREFIX)]
+        self._committed.update(filter(self._note, set(begun) - self._committed))
+        return [batch for batch in begun if batch in self._committed]
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of its last batch; given ``near``, only the buckets of those rows."""
+        if not (batches := self.batches()):
             raise FileNotFoundError(f"no batch has been committed to {self.path}")
-        return self.spark.read.schema(commits[-1].schema).parquet(*(c.folder for c in commits))
+        return self._read(batches[-1], near)
 
-    def _commit(self, batch: int, rows: DataFrame, is_whole_table: bool = False) -> None:
-        if batch < (latest := max(self.batches(), default=0)):
-            raise ValueError(f"batch {batch} is older than batch {latest} of {self.path}")
-        folder = f"{self.path}/{_FOLDER_PREFIX}{batch:012d}"
-        rows.write.mode("overwrite").parquet(folder)
-        note = {"batch": batch, "whole": is_whole_table, "schema": rows.schema.jsonValue()}
-        files.write_note(self.spark, f"{folder}/{_COMMIT_NOTE}", note)
+    def read_before(self, batch: int, near: DataFrame | None = None) -> DataFrame | None:
+        """``read`` as it was before this batch, or None if this is the first."""
+        earlier = [number for number in self.batches() if number < batch]
+        return self._read(earlier[-1], near) if earlier else None
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no read uses any more, for the owner's retention job to expire."""
+        *earlier, last = self.batches() or [None]
+        if not earlier:
+            return []
+        used = {name.split("/")[0] for own in self._state(last).folders.values() for name in own}
+        return [f"{self.path}/{name}" for name in map(_folder_name, earlier) if name not in used]
+
+    @abstractmethod
+    def _current_rows(self, schema: StructType, folders: Folders) -> DataFrame:
+        """The rows that count among those in the given buckets' folders."""
+
+    def _note(self, batch: int) -> dict | None:
+        return files.read_note(self.spark, f"{self.path}/{_folder_name(batch)}/{_COMMIT_NOTE}")
+
+    def _state(self, batch: int) -> _Commit:
+        note = self._note(batch)
+        folders = {int(bucket): names for bucket, names in note["folders"].items()}
+        return _Commit(StructType.fromJson(note["schema"]), folders, note["bucketing"])
+
+    def _check_bucketing(self, commit: _Commit) -> None:
+        if commit.bucketing != str(self._bucket):
+            raise ValueError(f"{self.path} is bucketed by {commit.bucketing}, not {self._bucket}")
+
+    def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _read(self, batch: int, near: DataFrame | None) -> DataFrame:
+        commit = self._state(batch)
+        folders = commit.folders
+        if near is not None and len(folders) > 1:
+            self._check_bucketing(commit)
+            touched = {bucket for (bucket,) in near.select(self._bucket).distinct().collect()}
+            folders = {bucket: names for bucket, names in folders.items() if bucket in touched}
+        return self._current_rows(commit.schema, folders).drop(_BATCH, _RETIRED)
+
+    def _write(self, rows: DataFrame, name: str) -> Folders:
+        writer = rows.withColumn(_BUCKET, self._bucket).write.partitionBy(_BUCKET).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/{name}")
+        return {
+            int(entry.removeprefix(f"{_BUCKET}=")): [f"{name}/{entry}"]
+            for entry in files.list_names(self.spark, f"{self.path}/{name}")
+            if entry.startswith(f"{_BUCKET}=")
+        }
+
+    def _commit(self, batch: int, rows: DataFrame) -> None:
+        batches, folders = self.batches(), {}
+        if batches:
+            if batch < batches[-1]:
+                raise ValueError(f"batch {batch} is older than batch {batches[-1]} of {self.path}")
+            self._check_bucketing(previous := self._state(batches[-1]))
+            folders = previous.folders
+
+        name = _folder_name(batch)
+        added = self._write(rows, name)
+        if long := {b: folders.pop(b) for b in list(folders) if len(folders[b]) >= self.fold_every}:
+            settled = self._current_rows(rows.schema, long).withColumn(_BUCKET, self._bucket)
+            folders |= self._write(settled.hint("rebalance", _BUCKET), f"{name}/_folded")
+        for bucket, names in added.items():
+            folders[bucket] = folders.get(bucket, []) + names
+
+        note = {"batch": batch, "folders": folders, "schema": rows.schema.jsonValue()}
+        note["bucketing"] = str(self._bucket)
+        files.write_note(self.spark, f"{self.path}/{name}/{_COMMIT_NOTE}", note)
+
+
+def _folder_name(batch: int) -> str:
+    return f"{_FOLDER_PREFIX}{batch:012d}"
 
 
 class AppendTable(_BatchFolders):
@@ -72,41 +159,43 @@ class AppendTable(_BatchFolders):
         """Commit the batch unless that has happened before, and return its stored rows."""
         if batch not in self.batches():
             self._commit(batch, rows)
-        return self._scan([commit for commit in self._commits() if commit.batch == batch])
+        commit, own = self._state(batch), f"{_folder_name(batch)}/{_BUCKET}="
+        newest = (names[-1] for names in commit.folders.values())
+        return self._scan(commit.schema, [name for name in newest if name.startswith(own)])
 
     def append_unseen(self, batch: int, rows: DataFrame, key: str) -> DataFrame:
         """``append`` the distinct rows whose ``key`` no earlier batch has brought."""
         return self.append(batch, self.unseen(batch, rows, key))
 
     def unseen(self, batch: int, rows: DataFrame, key: str) -> DataFrame:
-        """The distinct rows whose ``key`` no batch before this one has brought."""
-        earlier = self.read_before(batch)
+        """The distinct rows whose ``key``, which decides their bucket, no earlier batch has."""
+        earlier = self.read_before(batch, near=rows)
         if earlier is None:
             return rows.distinct()
-        return rows.distinct().join(within_range_of(earlier, rows, key), key, "left_anti")
-
-    def read(self) -> DataFrame:
-        """The rows of all committed batches."""
-        return self._scan(self._commits())
+        return rows.distinct().join(earlier, key, "left_anti").select(rows.columns)
 
-    def read_before(self, batch: int) -> DataFrame | None:
-        """The rows of the batches before this one, or None if it is the first."""
-        earlier = [commit for commit in self._commits() if commit.batch < batch]
-        return self._scan(earlier) if earlier else None
+    def _current_rows(self, schema: StructType, folders: Folders) -> DataFrame:
+        return self._scan(schema, [name for names in folders.values() for name in names])
 
 
 class KeyedTable(_BatchFolders):
     """A table in which a batch replaces all the rows of the keys that it names.
 
     A key may have any number of rows, and null is a key like any other. Rows of other keys are
-    not rewritten: reading takes each key from the last batch that named it. To keep reads short,
-    every ``fold_every``-th batch is stored as the whole table.
+    not rewritten: reading takes each key from the last batch that named it. ``bucket_by`` may use
+    only the keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_every: int = 50):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        fold_every: int | None = None,
+        bucket_by: Column | None = None,
+    ):
+        super().__init__(spark, path, fold_every, bucket_by)
         self.keys = list(keys)
-        self.fold_every = fold_every
 
     def next_batch(self) -> int:
         """The number that follows the last committed one, starting at 1."""
@@ -114,50 +203,29 @@ class KeyedTable(_BatchFolders):
 
     def upsert(self, batch: int, rows: DataFrame, retire: DataFrame | None = None) -> None:
         """Replace the keys found in ``rows``; keys found only in ``retire`` lose their rows."""
-        if batch in self.batches():
+        if batch in (batches := self.batches()):
             return
         changes = rows.withColumn(_RETIRED, F.lit(False))
-        current = self._current_commits()
-        if current and retire is not None:
+        if batches and retire is not None:
             retired = retire.select(*self.keys, F.lit(True).alias(_RETIRED))
             changes = changes.unionByName(retired, allowMissingColumns=True)
-        changes = changes.withColumn(_BATCH, F.lit(batch).cast("bigint"))
-
-        fold = len(current) >= self.fold_every
-        if fold:
-            later = changes.unionByName(self._scan(current[1:])) if current[1:] else changes
-            changes = self._overlay(self._scan(current[:1]), later)
-        self._commit(batch, changes, is_whole_table=fold or not current)
-
-    def read(self) -> DataFrame:
-        """The table as of its last committed batch."""
-        current = self._current_commits()
-        rows = self._scan(current[:1])
-        if current[1:]:
-            rows = self._overlay(rows, self._scan(current[1:]))
-        return rows.drop(_BATCH, _RETIRED)
+        self._commit(batch, changes.withColumn(_BATCH, F.lit(batch).cast("bigint")))
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """The given rows plus the stored rows of the same keys, ready to be merged."""
         if not self.batches():
             return rows
         keys = rows.select(self.keys).distinct()
-        return rows.unionByName(null_safe_join(self.read(), keys, self.keys, "left_semi"))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no read uses any more, for the owner's retention job to expire."""
-        current = self._current_commits()
-        return [commit.folder for commit in self._commits() if commit not in current]
-
-    def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((n for n, commit in enumerate(commits) if commit.is_whole_table), default=0)
-        return commits[start:]
-
-    def _overlay(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
-        last_named = changes.groupBy(self.keys).agg(F.max(_BATCH).alias("_last_batch"))
-        return (
-            null_safe_join(whole.unionByName(changes), last_named, self.keys, "left")
-            .where((F.col(_BATCH) == F.coalesce("_last_batch", _BATCH)) & ~F.col(_RETIRED))
-            .drop("_last_batch")
-        )
+        return rows.unionByName(null_safe_join(self.read(near=rows), keys, self.keys, "left_semi"))
+
+    def _current_rows(self, schema: StructType, folders: Folders) -> DataFrame:
+        rows = self._scan(schema, [names[0] for names in folders.values()])
+        if later := [name for names in folders.values() for name in names[1:]]:
+            changes = self._scan(schema, later)
+            last_named = changes.groupBy(self.keys).agg(F.max(_BATCH).alias("_last_batch"))
+            rows = (
+                null_safe_join(rows.unionByName(changes), last_named, self.keys, "left")
+                .where(F.col(_BATCH) == F.coalesce("_last_batch", _BATCH))
+                .drop("_last_batch")
+            )
+        return rows.where(~F.col(_RETIRED))

@@ -2,7 +2,8 @@
 
 A written table cuts lineage, survives the loss of any executor and, unlike an RDD checkpoint,
 still lets later steps prune columns and choose joins by size. Each application works in a folder
-that it creates for itself; only that folder is ever removed.
+that it creates for itself; only that folder is ever removed. A local session that names no shared
+folder has it among the machine's temporary files.
 """
 
 import tempfile
@@ -28,8 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _application_folder(spark: SparkSession) -> str:

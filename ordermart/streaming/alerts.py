@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import is_live
-from ordermart.operators.joins import semi_join, within_range_of
+from ordermart.operators.joins import semi_join
 from ordermart.plans.billing import with_account_number
 from ordermart.plans.mart import MartPlan
 from ordermart.plans.selection import with_portfolio
@@ -20,7 +20,7 @@ class AccountConflictStream(StreamJob):
 
     def __init__(self, plan: MartPlan, target: str | None = None):
         super().__init__(plan, target)
-        self.sightings = self.append_table("order_accounts")
+        self.sightings = self.append_table("order_accounts", "order_id")
         self.alerts = self.keyed_table("alerts", "order_id")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -36,14 +36,14 @@ class AccountConflictStream(StreamJob):
         )
         billed = with_account_number(with_portfolio(lines, sources), sources, self.plan.rules)
         sightings = self.sightings.append(batch, _first_sightings(billed))
-        if (earlier := self.sightings.read_before(batch)) is not None:
-            earlier = within_range_of(earlier, sightings, "order_id")
+        if (earlier := self.sightings.read_before(batch, near=sightings)) is not None:
             earlier = semi_join(earlier, sightings, ["order_id"])
             sightings = _first_sightings(sightings.unionByName(earlier))
 
+        in_time_order = F.sort_array(F.collect_list(F.struct("loaded_at", "account_number")))
         alerts = sightings.groupBy("order_id").agg(
-            F.sort_array(F.collect_list("account_number")).alias("account_numbers"),
-            F.get(F.sort_array(F.collect_list("loaded_at")), 1).alias("conflict_at"),
+            F.sort_array(in_time_order["account_number"]).alias("account_numbers"),
+            F.get(in_time_order["loaded_at"], 1).alias("conflict_at"),
         )
         self.alerts.upsert(batch, alerts.where(F.size("account_numbers") > 1))
 

@@ -22,7 +22,7 @@ class CurrentUnitStream(StreamJob):
 
     def __init__(self, plan: MartPlan, target: str | None = None):
         super().__init__(plan, target)
-        self.units = self.append_table("units")
+        self.units = self.append_table("units", "price_unit_id")
         self.current = self.keyed_table("current", "portfolio_product_id")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ class CurrentUnitStream(StreamJob):
     def merge(self, rows: DataFrame, batch: int) -> None:
         new_units = self.units.append_unseen(batch, rows, "price_unit_id")
         links = self.plan.sources["price_unit_link"].dropna()
+        links = within_range_of(links, new_units, "price_unit_id")
         linked = balanced_join(links, new_units, ["price_unit_id"]).distinct()
         holdings = last_per_key(linked, self.current.keys, UNIT_ORDER, unit_count=F.count("*"))
         if self.current.batches():
@@ -56,9 +57,9 @@ class SubscriptionMatchStream(StreamJob):
 
     def __init__(self, plan: MartPlan, target: str | None = None):
         super().__init__(plan, target)
-        self.lines = self.append_table("lines")
-        self.subscriptions = self.append_table("subscriptions")
-        self.matches = self.append_table("matches")
+        self.lines = self.append_table("lines", "subscription_id")
+        self.subscriptions = self.append_table("subscriptions", "subscription_id")
+        self.matches = self.append_table("matches", "order_line_id")
 
     def prepare(self, lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
         openers = lines.where(is_live() & ~is_exempt_action("action_code", self.plan.rules))
@@ -73,18 +74,17 @@ class SubscriptionMatchStream(StreamJob):
         lines = rows.select("order_line_id", "portfolio_product_id", "line_created").dropna()
         holdings = live_holdings(self.sources_for(lines, "portfolio_product"))
         holdings = holdings.select("portfolio_product_id", "subscription_id").dropna()
-        lines = self.lines.unseen(batch, lines, "order_line_id")
-        lines = self.lines.append(batch, lines.join(holdings, "portfolio_product_id"))
+        lines = materialize(balanced_join(lines, holdings, ["portfolio_product_id"]), "lines")
+        lines = self.lines.append_unseen(batch, lines, "order_line_id")
 
         opened = rows.where(F.col("subscription_created").isNotNull())
         opened = opened.select("subscription_id", "technology_code", "subscription_created")
         opened = self.subscriptions.append_unseen(batch, opened, "subscription_id")
 
-        matches = self._match(lines, self.subscriptions.read())
-        if (waiting := self.lines.read_before(batch)) is not None:
-            waiting = within_range_of(waiting, opened, "subscription_id")
+        matches = self._match(lines, self.subscriptions.read(near=lines))
+        if (waiting := self.lines.read_before(batch, near=opened)) is not None:
             matches = matches.unionByName(self._match(waiting, opened))
-        self.matches.append(batch, matches)
+        self.matches.append_unseen(batch, matches, "order_line_id")
 
     def read(self) -> DataFrame:
         return self.matches.read()
@@ -92,7 +92,7 @@ class SubscriptionMatchStream(StreamJob):
     def _match(self, lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
         tolerance = self.plan.rules.subscription_tolerance_seconds
         return (
-            lines.join(subscriptions, "subscription_id")
+            balanced_join(lines, subscriptions, ["subscription_id"])
             .where(within_seconds("subscription_created", "line_created", tolerance))
             .select(
                 "order_line_id",

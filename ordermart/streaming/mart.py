@@ -8,6 +8,7 @@ from ordermart.jobs.deliveries import OrderMart
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.layouts import MART_LINE, VALID_LINE
 from ordermart.plans.mart import MartPlan
+from ordermart.plans.selection import is_stageable
 from ordermart.streaming.job import StreamJob
 
 
@@ -16,7 +17,10 @@ class ValidLineStream(StreamJob):
 
     def __init__(self, plan: MartPlan, target: str | None = None):
         super().__init__(plan, target)
-        self.lines = self.append_table("valid_lines")
+        self.lines = self.append_table("valid_lines", "order_line_id")
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.where(is_stageable(self.plan.period, self.plan.rules))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         first_arrivals = self.lines.unseen(batch, rows, "order_line_id")
@@ -34,6 +38,9 @@ class SalesMartStream(StreamJob):
         super().__init__(plan, target)
         self.mart = OrderMart(plan, self.target)
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.where(is_stageable(self.plan.period, self.plan.rules))
+
     def merge(self, rows: DataFrame, batch: int) -> None:
         self.mart.merge(rows, batch)
 

@@ -1,5 +1,6 @@
 """Stored tables: replacement, replay, failed writes and scratch space."""
 
+import tempfile
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -72,7 +73,22 @@ def test_keyed_table_replaces_and_retires_whole_keys(spark, rows, tmp_path, fold
     table.upsert(4, rows())
     table.upsert(2, rows((1, "replayed")))
     assert bag(table.read()) == bag([(1, "e"), (2, "kept"), (2, "kept"), (3, "back")])
-    assert len(table.superseded_folders()) == {1: 3, 2: 2, 50: 0}[fold_every]
+    assert len(table.superseded_folders()) == {1: 3, 2: 3, 50: 0}[fold_every]
+
+
+def test_buckets_are_folded_and_read_one_by_one(spark, rows, tmp_path):
+    by_tens = F.expr("k DIV 10")
+    table = KeyedTable(spark, str(tmp_path), ["k"], fold_every=2, bucket_by=by_tens)
+    table.upsert(1, rows((1, "a"), (2, "gone"), (11, "cold"), (-21, "b"), (None, "c")))
+    for batch in (2, 3, 4):
+        table.upsert(batch, rows((1, f"v{batch}")), retire=rows((2, None), (31, None)))
+    assert bag(table.read()) == bag([(1, "v4"), (11, "cold"), (-21, "b"), (None, "c")])
+    assert bag(table.read(near=rows((19, None), (35, None), (45, None)))) == bag([(11, "cold")])
+    assert table.superseded_folders() == [f"{tmp_path}/batch-{n:012d}" for n in (2, 3)]
+
+    rebucketed = KeyedTable(spark, str(tmp_path), ["k"], bucket_by=F.expr("k DIV 5"))
+    with pytest.raises(ValueError, match="is bucketed by"):
+        rebucketed.upsert(5, rows((1, "misfiled")))
 
 
 def test_failed_batch_leaves_the_table_readable_and_can_be_repeated(spark, rows, tmp_path):
@@ -99,9 +115,14 @@ def test_scope_removes_only_its_own_scratch_tables(spark, rows):
 
 
 def test_scratch_lies_in_the_configured_folder(spark):
-    path = scratch.scratch_path(spark, "x")
-    root = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert path.startswith(root)
+    root = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or f"file:{tempfile.gettempdir()}"
+    assert scratch.scratch_path(spark, "x").startswith(root)
+
+
+def test_a_local_session_without_a_shared_folder_uses_temporary_files():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    root = scratch._shared_root(SimpleNamespace(conf={}, sparkContext=context))
+    assert root == f"file:{tempfile.gettempdir()}"
 
 
 def test_a_cluster_must_name_its_shared_folder():

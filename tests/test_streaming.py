@@ -1,20 +1,25 @@
 """Streams give the batch answer however rows are ordered, repeated, or interrupted by a crash."""
 
 import random
+import shutil
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermart import MartPlan, Sources
+from ordermart.catalogue import find_queries
 from ordermart.definitions import definition
-from ordermart.storage import files
+from ordermart.sources.schemas import COLUMNS
+from ordermart.storage import batches, files
 from ordermart.streaming.activity import AgentSessionStream, HourlyLineStream
 from ordermart.streaming.alerts import AccountConflictStream
 from ordermart.streaming.feeds import read_feed, replay
 from ordermart.streaming.holdings import CurrentUnitStream, SubscriptionMatchStream
 from ordermart.streaming.mart import SalesMartStream, ValidLineStream
+from tests.shop import T
 from tests.sql_check import assert_matches_sql
-from tests.tables import read_rows, write_rows
+from tests.tables import bag, read_rows, write_rows
 
 # Each job, and the last table that it writes in a batch.
 STREAMS = {
@@ -27,6 +32,13 @@ STREAMS = {
     "stream_subscription_match": (SubscriptionMatchStream, "matches"),
 }
 
+# The streamed tables, and the column by which a test divides each into folders.
+STREAMED = {
+    "order_line": "logically_deleted",
+    "subscriptions": "logically_deleted",
+    "price_unit": None,
+}
+
 
 def write_shuffled_feed(location, table, folder, extra_copies):
     chance, rows = random.Random(8), read_rows(location, table)
@@ -74,13 +86,91 @@ def test_shuffled_feed_with_a_crash(spark, rough, tmp_path, doomed_tables, side_
     side_by_side(check, name)
 
 
-def test_replay_comes_in_several_batches_and_keeps_every_row(spark, rough, tmp_path):
-    # A folder of many files is streamed in place, also when its name needs escaping.
-    single_file, many_files = Sources(spark, rough), Sources(spark, str(tmp_path / "raw data"))
-    units = single_file["price_unit"]
-    units.repartition(13).write.parquet(f"{many_files.location}/price_unit.parquet")
-    for sources in (single_file, many_files):
+@pytest.fixture(scope="module")
+def partitioned(spark, rough, tmp_path_factory):
+    """The sources with each streamed table in 20 or more files, divided by a column it needs."""
+    folder = tmp_path_factory.mktemp("partitioned") / "raw data"
+    streamed = [f"{table}.parquet" for table in STREAMED]
+    shutil.copytree(rough, folder, ignore=shutil.ignore_patterns(*streamed))
+    for table in STREAMED:
+        rows = Sources(spark, rough)[table].repartition(20)
+        rows.write.parquet(f"{folder}/{table}.parquet", partitionBy=STREAMED[table])
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def database(spark, rough):
+    """The sources as catalog views, which hide half the rows of the ORC tables under them."""
+    spark.sql("CREATE DATABASE streamed")
+    for table, columns in COLUMNS.items():
+        rows = Sources(spark, rough)[table].selectExpr("*", "explode(array(true, false)) AS shown")
+        rows.write.saveAsTable(f"streamed.all_{table}", "orc")
+        shown = f"SELECT {', '.join(columns)} FROM streamed.all_{table} WHERE shown"
+        spark.sql(f"CREATE VIEW streamed.{table} AS {shown}")
+    return "database:streamed"
+
+
+@pytest.fixture
+def check_replay(spark, rough):
+    def check(location, name):
+        assert_matches_sql(find_queries()[name](spark, location), definition(name), rough)
+
+    return check
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_replay_of_partitioned_folders(partitioned, check_replay, side_by_side, name):
+    side_by_side(partial(check_replay, partitioned), name)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_replay_of_catalog_views(database, check_replay, side_by_side, name):
+    side_by_side(partial(check_replay, database), name)
+
+
+def test_replay_comes_in_several_batches_and_keeps_every_row(spark, rough, partitioned):
+    single_file = Sources(spark, rough)
+    dated_units = single_file["price_unit"].where("created IS NOT NULL").count()
+    for sources in (single_file, Sources(spark, partitioned)):
         job = CurrentUnitStream(MartPlan(single_file))
         job.catch_up(replay(sources, "price_unit"))
         assert job.units.batches() == [0, 1, 2]
-        assert job.units.read().count() == units.where("created IS NOT NULL").count()
+        assert job.units.read().count() == dated_units
+
+
+def test_a_feed_takes_partition_columns_from_its_folder_names(spark, shop, tmp_path):
+    for n, code in enumerate(["a b+c%20", "x/y=z", "é", None]):
+        shop.add("subscriptions", subscription_id=n, technology_code=code, created=T)
+    rows, folder = Sources(spark, shop.written())["subscriptions"], tmp_path / "feed"
+    folder.mkdir()
+    feed = read_feed(spark, "subscriptions", str(folder))
+    rows.write.partitionBy(*rows.columns[1:]).parquet(f"{folder}/monday")
+
+    sink = feed.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    sink.trigger(availableNow=True).start(f"{tmp_path}/seen").awaitTermination()
+    assert bag(spark.read.parquet(f"{tmp_path}/seen")) == bag(rows)
+
+
+def test_many_small_batches_with_late_ids_read_a_bounded_number_of_files(
+    spark, shop, configure, monkeypatch
+):
+    configure({batches.BUCKET_IDS_SETTING: "16"})
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
+    for n in range(56):
+        shop.line(n)
+    job = ValidLineStream(MartPlan.over(spark, shop.written()))
+    files_read, read_before = [], job.lines.read_before
+
+    def counting(batch, near):
+        earlier = read_before(batch, near)
+        files_read.append(len(earlier.inputFiles()) if earlier else 0)
+        return earlier
+
+    monkeypatch.setattr(job.lines, "read_before", counting)
+    lines = job.prepare(job.plan.sources["order_line"])
+    for batch in range(14):
+        job.merge(lines.where(f"order_line_id DIV 4 = {batch} OR order_line_id = {batch}"), batch)
+
+    # A batch touches its own bucket and that of its late line, each in at most two folders.
+    assert max(files_read) <= 4 < len(job.lines.read().inputFiles())
+    assert bag(job.read().select("order_line_id")) == bag((n,) for n in range(56))
