@@ -10,24 +10,29 @@ from pyspark.sql import functions as F
 from ordermart.functions.times import date_of, moment
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.mart import MartPlan
+from ordermart.rules import DEFAULT_RULES, Rules
 from ordermart.storage.scratch import materialize, scratch_path, scratch_scope
 from ordermart.storage.tables import replace_days
 
 
-def rebuild_days(plan: MartPlan, days: Sequence[date], path: str) -> DataFrame:
-    """Replace the given days of the history at ``path`` and return the whole history.
+def nightly_rows(plan: MartPlan, days: Sequence[date]) -> DataFrame:
+    """The repaired lines of the given days, each with its ``run_date``.
 
-    Each day is ranked and repaired on its own, but all are computed in one pass.
+    Each day is ranked and repaired on its own, but all are computed in one pass, which reads no
+    other day of a source that is divided by date.
     """
     if not days:
         raise ValueError("there is no day to rebuild")
-    lines = plan.sources.require()["order_line"].withColumn("run_date", date_of("created"))
-    nightly = replace(
-        plan.for_lines(lines.where(F.col("run_date").isin(list(days))), "run_date"),
-        period=Period.of_days(min(days), max(days)),
-    )
+    period = Period.of_days(min(days), max(days))
+    lines = plan.sources.require().lines_created(period, days)
+    nightly = plan.for_lines(lines.withColumn("run_date", date_of("created")), "run_date")
+    return replace(nightly, period=period).repaired_lines()
+
+
+def rebuild_days(plan: MartPlan, days: Sequence[date], path: str) -> DataFrame:
+    """Replace the given days of the history at ``path`` and return the whole history."""
     with scratch_scope(plan.sources.spark):
-        return replace_days(nightly.repaired_lines(), path, "run_date", days)
+        return replace_days(nightly_rows(plan, days), path, "run_date", days)
 
 
 def restate(plan: MartPlan, arrived: DataFrame, path: str) -> list[date]:
@@ -48,9 +53,10 @@ def mart_backfill(
     first_day: date = date(2024, 1, 1),
     last_day: date = date(2024, 3, 31),
     path: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Rebuild a range of days as the nightly job would have staged them; return the history."""
-    plan = MartPlan.over(spark, location, Period.of_days(first_day, last_day))
+    plan = MartPlan.over(spark, location, Period.of_days(first_day, last_day), rules)
     return rebuild_days(plan, plan.period.days(), path or scratch_path(spark, "history"))
 
 
@@ -62,7 +68,7 @@ def late_line_restatement(
 ) -> DataFrame:
     """Build the history as it stood at ``built_at``, restate it, and show each day's change."""
     plan = MartPlan.over(spark, location, period)
-    lines = plan.sources.require()["order_line"]
+    lines = plan.sources.require().lines_created(period)
     was_loaded = F.col("loaded_at") < moment(built_at)
     path = scratch_path(spark, "history")
 

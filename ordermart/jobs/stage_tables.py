@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.layouts import STAGE_COLUMNS
 from ordermart.plans.mart import MartPlan
+from ordermart.rules import DEFAULT_RULES, Rules
 from ordermart.storage.tables import publish
 
 
@@ -16,43 +17,72 @@ def _store(stage: str, rows: DataFrame, target: str | None) -> DataFrame:
 
 
 def base_lines(
-    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    period: Period = DEFAULT_PERIOD,
+    target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The period's sales lines, classified, re-dated and ranked within their orders."""
-    return _store("base_lines", MartPlan.over(spark, location, period).base_lines(), target)
+    plan = MartPlan.over(spark, location, period, rules)
+    return _store("base_lines", plan.base_lines(), target)
 
 
 def unit_candidates(
-    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    period: Period = DEFAULT_PERIOD,
+    target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every priceable unit that could be in force for each sales line."""
-    plan = MartPlan.over(spark, location, period)
+    plan = MartPlan.over(spark, location, period, rules)
     return _store("unit_candidates", plan.unit_candidates(), target)
 
 
 def latest_unit(
-    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    period: Period = DEFAULT_PERIOD,
+    target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The catalogue id that each sales line was priced as."""
-    return _store("latest_unit", MartPlan.over(spark, location, period).latest_unit(), target)
+    plan = MartPlan.over(spark, location, period, rules)
+    return _store("latest_unit", plan.latest_unit(), target)
 
 
 def enriched_lines(
-    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    period: Period = DEFAULT_PERIOD,
+    target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Sales lines with subscription, retailer and telephony details and the priced product."""
-    return _store("enriched_lines", MartPlan.over(spark, location, period).enriched_lines(), target)
+    plan = MartPlan.over(spark, location, period, rules)
+    return _store("enriched_lines", plan.enriched_lines(), target)
 
 
 def billed_lines(
-    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    period: Period = DEFAULT_PERIOD,
+    target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Enriched lines with the account found through their service or their portfolio."""
-    return _store("billed_lines", MartPlan.over(spark, location, period).billed_lines(), target)
+    plan = MartPlan.over(spark, location, period, rules)
+    return _store("billed_lines", plan.billed_lines(), target)
 
 
 def repaired_lines(
-    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+    spark: SparkSession,
+    location: str,
+    period: Period = DEFAULT_PERIOD,
+    target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Billed lines, with orders on several accounts moved to their household's account."""
-    return _store("repaired_lines", MartPlan.over(spark, location, period).repaired_lines(), target)
+    plan = MartPlan.over(spark, location, period, rules)
+    return _store("repaired_lines", plan.repaired_lines(), target)

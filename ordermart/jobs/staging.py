@@ -18,6 +18,7 @@ from ordermart.plans import billing, enrichment, pricing, repair
 from ordermart.plans.layouts import STAGE_COLUMNS
 from ordermart.plans.mart import MartPlan
 from ordermart.plans.selection import each_line_once
+from ordermart.rules import DEFAULT_RULES, Rules
 from ordermart.storage import files
 from ordermart.storage.scratch import scratch_path, scratch_scope
 from ordermart.storage.tables import replace_table
@@ -147,9 +148,10 @@ def build_sales_mart(
     lower: str = "01-Jan-2024 00:00:00",
     upper: str = "31-MAR-2024 23:59:59.999999",
     target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Rebuild all six staging tables between two bounds given as text; return the last table."""
-    plan = MartPlan.over(spark, location, Period.parse(lower, upper))
+    plan = MartPlan.over(spark, location, Period.parse(lower, upper), rules)
     return run_staging(plan, target or scratch_path(spark, "staging")).tables["repaired_lines"]
 
 
@@ -158,9 +160,10 @@ def daily_mart_run(
     location: str,
     days: tuple[date, ...] = (date(2024, 2, 28), date(2024, 2, 29)),
     target: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Do the nightly run for each day in turn into one target; return the last night's lines."""
-    plan = MartPlan.over(spark, location)
+    plan = MartPlan.over(spark, location, rules=rules)
     target = target or scratch_path(spark, "staging")
     runs = [stage_day(plan, day, target) for day in days]
     return runs[-1].tables["repaired_lines"]

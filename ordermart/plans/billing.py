@@ -8,6 +8,7 @@ from ordermart.operators.hierarchy import climb_at_most
 from ordermart.operators.joins import left_lookup, null_safe_join
 from ordermart.operators.lookups import codes_of, decode, fallback_lookup
 from ordermart.operators.picks import last_per_key
+from ordermart.operators.skew import salt_hot_keys
 from ordermart.plans.layouts import ACCOUNT
 from ordermart.rules import UNKNOWN, Rules
 from ordermart.sources.catalog import Sources
@@ -127,16 +128,22 @@ def with_account(
     return fallback_lookup(lines, paths, dict.fromkeys(_CODES, UNKNOWN), scatter_by)
 
 
-def with_account_by_route(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
-    """``with_account`` for a stored table of wide lines, which it shuffles once, not three times.
+def with_account_by_route(
+    lines: DataFrame, sources: Sources, rules: Rules, stored: DataFrame | None = None
+) -> DataFrame:
+    """``with_account`` for wide lines, which it shuffles once, not three times.
 
     The account depends only on a line's route, its portfolio and service, so it is looked up once
-    per distinct route. A dominant customer is then a single row in those joins.
+    per distinct route. A dominant customer is then a single row in those joins, and is salted in
+    the last. The routes are read from a ``stored`` table, by default ``lines`` themselves.
     """
     route = ["portfolio_id", "service_instance_id"]
-    routes = lines.select(route).distinct().withColumn("route_hash", F.hash(*route))
+    census = (lines if stored is None else stored).select(route)
+    routes = census.distinct().withColumn("route_hash", F.hash(*route))
     accounts = with_account(routes, sources, rules, scatter_by="route_hash")
-    return null_safe_join(lines, accounts.select(*route, *ACCOUNT), route, "left")
+    accounts = accounts.select(*route, *ACCOUNT)
+    lines, accounts, salt = salt_hot_keys(lines, accounts, census, ["order_line_id", "rownum"])
+    return null_safe_join(lines, accounts, [*route, *salt], "left").drop(*salt)
 
 
 def with_account_number(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:

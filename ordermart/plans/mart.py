@@ -11,7 +11,7 @@ from ordermart.operators.running import Ordering, with_running
 from ordermart.operators.skew import gather_unless_hot
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans import billing, enrichment, narrowing, pricing, repair, selection
-from ordermart.plans.layouts import ACCOUNT, MART_LINE, VALID_LINE
+from ordermart.plans.layouts import MART_LINE, VALID_LINE
 from ordermart.rules import DEFAULT_RULES, Rules
 from ordermart.sources.catalog import Sources
 from ordermart.storage.scratch import materialize
@@ -32,9 +32,15 @@ class MartPlan:
     run_keys: tuple[str, ...] = ()
 
     @classmethod
-    def over(cls, spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD) -> MartPlan:
-        """The plan for the sources at a location, under the default rules."""
-        return cls(Sources(spark, location), period)
+    def over(
+        cls,
+        spark: SparkSession,
+        location: str,
+        period: Period = DEFAULT_PERIOD,
+        rules: Rules = DEFAULT_RULES,
+    ) -> MartPlan:
+        """The plan for the sources at a location."""
+        return cls(Sources(spark, location), period, rules)
 
     def for_lines(self, lines: DataFrame, *run_keys: str) -> MartPlan:
         """The same plan over other order lines; the lookup tables stay whole."""
@@ -52,7 +58,7 @@ class MartPlan:
 
     def source_lines(self) -> DataFrame:
         """The raw order lines created in the period, valid or not."""
-        return self.sources["order_line"].where(self.period.contains("created"))
+        return self.sources.lines_created(self.period)
 
     def valid_lines(self) -> DataFrame:
         """The base lines without their ranks, which saves a shuffle where they aren't needed."""
@@ -65,10 +71,7 @@ class MartPlan:
 
     def ranked(self, lines: DataFrame, *orderings: Ordering) -> DataFrame:
         """Add ranks within each order to valid lines: those given, or else both."""
-        orderings = orderings or (
-            selection.by_priority(self.order_keys),
-            selection.by_entry_time(self.order_keys, "rownum"),
-        )
+        orderings = orderings or self._both_ranks()
         return with_running(lines, *orderings, census=self.source_lines().select(*self.order_keys))
 
     def priced(self, lines: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -108,18 +111,17 @@ class MartPlan:
     def latest_unit(self) -> DataFrame:
         """Stage 3: the catalogue id of the unit in force, for each line that has one."""
         self.sources.require(*selection.TABLES, *pricing.TABLES)
-        return self._priced_once().where(F.col("cat_prod_id").isNotNull())
+        return self._priced_once(self.valid_lines()).where(F.col("cat_prod_id").isNotNull())
 
     def enriched_lines(self) -> DataFrame:
         """Stage 4: base lines with subscription, retailer, telephony and the priced product."""
-        details = self._line_details().select("order_line_id", *enrichment.DETAILS)
-        return enrichment.enrich(self.base_lines(), details, self.sources, self.rules)
+        return self._enriched(self._stored_valid_lines())
 
     def billed_lines(self) -> DataFrame:
         """Stage 5: enriched lines with their billing account."""
-        details = self.billed(self._line_details())
-        details = details.select("order_line_id", *enrichment.DETAILS, *ACCOUNT)
-        billed = enrichment.enrich(self.base_lines(), details, self.sources, self.rules)
+        valid = self._stored_valid_lines()
+        enriched = self._enriched(valid)
+        billed = billing.with_account_by_route(enriched, self.sources, self.rules, stored=valid)
         return billed.select(*self.run_keys, *MART_LINE)
 
     def repaired_lines(self) -> DataFrame:
@@ -127,14 +129,27 @@ class MartPlan:
         plan = self.narrowed()
         return plan.repaired(plan.billed_lines())
 
-    def _priced_once(self, *columns: str) -> DataFrame:
+    def _stored_valid_lines(self) -> DataFrame:
+        """The largest join of the job, done once for the ranks, the lookups and their samples."""
+        self.sources.require(*selection.TABLES, *pricing.TABLES, *enrichment.TABLES)
+        return materialize(self.valid_lines(), "valid_lines")
+
+    def _priced_once(self, valid: DataFrame, *columns: str, is_stored: bool = False) -> DataFrame:
         """Each sales line once, with its ``cat_prod_id`` and the given columns."""
         kept = ["order_line_id", "portfolio_product_id", *columns]
-        lines = self.priced(self.valid_lines().select(*kept, "olp_created_dt"))
+        sources = self.sources.replacing(order_line=valid if is_stored else self.source_lines())
+        lines = valid.select(*kept, "olp_created_dt")
+        priced = pricing.with_unit_in_force(lines, "olp_created_dt", sources, self.rules)
         # Copies of a line share their holding, so dropping them needs no further shuffle.
-        return lines.select(*kept, "cat_prod_id").distinct()
-
-    def _line_details(self) -> DataFrame:
-        self.sources.require(*selection.TABLES, *pricing.TABLES, *enrichment.TABLES)
-        lines = self._priced_once("portfolio_id", "service_instance_id", *enrichment.DETAIL_KEYS)
-        return enrichment.with_details(lines, self.sources, self.rules)
+        return priced.select(*kept, "cat_prod_id").distinct()
+
+    def _enriched(self, valid: DataFrame) -> DataFrame:
+        lines = self._priced_once(valid, *enrichment.DETAIL_KEYS, is_stored=True)
+        details = enrichment.with_details(lines, self.sources, self.rules)
+        details = details.select("order_line_id", *enrichment.DETAILS)
+        base = with_running(valid, *self._both_ranks())
+        return enrichment.enrich(base, details, self.sources, self.rules)
+
+    def _both_ranks(self) -> tuple[Ordering, Ordering]:
+        keys = self.order_keys
+        return selection.by_priority(keys), selection.by_entry_time(keys, "rownum")

@@ -18,6 +18,7 @@ from ordermart.storage.scratch import materialize
 
 MAX_KEYS_SETTING = "spark.ordermart.maxBroadcastKeys"
 DEFAULT_MAX_KEYS = 5_000_000
+MAX_KEY_BYTES = 128 << 20
 
 # Narrowing takes a few jobs per table. They pay off from this many holdings, in all and per line.
 MIN_HOLDINGS = 10_000_000
@@ -40,9 +41,16 @@ def _max_keys(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_KEYS_SETTING, str(DEFAULT_MAX_KEYS)))
 
 
+def _fits_broadcast(values: DataFrame) -> bool:
+    size = F.octet_length(values[0].cast("string"))
+    count, total = values.agg(F.count("*"), F.sum(size)).first()
+    return count <= _max_keys(values) and (total or 0) <= MAX_KEY_BYTES
+
+
 def _matching(table: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows with one of the keys in any of the columns, or all rows if the keys are too many."""
-    if any(values.count() > _max_keys(table) for values in keys.values()):
+    """The rows with one of the keys in any of the columns, or all if the keys are too large."""
+    keys = {column: values.dropna().distinct() for column, values in keys.items()}
+    if not all(map(_fits_broadcast, keys.values())):
         return table
     matches = [F.col(column).isin(F.broadcast(values)) for column, values in keys.items()]
     return materialize(table.where(reduce(or_, matches)), "reachable")

@@ -1,6 +1,8 @@
 """The business values that decide what the mart counts as a sale."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, fields
+from typing import Self
 
 # What the mart shows in place of a missing code.
 UNKNOWN = "?"
@@ -43,5 +45,16 @@ class Rules:
     customer_type_domain: str = "CUSTOMER_TYPE"
     customer_sub_type_domain: str = "CUSTOMER_SUB_TYPE"
 
+    @classmethod
+    def parse(cls, settings: Iterable[str]) -> Self:
+        """The defaults, changed by texts like ``unit_grace_seconds=10``; lists take commas."""
+        kinds, changes = {field.name: type(field.default) for field in fields(cls)}, {}
+        for name, equals, text in (setting.partition("=") for setting in settings):
+            if name not in kinds or not equals:
+                raise ValueError(f"expected NAME=VALUE with one of {', '.join(kinds)}, not {name}")
+            is_list = kinds[name] is tuple
+            changes[name] = kinds[name](filter(None, text.split(",")) if is_list else text)
+        return cls(**changes)
+
 
 DEFAULT_RULES = Rules()

@@ -9,6 +9,7 @@ from ordermart.catalogue import find_queries
 from ordermart.definitions import definition
 from ordermart.jobs.staging import stage_day
 from ordermart.plans import narrowing
+from tests.shop import T
 from tests.sql_check import assert_matches_sql
 from tests.tables import bag
 
@@ -36,12 +37,24 @@ def test_nightly_run_on_narrowed_sources(spark, data_dir, tmp_path):
     assert_matches_sql(run.tables["repaired_lines"], definition("daily_mart_run"), location)
 
 
-def test_a_table_with_too_many_keys_stays_whole(spark, configure, rough):
-    plan = MartPlan.over(spark, rough, FEBRUARY)
-    configure({narrowing.MAX_KEYS_SETTING: str(plan.source_lines().count())})
-    narrow = plan.narrowed().sources
-    assert narrow["portfolio_product"] is not plan.sources["portfolio_product"]
-    assert narrow["service_instance"] is plan.sources["service_instance"]
+def test_a_table_stays_whole_if_its_distinct_keys_are_too_many_or_too_long(
+    spark, shop, configure, monkeypatch
+):
+    shop.line(1, service_instance_id="s" * 30, copies=3)
+    for n in range(4):
+        shop.unit(n, 1, T, "00001")
+    plan = MartPlan.over(spark, shop.written())
+    configure({narrowing.MAX_KEYS_SETTING: "3"})
+
+    def stays_whole():
+        tables = ("price_unit_link", "price_unit", "service_instance")
+        narrow = narrowing.narrowed(plan.sources, plan.source_lines(), plan.rules, tables)
+        return [table for table in tables if narrow[table] is plan.sources[table]]
+
+    monkeypatch.setattr(narrowing, "MAX_KEY_BYTES", 30)
+    assert stays_whole() == ["price_unit"]
+    monkeypatch.setattr(narrowing, "MAX_KEY_BYTES", 29)
+    assert stays_whole() == ["price_unit", "service_instance"]
 
 
 @pytest.mark.parametrize(
