@@ -1,5 +1,7 @@
 """Sales figures by day, week, product type, agent, retailer and kind of account."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans import enrichment
 from ordermart.plans.mart import MartPlan
 from ordermart.plans.selection import by_entry_time, by_priority, each_line_once
+from ordermart.storage.scratch import materialize
 
 
 def sales_rollup(spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -31,19 +34,30 @@ def sales_rollup(spark: SparkSession, location: str, period: Period = DEFAULT_PE
         "systemfix_flag",
         "rownum",
     )
-    totals = {
-        "line_count": F.count_distinct("order_line_id"),
-        "order_count": F.count_distinct("order_id"),
-        "account_count": F.count_distinct("account_number"),
-        "backdated_lines": count_distinct_if(F.col("systemfix_flag") == 1, "order_line_id"),
-    }
+    is_backdated = (F.col("systemfix_flag") == 1).alias("is_backdated")
+    ids = ["order_line_id", "order_id", "account_number"]
+    winners = plan.repaired(billed).where("rownum = 1").select(*dimensions, *ids, is_backdated)
+    winners = materialize(winners, "winners")
+
+    # Several distinct counts in one aggregate would multiply the rows once more for each of them.
     detail_level = (len(dimensions) - F.bit_count(F.grouping_id())).cast("bigint")
+    cell = ["detail_level", *dimensions]
+
+    def once_per_cell(*identity: str) -> DataFrame:
+        levels = [[*identity, *dimensions[:depth]] for depth in range(len(dimensions) + 1)]
+        rows = winners.select(*identity, *dimensions).distinct()
+        return rows.groupingSets(levels, *identity, *dimensions).agg(detail_level.alias(cell[0]))
+
+    branches = [once_per_cell(ids[0], "is_backdated"), *map(once_per_cell, ids[1:])]
     return (
-        plan.repaired(billed)
-        .where("rownum = 1")
-        .rollup(dimensions)
-        .agg(detail_level.alias("detail_level"), *(n.alias(name) for name, n in totals.items()))
-        .select("detail_level", *dimensions, *totals)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), branches)
+        .groupBy(cell)
+        .agg(
+            F.count("order_line_id").alias("line_count"),
+            F.count("order_id").alias("order_count"),
+            F.count("account_number").alias("account_count"),
+            F.count_if("is_backdated").alias("backdated_lines"),
+        )
     )
 
 

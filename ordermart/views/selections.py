@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import is_code, is_none_of, outlived_creation, within_seconds
-from ordermart.operators.joins import balanced_join
+from ordermart.operators.joins import null_safe_join
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans import billing, enrichment, repair, selection
 from ordermart.plans.mart import MartPlan
@@ -21,7 +21,7 @@ def raw_order_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def period_lines(spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The raw lines that a run for the period starts from."""
-    return raw_order_lines(spark, location).where(period.contains("created"))
+    return Sources(spark, location).lines_created(period)
 
 
 def holdings_snapshot(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def lines_with_order_size(spark: SparkSession, location: str) -> DataFrame:
     valid = MartPlan.over(spark, location).valid_lines()
     lines = materialize(valid.select("order_id", "order_line_id"), "lines")
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("order_rows"))
-    return balanced_join(lines, sizes, ["order_id"])
+    return null_safe_join(lines, sizes, ["order_id"])
 
 
 def lines_in_staging_names(spark: SparkSession, location: str) -> DataFrame:

@@ -1,10 +1,17 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from ordermart import MartPlan
+from ordermart import MartPlan, Period
+from ordermart.operators.skew import HOT_GROUP_SETTING
+from ordermart.reports.sales import sales_rollup
+from ordermart.sources.extracts import load_extracts
+from ordermart.sources.schemas import COLUMNS
+from ordermart.views.selections import period_lines
 
 
 def physical_plan(rows):
@@ -23,21 +30,61 @@ def plan(spark, configure, rough):
     return MartPlan.over(spark, rough)
 
 
-def test_stages_need_no_broadcast_no_nested_loop_and_no_python(plan, configure):
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of the tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_stages_need_no_broadcast_no_nested_loop_and_no_python(plan, configure, written_plans):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for rows in (plan.unit_candidates(), plan.billed_lines(), plan.repaired_lines()):
         unscalable = "Broadcast|Cartesian|NestedLoop|Python|SinglePartition"
-        assert not re.search(unscalable, physical_plan(rows))
+        assert not re.search(unscalable, "".join([physical_plan(rows), *written_plans]))
 
 
 def test_period_and_delete_flag_reach_the_scan(plan):
-    for scan in scans_of("order_line", plan.billed_lines()):
+    for scan in scans_of("order_line", plan.valid_lines()):
         pushed = scan.split("PushedFilters")[1]
         assert "GreaterThanOrEqual(created,2024-01-01T00:00)" in pushed
         assert "LessThanOrEqual(created,2024-03-31T23:59:59.999999)" in pushed
         assert "EqualTo(logically_deleted,0)" in pushed
 
 
+def test_a_period_prunes_the_folders_of_landed_extracts(spark, plan, tmp_path):
+    names = list(COLUMNS["order_line"])
+    records = (f"{n},1,,,0{n}-Mar-2024 10:00:00{',' * (len(names) - 5)}" for n in (1, 2, 3))
+    (tmp_path / "extract.csv").write_text("\n".join([",".join(names), *records, ""]))
+    load_extracts(spark, str(tmp_path / "extract.csv"), str(tmp_path))
+
+    lines = period_lines(spark, str(tmp_path), Period.of_days(date(2024, 3, 2)))
+    [scan] = scans_of("order_line", lines)
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2024-03-02[^]]*<= 2024-03-02", scan)
+    assert lines.columns == names and [line.order_line_id for line in lines.collect()] == [2]
+
+
+@pytest.mark.parametrize("hot_group_rows", ["250000", "3"])
+def test_lines_meet_their_holdings_once_per_stage(plan, configure, written_plans, hot_group_rows):
+    configure({HOT_GROUP_SETTING: hot_group_rows, "spark.sql.shuffle.partitions": "32"})
+    for stage in (plan.enriched_lines, plan.billed_lines, plan.repaired_lines):
+        written_plans.clear()
+        work = "".join([physical_plan(stage()), *written_plans])
+        assert work.count("/order_line.parquet") == work.count("/portfolio_product.parquet") == 1
+    assert ("_hot_slice" in work) == (hot_group_rows == "3")
+
+
+def test_the_rollup_expands_no_row_twice(spark, plan):
+    steps = physical_plan(sales_rollup(spark, plan.sources.location))
+    assert re.findall(r"- (Expand|FileScan)", steps) == ["Expand", "FileScan"] * 3
+
+
 def test_unused_columns_are_not_read(plan):
     [scan] = scans_of("order_line", plan.latest_unit())
     read = scan.split("ReadSchema")[1]
