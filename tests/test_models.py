@@ -5,11 +5,13 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from ordermart.definitions import expand
 from ordermart.models.classifiers import account_category_model, cancellation_risk, with_chance
 from ordermart.models.forecast import daily_lines_forecast, forecast_counts
-from ordermart.models.recommendations import next_product_recommendations, recommend
+from ordermart.models.recommendations import next_product_recommendations, recommend, with_features
 from ordermart.models.segments import SHARES, agent_segments
 from ordermart.period import Period
 from tests.sql_check import assert_matches_sql, connect
@@ -133,6 +135,12 @@ def test_recommendations_run_out_with_the_catalogue(spark):
     assert recommend(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_every_id_of_a_catalogue_larger_than_the_model_informs_the_tastes(spark):
+    histories = spark.range(40_000).selectExpr("id AS portfolio_id", "array(string(id)) AS owned")
+    counts = vector_to_array(F.col("features"))
+    assert with_features(histories, 64).where(F.array_max(counts) != 1).isEmpty()
+
+
 def test_forecast_beats_each_products_mean(spark, data_dir):
     location = f"{data_dir}/sf0.1"
     lines = "(SELECT DISTINCT product_sk, ol_created::DATE AS day, order_line_id FROM $base_lines)"
