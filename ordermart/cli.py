@@ -4,14 +4,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from ordermart.catalogue import find_queries
 from ordermart.jobs.facts import publish_facts
 from ordermart.jobs.history import rebuild_days
+from ordermart.jobs.nightly import NightlyHistory
 from ordermart.jobs.staging import run_staging
 from ordermart.period import Period
 from ordermart.plans.mart import MartPlan
+from ordermart.rules import Rules
 from ordermart.session import build_session
 from ordermart.sources.extracts import load_extracts
 from ordermart.storage.tables import replace_table
@@ -29,8 +31,8 @@ def _period(options: argparse.Namespace) -> Period | None:
 
 
 def _plan(options: argparse.Namespace) -> MartPlan:
-    period = _period(options)
-    return MartPlan.over(build_session(), options.sources, period)
+    period, rules = _period(options), Rules.parse(options.rule)
+    return MartPlan.over(build_session(), options.sources, period, rules)
 
 
 def _stage(options: argparse.Namespace) -> None:
@@ -40,9 +42,9 @@ def _stage(options: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Merge a period into the sales fact table, first finishing its staging if need be."""
+    """Stage a period and merge it into the sales fact table."""
     plan = _plan(options)
-    staged = run_staging(plan, options.staging, resume=True).tables["repaired_lines"]
+    staged = run_staging(plan, options.staging, resume=options.resume).tables["repaired_lines"]
     publish_facts(staged, plan.source_lines(), options.target)
 
 
@@ -52,6 +54,13 @@ def _backfill(options: argparse.Namespace) -> None:
     rebuild_days(plan, plan.period.days(), options.target)
 
 
+def _catch_up(options: argparse.Namespace) -> None:
+    """Add every day that has come due to the daily history."""
+    plan = MartPlan.over(build_session(), options.sources, rules=Rules.parse(options.rule))
+    history = NightlyHistory(plan.sources.spark, options.target, options.first_day)
+    log.info("staged %d days", len(history.catch_up(plan, options.now or datetime.now(UTC))))
+
+
 def _follow(options: argparse.Namespace) -> None:
     """Keep a finished mart current from order-line files as they land in a folder."""
     plan = _plan(options)
@@ -69,10 +78,11 @@ def _query(options: argparse.Namespace) -> None:
     query = find_queries().get(options.name)
     if query is None:
         raise ValueError(f"there is no query {options.name}; see the list command")
-    period = _period(options)
-    if period and "period" not in inspect.signature(query).parameters:
-        raise ValueError(f"{options.name} takes no period")
-    result = query(build_session(), options.sources, **({"period": period} if period else {}))
+    chosen = {"period": _period(options), "rules": options.rule and Rules.parse(options.rule)}
+    settings = {name: value for name, value in chosen.items() if value}
+    if unknown := settings.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{options.name} takes no {' or '.join(sorted(unknown))}")
+    result = query(build_session(), options.sources, **settings)
     if options.output:
         replace_table(result, options.output)
     else:
@@ -85,9 +95,19 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _add_sources(command: argparse.ArgumentParser, needs_period: bool) -> None:
+def _add_sources(command: argparse.ArgumentParser) -> None:
     command.add_argument("--sources", required=True, help="a folder of tables, or database:NAME")
-    period = command.add_mutually_exclusive_group(required=needs_period)
+    command.add_argument(
+        "--rule",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a business value in place of its default, such as excluded_actions=MO,MISC",
+    )
+
+
+def _add_period(command: argparse.ArgumentParser, required: bool) -> None:
+    period = command.add_mutually_exclusive_group(required=required)
     period.add_argument("--day", nargs=1, help="one day, such as 2024-02-29")
     period.add_argument("--days", nargs=2, metavar=("FIRST", "LAST"), help="a range of days")
     period.add_argument(
@@ -100,19 +120,24 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(run) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        command = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__)
         command.set_defaults(run=run)
         return command
 
     stage, publish, backfill, follow = add(_stage), add(_publish), add(_backfill), add(_follow)
-    land, query = add(_land), add(_query)
+    catch_up, land, query = add(_catch_up), add(_land), add(_query)
     add(_list)
 
+    for command in (stage, publish, backfill, follow, catch_up, query):
+        _add_sources(command)
     for command in (stage, publish, backfill, follow, query):
-        _add_sources(command, needs_period=command is not query)
-    for command in (stage, publish, backfill, follow, land):
+        _add_period(command, required=command is not query)
+    for command in (stage, publish, backfill, follow, catch_up, land):
         command.add_argument("--target", required=True, help="the folder to write to")
-    stage.add_argument("--resume", action="store_true", help="keep what a failed run finished")
+    for command in (stage, publish):
+        command.add_argument("--resume", action="store_true", help="keep what a failed run staged")
+    catch_up.add_argument("--first-day", required=True, type=date.fromisoformat)
+    catch_up.add_argument("--now", type=datetime.fromisoformat, help="by default the time in UTC")
     publish.add_argument("--staging", required=True, help="the folder of the staging tables")
     follow.add_argument("--feed", required=True, help="the folder in which Parquet files land")
     follow.add_argument("--every", help="keep running, as in '5 minutes'; else stop when caught up")

@@ -1,2 +1,2 @@
 WITH run_lines AS $quarter_lines
-SELECT * EXCLUDE (run) FROM $base_runs
+SELECT * EXCLUDE (run, rules) FROM $base_runs

@@ -1,13 +1,14 @@
--- Base lines of the relation run_lines: order lines with a column run that separates runs.
+-- Base lines of the relation run_lines: order lines with their rules and the run that each is in.
 WITH sales AS (
     SELECT *, coalesce(effective_date::DATE < created::DATE, false) AS backdated
     FROM run_lines
     JOIN $live_holdings USING (portfolio_product_id)
-    JOIN $saleable_products USING (catalogue_id)
+    JOIN product_dim USING (catalogue_id)
     JOIN action_map USING (action_code, sale_type)
     WHERE logically_deleted = 0
-      AND upper(line_type) NOT IN ('DISCOUNT', 'DISCOUNTAMEND', 'PPVADD')
-      AND upper(action_code) <> 'MO'
+      AND NOT list_contains(rules.excluded_line_types, upper(line_type))
+      AND NOT list_contains(rules.excluded_actions, upper(action_code))
+      AND NOT list_contains(rules.excluded_product_types, upper(product_type))
       AND (upper(status_code) <> 'CNCLED' OR status_changed > created)
       AND upper(action_type) IS DISTINCT FROM 'IGNORE'
 ), prioritised AS (
@@ -15,7 +16,7 @@ WITH sales AS (
                                  ORDER BY priority NULLS FIRST, order_line_id, product_sk) AS rownum
     FROM sales
 )
-SELECT run, order_id, order_line_id, portfolio_id, agent_id,
+SELECT run, rules, order_id, order_line_id, portfolio_id, agent_id,
        if(backdated, effective_date, created) AS olp_created_dt, backdated::BIGINT AS systemfix_flag,
        salespeed, interest_source, subscription_id, prod_desc, product_sk,
        product_type AS cat_prod_type_desc, action_type AS bol_action_type,

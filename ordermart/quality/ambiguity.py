@@ -5,12 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import balanced_join, left_lookup
+from ordermart.operators.joins import balanced_join, left_lookup, semi_join
 from ordermart.operators.lookups import codes_of
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans import billing, enrichment, selection
 from ordermart.plans.layouts import ACCOUNT
 from ordermart.plans.mart import MartPlan
+from ordermart.storage.scratch import materialize
 
 
 def _lines_with_lookup_keys(plan: MartPlan) -> DataFrame:
@@ -26,7 +27,7 @@ def _lines_with_lookup_keys(plan: MartPlan) -> DataFrame:
 def lookup_fanout_causes(
     spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Each lookup key with several ``matches``, and how many sales lines it multiplies."""
+    """Each lookup key with several ``matches``, and how many sales lines it multiplies, if any."""
     plan = MartPlan.over(spark, location, period)
     sources, rules = plan.sources.require(), plan.rules
     codes = sources["code_lookup"]
@@ -68,11 +69,14 @@ def lookup_fanout_causes(
         for column in columns
     ]
     used = _lines_with_lookup_keys(plan).select("order_line_id", F.inline(F.array(uses)))
-    return (
-        balanced_join(used, reduce(DataFrame.unionByName, ambiguous), ["lookup", "key_value"])
-        .groupBy("lookup", "key_value", "matches")
+    duplicates, key = reduce(DataFrame.unionByName, ambiguous), ["lookup", "key_value"]
+    duplicates = materialize(duplicates, "duplicates")
+    line_counts = (
+        semi_join(used, duplicates, key)
+        .groupBy(key)
         .agg(F.count_distinct("order_line_id").alias("line_count"))
     )
+    return duplicates.join(line_counts, key, "left").fillna({"line_count": 0})
 
 
 def mixed_account_lines(

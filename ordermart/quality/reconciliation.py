@@ -1,15 +1,18 @@
 """Tying the mart's added-subscription flag to other records of the same events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.columns import holds, or_unknown
+from ordermart.functions.columns import ColumnOrName, flag, holds, or_unknown
 from ordermart.functions.predicates import is_code
 from ordermart.functions.times import date_of
 from ordermart.operators.picks import first_per_key
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.enrichment import with_subscription
 from ordermart.plans.mart import MartPlan
+from ordermart.plans.selection import by_priority
 from ordermart.storage.scratch import materialize
 
 
@@ -43,59 +46,92 @@ def subscription_add_reconciliation(
     )
 
 
-def reconcile_with_legacy(mart_lines: DataFrame, legacy_report: DataFrame) -> DataFrame:
+_BRIDGE = (
+    "mart_sales",
+    "sales_without_add",
+    "adds_without_sale",
+    "adds_moved_in",
+    "adds_moved_out",
+    "opened_without_line",
+    "expected_legacy_sales",
+    "legacy_sales",
+)
+
+
+def _cell(day: ColumnOrName) -> list[Column]:
+    """Each mart spells technologies in its own way, so case and padding are ignored."""
+    technology = or_unknown(F.upper(F.trim("technology_code"))).alias("technology_code")
+    return [date_of(day).alias("report_date"), technology]
+
+
+def reconcile_with_legacy(
+    mart_lines: DataFrame, subscriptions: DataFrame, legacy_report: DataFrame
+) -> DataFrame:
     """Bridge this mart's sales to those of the mart it replaces, per day and technology.
 
-    ``mart_lines`` are enriched lines or those of a later stage. ``legacy_report`` has
-    ``report_date``, ``technology_code`` and ``legacy_sales``. The old mart counted a sale per
-    subscription opened, while this one counts the winning SALE line of each product. So
+    ``mart_lines`` are enriched lines or those of a later stage, and ``subscriptions`` the live ones
+    opened in the same period. The old mart counted a sale per subscription, on the day it opened.
+    This one counts the winning SALE line of each product, on its corrected day. So
 
-        mart_sales - sales_without_add + adds_without_sale = expected_legacy_sales
+        mart_sales - sales_without_add + adds_without_sale
+            - adds_moved_in + adds_moved_out + opened_without_line = expected_legacy_sales
 
-    where a subscription claimed by several lines is credited to one of them, a sale if possible.
-    What is left of the old figure is ``unexplained`` and needs looking into.
+    A subscription that several lines claim is credited to one of them, a sale if possible. If that
+    line is dated on another day, as a backdated one is, the add has moved out of the opening day
+    and into that one. What is left of the old figure is ``unexplained`` and needs looking into.
     """
-    cell = ["report_date", "technology_code"]
     is_sale = holds((F.col("rownum") == 1) & is_code("bol_action_type", "SALE"))
     adds = F.col("bol_add_sub_flag") == 1
     lines = materialize(
-        mart_lines.where(is_sale | adds).select(
-            "order_line_id",
-            date_of("olp_created_dt").alias("report_date"),
-            or_unknown("technology_code").alias("technology_code"),
-            F.when(adds, F.col("subscription_id")).alias("added"),
-            (~is_sale).alias("is_other"),
-        ),
+        mart_lines.where(is_sale | adds)
+        .groupBy("order_line_id", "olp_created_dt", "technology_code", "subscription_id")
+        .agg(F.bool_or(adds).alias("adds"), (~F.bool_or(is_sale)).alias("is_other")),
         "sales_and_adds",
     )
+    claims, reported = lines.where("adds"), legacy_report.distinct()
+    credited = first_per_key(claims, ["subscription_id"], ["is_other", "order_line_id"])
+    opened = subscriptions.select("subscription_id", "created", "technology_code")
+    moved = ~date_of("olp_created_dt").eqNullSafe(date_of("created"))
+    has_line, one = F.col("order_line_id").isNotNull(), F.lit(1).cast("bigint")
 
-    sales = (
-        lines.where("NOT is_other")
-        .groupBy(cell)
-        .agg(F.count_distinct("order_line_id").alias("sales"))
-    )
-    credited = (
-        first_per_key(lines.where("added IS NOT NULL"), ["added"], ["is_other", "order_line_id"])
-        .groupBy(cell)
-        .agg(F.count("*").alias("adds"), F.count_if("is_other").alias("other_adds"))
-    )
-    legacy = (
-        legacy_report.withColumn("technology_code", or_unknown("technology_code"))
-        .groupBy(cell)
-        .agg(F.sum("legacy_sales").alias("legacy_sales"))
-    )
+    entries = [
+        lines.where("NOT is_other").select(
+            *_cell("olp_created_dt"), one.alias("mart_sales"), one.alias("sales_without_add")
+        ),
+        credited.join(opened.drop("technology_code"), "subscription_id", "left").select(
+            *_cell("olp_created_dt"),
+            (-flag(~F.col("is_other"))).alias("sales_without_add"),
+            flag(F.col("is_other")).alias("adds_without_sale"),
+            flag(moved).alias("adds_moved_in"),
+        ),
+        opened.join(credited.drop("technology_code"), "subscription_id", "left").select(
+            *_cell("created"),
+            flag(has_line & moved).alias("adds_moved_out"),
+            flag(~has_line).alias("opened_without_line"),
+            one.alias("expected_legacy_sales"),
+        ),
+        reported.select(*_cell("report_date"), F.col("sales").alias("legacy_sales")),
+    ]
+    unexplained = F.col("legacy_sales") - F.col("expected_legacy_sales")
     return (
-        sales.join(credited, cell, "full")
-        .join(legacy, cell, "full")
-        .fillna(0)
-        .selectExpr(
-            *cell,
-            "sales AS mart_sales",
-            "sales - (adds - other_adds) AS sales_without_add",
-            "other_adds AS adds_without_sale",
-            "adds AS expected_legacy_sales",
-            "legacy_sales",
-            "legacy_sales - adds AS unexplained",
-            "legacy_sales = adds AS reconciled",
-        )
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        .fillna(0, _BRIDGE)
+        .groupBy("report_date", "technology_code")
+        .agg(*(F.sum(name).alias(name) for name in _BRIDGE))
+        .withColumns({"unexplained": unexplained, "reconciled": unexplained == 0})
+    )
+
+
+def legacy_mart_reconciliation(
+    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Bridge the sales of a period of whole days to the old mart's report, without its repeats."""
+    plan = MartPlan.over(spark, location, period)
+    sources = plan.sources
+    ranked = plan.ranked(plan.valid_lines(), by_priority(plan.order_keys))
+    is_reported = F.col("report_date").between(period.lower.date(), period.upper.date())
+    return reconcile_with_legacy(
+        with_subscription(ranked, sources, plan.rules),
+        sources.live("subscriptions").where(period.contains("created")),
+        sources["legacy_sales_report"].where(is_reported),
     )

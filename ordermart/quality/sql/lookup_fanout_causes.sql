@@ -18,6 +18,7 @@ WITH lookup_rows(lookup, key_value) AS (
     LEFT JOIN $portfolio_accounts latest ON latest.portfolio_id = line.portfolio_id
 )
 SELECT lookup, key_value, matches, count(DISTINCT order_line_id) AS line_count
-FROM used JOIN (SELECT *, count(*) AS matches FROM lookup_rows GROUP BY ALL) USING (lookup, key_value)
+FROM (SELECT *, count(key_value) AS matches FROM lookup_rows GROUP BY ALL)
+LEFT JOIN used USING (lookup, key_value)
 WHERE matches > 1
 GROUP BY ALL

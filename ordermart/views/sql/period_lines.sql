@@ -1 +1 @@
-SELECT * EXCLUDE (run) FROM $quarter_lines
+SELECT * EXCLUDE (run, rules) FROM $quarter_lines

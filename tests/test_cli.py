@@ -4,11 +4,12 @@ import shutil
 
 import pytest
 
-from ordermart import MartPlan, cli
+from ordermart import MartPlan, Rules, cli
 from ordermart.definitions import definition, expand
 from ordermart.sources.schemas import COLUMNS
 from ordermart.storage.batches import KeyedTable
 from ordermart.streaming.mart import SalesMartStream
+from tests.shop import rows_of
 from tests.sql_check import assert_matches_sql
 
 LEAP_DAY = definition("daily_mart_run")
@@ -47,6 +48,44 @@ def test_publish(spark, rough, target, run_for_leap_day, tmp_path):
     assert_matches_sql(published, lines, rough)
 
 
+def test_publishing_again_takes_in_late_lines_unless_told_to_resume(spark, shop, target):
+    def publish(*more):
+        where = ["--sources", shop.written(), "--staging", f"{target}-staging", "--target", target]
+        assert cli.main(["publish", *where, "--day", "2024-03-05", *more]) == 0
+        return rows_of(KeyedTable(spark, target, ["order_line_id"]).read(), "order_line_id")
+
+    shop.line(1)
+    assert publish() == [(1,)]
+    shop.line(2)
+    assert publish("--resume") == [(1,)]
+    assert publish() == [(1,), (2,)]
+
+
+def test_business_values_reach_jobs_and_queries(spark, shop, target):
+    shop.line(1)
+    shop.line(2, product=3)
+    shop.line(3, product=3, line_type="DISCOUNT")
+    common = ["--sources", shop.written(), "--rule", "excluded_product_types=tv,Broadband"]
+    commands = {
+        "repaired_lines": ["stage", "--day", "2024-03-05", "--target", target],
+        "query": ["query", "base_lines", "--output", f"{target}/query"],
+        "history": ["catch-up", "--first-day", "2024-03-05", "--now", "2024-03-06T06:00"],
+    }
+    commands["history"] += ["--target", f"{target}/history"]
+    for table, command in commands.items():
+        assert cli.main([*command, *common]) == 0
+        assert rows_of(spark.read.parquet(f"{target}/{table}"), "order_line_id") == [(2,)]
+
+
+def test_business_values_are_parsed_by_their_kind():
+    settings = ["unit_grace_seconds=10", "exempt_actions=", "preferred_category=A=B"]
+    expected = Rules(unit_grace_seconds=10, exempt_actions=(), preferred_category="A=B")
+    assert Rules.parse(settings) == expected
+    for wrong in ("grace=10", "exempt_actions", "ancestor_hops=many"):
+        with pytest.raises(ValueError):
+            Rules.parse([wrong])
+
+
 def test_follow(spark, rough, target, run_for_leap_day, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
