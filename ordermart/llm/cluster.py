@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import balanced_join
+from ordermart.operators.joins import balanced_join, semi_join
 from ordermart.operators.skew import HOT_GROUP_SETTING
 from ordermart.storage import files
 from ordermart.storage.scratch import scratch_path, scratch_scope
@@ -20,6 +20,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows here can carry a whole text, so a key counts as hot much sooner than in the sales mart.
 DEFAULT_HOT_KEY_ROWS = 5_000
 
+MAX_BROADCAST_IDS = 1_000_000
+
 _shipped_to: set[str] = set()
 
 
@@ -81,6 +83,16 @@ def stores_only_result(operator: Callable[..., DataFrame]) -> Callable[..., Data
     return run
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is among the stored ``ids``.
+
+    Up to ``MAX_BROADCAST_IDS`` are broadcast, so no text is shuffled; more are joined as usual.
+    """
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    return semi_join(docs, ids, ["doc_id"])
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

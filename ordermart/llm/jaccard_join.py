@@ -17,7 +17,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.cluster import salted_join, store, stores_only_result
+from ordermart.llm.cluster import salted_join, store, stores_only_result, with_ids
 from ordermart.llm.columns import ids_and_texts, variant
 from ordermart.llm.shingles import ShingleOrder, Similarity
 from ordermart.operators.components import connected_components
@@ -32,28 +32,63 @@ def _group() -> Column:
     return F.xxhash64("size", "prefix").alias("group")
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and, as the struct ``doc``, its row whose text has the greatest hash."""
+    return (
+        docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("doc"))
+        .groupBy("doc_id")
+        .agg(F.max_by("doc", variant("doc.text")).alias("doc"))
+    )
+
+
 @stores_only_result
-def _shared_postings(sets: DataFrame) -> DataFrame:
+def _shared_postings(distinct: DataFrame) -> DataFrame:
     """``token``, ``group``, ``size`` and ``place`` of each prefix token that two sets hold."""
-    several = (F.min("digest") != F.max("digest")).cast("int")
-    groups = store(sets.groupBy("size", "prefix").agg((several + 1).alias("holders")), "groups")
+    groups = store(distinct.groupBy("size", "prefix").agg(F.count("*").alias("holders")), "groups")
     postings = groups.withColumn("group", _group()).select(
         "group", "size", "holders", F.posexplode("prefix").alias("place", "token")
     )
     holders = postings.groupBy("token").agg(F.sum("holders").alias("count"))
     shared = store(holders.where("count > 1"), "tokens")
-    return salted_join(
-        postings.drop("holders"), shared.select("token"), ["token"], ["group"], "inner", shared, True
-    )
+    postings, tokens = postings.drop("holders"), shared.select("token")
+    return salted_join(postings, tokens, ["token"], ["group"], loads=shared, hash_lookup=True)
+
+
+def _with_both(pairs: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """Stored pairs with the ``size`` and the ``column`` of each end, as ``of_a`` and ``of_b``."""
+
+    def attach(rows: DataFrame, ends: str) -> DataFrame:
+        end, other = ends
+        details = F.struct("size", column).alias(f"of_{end}")
+        lookup = members.select(F.col("member").alias(end), details)
+        return salted_join(rows, lookup, [end], [other], loads=pairs.groupBy(end).count())
+
+    return reduce(attach, ("ab", "ba"), pairs)
+
+
+@stores_only_result
+def _verified(pairs: DataFrame, docs: DataFrame, order: ShingleOrder) -> DataFrame:
+    """The stored pairs whose whole sets are similar enough. Only their texts are shingled again."""
+    wanted = with_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    texts = _one_row_per_id(wanted).selectExpr("doc_id AS member", "doc.text")
+    members = store(order.describe(texts, with_shingles=True), "shingles")
+    a, b = F.col("of_a"), F.col("of_b")
+    shared = F.size(F.array_intersect(a["shingles"], b["shingles"]))
+    is_link = order.similarity.is_reached(shared, a["size"], b["size"])
+    return _with_both(pairs, members, "shingles").where(is_link).select("a", "b")
 
 
 class _Linker:
     """Finds the classes of ``members``: the distinct sets that share a prefix token."""
 
-    def __init__(self, members: DataFrame, postings: DataFrame, similarity: Similarity):
+    def __init__(
+        self, docs: DataFrame, order: ShingleOrder, members: DataFrame, postings: DataFrame
+    ):
+        self.docs = docs
+        self.order = order
+        self.similarity = order.similarity
         self.members = members
         self.postings = postings
-        self.similarity = similarity
 
     def classes(self) -> DataFrame:
         """The ``component`` of each ``node``, which is left out if it is its class's smallest."""
@@ -157,17 +192,6 @@ class _Linker:
             .select(a["head"].alias("a"), b["head"].alias("b"))
         )
 
-    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
-        """Stored pairs with the ``size`` and the ``column`` of each end, as ``of_a`` and ``of_b``."""
-
-        def attach(rows: DataFrame, ends: str) -> DataFrame:
-            end, other = ends
-            details = F.struct("size", column).alias(f"of_{end}")
-            lookup = self.members.select(F.col("member").alias(end), details)
-            return salted_join(rows, lookup, [end], [other], loads=pairs.groupBy(end).count())
-
-        return reduce(attach, ("ab", "ba"), pairs)
-
     def _filtered(self, unit_pairs: DataFrame) -> DataFrame:
         """The pairs whose prefixes agree enough: past the earlier end, only a suffix can match."""
         pairs = store(unit_pairs.distinct(), "pairs")
@@ -178,7 +202,8 @@ class _Linker:
         shared = F.size(F.array_intersect(a["prefix"], b["prefix"]))
         most = shared + earlier["size"] - F.size(earlier["prefix"])
         could_link = self.similarity.is_reached(most, a["size"], b["size"])
-        return store(self._with_both(pairs, "prefix").where(could_link).select("a", "b"), "pairs")
+        passed = _with_both(pairs, self.members, "prefix").where(could_link)
+        return store(passed.select("a", "b"), "pairs")
 
     def _member_pairs(self, unit_pairs: DataFrame, units: DataFrame) -> DataFrame:
         if unit_pairs.isEmpty():
@@ -195,14 +220,9 @@ class _Linker:
         return store(reduce(expand, "ab", unit_pairs), "pairs")
 
     def _links(self, pairs: DataFrame) -> DataFrame:
-        """The stored pairs whose whole sets are similar enough, from ``high`` to ``low`` id."""
-        ends = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
-        if pairs.isEmpty():
-            return pairs.select(*ends)
-        a, b = F.col("of_a"), F.col("of_b")
-        shared = F.size(F.array_intersect(a["shingles"], b["shingles"]))
-        is_link = self.similarity.is_reached(shared, a["size"], b["size"])
-        return store(self._with_both(pairs, "shingles").where(is_link).select(*ends), "links")
+        """The stored pairs that link, from ``high`` to ``low`` id."""
+        links = pairs if pairs.isEmpty() else _verified(pairs, self.docs, self.order)
+        return links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
 
     @staticmethod
     def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
@@ -217,25 +237,29 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     id give one row, for the text with the greatest hash. Rows without an id are left out, and an
     empty corpus gives no rows. Shingles are compared by their 64-bit hashes.
     """
-    docs = ids_and_texts(docs).where("doc_id IS NOT NULL").withColumn("variant", variant())
+    docs = ids_and_texts(docs).where("doc_id IS NOT NULL")
     order = ShingleOrder(docs, similarity)
-    chosen = F.max(F.struct("variant", "size", "digest", "prefix")).alias("set")
-    sets = store(order.describe(docs).groupBy("doc_id").agg(chosen).select("doc_id", "set.*"), "sets")
-    filled = sets.where("size > 0")
-    postings = _shared_postings(filled)
-
-    first = F.min(F.struct("doc_id", "variant")).alias("first")
-    distinct = filled.groupBy("digest", _group()).agg(first, F.count("*").alias("count"))
-    distinct = store(distinct.select("digest", "group", "count", "first.*"), "distinct")
-    involved = semi_join(distinct.select("group", "doc_id", "variant"), postings, ["group"])
-    texts = balanced_join(docs, involved, ["doc_id", "variant"]).dropDuplicates(["doc_id"])
-    members = order.describe(texts.selectExpr("doc_id AS member", "group", "text"), True)
-    classes = _Linker(store(members, "members"), postings, similarity).classes()
+    sets = store(
+        order.describe(docs.withColumn("variant", variant()))
+        .groupBy("doc_id")
+        .agg(F.max_by(F.struct("size", "digest", "prefix"), "variant").alias("set"))
+        .select("doc_id", "set.*"),
+        "sets",
+    )
+    distinct = store(
+        sets.where("size > 0")
+        .groupBy("digest", "size", "prefix")
+        .agg(F.min("doc_id").alias("member"), F.count("*").alias("count")),
+        "distinct",
+    )
+    postings = _shared_postings(distinct)
+    members = semi_join(distinct.select("member", _group(), "size", "prefix"), postings, ["group"])
+    classes = _Linker(docs, order, store(members, "members"), postings).classes()
 
     moved = (
-        distinct.join(classes, F.col("doc_id") == F.col("node"), "left")
+        distinct.join(classes, F.col("member") == F.col("node"), "left")
         .where("count > 1 OR component IS NOT NULL")
-        .select("digest", F.coalesce("component", "doc_id").alias("component"))
+        .select("digest", F.coalesce("component", "member").alias("component"))
     )
     digests = sets.select("doc_id", "size", F.expr("IF(size > 0, digest, NULL) AS digest"))
     return salted_join(digests, moved, ["digest"], ["doc_id"], "left", distinct).select(
@@ -252,9 +276,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     as do all rows without an id.
     """
     kept = near_duplicate_classes(docs, similarity).where("doc_id = component_id").select("doc_id")
-    one_per_id = (
-        docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("doc"))
-        .groupBy("doc_id")
-        .agg(F.max_by("doc", variant("doc.text")).alias("doc"))
-    )
-    return one_per_id.join(kept, "doc_id").select("doc.*").union(docs.where("doc_id IS NULL"))
+    identified = _one_row_per_id(docs).join(kept, "doc_id").select("doc.*")
+    return identified.union(docs.where("doc_id IS NULL"))

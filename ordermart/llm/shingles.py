@@ -16,7 +16,7 @@ from ordermart.llm.cluster import map_batches
 from ordermart.llm.sketches import HashCounts, cell_of, sketch_corpus
 from ordermart.llm.texts import Words, bounds_of, lists, ranges, roll, small_batches
 
-_LEVEL_BITS = 7
+_LEVEL_BITS, _BREVITY_BITS = 7, 6
 
 
 @dataclass(frozen=True)
@@ -47,13 +47,22 @@ def _sort_each(values: np.ndarray, bounds: np.ndarray) -> None:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct 64-bit shingle hashes of each text, and each text's bounds in them."""
+    """The sorted, distinct 64-bit shingle hashes of each text, and each text's bounds in them.
+
+    The top bits of a hash tell how short its shingle is, so that long ones sort first.
+    """
     words = Words(pc.ascii_lower(texts))
     slots = bounds_of(words.counts + width - 1)
-    spaced = np.zeros(slots[-1], dtype=np.uint64)
-    spaced[ranges(slots[:-1], words.counts)] = words.hashes()
+    filled = ranges(slots[:-1], words.counts)
+    word_hashes, word_sizes = np.zeros((2, slots[-1]), dtype=np.uint64)
+    word_hashes[filled], word_sizes[filled] = words.hashes(), words.sizes
+
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    hashes, bounds = roll(spaced, width)[ranges(slots[:-1], counts)], bounds_of(counts)
+    starts, bounds = ranges(slots[:-1], counts), bounds_of(counts)
+    bytes_before = bounds_of(word_sizes)
+    length = bytes_before[starts + width] - bytes_before[starts]
+    brevity = np.maximum((1 << _BREVITY_BITS) - length, 0).astype(np.uint64)
+    hashes = (brevity << (64 - _BREVITY_BITS)) | (roll(word_hashes, width)[starts] >> _BREVITY_BITS)
 
     _sort_each(hashes, bounds)
     is_new = np.ones(len(hashes) + 1, dtype=bool)
@@ -68,20 +77,22 @@ class ShingleOrder:
 
     Two sets that link must share an element among their first few in any common order. Putting
     frequent shingles last keeps boilerplate out of these prefixes. Frequencies are counted over
-    all texts in a table of fixed size, which is broadcast at a byte per cell.
+    all texts in a table of fixed size, which is broadcast at a byte per cell. Among shingles too
+    rare for that table to tell apart, long ones come first: unrelated texts meet by chance only in
+    runs of short, common words.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
         empty, width = partial(HashCounts, similarity.sketch_bits), similarity.width
         counts = sketch_corpus(docs, empty, lambda texts: shingle_sets(texts, width)[0])
         self._levels = docs.sparkSession.sparkContext.broadcast(counts.levels())
-        self._similarity = similarity
+        self.similarity = similarity
 
     def _prefixes(self, hashes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         levels = self._levels.value[cell_of(hashes, self._levels.value)].astype(np.uint64)
         tokens = ((levels << (64 - _LEVEL_BITS)) | (hashes >> _LEVEL_BITS)).view(np.int64)
         _sort_each(tokens, bounds)
-        sizes, slack = np.diff(bounds), 1 - self._similarity.threshold
+        sizes, slack = np.diff(bounds), 1 - self.similarity.threshold
         lengths = np.minimum(sizes * slack.numerator // slack.denominator + 1, sizes)
         return lists(tokens[ranges(bounds[:-1], lengths)], bounds_of(lengths))
 
@@ -90,7 +101,7 @@ class ShingleOrder:
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
-                hashes, bounds = shingle_sets(batch["text"], self._similarity.width)
+                hashes, bounds = shingle_sets(batch["text"], self.similarity.width)
                 digests = [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in pairwise(bounds)]
                 described = (
                     batch.drop_columns("text")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ordermart.llm import cluster
 from ordermart.operators.skew import HOT_GROUP_SETTING
 
 
@@ -11,8 +12,9 @@ def few_partitions(configure) -> None:
 
 
 @pytest.fixture
-def like_a_cluster(configure) -> None:
-    """Make small tables behave like large ones: no automatic broadcasts, and keys that are hot."""
+def like_a_cluster(configure, monkeypatch) -> None:
+    """Make small tables behave like large ones: no broadcasts, and keys that are hot."""
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_IDS", 0)
     configure(
         {
             HOT_GROUP_SETTING: "5",
