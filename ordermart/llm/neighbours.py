@@ -161,9 +161,9 @@ class VectorIndex:
                 "query_id bigint, vec_id bigint, score double, probe int",
             )
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "probe")
-        return ranked.where(F.col("rank") <= k)
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score", "probe").where(F.col("rank") <= k)
 
     def recall_by_probes(self, queries: DataFrame, k: int) -> np.ndarray:
         """The recall with 1, 2, ... probes, on test queries answered against every row."""

@@ -93,7 +93,7 @@ def repeated_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
-    """How many of each document's words lie in 13-word runs of the benchmark, and of which items."""
+    """How many of each document's words lie in 13-word runs of the benchmark, from which items."""
     docs, benchmark = (read_table(spark, location, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select(
         "doc_id",

@@ -41,9 +41,9 @@ def _bisected(edges: np.ndarray, size: int, parts: int, random: np.random.Genera
     for _ in range(_SMOOTHING_STEPS):
         mode = (mode + np.bincount(edges[0], mode[edges[1]], size)) / weights
         mode -= np.average(mode, weights=weights)
-    lower_parts = parts // 2
-    is_lower = np.argsort(np.argsort(mode)) < size * lower_parts // parts
-    for side, first, count in ((is_lower, 0, lower_parts), (~is_lower, lower_parts, -(-parts // 2))):
+    half = parts // 2
+    is_lower = np.argsort(np.argsort(mode)) < size * half // parts
+    for side, first, count in ((is_lower, 0, half), (~is_lower, half, parts - half)):
         inner = (np.cumsum(side) - 1)[edges[:, side[edges].all(axis=0)]]
         labels[side] = first + _bisected(inner, side.sum(), count, random)
     return labels

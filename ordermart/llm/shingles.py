@@ -37,8 +37,8 @@ class Similarity:
 
     def is_reached(self, shared: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes with ``shared`` elements in common link, in whole numbers."""
-        union = size + other_size - shared
-        return shared.cast("bigint") * self.threshold.denominator >= union * self.threshold.numerator
+        union, (part, whole) = size + other_size - shared, self.threshold.as_integer_ratio()
+        return shared.cast("bigint") * whole >= union * part
 
 
 def _sort_each(values: np.ndarray, bounds: np.ndarray) -> None:

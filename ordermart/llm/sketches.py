@@ -1,4 +1,4 @@
-"""Summaries of a whole corpus that have a fixed size: each task builds one and Spark merges them."""
+"""Fixed-size summaries of a whole corpus: each task builds one and Spark merges them."""
 
 from collections.abc import Callable, Iterator
 from typing import Protocol

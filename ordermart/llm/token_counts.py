@@ -82,7 +82,7 @@ class TokenCounter:
     def _words(self, text: str) -> list[list[str]]:
         if text.isascii() or max(text) < _BEYOND_LATIN:
             return [[_SYMBOL_OF_BYTE[b] for b in word.encode()] for word in _SPLIT.findall(text)]
-        # Elsewhere, what is a letter depends on the Unicode version that the tokenizer was built on.
+        # Elsewhere, what is a letter depends on the Unicode version of the tokenizers library.
         return [list(word) for word, _ in self._splitter.pre_tokenize_str(text)]
 
     def _count_piece(self, piece: str) -> int:

@@ -177,7 +177,7 @@ class TokenStore:
         return np.frombuffer(payload, self.dtype, count=n_tokens)
 
     def get(self, doc_id: int | None, copy: int = 1) -> np.ndarray:
-        """One document's ids, end id included, in two reads. Raises ``KeyError`` if it is absent."""
+        """One document's ids, end id included, in two reads; ``KeyError`` if it is absent."""
         key = f"{copy}" if doc_id is None else f"{copy}:{doc_id}"
         digest = np.frombuffer(hashlib.sha256(key.encode()).digest(), _KEY_DIGEST)
         _, slots = self._locate(int(digest["bucket"][0]) % len(self.indexes), digest)
@@ -200,7 +200,8 @@ class TokenStore:
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in _equal_runs(batches, "bucket"):
-                rows, slots = shared.value._locate(run["bucket"][0].as_py(), _digests(run["digest"]))
+                bucket = run["bucket"][0].as_py()
+                rows, slots = shared.value._locate(bucket, _digests(run["digest"]))
                 found = run.select(["doc_id", "copy"]).take(rows)
                 for field in _LOCATION:
                     found = found.append_column(field, pa.array(slots[field].astype(np.int64)))
@@ -339,6 +340,7 @@ def write_token_store(
         n_keys += n_rows
     keys = spark.read.parquet(f"{folder}/{key_table}")
     indexes = _write_indexes(keys, folder, 1 + n_keys // keys_per_index)
-    written = TokenStore(folder, dtype, end_id, shards, bounds_of(sizes).tolist(), indexes, key_table)
+    starts = bounds_of(sizes).tolist()
+    written = TokenStore(folder, dtype, end_id, shards, starts, indexes, key_table)
     files.write_note(spark, f"{folder}/{MANIFEST}", asdict(written))
     return written

@@ -57,9 +57,9 @@ def test_unseen_texts_and_odd_rows(spark, model):
     mostly_last = f"{prose(1, 2_000, SYLLABLES['aa'])} {prose(2, 80_000, SYLLABLES['cc'])}"
     rows = [(None, "Kalo"), (1, None), (2, ""), (3, "12 ?!"), (4, "SCHÖß"), (4, "SCHÖß")]
     docs = with_clashing_columns(documents(spark, [*rows, (5, mostly_last)]))
-    found = [(key, name, round(score)) for key, name, score in tuples(identify_languages(docs, model))]
+    found = tuples(identify_languages(docs, model))
     assert model.languages == ("aa", "bb", "cc")
-    assert found == [
+    assert [(key, name, round(score)) for key, name, score in found] == [
         *[(None, "aa", 1), (1, "und", 0), (2, "und", 0), (3, "und", 0)],
         *[(4, "bb", 1), (4, "bb", 1), (5, "cc", 1)],
     ]

@@ -15,7 +15,12 @@ def sources(spark, sizes):
 
 @pytest.mark.parametrize(
     ("scale", "targets"),
-    [(0.01, [6.25, 2.5, 1.25]), (0.3, [20, 180, 100]), (1.5, [20, 180, 1300]), (3, [20, 180, 1800])],
+    [
+        (0.01, [6.25, 2.5, 1.25]),
+        (0.3, [20, 180, 100]),
+        (1.5, [20, 180, 1300]),
+        (3, [20, 180, 1800]),
+    ],
 )
 def test_the_excess_of_full_sources_is_shared_again(spark, scale, targets):
     weighted = weigh_in_turn(sources(spark, {"a": 10, "b": 90, "c": 900}), [5, 2, 1])

@@ -90,4 +90,5 @@ def test_recall_of_the_neighbour_search(spark, data_dir):
     found = queries.embedding_neighbours(spark, f"{data_dir}/sf0.1")
     pairs = set(tuples(found, "query_id", "vec_id", "score"))
     assert len(pairs) == len(exact)
-    assert np.mean([(ids[query], ids[row], score) in pairs for query, _, row, score in exact]) >= 0.9
+    is_found = [(ids[query], ids[row], score) in pairs for query, _, row, score in exact]
+    assert np.mean(is_found) >= 0.9
