@@ -66,9 +66,12 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
     docs = read_table(spark, location, "documents")
     sized = store(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
     plan = standard_mix(mixing.source_sizes(sized, F.col("size")))
-    taken = (F.col("doc.size") * F.col("copies")).alias("taken")
-    return mixing.with_copies(sized, plan).select(
-        "doc.doc_id", "doc.size", "source_size", "target", taken, "copies"
+    taken = mixing.apply_mix(sized, plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    return (
+        mixing.with_copies(sized, plan)
+        .select("doc.doc_id", "doc.size", "source_size", "target")
+        .join(taken, "doc_id", "left")
+        .fillna({"taken": 0})
     )
 
 
