@@ -27,7 +27,7 @@ from ordermart.llm.texts import bounds_of, text_slices
 _SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_BEYOND_LATIN = "ɐ"
+_BEYOND_LATIN = chr(0x250)
 
 # Vocabularies spell printable bytes as themselves and the others as the characters from 256 up.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]

@@ -20,7 +20,7 @@ from tests.llm.corpora import (
 )
 
 FRAGMENTS = [
-    *" \t\n\r\x0b\x1c\x85\xa0  　\x00",
+    *" \t\n\r\x0b\x1c\x85\xa0\u2003\u2028\u3000\x00",
     *("  ", "'s", "'", "ll", "the", "A", "1", "23", ".", "é", "à", "漢", "🙂", "<|", "<|endoftext|>"),
 ]
 
