@@ -24,7 +24,9 @@ SELECT run, order_id, order_line_id, portfolio_id, agent_id, olp_created_dt, sys
        ol_bundle_id AS bundle_id
 FROM priced
 LEFT JOIN (FROM subscriptions WHERE logically_deleted = 0) opened USING (subscription_id)
-LEFT JOIN $saleable_products product USING (catalogue_id)
+LEFT JOIN product_dim product
+       ON product.catalogue_id = priced.catalogue_id
+      AND NOT list_contains(rules.excluded_product_types, upper(product.product_type))
 LEFT JOIN (FROM details WHERE detail_kind = 'TELEPHONY') phone USING (fulfilmentitemid)
 LEFT JOIN (FROM details WHERE detail_kind = 'RECEIPT') receipt
        ON receipt.detail_id = retailproofofpurchaseid
