@@ -81,6 +81,7 @@ def test_publication_inserts_updates_withdraws_and_leaves_the_rest(spark, plan,
     in_run = line <= unchanged
     for batch, rows_written in ((2, 3), (3, 0)):
         facts = publish_facts(revised.where(in_run), staged.where(in_run), path)
-        assert spark.read.parquet(str(Path(path, f"batch-{batch:012d}"))).count() == rows_written
+        written = spark.read.schema(facts.schema).parquet(str(Path(path, f"batch-{batch:012d}")))
+        assert written.count() == rows_written
     assert bag(facts.where(in_run)) == bag(sales_facts(revised.where(in_run)))
     assert bag(facts.select("order_line_id")) == bag((n,) for n in ids if n != withdrawn)
