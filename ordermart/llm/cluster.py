@@ -83,14 +83,14 @@ def stores_only_result(operator: Callable[..., DataFrame]) -> Callable[..., Data
     return run
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is among the stored ``ids``.
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in ``ids``, a stored table of that one integer column.
 
-    Up to ``MAX_BROADCAST_IDS`` are broadcast, so no text is shuffled; more are joined as usual.
+    Up to ``MAX_BROADCAST_IDS`` are broadcast, so the rows are not shuffled; more are joined.
     """
     if ids.count() <= MAX_BROADCAST_IDS:
-        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
-    return semi_join(docs, ids, ["doc_id"])
+        return rows.join(F.broadcast(ids), ids.columns, "left_semi")
+    return semi_join(rows, ids, ids.columns)
 
 
 def salted_join(

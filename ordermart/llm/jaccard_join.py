@@ -4,11 +4,10 @@ The method is the group join of Bouros, Ge and Mamoulis, "Spatio-Textual Similar
 Sets with the same size and prefix collapse into one group, groups that share a prefix token pair
 up, bounds on their overlap filter the pairs, and the members of the rest are verified.
 
-Only the classes are wanted, so a pair that is already connected need not be looked at. A *unit* is
-the part of a group that lies in one class. While some token is shared by so many units that their
-pairs would dominate, each unit is first compared with just two pivots of that token, which joins a
-family of near copies in linear work. A last pass verifies every remaining pair of units from
-different classes, so no link that could change a class is missed.
+A *crowded* token, such as one of a large family of near copies, would yield the square of its
+holders in pairs. But only the classes are wanted, so a pair that is already connected need not be
+looked at. Its holders are first compared with just two pivots, which joins a family in linear work.
+A last pass takes every remaining pair from different classes, so no link that matters is missed.
 """
 
 from functools import reduce
@@ -21,15 +20,10 @@ from ordermart.llm.cluster import salted_join, store, stores_only_result, with_i
 from ordermart.llm.columns import ids_and_texts, variant
 from ordermart.llm.shingles import ShingleOrder, Similarity
 from ordermart.operators.components import connected_components
-from ordermart.operators.joins import balanced_join, semi_join
+from ordermart.operators.joins import balanced_join
 
-# Pivots are used while the pairs outnumber the shared postings by this much, and still halve.
-_PAIRS_PER_POSTING = 8
-
-
-def _group() -> Column:
-    """Should two groups collide in this hash, they would only gain candidates."""
-    return F.xxhash64("size", "prefix").alias("group")
+# A token with more holders than this is crowded.
+_CROWD = 32
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -41,192 +35,190 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     )
 
 
-@stores_only_result
-def _shared_postings(distinct: DataFrame) -> DataFrame:
-    """``token``, ``group``, ``size`` and ``place`` of each prefix token that two sets hold."""
-    groups = store(distinct.groupBy("size", "prefix").agg(F.count("*").alias("holders")), "groups")
-    postings = groups.withColumn("group", _group()).select(
-        "group", "size", "holders", F.posexplode("prefix").alias("place", "token")
-    )
-    holders = postings.groupBy("token").agg(F.sum("holders").alias("count"))
-    shared = store(holders.where("count > 1"), "tokens")
-    postings, tokens = postings.drop("holders"), shared.select("token")
-    return salted_join(postings, tokens, ["token"], ["group"], loads=shared, hash_lookup=True)
+def _ends(pairs: DataFrame, key: str) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias(key))
 
 
-def _with_both(pairs: DataFrame, members: DataFrame, column: str) -> DataFrame:
+def _with_both(pairs: DataFrame, sets: DataFrame, key: str, column: str) -> DataFrame:
     """Stored pairs with the ``size`` and the ``column`` of each end, as ``of_a`` and ``of_b``."""
 
     def attach(rows: DataFrame, ends: str) -> DataFrame:
         end, other = ends
-        details = F.struct("size", column).alias(f"of_{end}")
-        lookup = members.select(F.col("member").alias(end), details)
+        lookup = sets.select(F.col(key).alias(end), F.struct("size", column).alias(f"of_{end}"))
         return salted_join(rows, lookup, [end], [other], loads=pairs.groupBy(end).count())
 
     return reduce(attach, ("ab", "ba"), pairs)
 
 
+def _could_link(a: Column, b: Column, similarity: Similarity) -> Column:
+    """The size and position filter on two postings; a link passes at its first shared token."""
+    most = F.least(a["size"] - a["place"], b["size"] - b["place"])
+    return similarity.is_reached(most, a["size"], b["size"])
+
+
+def _prefix_filter(
+    pairs: DataFrame, sets: DataFrame, key: str, similarity: Similarity
+) -> DataFrame:
+    """The pairs whose prefixes agree enough: past the earlier end, only a suffix can match."""
+    pairs = store(pairs.distinct(), "pairs")
+    a, b = F.col("of_a"), F.col("of_b")
+    earlier = F.when(F.array_max(a["prefix"]) <= F.array_max(b["prefix"]), a).otherwise(b)
+    shared = F.size(F.array_intersect(a["prefix"], b["prefix"]))
+    most = shared + earlier["size"] - F.size(earlier["prefix"])
+    both = _with_both(pairs, with_ids(sets, _ends(pairs, key)), key, "prefix")
+    return both.where(similarity.is_reached(most, a["size"], b["size"])).select("a", "b")
+
+
 @stores_only_result
-def _verified(pairs: DataFrame, docs: DataFrame, order: ShingleOrder) -> DataFrame:
-    """The stored pairs whose whole sets are similar enough. Only their texts are shingled again."""
-    wanted = with_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    texts = _one_row_per_id(wanted).selectExpr("doc_id AS member", "doc.text")
-    members = store(order.describe(texts, with_shingles=True), "shingles")
+def _links(pairs: DataFrame, docs: DataFrame, order: ShingleOrder) -> DataFrame:
+    """The pairs whose whole sets are similar enough, from the ``high`` to the ``low`` id."""
+    pairs, ends = store(pairs, "pairs"), ("greatest(a, b) AS high", "least(a, b) AS low")
+    if pairs.isEmpty():
+        return pairs.selectExpr(*ends)
+    texts = _one_row_per_id(with_ids(docs, _ends(pairs, "doc_id"))).select("doc.*")
+    sets = store(order.describe(texts, with_shingles=True), "shingles")
     a, b = F.col("of_a"), F.col("of_b")
     shared = F.size(F.array_intersect(a["shingles"], b["shingles"]))
     is_link = order.similarity.is_reached(shared, a["size"], b["size"])
-    return _with_both(pairs, members, "shingles").where(is_link).select("a", "b")
-
-
-class _Linker:
-    """Finds the classes of ``members``: the distinct sets that share a prefix token."""
-
-    def __init__(
-        self, docs: DataFrame, order: ShingleOrder, members: DataFrame, postings: DataFrame
-    ):
-        self.docs = docs
-        self.order = order
-        self.similarity = order.similarity
-        self.members = members
-        self.postings = postings
-
-    def classes(self) -> DataFrame:
-        """The ``component`` of each ``node``, which is left out if it is its class's smallest."""
-        found = self._links(self._group_stars()).selectExpr("high AS node", "low AS component")
-        affordable, before = _PAIRS_PER_POSTING * self.postings.count(), float("inf")
-        for attempt in count():
-            units = self._units(found)
-            tokens, postings = self._open_postings(units, attempt)
-            pairs = tokens.agg(F.sum("pairs")).first()[0]
-            if not pairs:
-                return found
-            if pairs <= affordable or 2 * pairs > before:
-                unit_pairs = self._filtered(self._all_unit_pairs(tokens, postings))
-                return self._merged(found, self._links(self._member_pairs(unit_pairs, units)))
-            found = self._merged(found, self._links(self._filtered(self._pivot_pairs(postings))))
-            before = pairs
-
-    def _group_stars(self) -> DataFrame:
-        members = self.members.select("group", F.col("member").alias("b"))
-        leaders = members.groupBy("group").agg(F.min("b").alias("a"), F.count("*").alias("count"))
-        several = leaders.where("count > 1")
-        stars = salted_join(members, several.drop("count"), ["group"], ["b"], loads=several)
-        return store(stars.where("a != b").select("a", "b"), "stars")
-
-    def _units(self, found: DataFrame) -> DataFrame:
-        known = found.withColumnRenamed("node", "member")
-        placed = self.members.select("member", "group").join(known, "member", "left")
-        return store(placed.withColumn("component", F.coalesce("component", "member")), "units")
-
-    def _open_postings(self, units: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]:
-        """The tokens that several classes hold, and their postings, one per unit.
-
-        The class with the most members is a token's ``main`` one. Its pivots come from that class
-        and from a random one, each the unit that has the fewest rarer shingles before the token.
-        """
-        heads = units.groupBy("group", "component").agg(
-            F.min("member").alias("head"), F.count("*").alias("members")
-        )
-        postings = balanced_join(self.postings, heads, ["group"])
-        postings = store(postings.drop("group"), "postings")
-
-        pivot = F.struct("place", "size", "head")
-        rank = F.struct("members", -F.col("pivot.place"), F.bitwise_not("component"))
-        total = F.sum("members")
-        tokens = store(
-            postings.groupBy("token", "component")
-            .agg(F.sum("members").alias("members"), F.min(pivot).alias("pivot"))
+    return _with_both(pairs, sets, "doc_id", "shingles").where(is_link).selectExpr(*ends)
+
+
+@stores_only_result
+def _shared_postings(groups: DataFrame) -> DataFrame:
+    """Each group's prefix tokens that several sets hold, with ``place`` and ``is_crowded``."""
+    tokens = F.posexplode("prefix").alias("place", "token")
+    postings = groups.select("group", "size", "members", tokens)
+    holders = postings.groupBy("token").agg(F.sum("members").alias("count"))
+    shared = store(holders.where("count > 1"), "tokens")
+    crowding = shared.select("token", (F.col("count") > _CROWD).alias("is_crowded"))
+    return salted_join(postings, crowding, ["token"], ["group"], loads=shared, hash_lookup=True)
+
+
+def _group_join(
+    postings: DataFrame, groups: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Candidate pairs of members, from groups that share a token and pass the filters.
+
+    The smaller set of a link needs more of its shingles in common, so a shorter prefix of it is
+    indexed. A group of several members also pairs with itself.
+    """
+    posting, a, b = F.struct("size", "group", "place"), F.col("a"), F.col("b")
+    indexed = postings.where(_could_link(posting, posting, similarity))
+    group_pairs = (
+        indexed.select("token", "members", posting.alias("a"))
+        .join(postings.select("token", posting.alias("b")), "token")
+        .where(((a < b) | ((a == b) & (F.col("members") > 1))) & _could_link(a, b, similarity))
+        .select(a["group"].alias("a"), b["group"].alias("b"))
+    )
+    return (
+        _prefix_filter(group_pairs, groups, "group", similarity)
+        .join(members.selectExpr("`group` AS a", "member AS first"), "a")
+        .join(members.selectExpr("`group` AS b", "member AS second"), "b")
+        .where((a != b) | (F.col("first") < F.col("second")))
+        .select(F.col("first").alias("a"), F.col("second").alias("b"))
+    )
+
+
+class _Crowds:
+    """The crowded tokens that several classes still hold, given the classes ``found`` so far.
+
+    The class with the most holders is a token's ``main`` one. Its pivots come from that class and
+    from a random one, each the holder that has the fewest rarer shingles before the token.
+    """
+
+    def __init__(self, holders: DataFrame, found: DataFrame, similarity: Similarity, seed: int):
+        self._similarity = similarity
+        placed = holders.join(found.withColumnRenamed("node", "member"), "member", "left")
+        self._holders = placed.withColumn("component", F.coalesce("component", "member"))
+
+        rank = F.struct("holders", -F.col("pivot.place"), F.bitwise_not("component"))
+        pivots = F.max_by("pivot", rank), F.max_by("pivot", F.xxhash64("component", F.lit(seed)))
+        central, total = F.min(F.struct("place", "size", "member")), F.sum("holders")
+        self._tokens = store(
+            self._holders.groupBy("token", "component")
+            .agg(F.count("*").alias("holders"), central.alias("pivot"))
             .groupBy("token")
             .agg(
                 total.alias("count"),
-                ((total - F.max("members")) * total.cast("double")).alias("pairs"),
+                ((total - F.max("holders")) * total.cast("double")).alias("pairs"),
                 F.max_by("component", rank).alias("main"),
-                F.array(
-                    F.max_by("pivot", rank),
-                    F.max_by("pivot", F.xxhash64("component", F.lit(attempt))),
-                ).alias("pivots"),
+                F.array(*pivots).alias("pivots"),
             )
             .where("pairs > 0"),
-            "tokens",
+            "crowds",
         )
-        lookup = tokens.select("token", "main", "pivots")
-        return tokens, salted_join(postings, lookup, ["token"], ["head"], loads=tokens)
+        pairs, postings = self._tokens.agg(F.sum("pairs"), F.sum("count")).first()
+        self.open_pairs, self.open_postings = pairs or 0, postings or 0
 
-    def _could_link(self, a: Column, b: Column) -> Column:
-        """The size and position filter, which a link passes at the first token that it shares."""
-        most = F.least(a["size"] - a["place"], b["size"] - b["place"])
-        return self.similarity.is_reached(most, a["size"], b["size"])
+    def _postings(self, *columns: str) -> DataFrame:
+        lookup = self._tokens.select("token", *columns)
+        return salted_join(self._holders, lookup, ["token"], ["member"], loads=self._tokens)
 
-    def _pivot_pairs(self, postings: DataFrame) -> DataFrame:
-        own, pivot = F.struct("place", "size", "head"), F.col("pivot")
-        ends = own["head"], pivot["head"]
+    def pivot_pairs(self) -> DataFrame:
+        """Each holder outside a token's main class, with the token's pivots."""
+        own, pivot = F.struct("place", "size", "member"), F.col("pivot")
+        ends = own["member"], pivot["member"]
         return (
-            postings.where("component != main")
+            self._postings("main", "pivots")
+            .where("component != main")
             .withColumn("pivot", F.explode("pivots"))
-            .where((ends[0] != ends[1]) & self._could_link(own, pivot))
+            .where((ends[0] != ends[1]) & _could_link(own, pivot, self._similarity))
             .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+            .distinct()
         )
 
-    def _all_unit_pairs(self, tokens: DataFrame, postings: DataFrame) -> DataFrame:
-        """Units of different classes that share a token. The smaller needs a shorter prefix.
+    def remaining_pairs(self) -> DataFrame:
+        """All holders of different classes that pass the size and position filter.
 
-        Indexed units of a token's main class are in a lane that only other classes probe, so the
+        Indexed holders of a token's main class are in a lane that only other classes probe, so the
         pairs within that class are never formed.
         """
-        unit = F.struct("size", "head", "place", "component")
-        is_main = F.col("component") == F.col("main")
-        indexed = postings.where(self._could_link(unit, unit)).select(
-            "token", unit.alias("a"), is_main.alias("lane")
-        )
-        lanes = F.when(is_main, F.lit([False])).otherwise(F.lit([False, True]))
-        probes = postings.select("token", unit.alias("b"), F.explode(lanes).alias("lane"))
-        loads = tokens.select(
-            "token",
-            F.least("pairs", F.lit(2.0**62)).cast("bigint").alias("count"),
-            F.explode(F.lit([False, True])).alias("lane"),
+        postings, posting = self._postings("main"), F.struct("size", "member", "place", "component")
+        is_main, both_lanes = F.col("component") == F.col("main"), F.lit([False, True])
+        indexed = postings.where(_could_link(posting, posting, self._similarity)).select(
+            "token", posting.alias("a"), is_main.alias("lane")
         )
+        lanes = F.when(is_main, F.lit([False])).otherwise(both_lanes)
+        probes = postings.select("token", posting.alias("b"), F.explode(lanes).alias("lane"))
+        work = F.least("pairs", F.lit(2.0**62)).cast("bigint").alias("count")
+        loads = self._tokens.select("token", work, F.explode(both_lanes).alias("lane"))
         a, b = F.col("a"), F.col("b")
         return (
             salted_join(probes, indexed, ["token", "lane"], ["b"], loads=loads)
-            .where((a < b) & (a["component"] != b["component"]) & self._could_link(a, b))
-            .select(a["head"].alias("a"), b["head"].alias("b"))
+            .where((a < b) & (a["component"] != b["component"]))
+            .where(_could_link(a, b, self._similarity))
+            .select(a["member"].alias("a"), b["member"].alias("b"))
         )
 
-    def _filtered(self, unit_pairs: DataFrame) -> DataFrame:
-        """The pairs whose prefixes agree enough: past the earlier end, only a suffix can match."""
-        pairs = store(unit_pairs.distinct(), "pairs")
-        if pairs.isEmpty():
-            return pairs
-        a, b = F.col("of_a"), F.col("of_b")
-        earlier = F.when(F.array_max(a["prefix"]) <= F.array_max(b["prefix"]), a).otherwise(b)
-        shared = F.size(F.array_intersect(a["prefix"], b["prefix"]))
-        most = shared + earlier["size"] - F.size(earlier["prefix"])
-        could_link = self.similarity.is_reached(most, a["size"], b["size"])
-        passed = _with_both(pairs, self.members, "prefix").where(could_link)
-        return store(passed.select("a", "b"), "pairs")
-
-    def _member_pairs(self, unit_pairs: DataFrame, units: DataFrame) -> DataFrame:
-        if unit_pairs.isEmpty():
-            return unit_pairs
-        key = ["group", "component"]
-        heads = units.groupBy(key).agg(F.min("member").alias("head"))
-        roster = store(salted_join(units, heads, key, ["member"]).drop(*key), "roster")
-
-        def expand(pairs: DataFrame, end: str) -> DataFrame:
-            by_head = pairs.withColumnRenamed(end, "head")
-            expanded = salted_join(roster, by_head, ["head"], ["member"])
-            return expanded.withColumnRenamed("member", end).select("a", "b")
-
-        return store(reduce(expand, "ab", unit_pairs), "pairs")
-
-    def _links(self, pairs: DataFrame) -> DataFrame:
-        """The stored pairs that link, from ``high`` to ``low`` id."""
-        links = pairs if pairs.isEmpty() else _verified(pairs, self.docs, self.order)
-        return links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-
-    @staticmethod
-    def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
-        return found if links.isEmpty() else connected_components(links.union(found))
+
+def _classes(docs: DataFrame, members: DataFrame, order: ShingleOrder) -> DataFrame:
+    """The ``component`` of each member, as ``node``, that is not the smallest of its class."""
+    similarity = order.similarity
+    groups = members.groupBy("group", "size", "prefix").agg(F.count("*").alias("members"))
+    groups = store(groups, "groups")
+    postings = _shared_postings(groups)
+    waiting = [_group_join(postings.where("NOT is_crowded"), groups, members, similarity)]
+    crowded = postings.where("is_crowded").select("group", "token", "size", "place")
+    if crowded.isEmpty():
+        return connected_components(_links(waiting[0], docs, order))
+
+    holders = store(balanced_join(members.select("group", "member"), crowded, ["group"]), "holders")
+    found, before = members.selectExpr("member AS node", "member AS component").limit(0), None
+    for seed in count():
+        crowds = _Crowds(holders, found, similarity, seed)
+        # Pivots are worth another pass while the pairs are many and the last pass halved them.
+        has_stalled = before is not None and 2 * crowds.open_pairs > before
+        is_last = has_stalled or crowds.open_pairs <= _CROWD * crowds.open_postings
+        if not is_last:
+            waiting.append(crowds.pivot_pairs())
+        elif crowds.open_pairs:
+            waiting.append(_prefix_filter(crowds.remaining_pairs(), members, "member", similarity))
+        if waiting:
+            links = _links(reduce(DataFrame.union, waiting), docs, order)
+            found = found if links.isEmpty() else connected_components(links.union(found))
+        if is_last:
+            return found
+        waiting, before = [], crowds.open_pairs
 
 
 @stores_only_result
@@ -246,23 +238,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         .select("doc_id", "set.*"),
         "sets",
     )
-    distinct = store(
+    # One member stands for all copies of a set. Groups whose hashes collide only gain candidates.
+    members = store(
         sets.where("size > 0")
         .groupBy("digest", "size", "prefix")
-        .agg(F.min("doc_id").alias("member"), F.count("*").alias("count")),
-        "distinct",
+        .agg(F.min("doc_id").alias("member"), F.count("*").alias("count"))
+        .withColumn("group", F.xxhash64("size", "prefix")),
+        "members",
     )
-    postings = _shared_postings(distinct)
-    members = semi_join(distinct.select("member", _group(), "size", "prefix"), postings, ["group"])
-    classes = _Linker(docs, order, store(members, "members"), postings).classes()
-
     moved = (
-        distinct.join(classes, F.col("member") == F.col("node"), "left")
+        members.join(_classes(docs, members, order).toDF("member", "component"), "member", "left")
         .where("count > 1 OR component IS NOT NULL")
         .select("digest", F.coalesce("component", "member").alias("component"))
     )
     digests = sets.select("doc_id", "size", F.expr("IF(size > 0, digest, NULL) AS digest"))
-    return salted_join(digests, moved, ["digest"], ["doc_id"], "left", distinct).select(
+    return salted_join(digests, moved, ["digest"], ["doc_id"], "left", members).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),

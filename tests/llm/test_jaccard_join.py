@@ -42,7 +42,9 @@ def edited(text, rng, edits):
     return " ".join(words)
 
 
-def test_sets_from_a_tiny_vocabulary_where_groups_hold_unlike_members(spark):
+@pytest.mark.parametrize("crowd", [20, 1_000], ids=["mostly crowded", "never crowded"])
+def test_sets_from_a_tiny_vocabulary_where_groups_hold_unlike_members(spark, monkeypatch, crowd):
+    monkeypatch.setattr(jaccard_join, "_CROWD", crowd)
     rng = random.Random(1)
     vocabulary = prose(0, 24).split()
     rows = [(n, " ".join(rng.sample(vocabulary, rng.randint(0, 9)))) for n in range(300)]
@@ -61,13 +63,13 @@ def test_a_large_family_takes_linear_work_and_loses_no_link(spark, like_a_cluste
     rng.shuffle(texts)
     rows, similarity = list(enumerate(texts)), Similarity(4, Fraction(85, 100), sketch_bits=18)
 
-    verified, verify = [], jaccard_join._Linker._links
+    verified, verify = [], jaccard_join._links
 
-    def counting(linker, pairs):
+    def counting(pairs, *others):
         verified.append(pairs.count())
-        return verify(linker, pairs)
+        return verify(pairs, *others)
 
-    monkeypatch.setattr(jaccard_join._Linker, "_links", counting)
+    monkeypatch.setattr(jaccard_join, "_links", counting)
     classes = near_duplicate_classes(documents(spark, rows), similarity)
     assert tuples(classes) == brute_force(rows, similarity)
     assert sum(verified) < 15 * len(rows)
