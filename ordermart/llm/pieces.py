@@ -1,8 +1,8 @@
 """Cutting texts into pieces that a byte-level BPE tokenizer encodes independently.
 
 The tokenizer's split pattern never lets a token run from a visible character into the white space
-after it, so a text can be cut at every such point. A piece is then a word with the space before
-it. Most pieces recur, so each worker remembers their results.
+after it, or from a letter into punctuation, so a text can be cut at every such point. A piece is
+then a word with the space before it. Most pieces recur, so each worker remembers their results.
 """
 
 import json
@@ -13,6 +13,7 @@ from typing import Generic, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ordermart.llm.texts import is_space, text_bytes
 
@@ -29,6 +30,8 @@ _ENDS_WIDE_SPACE = np.zeros((256, 256), dtype=bool)
 for _space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
     _ENDS_WIDE_SPACE[tuple(_space.encode()[-2:])] = True
 
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+
 Value = TypeVar("Value")
 
 
@@ -41,17 +44,20 @@ def read_tokenizer(path: str | None = None) -> str:
     definition = file.read_text(encoding="utf-8")
     parsed = json.loads(definition)
     model, splitter = parsed["model"], parsed.get("pre_tokenizer") or {}
+    specials = [token["content"] for token in parsed["added_tokens"]]
     unsupported = [
         model.get("type") != "BPE" or splitter.get("type") != "ByteLevel",
         splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *map(parsed.get, ("normalizer", "truncation", "padding")),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         model.get("ignore_merges"),
+        any(symbol not in model["vocab"] for symbol in ByteLevel.alphabet()),
         *(
             token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in parsed["added_tokens"]
         ),
-        *(char.isspace() for token in parsed["added_tokens"] for char in token["content"]),
+        any(map(str.isspace, "".join(specials))),
+        len(cut_pieces(pa.array(specials, pa.string())).order) != len(specials),
     ]
     if any(unsupported):
         raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
@@ -67,12 +73,14 @@ class Pieces(NamedTuple):
 
 
 def cut_pieces(texts: pa.Array) -> Pieces:
-    """Cut each text before every ASCII white space that follows a visible character."""
+    """Cut each text after its words: before ASCII white space, and before the signs ! to /."""
     data, edges = text_bytes(texts)
     space = is_space(data)
     after_word = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     is_cut = np.zeros(len(data) + 1, dtype=bool)
     is_cut[after_word] = ~_ENDS_WIDE_SPACE[data[after_word - 2], data[after_word - 1]]
+    signs = np.flatnonzero((data >= ord("!")) & (data <= ord("/")))
+    is_cut[signs] = _IS_ALPHANUMERIC[data[signs - 1]]
     is_cut[edges] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

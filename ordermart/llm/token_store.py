@@ -53,7 +53,7 @@ _KEY_DIGEST = np.dtype(
 )
 
 _READ_TOKENS = 1 << 20
-_ENCODED_AT_ONCE = 2_000
+_ENCODED_AT_ONCE = 256
 
 
 def _key_digest() -> Column:
@@ -99,15 +99,25 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._dtype = np.dtype(dtype)
         self._memo = PieceMemo(self._encode_pieces)
+        # The vocabulary spells each byte as one character, but special strings as they are.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, special in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(special.content.encode())
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Pieces are encoded together, without offsets, and told apart again by their lengths."""
         encoded = []
         for first in range(0, len(pieces), _ENCODED_AT_ONCE):
             some = pieces[first : first + _ENCODED_AT_ONCE]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, self._dtype).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            encoded += [ids[a:b] for a, b in pairwise((cuts * self._dtype.itemsize).tolist())]
+            [encoding] = self._tokenizer.encode_batch_fast(
+                [some], is_pretokenized=True, add_special_tokens=False
+            )
+            ids = np.array(encoding.ids, self._dtype)
+            piece_ends = bounds_of([len(piece.encode()) for piece in some])
+            cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), piece_ends) * ids.itemsize
+            payload = ids.tobytes()
+            encoded += [payload[start:stop] for start, stop in pairwise(cuts.tolist())]
         return encoded
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """What is written to a token store comes back exactly, by key and as raw files."""
 
 import io
+import random
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from ordermart.llm.perfect_hash import PerfectHash
 from ordermart.llm.pieces import read_tokenizer
 from ordermart.llm.token_store import TokenStore, write_token_store
 from tests.llm.corpora import documents, prose, table, tuples, with_clashing_columns
+from tests.llm.test_token_counts import FRAGMENTS
 
 END = 2
 
@@ -43,7 +45,8 @@ def test_the_perfect_hash_refuses_equal_keys():
 
 def test_round_trip_of_odd_rows_over_several_shards(spark, like_a_cluster, tmp_path, encode):
     texts = {None: "no id", -(2**63): None, -1: "", 0: " é\n\n漢 <|endoftext|>\xa0 x "}
-    texts |= {n: prose(n, n) for n in range(1, 40)} | {2**63 - 1: prose(0, 300_000, "ka lo")}
+    texts |= {n: "".join(random.Random(n).choices(FRAGMENTS, k=20 * n)) for n in range(1, 40)}
+    texts |= {2**63 - 1: prose(0, 300_000, "ka lo")}
     docs = with_clashing_columns(documents(spark, reversed(texts.items())))
     folder = tmp_path / "token store"
     tokens = write_token_store(docs, str(folder), END, keys_per_index=10)
