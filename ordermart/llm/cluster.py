@@ -16,6 +16,7 @@ from ordermart.storage import files
 from ordermart.storage.scratch import scratch_path, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Rows here can carry a whole text, so a key counts as hot much sooner than in the sales mart.
 DEFAULT_HOT_KEY_ROWS = 5_000
@@ -25,7 +26,7 @@ MAX_BROADCAST_IDS = 1_000_000
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed on them."""
     context = spark.sparkContext
     package = Path(__file__).resolve().parents[1]
@@ -41,13 +42,24 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's Python tasks.
+
+    Both the executor and its worker hold several copies of a batch. Spark's default lets a batch
+    of texts grow to 64 MB, so a session that has not chosen a size is given a smaller one.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def map_batches(
     rows: DataFrame,
     task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a task that uses this package."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 

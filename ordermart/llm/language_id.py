@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.columns import ColumnOrName
-from ordermart.llm.cluster import map_batches, ship_library
+from ordermart.llm.cluster import map_batches, prepare_workers
 from ordermart.llm.columns import or_empty
 from ordermart.llm.texts import SLICE_ROWS, small_batches, text_slices
 
@@ -148,7 +148,7 @@ def fit_language_model(
 
 def language_of(spark: SparkSession, model: LanguageModel, text: ColumnOrName = "text") -> Column:
     """A struct of the text's ``lang_pred`` and its ``score``, from 0 to 1."""
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

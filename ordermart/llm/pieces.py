@@ -9,10 +9,11 @@ import json
 import os
 from collections.abc import Callable
 from pathlib import Path
-from typing import Generic, NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ordermart.llm.texts import is_space, text_bytes
@@ -32,8 +33,6 @@ for _space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
 
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
-Value = TypeVar("Value")
-
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON of a byte-level BPE tokenizer, by default the one in ``$TOKENIZER_DIR``.
@@ -67,7 +66,7 @@ def read_tokenizer(path: str | None = None) -> str:
 class Pieces(NamedTuple):
     """Text ``i`` is ``distinct[j]`` for each ``j`` in ``order[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     order: np.ndarray
     bounds: np.ndarray
 
@@ -85,45 +84,45 @@ def cut_pieces(texts: pa.Array) -> Pieces:
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Pieces(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, edges))
+    return Pieces(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, edges))
 
 
-class PieceMemo(Generic[Value]):
-    """The results of ``compute`` for lists of pieces, remembered in bounded memory.
+class PieceMemo:
+    """The results of ``compute`` for arrays of distinct pieces, remembered in bounded memory.
 
+    Pieces and results lie in Arrow arrays, which take a quarter of the memory of a dictionary.
     Frequent pieces are met early, so when the memo is full it forgets its newest quarter.
     """
 
     def __init__(
-        self, compute: Callable[[list[str]], list[Value]], capacity: int = _REMEMBERED_PIECES
+        self,
+        compute: Callable[[list[str]], list],
+        result_type: pa.DataType,
+        capacity: int = _REMEMBERED_PIECES,
     ):
         self._compute = compute
         self._capacity = capacity
-        self._known: dict[bytes, Value] = {}
-        self._recent: dict[bytes, Value] = {}
+        self._pieces = pa.array([], pa.large_binary())
+        self._results = pa.array([], result_type)
 
     def __len__(self) -> int:
-        return len(self._known) + len(self._recent)
-
-    def __call__(self, pieces: list[bytes]) -> list[Value]:
-        values = list(map(self._known.get, pieces))
-        missing = []
-        for place in [place for place, value in enumerate(values) if value is None]:
-            values[place] = self._recent.get(pieces[place])
-            if values[place] is None:
-                missing.append(place)
-        computed = self._compute([pieces[place].decode(errors="replace") for place in missing])
-        for place, value in zip(missing, computed):
-            values[place] = value
-            if len(pieces[place]) <= _LONGEST_REMEMBERED:
-                self._remember(pieces[place], value)
-        return values
-
-    def _remember(self, piece: bytes, value: Value) -> None:
-        if 4 * len(self._known) < 3 * self._capacity:
-            self._known[piece] = value
-            return
-        if 4 * len(self._recent) >= self._capacity:
-            self._recent.clear()
-        self._recent[piece] = value
+        return len(self._pieces)
+
+    def __call__(self, pieces: pa.Array) -> pa.Array:
+        places = pc.index_in(self._pieces, value_set=pieces)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), known)
+        new = pieces.take(missing)
+        texts = [piece.decode(errors="replace") for piece in new.to_numpy(zero_copy_only=False)]
+        computed = pa.array(self._compute(texts), self._results.type)
+        results = pa.concat_arrays([self._results.filter(places.is_valid()), computed])
+        self._remember(new, computed)
+        return results.take(np.argsort(np.concatenate([known, missing])))
+
+    def _remember(self, pieces: pa.Array, results: pa.Array) -> None:
+        is_short = pc.less_equal(pc.binary_length(pieces), _LONGEST_REMEMBERED)
+        self._pieces = pa.concat_arrays([self._pieces, pieces.filter(is_short)])
+        self._results = pa.concat_arrays([self._results, results.filter(is_short)])
+        if len(self) > self._capacity:
+            kept = 3 * self._capacity // 4
+            self._pieces, self._results = self._pieces[:kept], self._results[:kept]

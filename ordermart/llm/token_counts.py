@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ordermart.functions.columns import ColumnOrName
-from ordermart.llm.cluster import ship_library
+from ordermart.llm.cluster import prepare_workers
 from ordermart.llm.columns import or_empty
 from ordermart.llm.pieces import PIECE_SLICE_BYTES, PieceMemo, cut_pieces, read_tokenizer
 from ordermart.llm.texts import bounds_of, text_slices
@@ -77,7 +77,7 @@ class TokenCounter:
         specials = sorted((token["content"] for token in parsed["added_tokens"]), key=len)
         self._specials = regex.compile("|".join(map(regex.escape, reversed(specials))) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._memo = PieceMemo(lambda pieces: list(map(self._count_piece, pieces)))
+        self._memo = PieceMemo(lambda pieces: list(map(self._count_piece, pieces)), pa.int32())
 
     def _words(self, text: str) -> list[list[str]]:
         if text.isascii() or max(text) < _BEYOND_LATIN:
@@ -98,7 +98,7 @@ class TokenCounter:
         totals = np.zeros(len(texts), dtype=np.int64)
         for rows in text_slices(texts, PIECE_SLICE_BYTES):
             pieces = cut_pieces(texts[rows])
-            counts = np.array(self._memo(pieces.distinct), dtype=np.int64)
+            counts = self._memo(pieces.distinct).to_numpy()
             totals[rows] = np.diff(bounds_of(counts[pieces.order])[pieces.bounds])
         return totals
 
@@ -116,7 +116,7 @@ def token_count(
     No begin or end token is added, and a special string inside a text counts as one token. The
     tokenizer file is read where the job is launched and broadcast.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     @F.arrow_udf("bigint")

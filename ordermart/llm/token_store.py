@@ -98,7 +98,7 @@ class _Encoder:
     def __init__(self, definition: str, dtype: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._dtype = np.dtype(dtype)
-        self._memo = PieceMemo(self._encode_pieces)
+        self._memo = PieceMemo(self._encode_pieces, pa.binary())
         # The vocabulary spells each byte as one character, but special strings as they are.
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         for number, special in self._tokenizer.get_added_tokens_decoder().items():
@@ -123,8 +123,7 @@ class _Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the number for each text."""
         pieces = cut_pieces(texts)
-        encoded = pa.array(self._memo(pieces.distinct), pa.large_binary()).take(pieces.order)
-        data, edges = text_bytes(encoded)
+        data, edges = text_bytes(self._memo(pieces.distinct).take(pieces.order))
         bounds = edges[pieces.bounds] // self._dtype.itemsize
         return np.insert(data.view(self._dtype), bounds[1:], end_id), np.diff(bounds) + 1
 

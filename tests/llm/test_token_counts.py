@@ -70,9 +70,9 @@ def test_empty_table(spark):
 
 
 def test_the_memo_stays_within_its_capacity_and_right():
-    memo = PieceMemo(lambda pieces: [len(piece) for piece in pieces], capacity=8)
-    pieces = [b"x" * n for n in range(60)]
-    assert memo(pieces) == memo(pieces) == list(range(60))
+    memo = PieceMemo(lambda pieces: [len(piece) for piece in pieces], pa.int32(), capacity=8)
+    pieces = pa.array([b"x" * n for n in range(60)], pa.large_binary())
+    assert memo(pieces).to_pylist() == memo(pieces[::-1]).to_pylist()[::-1] == list(range(60))
     assert len(memo) <= 8
 
 
