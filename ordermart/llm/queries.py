@@ -62,15 +62,20 @@ def standard_mix(sources: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
-    """The words that the standard mix takes from each document, beside its source's target."""
-    docs = read_table(spark, location, "documents")
-    sized = store(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
+    """The words that the standard mix takes from each document, beside its source's target.
+
+    Every row gives one row and counts only its own copies, also if its id is repeated or null.
+    """
+    docs, row = read_table(spark, location, "documents"), F.monotonically_increasing_id()
+    sized = docs.select(row.alias("row"), "doc_id", "source", word_count().alias("size"))
+    sized = store(sized, "sizes")
     plan = standard_mix(mixing.source_sizes(sized, F.col("size")))
-    taken = mixing.apply_mix(sized, plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    taken = mixing.apply_mix(sized, plan).groupBy("row").agg(F.sum("size").alias("taken"))
     return (
         mixing.with_copies(sized, plan)
-        .select("doc.doc_id", "doc.size", "source_size", "target")
-        .join(taken, "doc_id", "left")
+        .select("doc.row", "doc.doc_id", "doc.size", "source_size", "target")
+        .join(taken, "row", "left")
+        .drop("row")
         .fillna({"taken": 0})
     )
 

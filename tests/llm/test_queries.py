@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from ordermart.definitions import definition
 from ordermart.llm import queries
 from ordermart.llm.pieces import read_tokenizer
-from tests.llm.corpora import in_order, split_words, tuples
+from tests.llm.corpora import documents, in_order, split_words, tuples
 from tests.llm.test_neighbours import brute_force
 
 
@@ -69,6 +69,15 @@ def test_source_mix(spark, sample, docs):
     assert ((by_source.taken.sum() - targets).abs() <= 4 * deviation).all()
 
 
+def test_source_mix_counts_rows_with_repeated_or_null_ids_by_themselves(spark, tmp_path):
+    # The small source has the largest weight, so it is taken exactly twice.
+    small = [(1, "ka lo", "a"), (1, "ka lo", "a"), (None, "mi ne pu", "a"), (2, None, "a")]
+    rows = documents(spark, [*small, (3, "ra " * 100, "b")], "source")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    mix = queries.source_mix(spark, str(tmp_path)).where("source_size = 7")
+    assert tuples(mix, "doc_id", "size", "taken") == [(None, 3, 6), (1, 2, 4), (1, 2, 4), (2, 0, 0)]
+
+
 def test_languages_of_held_out_documents(spark, sample, docs):
     found = docs.merge(queries.document_languages(spark, sample).toPandas(), on="doc_id")
     assert found.held_out.tolist() == [zlib.crc32(b"%d" % key) % 4 == 2 for key in docs.doc_id]
