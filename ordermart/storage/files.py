@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -24,6 +24,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_read_by(rows: DataFrame, path: str) -> bool:
+    """Whether the rows are computed from the file at the path, or from any file below it.
+
+    A large table has millions of files, so their names stay in the JVM and are searched there.
+    """
+    spark = rows.sparkSession
+    system, location = resolve(spark, path)
+    uri, scala = system.makeQualified(location).toUri(), spark._jvm.scala
+    names = scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    inputs = spark._jvm.java.util.TreeSet(scala.jdk.javaapi.CollectionConverters.asJava(names))
+    host = uri.getRawAuthority()
+    for start in [f"//{host}"] if host else ["//", ""]:
+        name = f"{uri.getScheme()}:{start}{uri.getRawPath().rstrip('/')}"
+        if inputs.contains(name) or (inputs.ceiling(f"{name}/") or "").startswith(f"{name}/"):
+            return True
+    return False
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     system, location = resolve(spark, folder)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +12,8 @@ from ordermart.storage.scratch import scratch_path
 
 def _refuse_own_input(rows: DataFrame, path: str) -> None:
     """Spark clears a target before it computes the rows, which would destroy such an input."""
-    spark = rows.sparkSession
-    if not files.exists(spark, path):
-        return
-    target = urlsplit(files.qualified(spark, path))
-    for source in map(urlsplit, rows.inputFiles()):
-        inside = f"{unquote(source.path)}/".startswith(f"{target.path}/")
-        if inside and (source.scheme, source.netloc) == (target.scheme, target.netloc):
-            raise ValueError(f"cannot replace {path}: the new rows are computed from it")
+    if files.exists(rows.sparkSession, path) and files.is_read_by(rows, path):
+        raise ValueError(f"cannot replace {path}: the new rows are computed from it")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -31,13 +31,15 @@ def test_empty_result_leaves_an_empty_table_with_columns(spark, rows, tmp_path):
     assert spark.read.parquet(path).count() == 0
 
 
-def test_a_table_is_not_replaced_by_rows_read_from_it(rows, tmp_path):
-    path = str(tmp_path / "my table")
+@pytest.mark.parametrize("folder", ["my table", "100% día+1", "a%20b#c"])
+def test_a_table_is_not_replaced_by_rows_read_from_it(rows, tmp_path, folder):
+    path = str(tmp_path / folder)
     stored = replace_table(rows((1, "a")), path)
     for target in (path, f"file:{path}/", str(tmp_path)):
         with pytest.raises(ValueError, match="computed from it"):
             replace_table(stored.where("k > 0"), target)
-    assert bag(replace_table(stored, f"{path} 2")) == bag([(1, "a")])
+    neighbour = replace_table(stored, f"{path} 2")
+    assert bag(neighbour) == bag(replace_table(neighbour, path)) == bag([(1, "a")])
 
 
 def test_days_are_replaced_one_by_one_even_by_nothing(spark, tmp_path):
