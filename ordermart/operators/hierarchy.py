@@ -31,8 +31,9 @@ def climb_at_most(nodes: DataFrame, max_hops: int) -> DataFrame:
     steps = nodes.where(F.col("parent").isNotNull())
     reached = steps.selectExpr("node", "parent AS ancestor", "1L AS hops")
     onward = steps.selectExpr("node AS ancestor", "parent")
+    parents = reached.select("ancestor")
     for _ in range(max_hops - 1):
-        reached = left_lookup(reached, onward, "ancestor").select(
+        reached = left_lookup(reached, onward, "ancestor", "node", census=parents).select(
             "node",
             F.coalesce("parent", "ancestor").alias("ancestor"),
             (F.col("hops") + F.col("parent").isNotNull().cast("int")).alias("hops"),
@@ -44,7 +45,7 @@ def cut_dangling(nodes: DataFrame) -> DataFrame:
     """Null the parents that are not nodes themselves. The unbounded walks need such input."""
     known = nodes.selectExpr("node AS parent", "node AS _known")
     return (
-        left_lookup(nodes, known, "parent", scatter_by="node")
+        left_lookup(nodes, known, "parent", scatter_by="node", census=nodes)
         .withColumn("parent", F.col("_known"))
         .drop("_known")
     )

@@ -1,7 +1,8 @@
 """Equi-joins that stay balanced when one key, or null, holds much of the left side.
 
 None carries a broadcast hint. Spark broadcasts a side whose measured size is under its threshold
-and shuffles otherwise; adaptive execution then splits the partitions of dominant keys.
+and shuffles otherwise. A lookup that is given a ``census`` salts its dominant keys itself; the
+other joins are shaped so that adaptive execution can split them.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.skew import salt_hot_keys
+
 _SALT = "_salt"
 _RECENT_IDS = 1 << 16
 
@@ -24,6 +27,33 @@ def _salt(on: Sequence[str], scatter_by: str | None) -> Column:
     return F.expr(salt)
 
 
+def _with_common_key_types(
+    left: DataFrame, right: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Equal values of different types, such as int and bigint, would get different salts."""
+    if all(left.schema[key].dataType == right.schema[key].dataType for key in on):
+        return left, right
+    common = left.select(*on).union(right.select(*on)).schema
+    widened = {key.name: F.col(key.name).cast(key.dataType) for key in common}
+    return left.withColumns(widened), right.withColumns(widened)
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _sliced(
+    rows: DataFrame, lookup: DataFrame, key: str, scatter_by: str | None, census: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``salt_hot_keys``, without the sample where the rows will not be shuffled anyway."""
+    if census is None or census.isStreaming or _will_be_broadcast(lookup):
+        return rows, lookup, []
+    rows, lookup = _with_common_key_types(rows, lookup, [key])
+    keys = census.select(F.col(key).cast(rows.schema[key].dataType)).dropna()
+    return salt_hot_keys(rows, lookup, keys, [scatter_by] if scatter_by else rows.columns)
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -39,19 +69,38 @@ def balanced_join(
     own. That is the only plan in which Spark splits a skewed join: it declines where the join
     shares its shuffle with an aggregate before or after it.
     """
+    left, right = _with_common_key_types(left, right, on)
     salted_left = left.withColumn(_SALT, _salt(on, scatter_by))
     salted_right = right.withColumn(_SALT, _salt(on, None))
     return salted_left.join(salted_right, [_SALT, *on], how).drop(_SALT)
 
 
+def inner_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, scatter_by: str, census: DataFrame | None
+) -> DataFrame:
+    """The rows of ``rows.join(lookup, key)``, with each hot key dealt out by ``scatter_by``.
+
+    Hot keys are found by sampling ``census``: a table that is cheap to read, such as a source or a
+    stored step, and that holds each ``key`` about as often as ``rows`` does.
+    """
+    rows, lookup, salt = _sliced(rows, lookup, key, scatter_by, census)
+    return rows.join(lookup, [key, *salt]).drop(*salt)
+
+
 def left_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, scatter_by: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    scatter_by: str | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add the lookup's columns: nulls without a match, and one row per match if several.
 
-    Filter ``lookup`` beforehand, so that a rejected match leaves the row in place.
+    Filter ``lookup`` beforehand, so that a rejected match leaves the row in place. ``census`` is as
+    in ``inner_lookup``.
     """
-    return balanced_join(rows, lookup, [key], "left", scatter_by)
+    rows, lookup, salt = _sliced(rows, lookup, key, scatter_by, census)
+    return balanced_join(rows, lookup, [key, *salt], "left", scatter_by).drop(*salt)
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

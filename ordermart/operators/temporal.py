@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import ColumnOrName, as_column, flag
 from ordermart.functions.times import seconds
+from ordermart.operators.joins import inner_lookup
 from ordermart.operators.running import LastSeen, Ordering, RunningSum, with_running
 
 
@@ -15,14 +16,16 @@ def tolerance_join(
     event_time: str,
     version_time: str,
     grace_seconds: int = 0,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each event with every version of its key stamped up to ``grace_seconds`` after it.
 
     There is no lower bound, so the result grows with each key's history. Use ``asof_join`` when
-    only the latest version matters.
+    only the latest version matters. ``census`` is as in ``inner_lookup``.
     """
     deadline = F.col(event_time) + seconds(grace_seconds)
-    return events.join(versions, on).where(F.col(version_time) <= deadline)
+    pairs = inner_lookup(events, versions, on, event_time, census)
+    return pairs.where(F.col(version_time) <= deadline)
 
 
 def asof_join(

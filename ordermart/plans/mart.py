@@ -106,7 +106,8 @@ class MartPlan:
     def unit_candidates(self) -> DataFrame:
         """Stage 2: every priceable unit that could be in force for each base line."""
         self.sources.require(*selection.TABLES, *pricing.TABLES)
-        return pricing.unit_candidates(self.valid_lines(), self.sources, self.rules)
+        lines = self.valid_lines()
+        return pricing.unit_candidates(lines, self.sources, self.rules, self.source_lines())
 
     def latest_unit(self) -> DataFrame:
         """Stage 3: the catalogue id of the unit in force, for each line that has one."""

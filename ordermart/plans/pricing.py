@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import ColumnOrName
 from ordermart.functions.corrections import prefix_code
-from ordermart.operators.joins import balanced_join
+from ordermart.operators.joins import inner_lookup
 from ordermart.operators.picks import last_per_key
 from ordermart.operators.temporal import asof_join, tolerance_join
 from ordermart.rules import Rules
@@ -33,22 +33,26 @@ def dated_units(sources: Sources, rules: Rules) -> DataFrame:
 def held_units(sources: Sources, rules: Rules) -> DataFrame:
     """Dated units with the ``portfolio_product_id`` they price, once per link row."""
     sources.require(*TABLES)
-    links = sources["price_unit_link"].dropna()
-    return balanced_join(links, dated_units(sources, rules), ["price_unit_id"])
+    links, units = sources["price_unit_link"].dropna(), dated_units(sources, rules)
+    return inner_lookup(links, units, "price_unit_id", "portfolio_product_id", census=links)
 
 
-def unit_candidates(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
-    """Every unit that could be in force for each staged line, in the layout of that stage."""
-    linked = lines.select("order_line_id", "portfolio_product_id", "olp_created_dt").join(
-        sources["price_unit_link"], "portfolio_product_id"
-    )
+def unit_candidates(
+    lines: DataFrame, sources: Sources, rules: Rules, census: DataFrame | None = None
+) -> DataFrame:
+    """Every unit that could be in force for each staged line, in the layout of that stage.
+
+    Units meet their links first, so the lines of a hot holding pass through one salted join. Unless
+    ``lines`` is a stored table, give the raw lines as the ``census`` that finds such holdings.
+    """
     return tolerance_join(
-        linked,
-        dated_units(sources, rules),
-        on="price_unit_id",
+        lines.select("order_line_id", "portfolio_product_id", "olp_created_dt"),
+        held_units(sources, rules),
+        on="portfolio_product_id",
         event_time="olp_created_dt",
         version_time="unit_created",
         grace_seconds=rules.unit_grace_seconds,
+        census=lines if census is None else census,
     ).selectExpr("order_line_id", "price_unit_id AS id", "unit_created AS created", "cat_prod_id")
 
 

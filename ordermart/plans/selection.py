@@ -15,7 +15,7 @@ from ordermart.functions.predicates import (
     is_null_or_not,
     outlived_creation,
 )
-from ordermart.operators.joins import left_lookup
+from ordermart.operators.joins import inner_lookup, left_lookup
 from ordermart.operators.lookups import classify_by_mapping
 from ordermart.operators.running import Ordering, RowNumber
 from ordermart.period import Period
@@ -83,15 +83,21 @@ def live_holdings(sources: Sources) -> DataFrame:
     return sources.live("portfolio_product").drop("logically_deleted")
 
 
+def _with_holding(lines: DataFrame, sources: Sources, census: DataFrame) -> DataFrame:
+    holdings = live_holdings(sources)
+    return inner_lookup(lines, holdings, "portfolio_product_id", "order_line_id", census)
+
+
 def held_lines(sources: Sources) -> DataFrame:
     """Live lines of any date and kind, joined to the live holding that each acts on."""
-    return sources.live("order_line").join(live_holdings(sources), "portfolio_product_id")
+    lines = sources.live("order_line")
+    return _with_holding(lines, sources, census=lines)
 
 
 def with_portfolio(lines: DataFrame, sources: Sources) -> DataFrame:
     """Add the ``portfolio_id`` of each line's live holding, null if it has none."""
     portfolios = live_holdings(sources).select("portfolio_product_id", "portfolio_id")
-    return left_lookup(lines, portfolios, "portfolio_product_id", scatter_by="order_line_id")
+    return left_lookup(lines, portfolios, "portfolio_product_id", "order_line_id", census=lines)
 
 
 def valid_lines(sources: Sources, period: Period, rules: Rules) -> DataFrame:
@@ -102,8 +108,7 @@ def valid_lines(sources: Sources, period: Period, rules: Rules) -> DataFrame:
     sources.require(*TABLES)
     lines = sources.lines_created(period).where(is_stageable(period, rules))
     return (
-        classify(lines, sources, rules)
-        .join(live_holdings(sources), "portfolio_product_id")
+        _with_holding(classify(lines, sources, rules), sources, census=lines)
         .join(saleable_products(sources, rules), "catalogue_id")
         .withColumns({"olp_created_dt": corrected_time(), "systemfix_flag": flag(is_backdated())})
         .withColumnsRenamed(STAGED_NAMES)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import is_live, within_seconds
 from ordermart.functions.times import micros_between
-from ordermart.operators.joins import balanced_join, within_range_of
+from ordermart.operators.joins import balanced_join, inner_lookup, within_range_of
 from ordermart.operators.picks import last_per_key
 from ordermart.plans.enrichment import is_exempt_action, live_subscriptions
 from ordermart.plans.mart import MartPlan
@@ -74,8 +74,8 @@ class SubscriptionMatchStream(StreamJob):
         lines = rows.select("order_line_id", "portfolio_product_id", "line_created").dropna()
         holdings = live_holdings(self.sources_for(lines, "portfolio_product"))
         holdings = holdings.select("portfolio_product_id", "subscription_id").dropna()
-        lines = materialize(balanced_join(lines, holdings, ["portfolio_product_id"]), "lines")
-        lines = self.lines.append_unseen(batch, lines, "order_line_id")
+        held = inner_lookup(lines, holdings, "portfolio_product_id", "order_line_id", census=lines)
+        lines = self.lines.append_unseen(batch, materialize(held, "lines"), "order_line_id")
 
         opened = rows.where(F.col("subscription_created").isNotNull())
         opened = opened.select("subscription_id", "technology_code", "subscription_created")
@@ -92,7 +92,7 @@ class SubscriptionMatchStream(StreamJob):
     def _match(self, lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
         tolerance = self.plan.rules.subscription_tolerance_seconds
         return (
-            balanced_join(lines, subscriptions, ["subscription_id"])
+            inner_lookup(lines, subscriptions, "subscription_id", "order_line_id", census=lines)
             .where(within_seconds("subscription_created", "line_created", tolerance))
             .select(
                 "order_line_id",

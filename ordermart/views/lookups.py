@@ -59,6 +59,7 @@ def units_known_at_entry(spark: SparkSession, location: str) -> DataFrame:
         event_time="created",
         version_time="unit_created",
         grace_seconds=RULES.unit_grace_seconds,
+        census=sources["order_line"],
     ).select("order_line_id", "price_unit_id", "unit_created")
 
 
@@ -86,7 +87,7 @@ def lines_with_any_holding(spark: SparkSession, location: str) -> DataFrame:
     holdings = sources["portfolio_product"].selectExpr(
         "portfolio_product_id", "portfolio_id", "logically_deleted AS holding_deleted"
     )
-    return left_lookup(lines, holdings, "portfolio_product_id", scatter_by="order_line_id")
+    return left_lookup(lines, holdings, "portfolio_product_id", "order_line_id", census=lines)
 
 
 def holdings_with_technology(spark: SparkSession, location: str) -> DataFrame:

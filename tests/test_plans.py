@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from statistics import mode
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +12,9 @@ from ordermart.operators.skew import HOT_GROUP_SETTING
 from ordermart.reports.sales import sales_rollup
 from ordermart.sources.extracts import load_extracts
 from ordermart.sources.schemas import COLUMNS
+from ordermart.views import lookups
 from ordermart.views.selections import period_lines
+from tests.tables import bag, read_rows, write_sources
 
 
 def physical_plan(rows):
@@ -24,12 +27,27 @@ def scans_of(table, rows):
     return scans
 
 
+def unit_candidates(spark, location):
+    return MartPlan.over(spark, location).unit_candidates()
+
+
 @pytest.fixture
 def plan(spark, configure, rough):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     return MartPlan.over(spark, rough)
 
 
+@pytest.fixture(scope="module")
+def lopsided(rough, tmp_path_factory):
+    """Sources in which a third of the lines share a holding, and of the services a parent."""
+    tables = {name: read_rows(rough, name) for name in COLUMNS}
+    for table, column in ("order_line", "portfolio_product_id"), ("service_instance", "parent_id"):
+        commonest = mode(row[column] for row in tables[table] if row[column] is not None)
+        for row in tables[table][::3]:
+            row[column] = commonest
+    return write_sources(tmp_path_factory.mktemp("lopsided"), **tables)
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     """The physical plans of the tables that are written during a test."""
@@ -80,6 +98,24 @@ def test_lines_meet_their_holdings_once_per_stage(plan, configure, written_plans
     assert ("_hot_slice" in work) == (hot_group_rows == "3")
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        unit_candidates,
+        lookups.lines_with_live_holding,
+        lookups.lines_with_any_holding,
+        lookups.units_known_at_entry,
+        lookups.line_billing_services,
+    ],
+)
+def test_hot_holdings_and_hubs_are_salted_without_changing_a_row(spark, configure, lopsided, query):
+    expected = bag(query(spark, lopsided))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_GROUP_SETTING: "50"})
+    salted = query(spark, lopsided)
+    assert "_hot_slice" in physical_plan(salted)
+    assert expected and bag(salted) == expected
+
+
 def test_the_rollup_expands_no_row_twice(spark, plan):
     steps = physical_plan(sales_rollup(spark, plan.sources.location))
     assert re.findall(r"- (Expand|FileScan)", steps) == ["Expand", "FileScan"] * 3

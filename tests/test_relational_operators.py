@@ -27,6 +27,38 @@ def test_balanced_join_returns_the_rows_of_a_plain_join(sides, how):
     assert bag(joins.balanced_join(left, right, ["k"], how, "l")) == bag(left.join(right, "k", how))
 
 
+def test_keys_of_different_widths_still_match(sides):
+    left, right = sides
+    right = right.withColumn("k", F.col("k").cast("bigint"))
+    assert bag(joins.balanced_join(left, right, ["k"])) == bag(left.join(right, "k"))
+
+
+@pytest.mark.parametrize(
+    "how, look_up", [("inner", joins.inner_lookup), ("left", joins.left_lookup)]
+)
+def test_a_salted_lookup_returns_the_rows_of_a_plain_join(sides, configure, how, look_up):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_GROUP_SETTING: "1"})
+    left, right = sides
+    right = right.withColumn("k", F.col("k").cast("bigint"))
+    assert bag(look_up(left, right, "k", "l", census=left)) == bag(left.join(right, "k", how))
+
+
+@pytest.mark.parametrize("look_up", [joins.inner_lookup, joins.left_lookup])
+def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark, configure, look_up):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "32", HOT_GROUP_SETTING: "1000"})
+    rows = spark.range(0, 30_000, 1, 4).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
+    joined = look_up(rows, spark.range(0, 30_000, 1, 4).toDF("k"), "k", "id", census=rows)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 3_000
+
+
+def test_no_sample_is_taken_for_a_lookup_that_is_broadcast(spark):
+    rows = spark.range(3).selectExpr("id AS k", "id")
+    unreadable = rows.where(F.raise_error("sampled").isNull())
+    assert joins.inner_lookup(rows, spark.range(2).toDF("k"), "k", "id", unreadable).count() == 2
+
+
 def test_a_mapping_drops_rows_without_an_entry_that_counts(sides):
     classified = lookups.classify_by_mapping(*sides, ["k"], counts=~F.col("r").eqNullSafe("x"))
     assert bag(classified) == bag([(1, "a", "y"), (1, "a", "y"), (4, "d", None)])
