@@ -11,6 +11,8 @@ from ordermart.llm.cluster import map_batches
 from ordermart.llm.texts import scramble, small_batches
 
 _SEGMENT_CELLS = 1 << 14
+_PLACE = np.dtype("<u2")
+_SPARSE_SHARE = 0.25
 
 
 class Sketch(Protocol):
@@ -86,40 +88,53 @@ def cell_of(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (len(cells) - 1)
 
 
+def _packed(start: int, segment: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for a segment that is not empty. A sparse one has only its filled cells and places."""
+    filled = np.flatnonzero(segment.view(f"u{segment.itemsize}")).astype(_PLACE)
+    if len(filled):
+        is_sparse = len(filled) < _SPARSE_SHARE * len(segment)
+        places = pa.array([filled.tobytes() if is_sparse else None], pa.binary())
+        cells = (segment[filled] if is_sparse else segment).tobytes()
+        yield pa.record_batch({"start": [start], "places": places, "cells": [cells]})
+
+
+def _unpacked(places: bytes | None) -> np.ndarray | slice:
+    return slice(None) if places is None else np.frombuffer(places, _PLACE)
+
+
 def sketch_corpus(
     docs: DataFrame, empty: Callable[[], Sketch], hashes_of: Callable[[pa.Array], np.ndarray]
 ) -> Sketch:
     """One sketch of the hashes of every ``text``.
 
     The tasks' sketches are cut into segments and merged side by side, so only one sketch's worth of
-    bytes is ever fetched.
+    bytes is ever fetched. A task sends only the filled cells of a mostly empty segment, so what it
+    shuffles follows its own input even when the sketch is sized for the whole corpus.
     """
     result = empty()
-    dtype, merge = result.cells.dtype, result.merge
-
-    def as_batch(segments: dict[int, np.ndarray]) -> pa.RecordBatch:
-        cells = pa.array([segment.tobytes() for segment in segments.values()], pa.binary())
-        return pa.record_batch({"start": pa.array(list(segments), pa.int64()), "cells": cells})
+    dtype, size, merge = result.cells.dtype, len(result.cells), result.merge
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = empty()
         for batch in small_batches(batches):
             sketch.add(hashes_of(batch["text"]))
-        for start in range(0, len(sketch.cells), _SEGMENT_CELLS):
-            segment = sketch.cells[start : start + _SEGMENT_CELLS]
-            if segment.view(np.uint8).any():
-                yield as_batch({start: segment})
+        for start in range(0, size, _SEGMENT_CELLS):
+            yield from _packed(start, sketch.cells[start : start + _SEGMENT_CELLS])
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, np.ndarray] = {}
         for batch in batches:
-            for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
-                segment = np.frombuffer(cells.as_py(), dtype)
-                merged[start] = merge(merged[start], segment) if start in merged else segment
-        yield as_batch(merged)
-
-    schema = "start bigint, cells binary"
-    partial = map_batches(docs.select("text"), build, schema)
-    for start, cells in map_batches(partial.repartition("start"), combine, schema).collect():
-        result.cells[start : start + _SEGMENT_CELLS] = np.frombuffer(cells, dtype)
+            for start, places, cells in zip(*batch.to_pydict().values()):
+                if start not in merged:
+                    merged[start] = np.zeros(min(_SEGMENT_CELLS, size - start), dtype)
+                segment, at = merged[start], _unpacked(places)
+                segment[at] = merge(segment[at], np.frombuffer(cells, dtype))
+        for start, segment in merged.items():
+            yield from _packed(start, segment)
+
+    schema = "start bigint, places binary, cells binary"
+    partial = map_batches(docs.select("text"), build, schema).repartition("start")
+    for start, places, cells in map_batches(partial, combine, schema).collect():
+        segment = result.cells[start : start + _SEGMENT_CELLS]
+        segment[_unpacked(places)] = np.frombuffer(cells, dtype)
     return result

@@ -55,12 +55,16 @@ def test_hash_counts_stop_at_their_maximum():
     assert HashCounts.merge(counts, counts).tolist() == [2**32 - 1, 6]
 
 
-def test_a_sketch_merged_by_spark_equals_one_built_in_one_go(spark):
+@pytest.mark.parametrize(
+    "kind, size",
+    [(HashCounts, 10), (HashCounts, 16), (RepeatFilter, 20_001), (RepeatFilter, 1_000_003)],
+)
+def test_a_sketch_merged_by_spark_equals_one_built_in_one_go(spark, kind, size):
     texts = [prose(n, 200) for n in range(20)]
-    expected = HashCounts(16)
+    expected = kind(size)
     expected.add(Words(pa.array(texts)).hashes())
     docs = documents(spark, enumerate(texts))
-    merged = sketch_corpus(docs, lambda: HashCounts(16), lambda batch: Words(batch).hashes())
+    merged = sketch_corpus(docs, lambda: kind(size), lambda batch: Words(batch).hashes())
     assert np.array_equal(merged.cells, expected.cells)
 
 
