@@ -129,3 +129,24 @@ def test_unused_columns_are_not_read(plan):
 
 def test_both_ranks_share_one_shuffle(plan):
     assert physical_plan(plan.base_lines()).count("Exchange hashpartitioning") == 1
+
+
+def shuffles_carrying(column, node):
+    """How many shuffles at or below a node of a physical plan move the column."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffles_carrying(column, node.executedPlan())
+    children = node.children()
+    below = sum(shuffles_carrying(column, children.apply(n)) for n in range(children.size()))
+    return below + (node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()))
+
+
+@pytest.mark.parametrize("stage", ["enriched_lines", "billed_lines", "repaired_lines"])
+def test_stored_lines_are_shuffled_once_for_ranks_lookups_and_repair(
+    plan, configure, written_plans, stage
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    small = ("action_map", "product_dim", "code_lookup")
+    hinted = {table: plan.sources[table].hint("broadcast") for table in small}
+    rows = getattr(MartPlan(plan.sources.replacing(**hinted)), stage)()
+    assert shuffles_carrying("agent_id", rows._jdf.queryExecution().executedPlan()) == 1
+    assert sum("agent_id" in written for written in written_plans) == 1
