@@ -18,6 +18,9 @@ from ordermart.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The Parquet codec of scratch and mart tables, which packs ids much tighter than Snappy.
+COMPRESSION = "zstd"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -69,5 +72,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, for a result that several later steps read."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.storage import files
-from ordermart.storage.scratch import scratch_path
+from ordermart.storage.scratch import COMPRESSION, scratch_path
 
 
 def _refuse_own_input(rows: DataFrame, path: str) -> None:
@@ -22,7 +22,7 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     An empty result leaves an empty table that still has its columns.
     """
     _refuse_own_input(rows, path)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,7 +47,7 @@ def replace_days(rows: DataFrame, path: str, day_column: str, days: Sequence[dat
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_column)
-        .parquet(path)
+        .parquet(path, compression=COMPRESSION)
     )
     for name, old_file in old_files.items():
         if old_file and files.exists(spark, old_file):
