@@ -4,6 +4,7 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 
+from ordermart.storage.batches import AppendTable
 from ordermart.storage.scratch import materialize
 from ordermart.storage.tables import replace_days, replace_table
 from tests.shop import T
@@ -19,3 +20,7 @@ def test_replaced_and_scratch_tables(spark, tmp_path):
     assert codecs(materialize(rows, "rows")) == {"ZSTD"}
     assert codecs(replace_table(rows, str(tmp_path / "whole"))) == {"ZSTD"}
     assert codecs(replace_days(rows, str(tmp_path / "days"), "day", [T.date()])) == {"ZSTD"}
+
+
+def test_batches(spark, tmp_path):
+    assert codecs(AppendTable(spark, str(tmp_path)).append(1, spark.range(5))) == {"ZSTD"}
