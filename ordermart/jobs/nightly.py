@@ -14,7 +14,7 @@ from ordermart.period import Period
 from ordermart.plans.mart import MartPlan
 from ordermart.sources.schemas import CREATED_DATE, declared_schema
 from ordermart.storage import files
-from ordermart.storage.scratch import scratch_path, scratch_scope
+from ordermart.storage.scratch import COMPRESSION, scratch_path, scratch_scope
 from ordermart.storage.tables import replace_days
 
 _PROGRESS = "_progress"
@@ -66,8 +66,8 @@ class NightlyHistory:
 
 def land_lines(lines: DataFrame, path: str) -> DataFrame:
     """Add order lines, repeats included, to a table divided by creation date; return the table."""
-    dated = lines.withColumn(CREATED_DATE, date_of("created"))
-    dated.hint("rebalance", CREATED_DATE).write.parquet(path, "append", CREATED_DATE)
+    dated = lines.withColumn(CREATED_DATE, date_of("created")).hint("rebalance", CREATED_DATE)
+    dated.write.parquet(path, "append", CREATED_DATE, COMPRESSION)
     schema = f"{declared_schema('order_line')}, {CREATED_DATE} date"
     return lines.sparkSession.read.schema(schema).parquet(path)
 

@@ -4,6 +4,8 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 
+from ordermart import Sources
+from ordermart.jobs.nightly import land_lines
 from ordermart.storage.batches import AppendTable
 from ordermart.storage.scratch import materialize
 from ordermart.storage.tables import replace_days, replace_table
@@ -24,3 +26,9 @@ def test_replaced_and_scratch_tables(spark, tmp_path):
 
 def test_batches(spark, tmp_path):
     assert codecs(AppendTable(spark, str(tmp_path)).append(1, spark.range(5))) == {"ZSTD"}
+
+
+def test_landed_lines(spark, shop, tmp_path):
+    shop.line(1)
+    lines = Sources(spark, shop.written())["order_line"]
+    assert codecs(land_lines(lines, str(tmp_path / "landed"))) == {"ZSTD"}
