@@ -1,5 +1,6 @@
 """Finding the groups that are too large to leave to a single task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 HOT_GROUP_SETTING = "spark.ordermart.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 250_000
 
+TASK_ROWS_SETTING = "spark.ordermart.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 # Rows expected in the sample from a group just at the limit: its size is then known to about 7%.
 _SAMPLED_AT_LIMIT = 200
 
@@ -45,6 +49,29 @@ def hot_groups(keys: DataFrame) -> Column | None:
     return group.isin(hot) if hot else None
 
 
+def task_count(census: DataFrame, weight: int = 1) -> int:
+    """The tasks it takes to give each ``spark.ordermart.rowsPerTask`` rows, one per core at least.
+
+    Adaptive execution sizes tasks by compressed bytes, which for narrow rows means many millions in
+    one sort or hash table. Each row of ``census`` stands for ``weight`` rows to be processed.
+    """
+    spark = census.sparkSession
+    share = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(census.count() * weight / share))
+
+
+def aggregate_in_shares(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """``rows.groupBy(key).agg(*totals)`` for very many keys, of which a task holds a fixed share.
+
+    Only hot keys are reduced before the shuffle. ``rows`` must be cheap to read.
+    """
+    tasks, is_hot = task_count(rows), hot_groups(rows.select(key))
+    if is_hot is None:
+        return rows.repartition(tasks, key).groupBy(key).agg(*totals)
+    ordinary = rows.where(~is_hot).repartition(tasks, key).groupBy(key).agg(*totals)
+    return ordinary.union(rows.where(is_hot).groupBy(key).agg(*totals))
+
+
 def gather_unless_hot(rows: DataFrame, census: DataFrame) -> DataFrame:
     """Shuffle once on the columns of ``census``, ahead of several aggregates within those groups.
 

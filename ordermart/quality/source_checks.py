@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import holds
 from ordermart.functions.predicates import is_live, names_service
+from ordermart.operators.skew import aggregate_in_shares
 from ordermart.sources.catalog import Sources
 
 # Columns that staging joins on as if they were unique, and the rows to which that applies.
@@ -70,15 +71,19 @@ def _broken_values(sources: Sources, reference_name: str, key_name: str) -> Data
     values = (
         sources[table]
         .where(names_service(column) if to_service else F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("value"))
-        .agg(F.count("*").alias("row_count"))
+        .select(F.col(column).alias("value"))
     )
     target = sources[target_table]
     live = holds(is_live()) if "logically_deleted" in target.columns else F.lit(True)
-    targets = target.groupBy(F.col(key).alias("value")).agg(F.bool_or(live).alias("live"))
+    targets = target.select(F.col(key).alias("value"), live.alias("live"))
     return (
-        values.join(targets, "value", "left")
-        .where("live IS NOT TRUE")
+        aggregate_in_shares(
+            values.unionByName(targets, allowMissingColumns=True),
+            "value",
+            F.count_if(F.col("live").isNull()).alias("row_count"),
+            F.bool_or("live").alias("live"),
+        )
+        .where("row_count > 0 AND live IS NOT TRUE")
         .select(
             F.lit(reference_name).alias("reference_name"),
             F.col("value").cast("string").alias("key_value"),
