@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.columns import holds
 from ordermart.operators.joins import balanced_join, left_lookup
 from ordermart.storage.scratch import materialize
 
@@ -79,7 +80,13 @@ def climb_to_top(nodes: DataFrame, label: Column | None = None) -> DataFrame:
         label=onward.label,
         done=onward.done | looped,
     )
+    walked = _walk(nodes, first_stretch, both_stretches)
+    return walked.select("node", "own.top", "own.hops", "own.label")
 
+
+def _walk(nodes: DataFrame, first_stretch: Column, both_stretches: Column) -> DataFrame:
+    """Extend each node's ``own`` stretch by the ``onward`` one of its ``top`` until ``done``."""
+    own, onward = F.col("own"), F.col("onward")
     walkers = targets = materialize(nodes.select("node", first_stretch.alias("own")), "climb")
     finished = [walkers.where(own.done)]
     while not (under_way := walkers.where(~own.done)).isEmpty():
@@ -93,28 +100,31 @@ def climb_to_top(nodes: DataFrame, label: Column | None = None) -> DataFrame:
         # Of the nodes that finished earlier, only those just landed on can be landed on again.
         landings = walkers.where(onward.done).selectExpr("via AS node", "onward AS own").distinct()
         targets = walkers.select("node", own).unionByName(landings)
-    return _union(finished).select("node", "own.top", "own.hops", "own.label")
+    return _union(finished)
 
 
 def ancestor_closure(nodes: DataFrame) -> DataFrame:
-    """Every ``node`` with each ``ancestor``, itself included, and the fewest ``hops`` to it."""
-    selves = nodes.selectExpr("node", "node AS ancestor", "0L AS hops")
-    found = nodes.where("parent != node").selectExpr("node", "parent AS ancestor", "1L AS hops")
-    parts: list[DataFrame] = []
-    stride = 1
-    while True:
-        parts.append(materialize(found, "closure"))
-        known = _union([selves, *parts])
-        frontier = parts[-1].where(F.col("hops") == stride).selectExpr("node", "ancestor AS via")
-        if frontier.isEmpty():
-            return known
-
-        # A node with an ancestor exactly one stride up inherits that ancestor's own ancestors.
-        beyond = _union(parts).selectExpr("node AS via", "ancestor", f"hops + {stride} AS hops")
-        inherited = balanced_join(frontier, beyond, ["via"]).drop("via")
-        seen = balanced_join(known, frontier, ["node"], "left_semi")
-        found = balanced_join(inherited, seen, ["node", "ancestor"], "left_anti")
-        stride *= 2
+    """Every ``node`` with each ``ancestor``, itself included, and the fewest ``hops`` to it.
+
+    A walker carries its path as one row, and pairs are formed only after the last shuffle. A path
+    that meets one of its own nodes again has been around its whole cycle.
+    """
+    climbs = holds(F.col("parent") != F.col("node"))
+    first_stretch = _stretch(
+        top=F.col("parent"),
+        path=F.when(climbs, F.array("parent")).otherwise(F.array()),
+        done=~climbs,
+    )
+    own, onward = F.col("own"), F.col("onward")
+    walked = F.concat(own.path, onward.path)
+    path = F.array_except(walked, F.array("node"))
+    looped = F.size(path) < F.size(walked)
+    both_stretches = _stretch(top=onward.top, path=path, done=onward.done | looped)
+    return (
+        _walk(nodes, first_stretch, both_stretches)
+        .select("node", F.posexplode(F.concat(F.array("node"), own.path)))
+        .selectExpr("node", "col AS ancestor", "CAST(pos AS bigint) AS hops")
+    )
 
 
 def _hand_totals_up(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ordermart import MartPlan, Period
+from ordermart.operators.hierarchy import ancestor_closure
 from ordermart.operators.skew import HOT_GROUP_SETTING
 from ordermart.reports.sales import sales_rollup
 from ordermart.sources.extracts import load_extracts
@@ -150,3 +151,11 @@ def test_stored_lines_are_shuffled_once_for_ranks_lookups_and_repair(
     rows = getattr(MartPlan(plan.sources.replacing(**hinted)), stage)()
     assert shuffles_carrying("agent_id", rows._jdf.queryExecution().executedPlan()) == 1
     assert sum("agent_id" in written for written in written_plans) == 1
+
+
+def test_a_pass_of_the_closure_is_one_join(spark, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chain = spark.range(12).selectExpr("id AS node", "nullif(id - 1, -1) AS parent")
+    expected = [(node, above, node - above) for node in range(12) for above in range(node + 1)]
+    assert bag(ancestor_closure(chain)) == bag(expected)
+    assert max(written.count("Join ") for written in written_plans) == 1
