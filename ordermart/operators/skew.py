@@ -72,13 +72,15 @@ def aggregate_in_shares(rows: DataFrame, key: str, *totals: Column) -> DataFrame
     return ordinary.union(rows.where(is_hot).groupBy(key).agg(*totals))
 
 
-def gather_unless_hot(rows: DataFrame, census: DataFrame) -> DataFrame:
+def gather_unless_hot(rows: DataFrame, census: DataFrame, tasks: int | None = None) -> DataFrame:
     """Shuffle once on the columns of ``census``, ahead of several aggregates within those groups.
 
     If a group is hot the rows stay as they are, and each aggregate reduces them before a shuffle
-    of its own.
+    of its own. ``tasks`` fixes the number of partitions, which is otherwise left to Spark.
     """
-    return rows.repartition(*census.columns) if hot_groups(census) is None else rows
+    if hot_groups(census) is not None:
+        return rows
+    return rows.repartition(tasks, *census.columns) if tasks else rows.repartition(*census.columns)
 
 
 def salt_hot_keys(

@@ -38,12 +38,14 @@ def asof_join(
     grace_seconds: int = 0,
     count_as: str | None = None,
     census: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to each event the latest version of its key stamped up to ``grace_seconds`` after it.
 
     The latest wins, not the nearest, and the highest ``tie_break`` among equals. Events without
     a version stay, with nulls; null keys and null times never match. ``count_as`` names an
-    optional column that counts the eligible versions. ``census`` is as in ``with_running``.
+    optional column that counts the eligible versions. ``census`` and ``tasks`` are as in
+    ``with_running``.
 
     No pairs are formed. Both sides are sorted into one timeline per key, along which the last
     version is carried forward, so the work is linear even where a key has many of both.
@@ -67,6 +69,7 @@ def asof_join(
         event_rows.unionByName(version_rows, allowMissingColumns=True),
         Ordering([on], ["_at", "_is_event", "_tie"], columns),
         census=census,
+        tasks=tasks,
     )
     return (
         timeline.where("_is_event")

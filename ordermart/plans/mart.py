@@ -85,9 +85,9 @@ class MartPlan:
         """The raw order lines created in the period, valid or not."""
         return self.sources.lines_created(self.period)
 
-    def valid_lines(self) -> DataFrame:
+    def valid_lines(self, census: DataFrame | None = None) -> DataFrame:
         """The base lines without their ranks, which saves a shuffle where they aren't needed."""
-        lines = selection.valid_lines(self.sources, self.period, self.rules)
+        lines = selection.valid_lines(self.sources, self.period, self.rules, census)
         return lines.select(*self.run_keys, *VALID_LINE)
 
     def valid_lines_by_order(self) -> DataFrame:

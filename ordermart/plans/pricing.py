@@ -7,6 +7,7 @@ from ordermart.functions.columns import ColumnOrName
 from ordermart.functions.corrections import prefix_code
 from ordermart.operators.joins import inner_lookup
 from ordermart.operators.picks import last_per_key
+from ordermart.operators.skew import gather_unless_hot, task_count
 from ordermart.operators.temporal import asof_join, tolerance_join
 from ordermart.rules import Rules
 from ordermart.sources.catalog import Sources
@@ -34,7 +35,8 @@ def held_units(sources: Sources, rules: Rules) -> DataFrame:
     """Dated units with the ``portfolio_product_id`` they price, once per link row."""
     sources.require(*TABLES)
     links, units = sources["price_unit_link"].dropna(), dated_units(sources, rules)
-    return inner_lookup(links, units, "price_unit_id", "portfolio_product_id", census=links)
+    shares = gather_unless_hot(links, links.select("price_unit_id"), task_count(links))
+    return inner_lookup(shares, units, "price_unit_id", "portfolio_product_id", census=links)
 
 
 def unit_candidates(
@@ -68,14 +70,17 @@ def with_unit_in_force(
     rules: Rules,
     count_as: str | None = None,
     count_repeats: bool = True,
+    rows_per_line: int = 1,
 ) -> DataFrame:
     """Add the columns of the dated unit in force at ``time``, without listing the candidates.
 
     ``count_as`` names an optional column for the number of candidates, in which a unit linked
-    several times counts as often unless ``count_repeats`` is false.
+    several times counts as often unless ``count_repeats`` is false. ``rows_per_line`` says how
+    many rows ``lines`` may have for each source line, so that no task has to sort too many.
     """
     units = held_units(sources, rules)
     key = "portfolio_product_id"
+    census = sources["order_line"].select(key).union(sources["price_unit_link"].select(key))
     return asof_join(
         lines,
         units if count_repeats else units.distinct(),
@@ -85,5 +90,6 @@ def with_unit_in_force(
         tie_break="price_unit_id",
         grace_seconds=rules.unit_grace_seconds,
         count_as=count_as,
-        census=sources["order_line"].select(key).union(sources["price_unit_link"].select(key)),
+        census=census,
+        tasks=task_count(census, rows_per_line),
     )

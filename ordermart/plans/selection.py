@@ -111,14 +111,18 @@ def _with_product(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame
     return lines.join(products, "catalogue_id").withColumnsRenamed(STAGED_NAMES)
 
 
-def valid_lines(sources: Sources, period: Period, rules: Rules) -> DataFrame:
+def valid_lines(
+    sources: Sources, period: Period, rules: Rules, census: DataFrame | None = None
+) -> DataFrame:
     """The period's sales lines, classified and re-dated but not yet ranked.
 
-    A line appears once per copy in the source and once per product with its catalogue id.
+    A line appears once per copy in the source and once per product with its catalogue id. If the
+    order lines are costly to compute, give a cheaper ``census`` in which to look for hot holdings.
     """
     sources.require(*TABLES)
     lines = sources.lines_created(period).where(is_stageable(period, rules))
-    held = _with_holding(classify(lines, sources, rules), sources, census=lines)
+    census = lines if census is None else census
+    held = _with_holding(classify(lines, sources, rules), sources, census)
     return _with_product(_redated(held), sources, rules)
 
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators.skew import gather_unless_hot, task_count
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.enrichment import with_priced_product
 from ordermart.plans.mart import MartPlan
@@ -55,15 +56,20 @@ def unit_tolerance_sweep(
 
     # Lines of one holding at one time always get the same unit, so they are matched together.
     occasion = ["portfolio_product_id", "olp_created_dt"]
+    tried = sorted({*tolerances, in_use})
+    lines = plan.source_lines().where(F.col("portfolio_product_id").isNotNull())
+    shares = gather_unless_hot(lines, lines.select("portfolio_product_id"), task_count(lines))
     trials = (
-        plan.valid_lines()
+        plan.for_lines(shares)
+        .valid_lines(census=lines)
         .groupBy(occasion)
         .agg(F.count_distinct("order_line_id").alias("lines"))
-        .withColumn("tolerance_seconds", F.explode(F.lit(sorted({*tolerances, in_use}))))
+        .withColumn("tolerance_seconds", F.explode(F.lit(tried)))
     )
     deadline = F.col("olp_created_dt") + F.make_dt_interval(secs=tolerance)
+    no_grace = replace(plan.rules, unit_grace_seconds=0)
     picks = with_unit_in_force(
-        trials, deadline, plan.sources, replace(plan.rules, unit_grace_seconds=0)
+        trials, deadline, plan.sources, no_grace, rows_per_line=len(tried)
     ).withColumns(
         {
             f"usual_{name}": F.max(F.when(tolerance == in_use, F.col(name))).over(

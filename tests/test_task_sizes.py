@@ -18,6 +18,7 @@ def most_tasks(rows):
     "name",
     [
         "source_orphan_check",
+        "unit_tolerance_sweep",
     ],
 )
 def test_tasks_follow_the_number_of_rows(spark, configure, rough, name):
