@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between
 from ordermart.operators.picks import last_per_key
 from ordermart.operators.running import LastSeen, Next, Ordering, Previous, RowNumber, with_running
+from ordermart.operators.skew import gather_unless_hot, task_count
 from ordermart.plans import pricing
 from ordermart.plans.selection import each_line_once
 from ordermart.rules import DEFAULT_RULES, Rules
@@ -19,7 +20,9 @@ def line_unit_asof(
 ) -> DataFrame:
     """Every raw line, staged or not, with the unit in force when it was entered, if any."""
     sources = Sources(spark, location).require("order_line", *pricing.TABLES)
-    lines = each_line_once(sources["order_line"], *_HOLDING, "created")
+    raw = sources["order_line"]
+    shares = gather_unless_hot(raw, raw.select("order_line_id"), task_count(raw))
+    lines = each_line_once(shares, *_HOLDING, "created")
     rules = Rules(unit_grace_seconds=grace_seconds)
     return pricing.with_unit_in_force(
         lines, "created", sources, rules, count_as="candidate_count", count_repeats=False

@@ -19,6 +19,7 @@ def most_tasks(rows):
     [
         "source_orphan_check",
         "unit_tolerance_sweep",
+        "line_unit_asof",
     ],
 )
 def test_tasks_follow_the_number_of_rows(spark, configure, rough, name):
