@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators.joins import null_safe_join
+from ordermart.operators.skew import gather_unless_hot
 from ordermart.storage import files
 from ordermart.storage.scratch import COMPRESSION
 
@@ -174,7 +175,8 @@ class AppendTable(_BatchFolders):
         earlier = self.read_before(batch, near=rows)
         if earlier is None:
             return rows.distinct()
-        return rows.distinct().join(earlier, key, "left_anti").select(rows.columns)
+        by_key = gather_unless_hot(rows, rows.select(key))
+        return by_key.distinct().join(earlier, key, "left_anti").select(rows.columns)
 
     def _current_rows(self, schema: StructType, folders: Folders) -> DataFrame:
         return self._scan(schema, [name for names in folders.values() for name in names])

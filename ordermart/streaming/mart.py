@@ -25,7 +25,7 @@ class ValidLineStream(StreamJob):
     def merge(self, rows: DataFrame, batch: int) -> None:
         first_arrivals = self.lines.unseen(batch, rows, "order_line_id")
         plan = replace(self.plan, sources=self.sources_for(rows, "portfolio_product"))
-        self.lines.append(batch, plan.for_lines(first_arrivals).valid_lines())
+        self.lines.append(batch, plan.for_lines(first_arrivals).valid_lines(census=rows))
 
     def read(self) -> DataFrame:
         return self.lines.read().select(*VALID_LINE)

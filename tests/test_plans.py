@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ordermart import MartPlan, Period
+from ordermart.operators import skew
 from ordermart.operators.hierarchy import ancestor_closure
 from ordermart.operators.skew import HOT_GROUP_SETTING
 from ordermart.reports.sales import sales_rollup
 from ordermart.sources.extracts import load_extracts
 from ordermart.sources.schemas import COLUMNS
+from ordermart.streaming.mart import ValidLineStream
 from ordermart.views import lookups
 from ordermart.views.selections import period_lines
 from tests.tables import bag, read_rows, write_sources
@@ -159,3 +161,14 @@ def test_a_pass_of_the_closure_is_one_join(spark, configure, written_plans):
     expected = [(node, above, node - above) for node in range(12) for above in range(node + 1)]
     assert bag(ancestor_closure(chain)) == bag(expected)
     assert max(written.count("Join ") for written in written_plans) == 1
+
+
+def test_a_batch_is_not_shuffled_just_to_be_sampled(plan, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sampled = []
+    monkeypatch.setattr(skew, "hot_groups", lambda keys: sampled.append(physical_plan(keys)))
+    job, lines = ValidLineStream(plan, str(tmp_path)), plan.source_lines()
+    job.merge(lines.where("order_line_id % 2 = 0"), 0)
+    job.merge(lines, 1)
+    assert sampled and "Exchange" not in "".join(sampled)
+    assert bag(job.read()) == bag(plan.valid_lines().distinct())
