@@ -14,7 +14,7 @@ from ordermart.functions.times import TEXT_TIME_PATTERN, date_of
 from ordermart.operators.joins import within_range_of
 from ordermart.sources.schemas import COLUMNS, declared_schema
 from ordermart.storage import files
-from ordermart.storage.scratch import materialize, scratch_scope
+from ordermart.storage.scratch import COMPRESSION, materialize, scratch_scope
 
 EXTRACT_DIALECT = {
     "header": "true",
@@ -61,15 +61,29 @@ def _stored_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _once_by_date(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each line once, arranged for writing by date. ``stored`` is a table with all of ``lines``.
+
+    One shuffle does both, unless some line has come with several dates.
+    """
+    differs = F.min("created_date") != F.max("created_date")
+    partly_dated = F.count("created_date").between(1, F.count("*") - 1)
+    ids = stored.groupBy("order_line_id").agg((differs | partly_dated).alias("moved"))
+    if not ids.where("moved").isEmpty():
+        return lines.dropDuplicates(["order_line_id"]).hint("rebalance", "created_date")
+    place = ["created_date", "order_line_id"]
+    return lines.repartitionByRange(*place).dropDuplicates(place)
+
+
 def _add_lines(records: DataFrame, path: str) -> DataFrame:
     accepted = records.where(F.col("reason").isNull()).select(
         *COLUMNS["order_line"], date_of("created").alias("created_date")
     )
-    lines = accepted.dropDuplicates(["order_line_id"])
+    lines = accepted
     if files.exists(records.sparkSession, path):
         stored = within_range_of(_stored_like(lines, path), accepted, "order_line_id")
         lines = lines.join(stored, "order_line_id", "left_anti")
-    lines.hint("rebalance", "created_date").write.parquet(path, "append", "created_date")
+    _once_by_date(lines, accepted).write.parquet(path, "append", "created_date", COMPRESSION)
     return _stored_like(lines, path).drop("created_date")
 
 

@@ -172,3 +172,17 @@ def test_a_batch_is_not_shuffled_just_to_be_sampled(plan, configure, monkeypatch
     job.merge(lines, 1)
     assert sampled and "Exchange" not in "".join(sampled)
     assert bag(job.read()) == bag(plan.valid_lines().distinct())
+
+
+@pytest.mark.parametrize("days, shuffles", [((1, 1, 2), 1), ((1, 3, 2), 2)])
+def test_extracts_take_one_shuffle_unless_a_line_has_two_dates(
+    spark, tmp_path, written_plans, days, shuffles
+):
+    names = list(COLUMNS["order_line"])
+    rest = "," * (len(names) - 5)
+    records = (f"{n},1,,,0{day}-Mar-2024 10:00:00{rest}" for n, day in zip((7, 7, 8), days))
+    (tmp_path / "extract.csv").write_text("\n".join([",".join(names), *records, ""]))
+    landing = load_extracts(spark, str(tmp_path / "extract.csv"), str(tmp_path))
+    assert bag(landing.lines.select("order_line_id")) == bag([(7,), (8,)])
+    [landed] = [written for written in written_plans if "created_date" in written]
+    assert landed.count("Exchange") == shuffles
