@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import is_live
 from ordermart.operators.joins import semi_join
-from ordermart.plans.billing import with_account_number
+from ordermart.plans.billing import ROUTE, with_account_number
 from ordermart.plans.mart import MartPlan
 from ordermart.plans.selection import with_portfolio
 from ordermart.streaming.job import StreamJob
@@ -30,11 +30,8 @@ class AccountConflictStream(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         sources = self.sources_for(rows, "portfolio_product", "service_instance", "billing_account")
-        # Lines of one order on one holding and service reach the same accounts; one stands for all.
-        lines = rows.groupBy("order_id", "portfolio_product_id", "service_instance_id").agg(
-            F.min("order_line_id").alias("order_line_id"), F.min("loaded_at").alias("loaded_at")
-        )
-        billed = with_account_number(with_portfolio(lines, sources), sources, self.plan.rules)
+        routes = _order_routes(with_portfolio(rows, sources))
+        billed = with_account_number(routes, sources, self.plan.rules)
         sightings = self.sightings.append(batch, _first_sightings(billed))
         if (earlier := self.sightings.read_before(batch, near=sightings)) is not None:
             earlier = semi_join(earlier, sightings, ["order_id"])
@@ -51,6 +48,13 @@ class AccountConflictStream(StreamJob):
         return self.alerts.read()
 
 
+def _order_routes(lines: DataFrame) -> DataFrame:
+    """Lines of an order on one portfolio and service share their accounts; one stands for all."""
+    return lines.groupBy("order_id", *ROUTE).agg(
+        F.min("order_line_id").alias("order_line_id"), F.min("loaded_at").alias("loaded_at")
+    )
+
+
 def _first_sightings(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("account_number").isNotNull())

@@ -14,6 +14,7 @@ from ordermart.operators.skew import HOT_GROUP_SETTING
 from ordermart.reports.sales import sales_rollup
 from ordermart.sources.extracts import load_extracts
 from ordermart.sources.schemas import COLUMNS
+from ordermart.streaming import alerts
 from ordermart.streaming.mart import ValidLineStream
 from ordermart.views import lookups
 from ordermart.views.selections import period_lines
@@ -186,3 +187,18 @@ def test_extracts_take_one_shuffle_unless_a_line_has_two_dates(
     assert bag(landing.lines.select("order_line_id")) == bag([(7,), (8,)])
     [landed] = [written for written in written_plans if "created_date" in written]
     assert landed.count("Exchange") == shuffles
+
+
+def test_alerts_look_up_accounts_once_per_route_of_an_order(spark, shop, monkeypatch, tmp_path):
+    for n in range(4):
+        shop.line(n, order=1, portfolio=1, service_instance_id="s")
+    looked_up, look_up = [], alerts.with_account_number
+
+    def counting(lines, *args, **kwargs):
+        looked_up.append(lines.count())
+        return look_up(lines, *args, **kwargs)
+
+    monkeypatch.setattr(alerts, "with_account_number", counting)
+    job = alerts.AccountConflictStream(MartPlan.over(spark, shop.written()), str(tmp_path / "job"))
+    job.merge(job.prepare(job.plan.source_lines()), 0)
+    assert looked_up == [1]
