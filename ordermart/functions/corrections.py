@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermart.functions.columns import flag, holds, or_unknown
+from ordermart.functions.columns import ColumnOrName, flag, holds, or_unknown
 from ordermart.functions.predicates import is_backdated, within_seconds
 
 
@@ -22,6 +22,6 @@ def override_key(key: str, replacement: str, condition: Column) -> Column:
     return F.coalesce(F.when(condition, F.col(replacement)), key)
 
 
-def flag_coincident(time: str, anchor: str, tolerance: int, exempt: Column) -> Column:
+def flag_coincident(time: ColumnOrName, anchor: str, tolerance: int, exempt: Column) -> Column:
     """1 where two times are within ``tolerance`` seconds; 0 if exempt or either is missing."""
     return flag(~holds(exempt) & within_seconds(time, anchor, tolerance))

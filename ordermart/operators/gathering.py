@@ -30,11 +30,13 @@ def _packed(lookup: Lookup, group: Sequence[str], name: str) -> DataFrame:
     return lookup.table.select(*keys, F.struct(*values).alias(name))
 
 
-def with_matches(rows: DataFrame, group: Sequence[str], lookups: Mapping[str, Lookup]) -> DataFrame:
+def with_matches(
+    rows: DataFrame, group: Sequence[str], lookups: Mapping[str, Lookup], tasks: int | None = None
+) -> DataFrame:
     """Add under each lookup's name an array of its matches, with null a key like any other.
 
     ``rows`` is sampled, so pass a stored table. If a group is too large for one task, the same
-    matches are found by salted joins.
+    matches are found by salted joins. ``tasks`` fixes the number of partitions for the groups.
     """
     if hot_groups(rows.select(*group)) is not None:
         return _joined(rows, group, lookups)
@@ -42,7 +44,8 @@ def with_matches(rows: DataFrame, group: Sequence[str], lookups: Mapping[str, Lo
     for name, lookup in lookups.items():
         everything = everything.unionByName(_packed(lookup, group, name), allowMissingColumns=True)
         matches[name] = F.collect_list(name).over(Window.partitionBy(*group, *lookup.keys))
-    return everything.repartition(*group).withColumns(matches).where(_IS_ROW).drop(_IS_ROW)
+    gathered = everything.repartition(tasks, *group) if tasks else everything.repartition(*group)
+    return gathered.withColumns(matches).where(_IS_ROW).drop(_IS_ROW)
 
 
 def _joined(stored: DataFrame, group: Sequence[str], lookups: Mapping[str, Lookup]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.columns import ColumnOrName, flag
 from ordermart.functions.corrections import flag_coincident, override_key
 from ordermart.operators.gathering import Lookup, once_per_match
 from ordermart.operators.joins import inner_lookup, left_lookup
@@ -44,13 +45,9 @@ def is_exempt_action(column: str, rules: Rules) -> Column:
     return F.col(column).isin(*rules.exempt_actions)
 
 
-def _opened_subscription(rules: Rules) -> Column:
-    return flag_coincident(
-        "subscription_created",
-        "ol_created",
-        rules.subscription_tolerance_seconds,
-        exempt=is_exempt_action("ol_action", rules),
-    )
+def _opened(subscription_created: ColumnOrName, created: str, action: str, rules: Rules) -> Column:
+    tolerance, exempt = rules.subscription_tolerance_seconds, is_exempt_action(action, rules)
+    return flag_coincident(subscription_created, created, tolerance, exempt)
 
 
 def with_subscription(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
@@ -58,8 +55,9 @@ def with_subscription(lines: DataFrame, sources: Sources, rules: Rules) -> DataF
 
     Nothing records which line did, so it is inferred from the two being created together.
     """
+    opened = _opened("subscription_created", "ol_created", "ol_action", rules)
     subscribed = left_lookup(lines, live_subscriptions(sources), "subscription_id", "order_line_id")
-    return subscribed.withColumn("bol_add_sub_flag", _opened_subscription(rules))
+    return subscribed.withColumn("bol_add_sub_flag", opened)
 
 
 def with_subscription_matches(holdings: DataFrame, sources: Sources) -> DataFrame:
@@ -70,6 +68,16 @@ def with_subscription_matches(holdings: DataFrame, sources: Sources) -> DataFram
     return left_lookup(holdings, matches, key, "portfolio_product_id", sources["portfolio_product"])
 
 
+def flag_subscription_matches(lines: DataFrame, rules: Rules) -> DataFrame:
+    """Replace the time in a raw line's ``subscriptions`` by the ``bol_add_sub_flag`` it decides."""
+
+    def flagged(match: Column) -> Column:
+        opened = _opened(match.subscription_created, "created", "action_code", rules)
+        return match.withField("bol_add_sub_flag", opened).dropFields("subscription_created")
+
+    return lines.withColumn("subscriptions", F.transform("subscriptions", flagged))
+
+
 def live_details(sources: Sources, kind: str) -> DataFrame:
     """The live rows of one of the two sources in ``line_detail``: RECEIPT or TELEPHONY."""
     return sources.live("line_detail").where(F.col("detail_kind") == kind)
@@ -155,5 +163,5 @@ def enrich(base: DataFrame, details: DataFrame, sources: Sources, rules: Rules)
 def enrich_from_matches(base: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """``enrich`` for priced base lines that carry the matches of the three lookups as arrays."""
     lines = once_per_match(base, "subscriptions", "receipts", "requirements")
-    lines = lines.withColumn("bol_add_sub_flag", _opened_subscription(rules))
+    lines = lines.withColumn("bol_add_sub_flag", flag(F.col("bol_add_sub_flag") == 1))
     return with_priced_product(lines, sources, rules).withColumnRenamed("ol_bundle_id", "bundle_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.gathering import Lookup, once_per_match, with_matches
 from ordermart.operators.joins import inner_lookup
 from ordermart.operators.running import Ordering, with_running
-from ordermart.operators.skew import gather_unless_hot, hot_groups
+from ordermart.operators.skew import gather_unless_hot, hot_groups, task_count
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans import billing, enrichment, narrowing, pricing, repair, selection
 from ordermart.plans.layouts import MART_LINE, VALID_LINE
@@ -168,6 +168,7 @@ class MartPlan:
         holdings = selection.saleable_holdings(sources, self.rules)
         holdings = enrichment.with_subscription_matches(holdings, sources)
         held = inner_lookup(priced, holdings, "portfolio_product_id", "order_line_id", lines)
+        held = enrichment.flag_subscription_matches(held, self.rules)
         return materialize(held.select(*self.run_keys, *_HELD_LINE), "held_lines")
 
     def _priced_once(self, valid: DataFrame) -> DataFrame:
@@ -187,9 +188,10 @@ class MartPlan:
     def _enriched(self, stored: DataFrame, **further: Lookup) -> DataFrame:
         """Look up and rank in one shuffle by order; a line is ranked before matches repeat it."""
         lookups = enrichment.detail_lookups(stored, self.sources, self.order_keys) | further
-        matched = with_matches(stored, self.order_keys, lookups)
+        orders, tasks = stored.select(*self.order_keys), task_count(stored, 1 + len(lookups))
+        matched = with_matches(stored, self.order_keys, lookups, tasks)
         valid = selection.labelled(matched, self.sources, self.rules)
-        base = with_running(valid, *self._both_ranks(), census=stored.select(*self.order_keys))
+        base = with_running(valid, *self._both_ranks(), census=orders, tasks=tasks)
         return enrichment.enrich_from_matches(base, self.sources, self.rules)
 
     def _enriched_and_billed(self, stored: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ordermart import MartPlan
 from ordermart.catalogue import find_queries
 from ordermart.operators.skew import HOT_GROUP_SETTING, TASK_ROWS_SETTING
 from tests.tables import bag
@@ -31,3 +32,9 @@ def test_tasks_follow_the_number_of_rows(spark, configure, rough, name):
     configure({TASK_ROWS_SETTING: "2", HOT_GROUP_SETTING: "250000"})
     lines = spark.read.parquet(f"{rough}/order_line.parquet").count()
     assert most_tasks(query(spark, rough)) >= lines / 2
+
+
+def test_orders_are_ranked_and_repaired_in_shares(spark, configure, rough):
+    configure({TASK_ROWS_SETTING: "200"})
+    plan = MartPlan.over(spark, rough)
+    assert most_tasks(plan.repaired_lines()) >= plan.valid_lines().count() / 200 > 0
