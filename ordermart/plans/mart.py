@@ -162,9 +162,11 @@ class MartPlan:
         """The sales lines with all that their holding decides, found in one shuffle on it."""
         sources = self.sources.require(*selection.TABLES, *pricing.TABLES, *enrichment.TABLES)
         lines = selection.counted_lines(sources, self.period, self.rules)
-        priced = pricing.with_unit_in_force(
-            lines, "olp_created_dt", sources.replacing(order_line=lines), self.rules
-        )
+        sources = sources.replacing(order_line=lines)
+        if hot_groups(pricing.holding_census(sources)) is not None:
+            # Hot holdings are priced apart from the others, which would read the source twice.
+            lines = materialize(lines, "counted_lines")
+        priced = pricing.with_unit_in_force(lines, "olp_created_dt", sources, self.rules)
         holdings = selection.saleable_holdings(sources, self.rules)
         holdings = enrichment.with_subscription_matches(holdings, sources)
         held = inner_lookup(priced, holdings, "portfolio_product_id", "order_line_id", lines)

@@ -63,6 +63,12 @@ def latest_candidates(candidates: DataFrame) -> DataFrame:
     return last_per_key(candidates, ["order_line_id"], ["created", "id"])
 
 
+def holding_census(sources: Sources) -> DataFrame:
+    """The holding of every order line and link, which is what ``with_unit_in_force`` sorts."""
+    key = "portfolio_product_id"
+    return sources["order_line"].select(key).union(sources["price_unit_link"].select(key))
+
+
 def with_unit_in_force(
     lines: DataFrame,
     time: ColumnOrName,
@@ -79,12 +85,11 @@ def with_unit_in_force(
     many rows ``lines`` may have for each source line, so that no task has to sort too many.
     """
     units = held_units(sources, rules)
-    key = "portfolio_product_id"
-    census = sources["order_line"].select(key).union(sources["price_unit_link"].select(key))
+    census = holding_census(sources)
     return asof_join(
         lines,
         units if count_repeats else units.distinct(),
-        on=key,
+        on="portfolio_product_id",
         event_time=time,
         version_time="unit_created",
         tie_break="price_unit_id",
