@@ -67,8 +67,8 @@ def late_line_restatement(
     built_at: datetime = datetime(2024, 3, 15),
 ) -> DataFrame:
     """Build the history as it stood at ``built_at``, restate it, and show each day's change."""
-    plan = MartPlan.over(spark, location, period)
-    lines = plan.sources.require().lines_created(period)
+    plan = MartPlan.over(spark, location, period).prepared()
+    lines = plan.source_lines()
     was_loaded = F.col("loaded_at") < moment(built_at)
     path = scratch_path(spark, "history")
 

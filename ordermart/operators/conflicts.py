@@ -1,8 +1,10 @@
 """Finding and settling groups whose rows disagree on a value that they should share."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import balanced_join
@@ -61,3 +63,22 @@ def repair_conflicts(
     else:
         joined = rows.join(settled, list(keys), "left")
     return joined.withColumn(column, F.coalesce("_settled", column)).select(rows.columns)
+
+
+def repair_conflicts_in_place(
+    rows: DataFrame, keys: Sequence[str], column: str, preferred: str
+) -> DataFrame:
+    """``repair_conflicts`` for rows that carry their ``preferred`` value, null if they have none.
+
+    The rows are read once, and not shuffled if they are divided by ``keys``. No group may be hot.
+    """
+    group = Window.partitionBy(*keys)
+    disagree = F.min(column).over(group) != F.max(column).over(group)
+    values = F.collect_set(F.when(F.col("_conflicted"), F.col(preferred))).over(group)
+    return (
+        rows.withColumn("_conflicted", reduce(and_, map(F.isnotnull, keys), disagree))
+        .withColumn("_settlements", values)
+        .withColumn("_settled", F.explode_outer("_settlements"))
+        .withColumn(column, F.coalesce("_settled", column))
+        .select(rows.columns)
+    )

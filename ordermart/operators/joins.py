@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.skew import salt_hot_keys
 
-_SALT = "_salt"
+_SCATTER = "_scatter"
 _RECENT_IDS = 1 << 16
 
 
@@ -67,12 +67,21 @@ def balanced_join(
     don't all meet in one task. For other rows the salt is the hash of the key, which sorts much
     faster than text ids with a common prefix. The extra key also gives each side a shuffle of its
     own. That is the only plan in which Spark splits a skewed join: it declines where the join
-    shares its shuffle with an aggregate before or after it.
+    shares its shuffle with an aggregate before or after it. The salt is part of the condition and
+    not a column, so it adds nothing to the shuffled rows.
     """
     left, right = _with_common_key_types(left, right, on)
-    salted_left = left.withColumn(_SALT, _salt(on, scatter_by))
-    salted_right = right.withColumn(_SALT, _salt(on, None))
-    return salted_left.join(salted_right, [_SALT, *on], how).drop(_SALT)
+    if scatter_by not in on and scatter_by in right.columns:
+        left, scatter_by = left.withColumn(_SCATTER, F.col(scatter_by)), _SCATTER
+    renamed = {key: f"_right_{key}" for key in on}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    same_salt = _salt(on, scatter_by) == _salt(list(renamed.values()), None)
+    joined = left.join(right.withColumnsRenamed(renamed), [same_salt, *matches], how)
+    keys = [F.col(key) for key in on]
+    if how.startswith(("right", "full", "outer")):
+        keys = [F.coalesce(key, other).alias(key) for key, other in renamed.items()]
+    others = F.expr(f"* EXCEPT ({', '.join(f'`{key}`' for key in on)})")
+    return joined.select(*keys, others).drop(_SCATTER, *renamed.values())
 
 
 def inner_lookup(

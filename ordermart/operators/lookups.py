@@ -113,7 +113,14 @@ def fallback_lookup(
         for name, choice in renamed.items():
             choices.setdefault(name, []).append(choice)
 
-    merged = {
+    merged = first_available(choices, defaults)
+    return rows.withColumns(merged).drop(*(name for names in choices.values() for name in names))
+
+
+def first_available(
+    choices: Mapping[str, Sequence[str]], defaults: Mapping[str, object]
+) -> dict[str, Column]:
+    """For each name, the first of its ``choices`` of column that has a value, else its default."""
+    return {
         name: F.coalesce(*by_path, F.lit(defaults.get(name))) for name, by_path in choices.items()
     }
-    return rows.withColumns(merged).drop(*(name for names in choices.values() for name in names))

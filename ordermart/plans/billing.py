@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import names_service
+from ordermart.operators.gathering import Lookup
 from ordermart.operators.hierarchy import climb_at_most
 from ordermart.operators.joins import left_lookup, null_safe_join
-from ordermart.operators.lookups import codes_of, decode, fallback_lookup
+from ordermart.operators.lookups import codes_of, decode, fallback_lookup, first_available
 from ordermart.operators.picks import last_per_key
 from ordermart.operators.skew import salt_hot_keys
 from ordermart.plans.layouts import ACCOUNT
@@ -43,15 +44,21 @@ def service_ancestors(sources: Sources, rules: Rules) -> DataFrame:
 
 
 def with_billing_service(
-    rows: DataFrame, sources: Sources, rules: Rules, scatter_by: str | None = None
+    rows: DataFrame,
+    sources: Sources,
+    rules: Rules,
+    scatter_by: str | None = None,
+    census: DataFrame | None = None,
+    ancestors: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``billing_service_id`` and ``hops``; a service without a live parent link bills itself.
 
     The climb is done on the narrow service table, so the wide rows are shuffled for it only once.
+    ``census`` is as in ``left_lookup``, and ``ancestors`` may be stored ``service_ancestors``.
     """
-    ancestors = service_ancestors(sources, rules)
+    ancestors = service_ancestors(sources, rules) if ancestors is None else ancestors
     return (
-        left_lookup(rows, ancestors, "service_instance_id", scatter_by)
+        left_lookup(rows, ancestors, "service_instance_id", scatter_by, census)
         .withColumns(
             {
                 "billing_service_id": F.coalesce("ancestor", "service_instance_id"),
@@ -155,6 +162,32 @@ def with_account_by_route(
     return null_safe_join(lines, accounts, [*route, *salt], "left").drop(*salt)
 
 
+def service_lookup(
+    stored: DataFrame,
+    sources: Sources,
+    rules: Rules,
+    order_keys: Sequence[str],
+    ancestors: DataFrame | None = None,
+) -> Lookup:
+    """The accounts that bill each service which the stored lines of an order name."""
+    service, billed = "service_instance_id", "billing_service_id"
+    named = stored.where(F.col(service).isNotNull()).select(*order_keys, service).distinct()
+    climbed = with_billing_service(named, sources, rules, "order_id", stored, ancestors)
+    census = stored.select(service).union(sources["service_instance"].select("parent_id"))
+    accounts = staged_account_paths(sources, rules)[billed]
+    found = left_lookup(climbed, accounts, billed, "order_id", census.toDF(billed))
+    return Lookup(found.select(*order_keys, service, *ACCOUNT), [service])
+
+
+def with_account_from_matches(lines: DataFrame) -> DataFrame:
+    """``with_account`` given the arrays ``service_accounts`` and ``portfolio_accounts``."""
+    paths = ("service_accounts", "portfolio_accounts")
+    for path in paths:
+        lines = lines.withColumn(path, F.explode_outer(path))
+    choices = {name: [f"{path}.{name}" for path in paths] for name in ACCOUNT}
+    return lines.withColumns(first_available(choices, dict.fromkeys(_CODES, UNKNOWN))).drop(*paths)
+
+
 def with_account_number(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """Add just the ``account_number`` that ``with_account`` would, once per service account."""
     paths = {

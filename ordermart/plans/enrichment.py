@@ -45,9 +45,8 @@ def is_exempt_action(column: str, rules: Rules) -> Column:
     return F.col(column).isin(*rules.exempt_actions)
 
 
-def _opened(subscription_created: ColumnOrName, created: str, action: str, rules: Rules) -> Column:
-    tolerance, exempt = rules.subscription_tolerance_seconds, is_exempt_action(action, rules)
-    return flag_coincident(subscription_created, created, tolerance, exempt)
+def _opened(subscribed: ColumnOrName, created: str, exempt: Column, rules: Rules) -> Column:
+    return flag_coincident(subscribed, created, rules.subscription_tolerance_seconds, exempt)
 
 
 def with_subscription(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
@@ -55,7 +54,8 @@ def with_subscription(lines: DataFrame, sources: Sources, rules: Rules) -> DataF
 
     Nothing records which line did, so it is inferred from the two being created together.
     """
-    opened = _opened("subscription_created", "ol_created", "ol_action", rules)
+    exempt = is_exempt_action("ol_action", rules)
+    opened = _opened("subscription_created", "ol_created", exempt, rules)
     subscribed = left_lookup(lines, live_subscriptions(sources), "subscription_id", "order_line_id")
     return subscribed.withColumn("bol_add_sub_flag", opened)
 
@@ -68,11 +68,13 @@ def with_subscription_matches(holdings: DataFrame, sources: Sources) -> DataFram
     return left_lookup(holdings, matches, key, "portfolio_product_id", sources["portfolio_product"])
 
 
-def flag_subscription_matches(lines: DataFrame, rules: Rules) -> DataFrame:
-    """Replace the time in a raw line's ``subscriptions`` by the ``bol_add_sub_flag`` it decides."""
+def flag_subscription_matches(
+    lines: DataFrame, created: str, exempt: Column, rules: Rules
+) -> DataFrame:
+    """Replace the time in a line's ``subscriptions`` by the ``bol_add_sub_flag`` it decides."""
 
     def flagged(match: Column) -> Column:
-        opened = _opened(match.subscription_created, "created", "action_code", rules)
+        opened = _opened(match.subscription_created, created, exempt, rules)
         return match.withField("bol_add_sub_flag", opened).dropFields("subscription_created")
 
     return lines.withColumn("subscriptions", F.transform("subscriptions", flagged))

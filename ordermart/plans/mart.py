@@ -4,43 +4,50 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.gathering import Lookup, once_per_match, with_matches
-from ordermart.operators.joins import inner_lookup
+from ordermart.operators.conflicts import repair_conflicts_in_place
+from ordermart.operators.gathering import Lookup, with_matches
+from ordermart.operators.joins import inner_lookup, left_lookup
 from ordermart.operators.running import Ordering, with_running
 from ordermart.operators.skew import gather_unless_hot, hot_groups, task_count
 from ordermart.period import DEFAULT_PERIOD, Period
-from ordermart.plans import billing, enrichment, narrowing, pricing, repair, selection
+from ordermart.plans import billing, dimensions, enrichment, narrowing, pricing, repair, selection
+from ordermart.plans.dimensions import Dimension, StoredDimension
 from ordermart.plans.layouts import MART_LINE, VALID_LINE
 from ordermart.rules import DEFAULT_RULES, Rules
 from ordermart.sources.catalog import Sources
 from ordermart.storage.scratch import materialize
 
-# What the later stages need of a line, its holding and its unit.
-_HELD_LINE = (
+# The columns of a line that decide its holding, its unit and whether it opened a subscription.
+_HOLDING_KEYS = ("portfolio_product_id", "created", "backdated_to", "is_exempt")
+
+# What the later stages need of a line.
+_COUNTED_LINE = (
     "order_id",
     "order_line_id",
-    "created",
-    "olp_created_dt",
+    *_HOLDING_KEYS,
     "systemfix_flag",
     "retailproofofpurchaseid",
     "bundle_id",
     "fulfilmentitemid",
-    "portfolio_id",
-    "subscription_id",
     "action_code",
     "sale_type",
     "salespeed",
     "interest_source",
     "agent_id",
     "service_instance_id",
-    "catalogue_id",
-    "cat_prod_id",
-    "subscriptions",
 )
 
+# In the shuffle by order, a line comes with a row from each of up to four lookups.
+ROWS_PER_LINE = 5
+
+
+def _sale_time() -> Column:
+    """``olp_created_dt``, which is stored and shuffled only where it differs from ``created``."""
+    return F.coalesce("backdated_to", "created")
+
 
 @dataclass(frozen=True)
 class MartPlan:
@@ -55,6 +62,7 @@ class MartPlan:
     period: Period = DEFAULT_PERIOD
     rules: Rules = DEFAULT_RULES
     run_keys: tuple[str, ...] = ()
+    stored_dimensions: tuple[StoredDimension, ...] = ()
 
     @classmethod
     def over(
@@ -71,6 +79,15 @@ class MartPlan:
         """The same plan over other order lines; the lookup tables stay whole."""
         return replace(self, sources=self.sources.replacing(order_line=lines), run_keys=run_keys)
 
+    def prepared(self, *shared: Dimension) -> MartPlan:
+        """The same plan, with some or all dimensions stored once for several runs.
+
+        A run whose lookup tables or rules are no longer those builds the dimension afresh.
+        """
+        sources, shared = self.sources.require(), shared or dimensions.OF_THE_MART
+        stored = tuple(dimensions.store(each, sources, self.rules) for each in shared)
+        return replace(self, stored_dimensions=stored)
+
     def narrowed(self) -> MartPlan:
         """The same plan, with large lookup tables cut down if the run is small beside them."""
         sources = narrowing.narrowed(self.sources.require(), self.source_lines(), self.rules)
@@ -145,33 +162,43 @@ class MartPlan:
 
     def billed_lines(self) -> DataFrame:
         """Stage 5: enriched lines with their billing account."""
-        lines = self._stored_lines()
-        return self._enriched_and_billed(lines, self._order_accounts(lines))
+        billed = self._billed(self._stored_lines(), dimensions.PORTFOLIOS)
+        return billed.select(*self.run_keys, *MART_LINE)
 
     def repaired_lines(self) -> DataFrame:
         """Stage 6: billed lines with one account number per order wherever that can be settled."""
-        plan = self.narrowed()
+        plan, columns = self.narrowed(), [*self.run_keys, *MART_LINE]
         lines = plan._stored_lines()
-        accounts = materialize(plan._order_accounts(lines), "order_accounts")
-        billed = plan._enriched_and_billed(lines, accounts)
-        if hot_groups(lines.select(*plan.order_keys)) is not None:
-            return plan.repaired(billed)
-        return repair.repair_accounts(billed, plan.sources, plan.rules, plan.order_keys, accounts)
+        if plan.has_hot_orders(lines):
+            return plan.repaired(plan._billed(lines, dimensions.PORTFOLIOS).select(columns))
+        billed, keys = plan._billed(lines, dimensions.HOUSEHOLDS), plan.order_keys
+        repaired = repair_conflicts_in_place(billed, keys, "account_number", "household_number")
+        return repaired.select(columns)
+
+    def has_hot_orders(self, lines: DataFrame) -> bool:
+        """Whether an order has too many of the lines, which must be cheap to read, for one task."""
+        return hot_groups(lines.select(*self.order_keys)) is not None
+
+    def _dimension(self, dimension: Dimension) -> DataFrame:
+        stored = self._stored(dimension)
+        return stored.rows if stored else dimension.build(self.sources, self.rules)
+
+    def _stored(self, dimension: Dimension) -> StoredDimension | None:
+        for stored in self.stored_dimensions:
+            if stored.serves(dimension, self.sources, self.rules):
+                return stored
+        return None
 
     def _stored_lines(self) -> DataFrame:
-        """The sales lines with all that their holding decides, found in one shuffle on it."""
+        """The lines that may be sales, stored as they lie for each lookup to read its keys from."""
         sources = self.sources.require(*selection.TABLES, *pricing.TABLES, *enrichment.TABLES)
-        lines = selection.counted_lines(sources, self.period, self.rules)
-        sources = sources.replacing(order_line=lines)
-        if hot_groups(pricing.holding_census(sources)) is not None:
-            # Hot holdings are priced apart from the others, which would read the source twice.
-            lines = materialize(lines, "counted_lines")
-        priced = pricing.with_unit_in_force(lines, "olp_created_dt", sources, self.rules)
-        holdings = selection.saleable_holdings(sources, self.rules)
-        holdings = enrichment.with_subscription_matches(holdings, sources)
-        held = inner_lookup(priced, holdings, "portfolio_product_id", "order_line_id", lines)
-        held = enrichment.flag_subscription_matches(held, self.rules)
-        return materialize(held.select(*self.run_keys, *_HELD_LINE), "held_lines")
+        lines = selection.counted_lines(sources, self.period, self.rules).withColumns(
+            {
+                "backdated_to": F.nullif("olp_created_dt", "created"),
+                "is_exempt": enrichment.is_exempt_action("action_code", self.rules),
+            }
+        )
+        return materialize(lines.select(*self.run_keys, *_COUNTED_LINE), "counted_lines")
 
     def _priced_once(self, valid: DataFrame) -> DataFrame:
         """Each sales line once, with its ``cat_prod_id``."""
@@ -180,25 +207,49 @@ class MartPlan:
         # Copies of a line share their holding, so dropping them needs no further shuffle.
         return priced.select(*kept, "cat_prod_id").distinct()
 
-    def _order_accounts(self, stored: DataFrame) -> DataFrame:
-        """The accounts of each route that an order's lines take."""
-        routes = stored.select(*self.order_keys, *billing.ROUTE).distinct()
-        return billing.with_account_by_route(
-            routes, self.sources, self.rules, stored, spread_by=self.order_keys
+    def _holding_lookup(self, stored: DataFrame, portfolios: Dimension | None) -> Lookup:
+        """All that the holdings of an order decide, found without moving the rest of its lines."""
+        sources, rules = self.sources.replacing(order_line=stored), self.rules
+        asked = stored.select(*self.order_keys, *_HOLDING_KEYS)
+        units, kept = self._dimension(dimensions.UNITS), self._stored(dimensions.UNITS)
+        priced = pricing.with_unit_in_force(
+            asked,
+            _sale_time(),
+            sources,
+            rules,
+            units=units,
+            buckets=kept.buckets if kept else None,
         )
-
-    def _enriched(self, stored: DataFrame, **further: Lookup) -> DataFrame:
+        priced = priced.select(*asked.columns, "cat_prod_id").distinct()
+        holdings = self._dimension(dimensions.HOLDINGS)
+        held = inner_lookup(priced, holdings, "portfolio_product_id", "created", stored)
+        held = enrichment.flag_subscription_matches(held, "created", F.col("is_exempt"), rules)
+        if portfolios:
+            census = sources["portfolio_product"]
+            held = left_lookup(held, self._dimension(portfolios), "portfolio_id", "created", census)
+        return Lookup(held, _HOLDING_KEYS)
+
+    def _enriched(
+        self, stored: DataFrame, portfolios: Dimension | None = None, **further: Lookup
+    ) -> DataFrame:
         """Look up and rank in one shuffle by order; a line is ranked before matches repeat it."""
         lookups = enrichment.detail_lookups(stored, self.sources, self.order_keys) | further
-        orders, tasks = stored.select(*self.order_keys), task_count(stored, 1 + len(lookups))
+        lookups["holdings"] = self._holding_lookup(stored, portfolios)
+        orders, tasks = stored.select(*self.order_keys), task_count(stored, ROWS_PER_LINE)
         matched = with_matches(stored, self.order_keys, lookups, tasks)
-        valid = selection.labelled(matched, self.sources, self.rules)
+        held = matched.select("*", F.inline("holdings"), _sale_time().alias("olp_created_dt"))
+        if self.has_hot_orders(stored):
+            # Hot orders are ranked apart from the others, which would do every lookup twice.
+            held = materialize(held.drop("holdings"), "held_lines")
+        valid = selection.labelled(held, self.sources, self.rules)
         base = with_running(valid, *self._both_ranks(), census=orders, tasks=tasks)
         return enrichment.enrich_from_matches(base, self.sources, self.rules)
 
-    def _enriched_and_billed(self, stored: DataFrame, accounts: DataFrame) -> DataFrame:
-        enriched = self._enriched(stored, accounts=Lookup(accounts, billing.ROUTE))
-        return once_per_match(enriched, "accounts").select(*self.run_keys, *MART_LINE)
+    def _billed(self, stored: DataFrame, portfolios: Dimension) -> DataFrame:
+        keys, ancestors = self.order_keys, self._dimension(dimensions.ANCESTORS)
+        services = billing.service_lookup(stored, self.sources, self.rules, keys, ancestors)
+        enriched = self._enriched(stored, portfolios, service_accounts=services)
+        return billing.with_account_from_matches(enriched)
 
     def _both_ranks(self) -> tuple[Ordering, Ordering]:
         keys = self.order_keys

@@ -77,17 +77,20 @@ def with_unit_in_force(
     count_as: str | None = None,
     count_repeats: bool = True,
     rows_per_line: int = 1,
+    units: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add the columns of the dated unit in force at ``time``, without listing the candidates.
 
     ``count_as`` names an optional column for the number of candidates, in which a unit linked
     several times counts as often unless ``count_repeats`` is false. ``rows_per_line`` says how
     many rows ``lines`` may have for each source line, so that no task has to sort too many.
+    ``units`` may be stored ``held_units``; if they lie in ``buckets`` by holding, they stay there.
     """
-    units = held_units(sources, rules)
+    units = held_units(sources, rules) if units is None else units
     census = holding_census(sources)
     return asof_join(
-        lines,
+        gather_unless_hot(lines, census, buckets) if buckets else lines,
         units if count_repeats else units.distinct(),
         on="portfolio_product_id",
         event_time=time,
@@ -96,5 +99,5 @@ def with_unit_in_force(
         grace_seconds=rules.unit_grace_seconds,
         count_as=count_as,
         census=census,
-        tasks=task_count(census, rows_per_line),
+        tasks=buckets or task_count(census, rows_per_line),
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,25 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """``replace_table`` with a file per bucket, so the result needs no shuffle on ``key``.
+
+    Spark buckets only catalog tables, so the folder is listed in the current database while it is
+    written. To other readers it is plain Parquet.
+    """
+    _refuse_own_input(rows, path)
+    spark, name = rows.sparkSession, f"ordermart_{uuid4().hex}"
+    system, location = files.resolve(spark, path)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer = writer.options(path=system.makeQualified(location).toString(), compression=COMPRESSION)
+    try:
+        writer.saveAsTable(name, "parquet", "overwrite")
+        table = spark.table(name).toDF(*rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return replace_table(rows.limit(0), path) if table.isEmpty() else table
+
+
 def publish(rows: DataFrame, name: str, target: str | None) -> DataFrame:
     """Replace the table ``name`` in the folder ``target``, by default a scratch folder."""
     return replace_table(rows, f"{target or scratch_path(rows.sparkSession, 'tables')}/{name}")
