@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import is_live
 from ordermart.functions.times import moment
-from ordermart.operators.joins import null_safe_join
+from ordermart.operators.joins import null_safe_join, sifted_semi_join
 from ordermart.operators.versions import compare_versions
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.billing import latest_per_portfolio
@@ -67,7 +67,7 @@ class OrderMart:
         touched = arrived.select("order_id").distinct()
         with scratch_scope(self.plan.sources.spark):
             if (earlier := self.delivered.read_before(delivery, near=arrived)) is not None:
-                siblings = null_safe_join(earlier, touched, ["order_id"], "left_semi")
+                siblings = sifted_semi_join(earlier, touched, ["order_id"])
                 arrived = arrived.unionByName(materialize(siblings, "siblings"))
             restaged = self.plan.for_lines(arrived).repaired_lines()
             stamped = restaged.withColumn("delivery", F.lit(delivery).cast("bigint"))
@@ -85,7 +85,7 @@ def mart_order_upsert(
     cutoffs: Sequence[datetime] = (datetime(2024, 3, 1), datetime(2024, 4, 1)),
 ) -> DataFrame:
     """Merge the order lines into a new mart in deliveries cut by load time; return the mart."""
-    plan = MartPlan.over(spark, location, period)
+    plan = MartPlan.over(spark, location, period).prepared()
     mart = OrderMart(plan, scratch_path(spark, "mart"))
     deliveries = split_at(plan.sources.require()["order_line"], "loaded_at", cutoffs)
     for number, lines in enumerate(deliveries, start=1):

@@ -1,8 +1,9 @@
 """Equi-joins that stay balanced when one key, or null, holds much of the left side.
 
-None carries a broadcast hint. Spark broadcasts a side whose measured size is under its threshold
-and shuffles otherwise. A lookup that is given a ``census`` salts its dominant keys itself; the
-other joins are shaped so that adaptive execution can split them.
+Only the bitmap of ``sift``, whose size is bounded, carries a broadcast hint. Spark broadcasts any
+other side whose measured size is under its threshold and shuffles otherwise. A lookup that is given
+a ``census`` salts its dominant keys itself; the other joins are shaped so that adaptive execution
+can split them.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,9 @@ from ordermart.operators.skew import salt_hot_keys
 _SCATTER = "_scatter"
 _RECENT_IDS = 1 << 16
 
+# The most 64-bit words in the bitmap of ``sift``. A million keys let 3% of other rows through.
+SIEVE_WORDS = 1 << 19
+
 
 def _salt(on: Sequence[str], scatter_by: str | None) -> Column:
     keys = [f"`{key}`" for key in on]
@@ -126,6 +130,28 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``wanted``, and those whose key certainly does not.
+
+    The rows stay where they are and are tested against a bitmap of the wanted keys' hashes, null
+    being a key like any other. The more keys, the more strangers pass, so join the first part.
+    """
+    typed, wanted = _with_common_key_types(rows.select(*on), wanted, on)
+    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in typed.schema))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    tested = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
+
+
+def sifted_semi_join(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A null-safe semi join that shuffles few rows beyond those it returns."""
+    likely, _ = sift(rows, wanted, on)
+    return null_safe_join(likely, wanted.select(*on), on, "left_semi")
+
+
 def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """The rows whose integer id is null or lies in one of a few ranges that cover ``other``.
 

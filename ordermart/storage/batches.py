@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.operators.joins import null_safe_join
+from ordermart.operators.joins import null_safe_join, sift
 from ordermart.operators.skew import gather_unless_hot
 from ordermart.storage import files
 from ordermart.storage.scratch import COMPRESSION
@@ -223,13 +223,20 @@ class KeyedTable(_BatchFolders):
         return rows.unionByName(null_safe_join(self.read(near=rows), keys, self.keys, "left_semi"))
 
     def _current_rows(self, schema: StructType, folders: Folders) -> DataFrame:
-        rows = self._scan(schema, [names[0] for names in folders.values()])
-        if later := [name for names in folders.values() for name in names[1:]]:
-            changes = self._scan(schema, later)
-            last_named = changes.groupBy(self.keys).agg(F.max(_BATCH).alias("_last_batch"))
-            rows = (
-                null_safe_join(rows.unionByName(changes), last_named, self.keys, "left")
+        rows = self._scan(schema, [names[-1] for names in folders.values()])
+        if earlier := [name for names in folders.values() for name in names[:-1]]:
+            older = self._scan(schema, earlier)
+            replaced = (
+                older.unionByName(rows)
+                .groupBy(self.keys)
+                .agg(F.min(_BATCH).alias("_first_batch"), F.max(_BATCH).alias("_last_batch"))
+                .where("_first_batch < _last_batch")
+            )
+            doubtful, untouched = sift(older, replaced, self.keys)
+            standing = (
+                null_safe_join(doubtful, replaced, self.keys, "left")
                 .where(F.col(_BATCH) == F.coalesce("_last_batch", _BATCH))
-                .drop("_last_batch")
+                .drop("_first_batch", "_last_batch")
             )
+            rows = rows.unionByName(untouched).unionByName(standing)
         return rows.where(~F.col(_RETIRED))

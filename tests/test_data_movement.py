@@ -5,9 +5,11 @@ from pyspark.sql import DataFrameWriter
 
 from ordermart import MartPlan, Rules, Sources
 from ordermart.jobs.history import late_line_restatement
+from ordermart.operators import joins
 from ordermart.operators.conflicts import repair_conflicts, repair_conflicts_in_place
-from ordermart.operators.joins import balanced_join
+from ordermart.operators.joins import balanced_join, sift, sifted_semi_join
 from ordermart.plans.dimensions import ANCESTORS
+from ordermart.storage.batches import KeyedTable
 from tests.shop import DAY, T, rows_of
 from tests.tables import bag
 
@@ -118,3 +120,28 @@ def test_a_balanced_join_shuffles_no_column_of_its_own(spark, how):
     joined = balanced_join(left, right, ["k"], how, scatter_by="id")
     assert max(node.schema().size() for node in shuffles("k", plan_of(joined))) == 2
     assert bag(joined) == bag(left.join(right, "k", how))
+
+
+def rows_shuffled(column, rows):
+    """How many rows with the column it takes to shuffle for a result."""
+    rows.collect()
+    counters = (node.metrics() for node in shuffles(column, plan_of(rows)))
+    return sum(counter.apply("shuffleRecordsWritten").value() for counter in counters)
+
+
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_sifting_loses_no_row_however_full_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = spark.range(400).selectExpr("nullif(id % 200, 0) AS k", "id")
+    wanted = spark.range(40).selectExpr("CAST(nullif(id, 0) AS int) AS k")
+    likely, others = sift(rows, wanted, ["k"])
+    assert bag(likely.union(others)) == bag(rows)
+    assert bag(sifted_semi_join(rows, wanted, ["k"])) == bag(rows.where("id % 200 < 40"))
+
+
+def test_reading_a_merged_table_shuffles_only_the_replaced_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for batch, ids in enumerate([(0, 100), (98, 200), (199, 300)], start=1):
+        table.upsert(batch, spark.range(*ids).selectExpr("id", f"{batch} AS payload"))
+    assert bag(table.read()) == bag((n, 1 + (n >= 98) + (n >= 199)) for n in range(300))
+    assert rows_shuffled("payload", table.read()) == 5
