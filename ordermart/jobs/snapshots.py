@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import holds
 from ordermart.functions.predicates import is_live, names_service
-from ordermart.operators.joins import null_safe_join, semi_join
+from ordermart.operators.joins import semi_join, sift, sifted_semi_join
 from ordermart.operators.versions import changed_rows
 from ordermart.period import DEFAULT_PERIOD, Period
-from ordermart.plans import billing, selection
+from ordermart.plans import dimensions, selection
 from ordermart.plans.layouts import MART_LINE
 from ordermart.plans.mart import MartPlan
 from ordermart.sources.catalog import Sources
@@ -111,26 +111,32 @@ def touched_orders(plan: MartPlan, newer: Sources) -> DataFrame:
     def changed(table: str, key: str) -> DataFrame:
         return materialize(changed_rows(older[table], newer[table], key), "changed")
 
+    def naming(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+        wanted = ids.toDF(column).dropna()
+        likely, _ = sift(rows, wanted, [column])
+        return semi_join(likely, wanted, [column])
+
     accounts = changed("billing_account", _ACCOUNT)
-    in_changed_portfolios = semi_join(selection.live_holdings(older), accounts, ["portfolio_id"])
+    portfolios = accounts.select("portfolio_id")
+    in_changed_portfolios = naming(selection.live_holdings(older), "portfolio_id", portfolios)
     holdings = changed("portfolio_product", _HOLDING).select(_HOLDING)
-    holdings = holdings.union(in_changed_portfolios.select(_HOLDING))
+    holdings = materialize(holdings.union(in_changed_portfolios.select(_HOLDING)), "holdings")
 
     # A changed service matters to those below it for as long as their climb still reads its row.
     services = level = changed("service_instance", _SERVICE).select(_SERVICE)
     for _ in range(plan.rules.ancestor_hops - 1):
-        children = semi_join(older.live("service_instance"), level.toDF("parent_id"), ["parent_id"])
-        level = children.select(_SERVICE)
+        level = naming(older.live("service_instance"), "parent_id", level).select(_SERVICE)
         services = services.union(level)
 
     rebilled = accounts.where(names_service(_SERVICE)).select(_SERVICE)
-    ancestors = billing.service_ancestors(older, plan.rules)
-    billed_above = semi_join(ancestors, rebilled.toDF("ancestor"), ["ancestor"]).select(_SERVICE)
-    services = services.union(billed_above).union(rebilled.join(ancestors, _SERVICE, "left_anti"))
+    ancestors = plan.dimension(dimensions.ANCESTORS)
+    billed_above = naming(ancestors, "ancestor", rebilled).select(_SERVICE)
+    self_billed = rebilled.join(naming(ancestors, _SERVICE, rebilled), _SERVICE, "left_anti")
+    services = materialize(services.union(billed_above).union(self_billed), "services")
 
     lines = plan.source_lines()
-    by_holding = semi_join(lines, holdings, [_HOLDING]).select("order_id")
-    return by_holding.union(semi_join(lines, services, [_SERVICE]).select("order_id")).distinct()
+    by_holding = naming(lines, _HOLDING, holdings).select("order_id")
+    return by_holding.union(naming(lines, _SERVICE, services).select("order_id")).distinct()
 
 
 class SnapshotMart:
@@ -158,9 +164,9 @@ class SnapshotMart:
             return
         with scratch_scope(self.table.spark):
             orders = materialize(touched_orders(plan, newer), "orders")
-            lines = null_safe_join(plan.source_lines(), orders, ["order_id"], "left_semi")
+            lines = sifted_semi_join(plan.source_lines(), orders, ["order_id"])
             restaging = replace(plan, sources=newer).for_lines(materialize(lines, "lines"))
-            self._store(restaging, snapshot, orders)
+            self._store(restaging.sifted(), snapshot, orders)
 
     def read(self) -> DataFrame:
         """The mart lines, each with the last ``snapshot`` that touched its order."""
@@ -171,7 +177,7 @@ def lookup_change_restatement(
     spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD, path: str | None = None
 ) -> DataFrame:
     """Build the mart, bring it up to the next snapshots, and mark the lines that were restaged."""
-    plan = MartPlan.over(spark, location, period)
+    plan = MartPlan.over(spark, location, period).prepared(dimensions.UNITS, dimensions.ANCESTORS)
     snapshots = {table: plan.sources[f"{table}_next"] for table in SNAPSHOT_TABLES}
     mart = SnapshotMart(spark, path or scratch_path(spark, "mart"))
     mart.build(plan, snapshot=1)

@@ -93,6 +93,12 @@ class MartPlan:
         sources = narrowing.narrowed(self.sources.require(), self.source_lines(), self.rules)
         return replace(self, sources=sources)
 
+    def sifted(self) -> MartPlan:
+        """``narrowed`` for a stored part of the lines, of any size. Stored dimensions are kept."""
+        stored = filter(self._stored, dimensions.OF_THE_MART)
+        tables = set(narrowing.GROWING_TABLES).difference(*(each.tables for each in stored))
+        return replace(self, sources=narrowing.sifted(self.sources, self.rules, tables))
+
     @property
     def order_keys(self) -> tuple[str, ...]:
         """The columns that identify one order within one run."""
@@ -179,7 +185,8 @@ class MartPlan:
         """Whether an order has too many of the lines, which must be cheap to read, for one task."""
         return hot_groups(lines.select(*self.order_keys)) is not None
 
-    def _dimension(self, dimension: Dimension) -> DataFrame:
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        """A dimension of the plan's sources, as stored if it was ``prepared`` from them."""
         stored = self._stored(dimension)
         return stored.rows if stored else dimension.build(self.sources, self.rules)
 
@@ -211,7 +218,7 @@ class MartPlan:
         """All that the holdings of an order decide, found without moving the rest of its lines."""
         sources, rules = self.sources.replacing(order_line=stored), self.rules
         asked = stored.select(*self.order_keys, *_HOLDING_KEYS)
-        units, kept = self._dimension(dimensions.UNITS), self._stored(dimensions.UNITS)
+        units, kept = self.dimension(dimensions.UNITS), self._stored(dimensions.UNITS)
         priced = pricing.with_unit_in_force(
             asked,
             _sale_time(),
@@ -221,12 +228,12 @@ class MartPlan:
             buckets=kept.buckets if kept else None,
         )
         priced = priced.select(*asked.columns, "cat_prod_id").distinct()
-        holdings = self._dimension(dimensions.HOLDINGS)
+        holdings = self.dimension(dimensions.HOLDINGS)
         held = inner_lookup(priced, holdings, "portfolio_product_id", "created", stored)
         held = enrichment.flag_subscription_matches(held, "created", F.col("is_exempt"), rules)
         if portfolios:
             census = sources["portfolio_product"]
-            held = left_lookup(held, self._dimension(portfolios), "portfolio_id", "created", census)
+            held = left_lookup(held, self.dimension(portfolios), "portfolio_id", "created", census)
         return Lookup(held, _HOLDING_KEYS)
 
     def _enriched(
@@ -246,7 +253,7 @@ class MartPlan:
         return enrichment.enrich_from_matches(base, self.sources, self.rules)
 
     def _billed(self, stored: DataFrame, portfolios: Dimension) -> DataFrame:
-        keys, ancestors = self.order_keys, self._dimension(dimensions.ANCESTORS)
+        keys, ancestors = self.order_keys, self.dimension(dimensions.ANCESTORS)
         services = billing.service_lookup(stored, self.sources, self.rules, keys, ancestors)
         enriched = self._enriched(stored, portfolios, service_accounts=services)
         return billing.with_account_from_matches(enriched)

@@ -3,15 +3,18 @@
 A night or a delivery is a sliver of all orders, yet every join would shuffle a whole source table
 to meet it. When the run's keys are few enough to broadcast, each table is instead scanned once and
 only the reachable rows are kept. Results are the same either way.
+
+A run with more keys than that can still be ``sifted``, which also keeps some unreachable rows.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.joins import sift
 from ordermart.rules import Rules
 from ordermart.sources.catalog import Sources
 from ordermart.storage.scratch import materialize
@@ -24,6 +27,9 @@ MAX_KEY_BYTES = 128 << 20
 MIN_HOLDINGS = 10_000_000
 MIN_HOLDINGS_PER_LINE = 8
 
+# Sifting pays off as long as a run leaves most holdings alone.
+MIN_HOLDINGS_PER_SIFTED_LINE = 2
+
 # The tables that grow with the business, each after those whose keys lead to it.
 GROWING_TABLES = (
     "portfolio_product",
@@ -36,6 +42,8 @@ GROWING_TABLES = (
     "customer_account",
 )
 
+_Matcher = Callable[[DataFrame, Mapping[str, DataFrame]], DataFrame]
+
 
 def _max_keys(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_KEYS_SETTING, str(DEFAULT_MAX_KEYS)))
@@ -56,7 +64,16 @@ def _matching(table: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
     return materialize(table.where(reduce(or_, matches)), "reachable")
 
 
-def _keys_into(table: str, sources: Sources, rules: Rules) -> dict[str, DataFrame]:
+def _likely(table: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with one of the keys in any of the columns, and some others."""
+    parts = []
+    for column, values in keys.items():
+        likely, table = sift(table, values.toDF(column).dropna(), [column])
+        parts.append(likely)
+    return materialize(reduce(DataFrame.unionByName, parts), "reachable")
+
+
+def _keys_into(table: str, sources: Sources, rules: Rules, find: _Matcher) -> dict[str, DataFrame]:
     """The values by which staging can arrive at the table's rows, for each column it joins on."""
 
     def values(of_table: str, column: str) -> DataFrame:
@@ -77,7 +94,7 @@ def _keys_into(table: str, sources: Sources, rules: Rules) -> dict[str, DataFram
         case "service_instance":
             services = values("order_line", "service_instance_id")
             for _ in range(rules.ancestor_hops - 1):
-                found = _matching(sources[table], {"service_instance_id": services})
+                found = find(sources[table], {"service_instance_id": services})
                 services = services.union(found.select("parent_id"))
             return {"service_instance_id": services}
         case "billing_account":
@@ -88,7 +105,7 @@ def _keys_into(table: str, sources: Sources, rules: Rules) -> dict[str, DataFram
             }
         case "customer_account":
             by_number = {"account_number": values("billing_account", "account_number")}
-            front_records = _matching(sources[table], by_number).select("src_system_id")
+            front_records = find(sources[table], by_number).select("src_system_id")
             return {**by_number, "front_src_system_id": front_records}
     raise KeyError(table)
 
@@ -104,8 +121,20 @@ def narrowed(
         return sources
 
     sources = sources.replacing(order_line=materialize(lines, "lines"))
+    return _cut_down(sources, rules, tables, _matching)
+
+
+def sifted(sources: Sources, rules: Rules, tables: Collection[str] = GROWING_TABLES) -> Sources:
+    """Sources with ``tables`` cut down to about what their stored order lines reach."""
+    most_lines = sources["portfolio_product"].count() / MIN_HOLDINGS_PER_SIFTED_LINE
+    if sources["order_line"].count() > most_lines:
+        return sources
+    return _cut_down(sources, rules, tables, _likely)
+
+
+def _cut_down(sources: Sources, rules: Rules, tables: Collection[str], find: _Matcher) -> Sources:
     for table in GROWING_TABLES:
         if table in tables:
-            reachable = _matching(sources[table], _keys_into(table, sources, rules))
+            reachable = find(sources[table], _keys_into(table, sources, rules, find))
             sources = sources.replacing(**{table: reachable})
     return sources

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from ordermart import MartPlan, Rules, Sources
 from ordermart.jobs.history import late_line_restatement
+from ordermart.jobs.snapshots import touched_orders
 from ordermart.operators import joins
 from ordermart.operators.conflicts import repair_conflicts, repair_conflicts_in_place
 from ordermart.operators.joins import balanced_join, sift, sifted_semi_join
@@ -145,3 +146,22 @@ def test_reading_a_merged_table_shuffles_only_the_replaced_rows(spark, tmp_path)
         table.upsert(batch, spark.range(*ids).selectExpr("id", f"{batch} AS payload"))
     assert bag(table.read()) == bag((n, 1 + (n >= 98) + (n >= 199)) for n in range(300))
     assert rows_shuffled("payload", table.read()) == 5
+
+
+def test_only_the_lines_of_changed_rows_are_shuffled_to_find_their_orders(spark, shop):
+    for n in range(50):
+        shop.line(n, service_instance_id=f"s{n}")
+    plan = MartPlan.over(spark, shop.written())
+    holdings = plan.sources["portfolio_product"].where("portfolio_product_id != 7")
+    touched = touched_orders(plan, plan.sources.replacing(portfolio_product=holdings))
+    assert rows_shuffled("order_id", touched) <= 2
+    assert rows_of(touched) == [(7,)]
+
+
+def test_sifted_lookup_tables_are_smaller_and_give_the_same_mart(spark, rough):
+    plan = MartPlan.over(spark, rough)
+    part = plan.for_lines(plan.source_lines().where("order_id % 10 = 3"))
+    sifted = part.sifted()
+    for table in ("portfolio_product", "service_instance", "billing_account", "customer_account"):
+        assert 0 < sifted.sources[table].count() < plan.sources[table].count()
+    assert bag(sifted.repaired_lines()) == bag(part.repaired_lines())
