@@ -3,6 +3,9 @@
 Each stage reads the stored tables before it. When a table is complete, a receipt is written inside
 its folder, naming the run and what was staged. Replacing the table removes the receipt with it, so
 neither a half-written table nor that of another run is ever taken as finished.
+
+Unless an order is too large for one task, the wide tables are stored in buckets by order. The later
+stages then bring their lookups to the lines, which are not shuffled again.
 """
 
 import logging
@@ -13,20 +16,22 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators.skew import task_count
 from ordermart.period import Period
 from ordermart.plans import billing, enrichment, pricing, repair
 from ordermart.plans.layouts import STAGE_COLUMNS
-from ordermart.plans.mart import MartPlan
-from ordermart.plans.selection import each_line_once
+from ordermart.plans.mart import ROWS_PER_LINE, MartPlan
 from ordermart.rules import DEFAULT_RULES, Rules
 from ordermart.storage import files
 from ordermart.storage.scratch import scratch_path, scratch_scope
-from ordermart.storage.tables import replace_table
+from ordermart.storage.tables import replace_bucketed, replace_table
 
 log = logging.getLogger(__name__)
 
 RECEIPT = "_finished.json"
 
+_BUCKETED_STAGES = ("base_lines", "enriched_lines", "billed_lines")
+
 
 class StagingFailed(RuntimeError):
     """A run ended before its last table was stored; run it again with ``resume=True``."""
@@ -45,25 +50,34 @@ class StagingRun:
     reused: list[str] = field(default_factory=list)
 
 
-def _stage_rows(stage: str, plan: MartPlan, tables: dict[str, DataFrame]) -> DataFrame:
+def _order_buckets(plan: MartPlan) -> int | None:
+    lines = plan.source_lines()
+    return None if plan.has_hot_orders(lines) else task_count(lines, ROWS_PER_LINE)
+
+
+def _stage_rows(
+    stage: str, plan: MartPlan, tables: dict[str, DataFrame], buckets: int | None
+) -> DataFrame:
     sources, rules = plan.sources, plan.rules
     match stage:
         case "base_lines":
-            return plan.base_lines()
+            return plan.base_lines(buckets)
         case "unit_candidates":
             return pricing.unit_candidates(tables["base_lines"], sources, rules)
         case "latest_unit":
             return pricing.latest_candidates(tables["unit_candidates"])
         case "enriched_lines":
-            lines = each_line_once(tables["base_lines"], *enrichment.DETAIL_KEYS)
-            lines = lines.join(tables["latest_unit"], "order_line_id", "left")
-            details = enrichment.with_details(lines, sources, rules)
-            details = details.select("order_line_id", *enrichment.DETAILS)
-            return enrichment.enrich(tables["base_lines"], details, sources, rules)
+            base, units = tables["base_lines"], tables["latest_unit"]
+            return enrichment.enrich(base, units, sources, rules, buckets)
         case "billed_lines":
-            return billing.with_account_by_route(tables["enriched_lines"], sources, rules)
+            enriched = tables["enriched_lines"]
+            if buckets:
+                return billing.with_account_in_buckets(enriched, sources, rules, buckets)
+            return billing.with_account_by_route(enriched, sources, rules)
         case "repaired_lines":
-            return repair.repair_accounts(tables["billed_lines"], sources, rules)
+            billed = tables["billed_lines"]
+            summary = billed if buckets else None
+            return repair.repair_accounts(billed, sources, rules, summary=summary)
     raise KeyError(stage)
 
 
@@ -96,10 +110,15 @@ def _interrupted_run(plan: MartPlan, target: str) -> StagingRun:
     return run
 
 
-def _store_stage(stage: str, plan: MartPlan, run: StagingRun, folder: str) -> DataFrame:
+def _store_stage(
+    stage: str, plan: MartPlan, run: StagingRun, folder: str, buckets: int | None
+) -> DataFrame:
     spark = plan.sources.spark
-    rows = _stage_rows(stage, plan, run.tables).select(*STAGE_COLUMNS[stage])
-    table = replace_table(rows, folder)
+    rows = _stage_rows(stage, plan, run.tables, buckets).select(*STAGE_COLUMNS[stage])
+    if buckets and stage in _BUCKETED_STAGES:
+        table = replace_bucketed(rows, folder, "order_id", buckets)
+    else:
+        table = replace_table(rows, folder)
     files_with_receipt = files.count_files(spark, folder) + 1
     receipt = {"run_id": run.run_id, "subject": _subject(plan), "files": files_with_receipt}
     files.write_note(spark, f"{folder}/{RECEIPT}", receipt)
@@ -127,8 +146,9 @@ def run_staging(
     try:
         with scratch_scope(plan.sources.spark):
             plan = plan.narrowed()
+            buckets = _order_buckets(plan)
             for stage in remaining:
-                run.tables[stage] = _store_stage(stage, plan, run, f"{target}/{stage}")
+                run.tables[stage] = _store_stage(stage, plan, run, f"{target}/{stage}", buckets)
                 log.info("stored %s in %s", stage, target)
                 if on_stored:
                     on_stored(stage)

@@ -6,6 +6,7 @@ it. The rows stay divided by that group, so windows and joins on it need no shuf
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -30,21 +31,36 @@ def _packed(lookup: Lookup, group: Sequence[str], name: str) -> DataFrame:
     return lookup.table.select(*keys, F.struct(*values).alias(name))
 
 
+def _stacked(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return upper.unionByName(lower, allowMissingColumns=True)
+
+
 def with_matches(
-    rows: DataFrame, group: Sequence[str], lookups: Mapping[str, Lookup], tasks: int | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    lookups: Mapping[str, Lookup],
+    tasks: int | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Add under each lookup's name an array of its matches, with null a key like any other.
 
     ``rows`` is sampled, so pass a stored table. If a group is too large for one task, the same
     matches are found by salted joins. ``tasks`` fixes the number of partitions for the groups.
+    Rows that are ``bucketed`` by group into that many stay there, and only the lookups move.
     """
     if hot_groups(rows.select(*group)) is not None:
         return _joined(rows, group, lookups)
-    everything, matches = rows.withColumn(_IS_ROW, F.lit(True)), {}
-    for name, lookup in lookups.items():
-        everything = everything.unionByName(_packed(lookup, group, name), allowMissingColumns=True)
-        matches[name] = F.collect_list(name).over(Window.partitionBy(*group, *lookup.keys))
-    gathered = everything.repartition(tasks, *group) if tasks else everything.repartition(*group)
+
+    def dealt(part: DataFrame) -> DataFrame:
+        return part.repartition(tasks, *group) if tasks else part.repartition(*group)
+
+    marked = rows.withColumn(_IS_ROW, F.lit(True))
+    found = reduce(_stacked, (_packed(lookup, group, name) for name, lookup in lookups.items()))
+    gathered = _stacked(dealt(marked), dealt(found)) if bucketed else dealt(_stacked(marked, found))
+    matches = {
+        name: F.collect_list(name).over(Window.partitionBy(*group, *lookup.keys))
+        for name, lookup in lookups.items()
+    }
     return gathered.withColumns(matches).where(_IS_ROW).drop(_IS_ROW)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.predicates import names_service
-from ordermart.operators.gathering import Lookup
+from ordermart.operators.gathering import Lookup, with_matches
 from ordermart.operators.hierarchy import climb_at_most
-from ordermart.operators.joins import left_lookup, null_safe_join
+from ordermart.operators.joins import inner_lookup, left_lookup, null_safe_join
 from ordermart.operators.lookups import codes_of, decode, fallback_lookup, first_available
 from ordermart.operators.picks import last_per_key
 from ordermart.operators.skew import salt_hot_keys
@@ -188,6 +188,21 @@ def with_account_from_matches(lines: DataFrame) -> DataFrame:
     return lines.withColumns(first_available(choices, dict.fromkeys(_CODES, UNKNOWN))).drop(*paths)
 
 
+def with_account_in_buckets(
+    lines: DataFrame, sources: Sources, rules: Rules, buckets: int
+) -> DataFrame:
+    """``with_account`` for wide lines that are stored in ``buckets`` by order, and stay there."""
+    order, portfolio = ["order_id"], "portfolio_id"
+    named = lines.select(*order, portfolio).distinct()
+    accounts = staged_account_paths(sources, rules)[portfolio]
+    found = inner_lookup(named, accounts, portfolio, "order_id", census=lines)
+    lookups = {
+        "service_accounts": service_lookup(lines, sources, rules, order),
+        "portfolio_accounts": Lookup(found, [portfolio]),
+    }
+    return with_account_from_matches(with_matches(lines, order, lookups, buckets, bucketed=True))
+
+
 def with_account_number(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """Add just the ``account_number`` that ``with_account`` would, once per service account."""
     paths = {

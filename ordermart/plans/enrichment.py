@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.columns import ColumnOrName, flag
 from ordermart.functions.corrections import flag_coincident, override_key
-from ordermart.operators.gathering import Lookup, once_per_match
+from ordermart.operators.gathering import Lookup, once_per_match, with_matches
 from ordermart.operators.joins import inner_lookup, left_lookup
 from ordermart.operators.lookups import codes_of, lookup_ignoring_case
 from ordermart.plans.selection import saleable_products
@@ -16,22 +16,6 @@ from ordermart.sources.catalog import Sources
 
 TABLES = ("subscriptions", "line_detail", "code_lookup")
 
-# The columns of a base line that the large lookups need, and those that they and its unit yield.
-DETAIL_KEYS = (
-    "subscription_id",
-    "retailproofofpurchaseid",
-    "fulfilmentitemid",
-    "ol_created",
-    "ol_action",
-)
-DETAILS = (
-    "cat_prod_id",
-    "technology_code",
-    "bol_add_sub_flag",
-    "rpop_retailer_id",
-    "telephony_order_type",
-)
-
 
 def live_subscriptions(sources: Sources) -> DataFrame:
     """``subscription_id``, ``technology_code`` and ``subscription_created``."""
@@ -152,14 +136,28 @@ def with_details(lines: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     return with_telephony(with_retailer(with_subscription(lines, sources, rules), sources), sources)
 
 
-def enrich(base: DataFrame, details: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
-    """Join the wide base lines to their ``details`` by line id, and correct the product key.
+def enrich(
+    base: DataFrame, units: DataFrame, sources: Sources, rules: Rules, buckets: int | None = None
+) -> DataFrame:
+    """Add their details to stored base lines, and correct the product key from their ``units``.
 
-    The details are looked up beforehand on one narrow row per line. That way the wide rows are
-    shuffled once, not once per lookup, and the copies of a line share the work.
+    The details are looked up on narrow rows, which meet the wide lines in one shuffle by order.
+    Lines that are stored in ``buckets`` by order don't move at all.
     """
-    lines = with_priced_product(left_lookup(base, details, "order_line_id"), sources, rules)
-    return lines.withColumnRenamed("ol_bundle_id", "bundle_id")
+    order = ["order_id"]
+
+    def named(table: DataFrame, key: str) -> Lookup:
+        wanted = base.select(*order, key).distinct()
+        return Lookup(inner_lookup(wanted, table, key, "order_id", census=base), [key])
+
+    lookups = detail_lookups(base, sources, order) | {
+        "units": named(units, "order_line_id"),
+        "subscriptions": named(live_subscriptions(sources), "subscription_id"),
+    }
+    matched = with_matches(base, order, lookups, buckets, bucketed=bool(buckets))
+    priced, exempt = once_per_match(matched, "units"), is_exempt_action("ol_action", rules)
+    flagged = flag_subscription_matches(priced, "ol_created", exempt, rules)
+    return enrich_from_matches(flagged, sources, rules)
 
 
 def enrich_from_matches(base: DataFrame, sources: Sources, rules: Rules) -> DataFrame:

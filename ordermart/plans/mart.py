@@ -147,9 +147,21 @@ class MartPlan:
             "account_number",
         )
 
-    def base_lines(self) -> DataFrame:
-        """Stage 1: the period's sales lines, classified, re-dated and ranked."""
-        return self.ranked(self.valid_lines())
+    def base_lines(self, tasks: int | None = None) -> DataFrame:
+        """Stage 1: the period's sales lines, classified, re-dated and ranked.
+
+        If no order is hot, give the number of ``tasks`` to divide the orders among. The lines then
+        get their labels only once they are there.
+        """
+        if not tasks:
+            return self.ranked(self.valid_lines())
+        sources, rules = self.sources.require(*selection.TABLES), self.rules
+        lines = selection.counted_lines(sources, self.period, rules)
+        holdings = selection.saleable_holdings(sources, rules)
+        held = inner_lookup(lines, holdings, "portfolio_product_id", "order_line_id", lines)
+        valid = selection.labelled(held.repartition(tasks, *self.order_keys), sources, rules)
+        valid, orders = valid.select(*self.run_keys, *VALID_LINE), lines.select(*self.order_keys)
+        return with_running(valid, *self._both_ranks(), census=orders, tasks=tasks)
 
     def unit_candidates(self) -> DataFrame:
         """Stage 2: every priceable unit that could be in force for each base line."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from ordermart import MartPlan, Rules, Sources
 from ordermart.jobs.history import late_line_restatement
 from ordermart.jobs.snapshots import touched_orders
+from ordermart.jobs.staging import build_sales_mart
 from ordermart.operators import joins
 from ordermart.operators.conflicts import repair_conflicts, repair_conflicts_in_place
 from ordermart.operators.joins import balanced_join, sift, sifted_semi_join
@@ -165,3 +166,11 @@ def test_sifted_lookup_tables_are_smaller_and_give_the_same_mart(spark, rough):
     for table in ("portfolio_product", "service_instance", "billing_account", "customer_account"):
         assert 0 < sifted.sources[table].count() < plan.sources[table].count()
     assert bag(sifted.repaired_lines()) == bag(part.repaired_lines())
+
+
+def test_staged_lines_are_not_shuffled_after_the_first_stage(spark, small_shop, written):
+    tables_before = spark.catalog.listTables()
+    mart = build_sales_mart(spark, small_shop.written())
+    assert len(written) == 6 and not shuffles("agent_id", *written[1:])
+    assert rows_of(mart, "order_line_id", "account_number") == [(1, "AC1"), (2, "AC1"), (3, None)]
+    assert spark.catalog.listTables() == tables_before
