@@ -1,38 +1,53 @@
 """The mart's daily history: what each night's run would stage, stored by ``run_date``."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import date_of, moment
+from ordermart.operators.skew import task_count
 from ordermart.period import DEFAULT_PERIOD, Period
-from ordermart.plans.mart import MartPlan
+from ordermart.plans.mart import ROWS_PER_LINE, MartPlan
 from ordermart.rules import DEFAULT_RULES, Rules
 from ordermart.storage.scratch import materialize, scratch_path, scratch_scope
 from ordermart.storage.tables import replace_days
 
+# Lots are hashed to tasks, which come out about even if each gets a few.
+_LOTS_PER_TASK = 4
+
+
+def _daily_lot(lines: DataFrame) -> Column:
+    """A number for each lot of one day's orders; the busier the day, the more lots it has."""
+    sizes = dict(lines.groupBy("run_date").count().collect())
+    lot_size = sum(sizes.values()) / (task_count(lines, ROWS_PER_LINE) * _LOTS_PER_TASK)
+    entries = [F.lit(part) for day, n in sizes.items() for part in (day, math.ceil(n / lot_size))]
+    lots = F.try_element_at(F.create_map(*entries), F.col("run_date")) if sizes else F.lit(1)
+    return F.hash("run_date", F.pmod(F.hash("order_id"), lots))
+
 
 def nightly_rows(plan: MartPlan, days: Sequence[date]) -> DataFrame:
     """The repaired lines of the given days, each with its ``run_date``.
 
     Each day is ranked and repaired on its own, but all are computed in one pass, which reads no
-    other day of a source that is divided by date.
+    other day of a source that is divided by date. Each partition of the result holds few days.
     """
     if not days:
         raise ValueError("there is no day to rebuild")
     period = Period.of_days(min(days), max(days))
     lines = plan.sources.require().lines_created(period, days)
-    nightly = plan.for_lines(lines.withColumn("run_date", date_of("created")), "run_date")
-    return replace(nightly, period=period).repaired_lines()
+    lines = lines.withColumn("run_date", date_of("created"))
+    nightly = plan.for_lines(lines, "run_date")
+    return replace(nightly, period=period, lot=_daily_lot(lines)).repaired_lines()
 
 
 def rebuild_days(plan: MartPlan, days: Sequence[date], path: str) -> DataFrame:
     """Replace the given days of the history at ``path`` and return the whole history."""
     with scratch_scope(plan.sources.spark):
-        return replace_days(nightly_rows(plan, days), path, "run_date", days)
+        return replace_days(nightly_rows(plan, days), path, "run_date", days, arranged=True)
 
 
 def restate(plan: MartPlan, arrived: DataFrame, path: str) -> list[date]:

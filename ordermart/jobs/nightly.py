@@ -50,7 +50,7 @@ class NightlyHistory:
         if due:
             with scratch_scope(self.spark):
                 rows = nightly_rows(plan, due).withColumn("staged_on", F.lit(now.date()))
-                replace_days(rows, self.path, "run_date", due)
+                replace_days(rows, self.path, "run_date", due, arranged=True)
             note = {"day": due[-1].isoformat(), "schema": rows.schema.jsonValue()}
             files.write_note(self.spark, f"{self.path}/{_PROGRESS}/{due[-1]}.json", note)
         return due

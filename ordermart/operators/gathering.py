@@ -41,18 +41,21 @@ def with_matches(
     lookups: Mapping[str, Lookup],
     tasks: int | None = None,
     bucketed: bool = False,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add under each lookup's name an array of its matches, with null a key like any other.
 
     ``rows`` is sampled, so pass a stored table. If a group is too large for one task, the same
     matches are found by salted joins. ``tasks`` fixes the number of partitions for the groups.
     Rows that are ``bucketed`` by group into that many stay there, and only the lookups move.
+    ``deal_by`` names those of the group's columns that choose the partition, by default all.
     """
     if hot_groups(rows.select(*group)) is not None:
         return _joined(rows, group, lookups)
 
     def dealt(part: DataFrame) -> DataFrame:
-        return part.repartition(tasks, *group) if tasks else part.repartition(*group)
+        keys = deal_by or group
+        return part.repartition(tasks, *keys) if tasks else part.repartition(*keys)
 
     marked = rows.withColumn(_IS_ROW, F.lit(True))
     found = reduce(_stacked, (_packed(lookup, group, name) for name, lookup in lookups.items()))

@@ -141,20 +141,25 @@ class Ordering:
 
 
 def with_running(
-    rows: DataFrame, *orderings: Ordering, census: DataFrame | None = None, tasks: int | None = None
+    rows: DataFrame,
+    *orderings: Ordering,
+    census: DataFrame | None = None,
+    tasks: int | None = None,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of each ordering in turn; later ones may use those of earlier ones.
 
     The orderings must have a key in common, and ordinary groups are shuffled on it just once.
     Hot groups are looked for right away, in ``census``: some of the common keys, read from a
     table that is cheaper than ``rows``, such as their source before any join. ``tasks`` fixes the
-    number of partitions for the ordinary groups, which is otherwise left to Spark.
+    number of partitions for the ordinary groups, which is otherwise left to Spark, and ``deal_by``
+    names the common keys that choose among them, by default all.
     """
     common = [key for key in orderings[0].keys if all(key in other.keys for other in orderings)]
     is_hot = hot_groups(rows.select(common) if census is None else census)
     if is_hot is None:
-        return _in_whole_groups(rows, common, orderings, tasks)
-    ordinary = _in_whole_groups(rows.where(~is_hot), common, orderings, tasks)
+        return _in_whole_groups(rows, deal_by or common, orderings, tasks)
+    ordinary = _in_whole_groups(rows.where(~is_hot), deal_by or common, orderings, tasks)
     spread_out = rows.where(is_hot).hint("rebalance")
     return ordinary.unionByName(reduce(_in_slices, orderings, spread_out))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,8 @@ _COUNTED_LINE = (
 # In the shuffle by order, a line comes with a row from each of up to four lookups.
 ROWS_PER_LINE = 5
 
+_LOT = "_lot"
+
 
 def _sale_time() -> Column:
     """``olp_created_dt``, which is stored and shuffled only where it differs from ``created``."""
@@ -56,6 +58,9 @@ class MartPlan:
     ``run_keys`` names extra columns of the order lines that divide them into independent runs.
     Ranks and repairs never look across runs, so a quarter of nightly runs, or the mart before
     and after a delivery, is computed in a single pass over the lookup tables.
+
+    ``lot`` is an optional expression over the ``order_keys``. Orders of one lot are staged by one
+    task, so a caller that writes lot by lot needs no shuffle of its own.
     """
 
     sources: Sources
@@ -63,6 +68,7 @@ class MartPlan:
     rules: Rules = DEFAULT_RULES
     run_keys: tuple[str, ...] = ()
     stored_dimensions: tuple[StoredDimension, ...] = ()
+    lot: Column | None = field(default=None, compare=False)
 
     @classmethod
     def over(
@@ -188,8 +194,11 @@ class MartPlan:
         plan, columns = self.narrowed(), [*self.run_keys, *MART_LINE]
         lines = plan._stored_lines()
         if plan.has_hot_orders(lines):
-            return plan.repaired(plan._billed(lines, dimensions.PORTFOLIOS).select(columns))
-        billed, keys = plan._billed(lines, dimensions.HOUSEHOLDS), plan.order_keys
+            repaired = plan.repaired(plan._billed(lines, dimensions.PORTFOLIOS).select(columns))
+            if plan.lot is None:
+                return repaired
+            return plan._with_lot(repaired).hint("rebalance", _LOT).select(columns)
+        billed, keys = plan._billed(lines, dimensions.HOUSEHOLDS), plan._lot_and_order_keys
         repaired = repair_conflicts_in_place(billed, keys, "account_number", "household_number")
         return repaired.select(columns)
 
@@ -255,13 +264,15 @@ class MartPlan:
         lookups = enrichment.detail_lookups(stored, self.sources, self.order_keys) | further
         lookups["holdings"] = self._holding_lookup(stored, portfolios)
         orders, tasks = stored.select(*self.order_keys), task_count(stored, ROWS_PER_LINE)
-        matched = with_matches(stored, self.order_keys, lookups, tasks)
+        lookups = {name: Lookup(self._with_lot(rows), on) for name, (rows, on) in lookups.items()}
+        keys, lot = self._lot_and_order_keys, self._lot_keys
+        matched = with_matches(self._with_lot(stored), keys, lookups, tasks, deal_by=lot)
         held = matched.select("*", F.inline("holdings"), _sale_time().alias("olp_created_dt"))
         if self.has_hot_orders(stored):
             # Hot orders are ranked apart from the others, which would do every lookup twice.
             held = materialize(held.drop("holdings"), "held_lines")
         valid = selection.labelled(held, self.sources, self.rules)
-        base = with_running(valid, *self._both_ranks(), census=orders, tasks=tasks)
+        base = with_running(valid, *self._both_ranks(keys), census=orders, tasks=tasks, deal_by=lot)
         return enrichment.enrich_from_matches(base, self.sources, self.rules)
 
     def _billed(self, stored: DataFrame, portfolios: Dimension) -> DataFrame:
@@ -270,6 +281,18 @@ class MartPlan:
         enriched = self._enriched(stored, portfolios, service_accounts=services)
         return billing.with_account_from_matches(enriched)
 
-    def _both_ranks(self) -> tuple[Ordering, Ordering]:
-        keys = self.order_keys
+    @property
+    def _lot_keys(self) -> tuple[str, ...]:
+        return () if self.lot is None else (_LOT,)
+
+    @property
+    def _lot_and_order_keys(self) -> tuple[str, ...]:
+        """The order id comes first, since sorts are fastest when their first key decides."""
+        return ("order_id", *self.run_keys, *self._lot_keys)
+
+    def _with_lot(self, rows: DataFrame) -> DataFrame:
+        return rows if self.lot is None else rows.withColumn(_LOT, self.lot)
+
+    def _both_ranks(self, keys: tuple[str, ...] = ()) -> tuple[Ordering, Ordering]:
+        keys = keys or self.order_keys
         return selection.by_priority(keys), selection.by_entry_time(keys, "rownum")

@@ -51,19 +51,22 @@ def publish(rows: DataFrame, name: str, target: str | None) -> DataFrame:
     return replace_table(rows, f"{target or scratch_path(rows.sparkSession, 'tables')}/{name}")
 
 
-def replace_days(rows: DataFrame, path: str, day_column: str, days: Sequence[date]) -> DataFrame:
+def replace_days(
+    rows: DataFrame, path: str, day_column: str, days: Sequence[date], arranged: bool = False
+) -> DataFrame:
     """Make the given days of a table divided by day equal to ``rows``, and return the table.
 
     Other days are not touched. Spark's dynamic overwrite passes over days that have no new
     rows, so those whose files it left in place are then overwritten with an empty result.
+    The rows are shuffled by day unless they come ``arranged``, with few days in each partition.
     """
     spark = rows.sparkSession
     stored = {f"{day_column}={day}" for day in days} & set(files.list_names(spark, path))
     old_files = {name: files.any_entry(spark, f"{path}/{name}") for name in stored}
 
+    wanted = rows.where(F.col(day_column).isin(list(days)))
     (
-        rows.where(F.col(day_column).isin(list(days)))
-        .hint("rebalance", day_column)
+        (wanted if arranged else wanted.hint("rebalance", day_column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_column)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ordermart import MartPlan, Rules, Sources
-from ordermart.jobs.history import late_line_restatement
+from ordermart.jobs.history import late_line_restatement, mart_backfill
 from ordermart.jobs.snapshots import touched_orders
 from ordermart.jobs.staging import build_sales_mart
 from ordermart.operators import joins
@@ -174,3 +174,13 @@ def test_staged_lines_are_not_shuffled_after_the_first_stage(spark, small_shop,
     assert len(written) == 6 and not shuffles("agent_id", *written[1:])
     assert rows_of(mart, "order_line_id", "account_number") == [(1, "AC1"), (2, "AC1"), (3, None)]
     assert spark.catalog.listTables() == tables_before
+
+
+def test_a_backfill_writes_whole_days_from_its_one_shuffle(spark, shop, written):
+    for n in range(360):
+        shop.line(n, created=T - (n % 60) * DAY)
+    history = mart_backfill(spark, shop.written())
+    assert len(shuffles("agent_id", *written)) == 1
+    days = bag((n, (T - (n % 60) * DAY).date()) for n in range(360))
+    assert bag(history.select("order_line_id", "run_date")) == days
+    assert len(history.inputFiles()) <= 60 + 4 * spark.sparkContext.defaultParallelism
