@@ -8,13 +8,14 @@ folds those rows into one and turns the two ranks into counters:
   agent is the ``credited_agent_id`` of all lines of the action.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.columns import flag
 from ordermart.functions.times import date_of
 from ordermart.operators.joins import null_safe_join, semi_join
 from ordermart.operators.picks import first_per_key
+from ordermart.operators.skew import aggregate_in_shares
 from ordermart.period import DEFAULT_PERIOD, Period
 from ordermart.plans.layouts import RANKS
 from ordermart.plans.mart import MartPlan
@@ -47,45 +48,61 @@ FACT_COLUMNS = (
 )
 
 
-def sales_facts(staged: DataFrame) -> DataFrame:
-    """The fact rows for a stored table of repaired lines."""
-    lines = staged.select(
-        "order_line_id",
-        *RANKS,
-        date_of("olp_created_dt").alias("sale_date"),
-        *(F.col(source).alias(name) for name, source in _ATTRIBUTES.items()),
-    )
-    facts = first_per_key(
+def _folded(lines: DataFrame, *keys: str) -> DataFrame:
+    return first_per_key(
         lines,
-        ["order_line_id"],
+        keys,
         [*RANKS, "account_number", "product_sk"],
         sale_count=flag(F.min("rownum") == 1),
         action_count=flag(F.min("rownum2") == 1),
         staged_rows=F.count("*"),
     )
-    openers = (
-        lines.where("rownum2 = 1 AND order_id IS NOT NULL")
-        .selectExpr("order_id", "action_type", "agent_id AS opened_by")
-        .distinct()
-    )
-    return (
-        null_safe_join(facts, openers, ["order_id", "action_type"], "left")
-        .withColumn("credited_agent_id", F.coalesce("opened_by", "agent_id"))
-        .select(*FACT_COLUMNS)
+
+
+def sales_facts(staged: DataFrame, by_order: bool = False) -> DataFrame:
+    """The fact rows for a stored table of repaired lines.
+
+    If no order is hot and no line is in two orders, the work can be done ``by_order``. The lines
+    then need not be stored, and are not shuffled if they are still divided as staging left them.
+    """
+    lines = staged.select(
+        "order_line_id",
+        *RANKS,
+        date_of("olp_created_dt").alias("sale_date"),
+        *(F.col(source).alias(name) for name, source in _ATTRIBUTES.items()),
     )
+    action, opens = ["order_id", "action_type"], F.expr("rownum2 = 1 AND order_id IS NOT NULL")
+    if by_order:
+        opener = F.max(F.when(opens, F.col("agent_id"))).over(Window.partitionBy(action))
+        facts = _folded(lines.withColumn("opened_by", opener), "order_line_id", "order_id")
+    else:
+        openers = lines.where(opens).selectExpr(*action, "agent_id AS opened_by").distinct()
+        facts = null_safe_join(_folded(lines, "order_line_id"), openers, action, "left")
+    credited = F.coalesce("opened_by", "agent_id")
+    return facts.withColumn("credited_agent_id", credited).select(*FACT_COLUMNS)
+
 
+def _has_line_in_two_orders(lines: DataFrame) -> bool:
+    order = F.struct("order_id")
+    is_split = (F.min(order) != F.max(order)).alias("is_split")
+    ids = lines.select("order_line_id", "order_id")
+    return aggregate_in_shares(ids, "order_line_id", is_split).where("is_split").count() > 0
 
-def publish_facts(staged: DataFrame, covered: DataFrame, path: str) -> DataFrame:
+
+def publish_facts(
+    staged: DataFrame, covered: DataFrame, path: str, by_order: bool = False
+) -> DataFrame:
     """Merge one run's repaired lines into the fact table at ``path`` and return the table.
 
     ``covered`` holds the ``order_line_id`` of every source line in the run's period. Those that
     were published but are no longer staged are withdrawn. Only new and changed facts are written,
-    facts of other periods stay, and readers see all of a load or none of it.
+    facts of other periods stay, and readers see all of a load or none of it. ``by_order`` is as in
+    ``sales_facts``.
     """
     spark = staged.sparkSession
     table = KeyedTable(spark, path, ["order_line_id"], bucket_by=id_ranges(spark, "order_line_id"))
     with scratch_scope(spark):
-        facts, withdrawn = sales_facts(staged), None
+        facts, withdrawn = sales_facts(staged, by_order), None
         if table.batches():
             facts = materialize(facts, "facts")
             nearby = table.read(near=covered)
@@ -103,6 +120,8 @@ def published_fact_load(
     plan = MartPlan.over(spark, location, period)
     path = path or scratch_path(spark, "sales_facts")
     with scratch_scope(spark):
+        lines, staged = plan.source_lines(), plan.repaired_lines()
+        if not plan.has_hot_orders(lines) and not _has_line_in_two_orders(lines):
+            return publish_facts(staged, lines, path, by_order=True)
         needed = ["order_line_id", "olp_created_dt", *RANKS, *_ATTRIBUTES.values()]
-        staged = materialize(plan.repaired_lines().select(needed), "staged")
-        return publish_facts(staged, plan.source_lines(), path)
+        return publish_facts(materialize(staged.select(needed), "staged"), lines, path)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ordermart import MartPlan, Rules, Sources
+from ordermart.jobs.facts import published_fact_load, sales_facts
 from ordermart.jobs.history import late_line_restatement, mart_backfill
 from ordermart.jobs.snapshots import touched_orders
 from ordermart.jobs.staging import build_sales_mart
@@ -12,6 +13,7 @@ from ordermart.operators.conflicts import repair_conflicts, repair_conflicts_in_
 from ordermart.operators.joins import balanced_join, sift, sifted_semi_join
 from ordermart.plans.dimensions import ANCESTORS
 from ordermart.storage.batches import KeyedTable
+from ordermart.storage.scratch import materialize
 from tests.shop import DAY, T, rows_of
 from tests.tables import bag
 
@@ -184,3 +186,17 @@ def test_a_backfill_writes_whole_days_from_its_one_shuffle(spark, shop, written)
     days = bag((n, (T - (n % 60) * DAY).date()) for n in range(360))
     assert bag(history.select("order_line_id", "run_date")) == days
     assert len(history.inputFiles()) <= 60 + 4 * spark.sparkContext.defaultParallelism
+
+
+def test_facts_are_folded_where_their_orders_were_staged(spark, rough, written):
+    facts = published_fact_load(spark, rough)
+    assert len(shuffles("agent_id", *written)) == 1
+    staged = materialize(MartPlan.over(spark, rough).repaired_lines(), "staged")
+    assert bag(facts) == bag(sales_facts(staged))
+
+
+def test_a_line_that_is_in_two_orders_is_still_one_fact(spark, shop):
+    shop.line(1)
+    shop.line(2, order=None, order_line_id=1)
+    facts = published_fact_load(spark, shop.written())
+    assert rows_of(facts, "order_line_id", "staged_rows") == [(1, 2)]
