@@ -1,5 +1,7 @@
 """Joining events to the versions of a record that existed at their time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,18 +41,19 @@ def asof_join(
     count_as: str | None = None,
     census: DataFrame | None = None,
     tasks: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Add to each event the latest version of its key stamped up to ``grace_seconds`` after it.
 
     The latest wins, not the nearest, and the highest ``tie_break`` among equals. Events without
     a version stay, with nulls; null keys and null times never match. ``count_as`` names an
     optional column that counts the eligible versions. ``census`` and ``tasks`` are as in
-    ``with_running``.
+    ``with_running``. ``keep`` names the columns of the version to add, by default all.
 
     No pairs are formed. Both sides are sorted into one timeline per key, along which the last
     version is carried forward, so the work is linear even where a key has many of both.
     """
-    payload = [name for name in versions.columns if name != on]
+    payload = keep or [name for name in versions.columns if name != on]
     version_rows = versions.dropna(subset=[on, version_time]).select(
         on,
         F.col(version_time).alias("_at"),

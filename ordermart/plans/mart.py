@@ -247,6 +247,7 @@ class MartPlan:
             rules,
             units=units,
             buckets=kept.buckets if kept else None,
+            keep=["cat_prod_id"],
         )
         priced = priced.select(*asked.columns, "cat_prod_id").distinct()
         holdings = self.dimension(dimensions.HOLDINGS)

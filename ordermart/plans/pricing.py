@@ -1,5 +1,7 @@
 """Priceable units: the record of which catalogue product a holding was priced as, and when."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +81,7 @@ def with_unit_in_force(
     rows_per_line: int = 1,
     units: DataFrame | None = None,
     buckets: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of the dated unit in force at ``time``, without listing the candidates.
 
@@ -86,6 +89,7 @@ def with_unit_in_force(
     several times counts as often unless ``count_repeats`` is false. ``rows_per_line`` says how
     many rows ``lines`` may have for each source line, so that no task has to sort too many.
     ``units`` may be stored ``held_units``; if they lie in ``buckets`` by holding, they stay there.
+    ``keep`` is as in ``asof_join``.
     """
     units = held_units(sources, rules) if units is None else units
     census = holding_census(sources)
@@ -100,4 +104,5 @@ def with_unit_in_force(
         count_as=count_as,
         census=census,
         tasks=buckets or task_count(census, rows_per_line),
+        keep=keep,
     )

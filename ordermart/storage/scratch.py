@@ -72,5 +72,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, for a result that several later steps read."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path, compression=COMPRESSION)
+    # Only Spark reads these files, so they can use the newer encodings, which store ids as deltas.
+    rows.write.option("parquet.writer.version", "v2").parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

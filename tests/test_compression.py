@@ -32,3 +32,9 @@ def test_landed_lines(spark, shop, tmp_path):
     shop.line(1)
     lines = Sources(spark, shop.written())["order_line"]
     assert codecs(land_lines(lines, str(tmp_path / "landed"))) == {"ZSTD"}
+
+
+def test_scratch_tables_store_ascending_ids_as_deltas(spark):
+    [file] = materialize(spark.range(0, 100_000, numPartitions=1), "ids").inputFiles()
+    ids = pq.read_metadata(unquote(urlparse(file).path)).row_group(0).column(0)
+    assert "DELTA_BINARY_PACKED" in ids.encodings

@@ -200,3 +200,9 @@ def test_a_line_that_is_in_two_orders_is_still_one_fact(spark, shop):
     shop.line(2, order=None, order_line_id=1)
     facts = published_fact_load(spark, shop.written())
     assert rows_of(facts, "order_line_id", "staged_rows") == [(1, 2)]
+
+
+def test_a_unit_brings_only_its_catalogue_id_into_the_timeline(spark, small_shop):
+    enriched = MartPlan.over(spark, small_shop.written()).enriched_lines()
+    [timeline] = shuffles("_version", plan_of(enriched))
+    assert "_version:struct<cat_prod_id:string>" in timeline.schema().catalogString()
